@@ -1,23 +1,54 @@
-"""Helpers on whole DataFrames: tiny literal frames, unions and size checks."""
+"""Helpers on whole DataFrames: tiny literal frames, unions, metrics and size checks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of a few rows that lives in the query plan, so no Python worker is started."""
-    records = [dict(zip(schema.names, row)) for row in rows]
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of all frames, with columns matched by name and absent columns null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the schema's columns, in its order. Those that the rows lack are null."""
+    present = set(rows.columns)
+    return rows.select(
+        *[
+            item.name if item.name in present else F.lit(None).cast(item.dataType).alias(item.name)
+            for item in schema.fields
+        ]
+    )
+
+
+def measured(
+    action: Callable[[DataFrame], Any], rows: DataFrame, **measures: Column
+) -> tuple[Any, dict[str, Any]]:
+    """Run an action on the rows. Returns its result and the aggregates ``measures``.
+
+    The row count is always measured, as ``rows``. Measures are observed while the action runs, so
+    they cost no pass of their own.
+    """
+    observation = Observation()
+    aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
+    return action(rows.observe(observation, *aggregates)), observation.get
+
+
+def distinct_dates(rows: DataFrame, name: str) -> list:
+    """The different values of a date column in order. The calendar bounds their number."""
+    return sorted(row[name] for row in rows.select(name).distinct().collect())
 
 
 def estimated_bytes(rows: DataFrame) -> int:

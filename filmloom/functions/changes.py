@@ -15,11 +15,6 @@ def all_of(conditions: Sequence[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions)
 
 
-def same_values(old: Column, new: Column, names: Sequence[str]) -> Column:
-    """Whether the named fields are all exactly equal."""
-    return all_of([old[name].eqNullSafe(new[name]) for name in names])
-
-
 def same_mean(old: Column, new: Column) -> Column:
     """Whether two means differ by no more than rounding noise."""
     close = F.abs(new - old) <= MEAN_TOLERANCE * F.abs(old)

@@ -1,5 +1,8 @@
 """Dates and times. Everything is in UTC, whatever the session's time zone."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +64,8 @@ def is_recent(release: ColumnLike, now: ColumnLike, days: int = RELEASE_WINDOW_D
 def year_gap(year: ColumnLike, other: ColumnLike) -> Column:
     """The distance between two years; null if either is null."""
     return F.abs(column(year).cast("long") - column(other)).try_cast("int")
+
+
+def date_array(dates: Sequence[date]) -> Column:
+    """A literal array of dates, which may be empty."""
+    return F.lit([day.isoformat() for day in dates]).cast("array<date>")

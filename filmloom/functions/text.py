@@ -1,6 +1,5 @@
 """Title normalisation."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,15 +9,11 @@ from filmloom.functions import ColumnLike, column
 def match_key(title: ColumnLike) -> Column:
     """A title without case, accents, spacing and punctuation; null if nothing is left.
 
-    Spark has no Unicode decomposition, so that one step is a vectorised function. Only texts
-    outside ASCII are sent to it.
+    Spark has no function for Unicode's NFKD form, but it ships the ICU library for its collations.
+    Calling that keeps the work in the JVM. ASCII text needs no decomposing.
     """
-
-    @F.pandas_udf("string")
-    def decompose(texts: pd.Series) -> pd.Series:
-        return texts.astype("string").str.normalize("NFKD")
-
     title = column(title)
-    outside_ascii = F.when(F.octet_length(title) != F.length(title), title)
-    lowered = F.lower(F.coalesce(decompose(outside_ascii), title))
-    return F.nullif(F.regexp_replace(lowered, r"[^\p{L}\p{Nd}]", ""), F.lit(""))
+    nfkd = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), title, F.lit(True))
+    decomposed = F.when(F.octet_length(title) != F.length(title), nfkd).otherwise(title)
+    kept = F.regexp_replace(F.lower(decomposed), r"[^\p{L}\p{Nd}]+", "")
+    return F.nullif(kept, F.lit(""))

@@ -23,6 +23,7 @@ def spread_join(
     *,
     left_id: Sequence[str],
     right_id: Sequence[str] = (),
+    census: DataFrame | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """An inner or left join with exactly the rows of ``left.join(right, key, how)``.
@@ -31,6 +32,9 @@ def spread_join(
     is cut into shards by a hash of the row's id, and its smaller side is copied to every shard.
     Adaptive execution cannot do this when a side is an aggregate, or for the right side of a left
     join. Leave out ``right_id`` if the right side has only a few rows per key.
+
+    Hot keys are found by counting. If ``left`` is costly to compute, pass a ``census``: any cheaper
+    frame with about the same keys. It affects only the balance, never the result.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"spread_join supports inner and left joins, not {how!r}")
@@ -38,7 +42,8 @@ def spread_join(
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key, how)
 
-    hot = F.broadcast(_hot_keys(left, right if right_id else None, key, rows_per_shard))
+    counted = left if census is None else census
+    hot = F.broadcast(_hot_keys(counted, right if right_id else None, key, rows_per_shard))
     left_rows = _sharded(left, hot, key, left_id, F.col("_cut_left"))
     right_rows = _sharded(right, hot, key, right_id or key, ~F.col("_cut_left"))
     joined = left_rows.join(

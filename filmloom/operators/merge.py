@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from filmloom.operators.joins import matching_keys
 from filmloom.operators.ranking import latest_per_key
@@ -14,14 +15,17 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def upsert_newer(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
-    """Like ``upsert``, but a stored row with a greater ``order`` than the batch's row stays."""
+    """Like ``upsert``, but a stored row with a greater ``order`` than the batch's row stays.
+
+    The columns named in ``totals`` are aggregated over both rows instead.
+    """
     contested = matching_keys(stored, batch, key, "left_semi")
     rivals = contested.selectExpr("*", "false AS _incoming").unionByName(
         batch.selectExpr("*", "true AS _incoming")
     )
-    winners = latest_per_key(rivals, key, [*order, "_incoming"]).drop("_incoming")
+    winners = latest_per_key(rivals, key, [*order, "_incoming"], **totals).drop("_incoming")
     return matching_keys(stored, batch, key, "left_anti").unionByName(winners)
 
 
@@ -29,3 +33,15 @@ def patch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like ``upsert`` for a batch that lacks some columns: they keep their stored values."""
     kept = [name for name in stored.columns if name not in batch.columns]
     return upsert(stored, batch.join(stored.select(*key, *kept), list(key), "left"), key)
+
+
+def merge_action(old: Column, new: Column) -> Column:
+    """What putting the struct ``new`` in the place of ``old`` is: insert, update or unchanged."""
+    return F.when(old.isNull(), "insert").when(old == new, "unchanged").otherwise("update")
+
+
+def with_action(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The batch with the ``action`` that upserting each row would be."""
+    values = F.struct(*[name for name in batch.columns if name not in key])
+    compared = batch.join(stored.select(*key, values.alias("_old")), list(key), "left")
+    return compared.withColumn("action", merge_action(F.col("_old"), values)).drop("_old")

@@ -1,10 +1,12 @@
-"""Choosing rows by order: one per key, or the best few per group."""
+"""Rows by order: one per key, the best few per group, or all with their rank."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.storage.scratch import materialize
+
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
@@ -30,9 +32,28 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int, per: Sequence[str] =
     Each task passes on only its own best ``k`` rows of a group: Spark plans the limit, and the
     filter on the row number, below the shuffle.
     """
-    candidates = rows if per else rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return candidates.withColumn("place", place).where(F.col("place") <= k)
+    if per:
+        return rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.orderBy(*order).limit(k).withColumn("place", place)
+
+
+def ranked(rows: DataFrame, per: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 0, for groups too large for one task.
+
+    Range partitioning cuts a group into consecutive slices. Each task counts its own rows, and the
+    sizes of the slices before it are added. The ``per`` columns must not be null.
+    """
+    in_slices = rows.repartitionByRange(*per, *order).sortWithinPartitions(*per, *order)
+    counters = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    counted = materialize(in_slices.withColumns(counters))
+    slices = counted.groupBy(*per, "_slice").agg(
+        F.min("_position").alias("_start"), F.count("*").alias("_size")
+    )
+    rows_before = F.sum("_size").over(Window.partitionBy(*per).orderBy("_slice")) - F.col("_size")
+    offsets = slices.select(*per, "_slice", (rows_before - F.col("_start")).alias("_offset"))
+    placed = counted.join(offsets, [*per, "_slice"])
+    return placed.selectExpr(*rows.columns, "_position + _offset AS rank")
 
 
 def _choose(

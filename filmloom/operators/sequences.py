@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from filmloom.frames import union_all
 from filmloom.functions.dates import MICROS_PER_HOUR, period_number
 
 
@@ -57,7 +58,8 @@ def change_points(
         rows.withColumn("_period", period_number(time, period_micros))
         .withColumn("_repeats", state.eqNullSafe(F.lag(state).over(inside)))
         .where(~F.col("_repeats"))
-        .withColumns({"_number": F.row_number().over(inside), "next_time": F.lead(time).over(inside)})
+        .withColumn("_number", F.row_number().over(inside))
+        .withColumn("next_time", F.lead(time).over(inside))
     )
     # A period's first row may only repeat the period before, and then its second row takes over.
     is_edge = (F.col("_number") <= 2) | F.col("next_time").isNull()
@@ -72,6 +74,36 @@ def change_points(
     )
 
 
+def as_of_join(
+    events: DataFrame,
+    states: DataFrame,
+    key: Sequence[str],
+    time: str,
+    period_micros: int = MICROS_PER_HOUR,
+) -> DataFrame:
+    """Give each event, for every further column of ``states``, its key's latest non-null value.
+
+    States at the very time of the event count. Events and states are sorted together within an
+    hour, behind one row that carries in what the hours before left.
+    """
+    values = [name for name in states.columns if name not in (*key, time)]
+    rows = union_all([events.withColumn("_is_event", F.lit(True)), states])
+    rows = rows.withColumn("_period", period_number(time, period_micros))
+    closing = rows.groupBy(*key, "_period").agg(
+        *[F.expr(f"max_by({name}, nvl2({name}, {time}, NULL)) AS {name}") for name in values]
+    )
+    before = Window.partitionBy(*key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    opening = closing.withColumns({name: F.last(name, True).over(before) for name in values})
+    so_far = (
+        Window.partitionBy(*key, "_period")
+        .orderBy(F.asc_nulls_first(time), F.asc_nulls_first("_is_event"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    latest = {name: F.last(name, True).over(so_far) for name in values}
+    filled = union_all([rows, opening]).withColumns(latest)
+    return filled.where("_is_event").drop("_is_event", "_period")
+
+
 def _inside_period(key: Sequence[str], time: str) -> WindowSpec:
     return Window.partitionBy(*key, "_period").orderBy(time)
 

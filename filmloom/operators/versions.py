@@ -52,21 +52,24 @@ def version_changes(
     Every open version that differs from its key's current row is closed. A key gets a new version
     unless an open one still agrees with it, so a history with faults is not made worse.
     """
-    old, new = F.col("old"), F.col("new")
-    stored = history.where(F.col("valid_to").isNull()).select(F.struct("*").alias("old"))
-    latest = current.select(F.struct("*").alias("new"))
-    same_key = old[tracking.key].eqNullSafe(new[tracking.key])
-    agrees = tracking.unchanged(old, new)
-    closed = stored.join(latest, same_key & ~agrees, "left_semi").select("old.*")
-    opened = latest.join(stored, same_key & agrees, "left_anti").select("new.*")
+    compared = [tracking.key, *tracking.exact, *tracking.means]
+    own, other = F.struct(*compared), F.col("_other")
+    same_key = F.col(tracking.key).eqNullSafe(other[tracking.key])
+    still_open = history.where("valid_to IS NULL")
+    closed = still_open.join(
+        current.select(own.alias("_other")), same_key & ~tracking.unchanged(own, other), "left_semi"
+    )
+    # A key may have any number of open versions, so equal ones are merged before the join.
+    open_states = still_open.select(*compared).distinct().select(own.alias("_other"))
+    opened = current.join(open_states, same_key & tracking.unchanged(other, own), "left_anti")
     return closed.withColumn("valid_to", F.lit(run_at)).unionByName(open_versions(opened, run_at))
 
 
 def fold_runs(observations: DataFrame, tracking: Tracking) -> DataFrame:
     """The versions that many runs leave, in one pass instead of one merge per run.
 
-    ``observations`` has at most one row per key and run, with the run's time as ``valid_from``,
-    so a key's list is bounded by the number of runs. Each row is compared with the version then
+    ``observations`` has one state per key and run, with the run's time as ``valid_from``, so a
+    key's list is bounded by the number of runs. Each row is compared with the version then
     open, not with the run before, so that slow drift below the tolerance still adds up.
     """
     values = [name for name in observations.columns if name not in (tracking.key, "valid_from")]

@@ -1,15 +1,26 @@
 """The Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
+from shutil import make_archive
+from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default timestamp encoding has no statistics, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps streaming state off the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression slows plan building several times.
@@ -26,12 +37,31 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """Call ``work`` on every item concurrently and return the results in order.
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run jobs concurrently and return their results in order.
 
     Small writes leave most of a cluster idle when they are submitted one after the other. All
-    calls are awaited; the first failure is then raised.
+    jobs are awaited; the first failure is then raised.
     """
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Only jobs that run Python in tasks need it. Spark copies the archive to the executors itself.
+    """
+    _ship_to(spark.sparkContext)
+
+
+@cache
+def _ship_to(context: SparkContext) -> None:
+    package = Path(__file__).parent
+    # A package that was imported from an archive came with ``--py-files`` and is there already.
+    if package.is_dir():
+        archive = Path(SparkFiles.getRootDirectory(), "packed", package.name)
+        context.addPyFile(make_archive(str(archive), "zip", package.parent, package.name))

@@ -1,8 +1,15 @@
-"""A folder with one Parquet table per source, resolved by name."""
+"""An archive of the sources: a folder with one Parquet table per source, resolved by name.
+
+Every ``queries`` module runs its jobs on such an archive, in a scratch warehouse. That is how a
+job is tried out, or a past period is worked through again, without touching production tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom import schemas
+from filmloom.sources.api_pages import land_responses
+from filmloom.sources.title_dumps import land_dump_lines
+from filmloom.storage.scratch import scratch_folder
 from filmloom.storage.warehouse import Warehouse
 
 SOURCES = {
@@ -28,13 +35,27 @@ def read_sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
     return [read_source(spark, data_dir, name) for name in names]
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str, *layers: str) -> Warehouse:
+def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A scratch warehouse that starts from the archived ``raw_movies``, ``raw_titles`` or both.
 
     The archived files are neither copied nor changed.
     """
     warehouse = Warehouse.scratch(spark)
-    for name in layers:
+    for name in names:
         table = {"raw_movies": warehouse.movies, "raw_titles": warehouse.titles}[name]
         table.create(read_source(spark, data_dir, name))
     return warehouse
+
+
+def restore_pages(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived API responses as landed JSON files, and return their folder."""
+    landing = scratch_folder(spark, "pages")
+    land_responses(read_source(spark, data_dir, "api_responses"), landing)
+    return landing
+
+
+def restore_dumps(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived dump lines as landed gzip files, and return their folder."""
+    landing = scratch_folder(spark, "dumps")
+    land_dump_lines(read_source(spark, data_dir, "dump_lines"), landing)
+    return landing

@@ -3,6 +3,7 @@
 Polls can be redelivered, as exact copies with the same ``poll_id``, and can land days late.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,17 +24,25 @@ from filmloom.storage.files import Folder
 HOME_REGION = "US"
 POLL_ORDER = ["polled_at", "poll_id"]
 
-_RELEASE_PARTITION = schemas.struct(release_day=schemas.DATE)
+_ZONED_POLL = schemas.combine(
+    schemas.LISTING_POLL, schemas.struct(release_day=schemas.DATE, release_period=schemas.DATE)
+)
+
+
+def distinct_polls(polls: DataFrame, *columns: str) -> DataFrame:
+    """Each poll once. Naming ``columns`` keeps all others out of the shuffle."""
+    narrow = polls.select("poll_id", *columns) if columns else polls
+    return narrow.dropDuplicates(["poll_id"])
 
 
 def movie_polls(polls: DataFrame) -> DataFrame:
     """The polls that name a movie, with ``id`` as ``movie_id``."""
-    return polls.where(F.col("id").isNotNull()).withColumnRenamed("id", "movie_id")
+    return polls.where("id IS NOT NULL").withColumnRenamed("id", "movie_id")
 
 
 def measured_polls(polls: DataFrame) -> DataFrame:
     """The polls that name a movie and carry a real, positive popularity."""
-    return movie_polls(polls).where(F.col("popularity") > 0)
+    return movie_polls(polls).where("popularity > 0")
 
 
 def latest_polls(polls: DataFrame, *columns: str, **totals: Column) -> DataFrame:
@@ -62,32 +71,43 @@ def stream_polls(spark: SparkSession, location: str) -> DataFrame:
     return spark.readStream.schema(schemas.LISTING_POLL).parquet(location)
 
 
-def land_by_release_date(polls: DataFrame, location: str) -> None:
-    """Add polls to a landing zone with one folder per release date, and one for unreadable dates.
+@dataclass(frozen=True)
+class ReleaseZone:
+    """A landing zone in which polls are filed by their movie's release date.
 
-    Rebalancing gives a quiet date one file and spreads a crowded date over several tasks.
+    Dates from ``daily_from`` on get a folder each. The sparse back catalogue before it gets one per
+    year, which spares thousands of tiny files. Unreadable dates have a folder of their own.
     """
-    dated = polls.withColumn("release_day", readable_date("release_date"))
-    balanced = dated.hint("rebalance", "release_day")
-    balanced.write.mode("append").partitionBy("release_day").parquet(location)
 
-
-def read_release_window(
-    spark: SparkSession,
-    location: str,
-    today: date,
-    days: int = RELEASE_WINDOW_DAYS,
-    region: str = HOME_REGION,
-) -> DataFrame:
-    """A region's polls with ``release_day`` from ``days`` before today to today, both included.
-
-    Only the folders of those dates are listed and read.
-    """
-    schema = schemas.combine(schemas.LISTING_POLL, _RELEASE_PARTITION)
-    zone = Folder(spark, location)
-    names = [f"release_day={today - timedelta(days=back)}" for back in range(days + 1)]
-    folders = [f"{zone.location}/{name}" for name in names if zone.exists(name)]
-    if not folders:
-        return local_frame(spark, [], schema)
-    window = spark.read.schema(schema).option("basePath", location).parquet(*folders)
-    return window.where(F.col("region_code") == region)
+    location: str
+    daily_from: date
+
+    def land(self, polls: DataFrame) -> None:
+        """Add polls. Rebalancing gives a quiet date one file and a crowded date several tasks."""
+        day = F.col("release_day")
+        period = F.when(day >= self.daily_from, day).otherwise(F.trunc(day, "year"))
+        dated = polls.withColumn("release_day", readable_date("release_date"))
+        balanced = dated.withColumn("release_period", period).hint("rebalance", "release_period")
+        balanced.write.mode("append").partitionBy("release_period").parquet(self.location)
+
+    def read_window(
+        self,
+        spark: SparkSession,
+        today: date,
+        days: int = RELEASE_WINDOW_DAYS,
+        region: str = HOME_REGION,
+    ) -> DataFrame:
+        """A region's polls with ``release_day`` from ``days`` before today to today, inclusive.
+
+        Only the folders of those dates are listed and read.
+        """
+        dates = [today - timedelta(days=back) for back in range(days + 1)]
+        periods = {day if day >= self.daily_from else date(day.year, 1, 1) for day in dates}
+        zone = Folder(spark, self.location)
+        names = [f"release_period={period}" for period in sorted(periods)]
+        folders = [f"{zone.location}/{name}" for name in names if zone.exists(name)]
+        if not folders:
+            return local_frame(spark, [], _ZONED_POLL)
+        landed = spark.read.schema(_ZONED_POLL).option("basePath", self.location).parquet(*folders)
+        in_window = F.col("release_day").between(dates[-1], today)
+        return landed.where(in_window & (F.col("region_code") == region))

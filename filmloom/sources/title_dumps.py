@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom import schemas
+from filmloom.frames import fits_broadcast
 from filmloom.functions.numbers import whole_number
+from filmloom.operators.joins import spread_join
 from filmloom.storage.files import Folder
+from filmloom.storage.scratch import materialize
 
 # The dump's header names in file order, and the columns they become.
 FIELDS = {
@@ -54,43 +57,57 @@ def landed_dump_dates(spark: SparkSession, location: str) -> list[date]:
     return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
 
-def read_dump_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every landed line with its file, line number and dump date.
+def read_dump_lines(spark: SparkSession, location: str, since: date | None = None) -> DataFrame:
+    """Every landed line with its file, line number and dump date, from the dump of ``since`` on.
 
     Lines are read as plain text: a CSV reader would skip blank lines, and so shift the numbers.
+    They are unpacked once into splittable Parquet. A task counts the lines that it reads, so a
+    line's number follows from the count at which its part began, and no line is shuffled.
     """
-    landed = spark.read.schema(_LANDED_LINE).text(location, lineSep="\n")
-    in_order = Window.partitionBy(*_PART.names).orderBy("position")
-    return landed.withColumn("position", F.monotonically_increasing_id()).select(
-        "file_id",
-        (F.col("first_line") + F.row_number().over(in_order) - 1).alias("line_no"),
-        "dump_date",
-        F.col("value").alias("line_text"),
+    reader = spark.read.schema(_LANDED_LINE)
+    landed = reader.text(location, lineSep="\n", pathGlobFilter="*.gz")
+    if since:
+        landed = landed.where(F.col("dump_date") >= since)
+    counted = materialize(landed.withColumn("position", F.monotonically_increasing_id()))
+    starts = counted.groupBy(*_PART.names).agg(F.min("position").alias("start"))
+    if not fits_broadcast(starts):
+        starts = materialize(starts)
+    return spread_join(counted, starts, _PART.names, left_id=["position"]).selectExpr(
+        "file_id", "first_line + (position - start) AS line_no", "dump_date", "value AS line_text"
     )
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Drop the headers and add the nine fields as text, and whether the line is ``well_formed``.
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines without headers, and whether each is ``well_formed``: has exactly nine fields."""
+    tabs = F.expr(r"octet_length(line_text) - octet_length(replace(line_text, '\t'))")
+    return lines.where("line_no != 1").withColumn("well_formed", tabs == len(FIELDS) - 1)
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by its nine fields, as text.
 
     The dump is never quoted, so a stray quote is plain text. Only the dump's own marker and empty
     fields are null; ``NA`` and ``None`` are real titles.
     """
-    split = lines.where(F.col("line_no") != 1).withColumn("fields", F.split("line_text", "\t"))
+    # Filters on the fields stay above a generator, where they do not split the line once each.
+    split = lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
 
     def field(index: int) -> Column:
         value = F.get("fields", index)
         return F.when(~value.isin(*MISSING_VALUES), value)
 
-    return split.select(
-        *lines.columns,
-        (F.size("fields") == len(FIELDS)).alias("well_formed"),
-        *[field(index).alias(name) for index, name in enumerate(FIELDS.values())],
-    )
+    named = {name: field(index) for index, name in enumerate(FIELDS.values())}
+    return split.withColumns(named).drop("fields", "line_text")
 
 
 def well_formed_fields(lines: DataFrame) -> DataFrame:
     """The fields, as text, of the lines that have exactly nine."""
-    return split_fields(lines).where("well_formed").drop("well_formed", "line_text")
+    return with_fields(data_lines(lines).where("well_formed").drop("well_formed"))
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines with too few or too many fields, blank lines included."""
+    return data_lines(lines).where("NOT well_formed").drop("well_formed")
 
 
 def typed_titles(fields: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Small file operations through the session's Hadoop file systems, and measured Parquet writes."""
+"""Small file operations through the session's Hadoop file systems."""
 
-from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -14,7 +12,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is inside."""
@@ -40,7 +38,7 @@ class Folder:
         content leaves that content alone, so reading the file back tells who won. ``text`` must
         therefore differ between writers.
         """
-        prepared = f"_pending/{uuid4().hex}"
+        prepared = f"_pending-{uuid4().hex}"
         stream = self._system.create(self._path(f"{prepared}/{file_name}"), False)
         try:
             stream.write(text.encode())
@@ -53,17 +51,6 @@ class Folder:
         return self._path_class(f"{self.location}/{name}")
 
 
-def write_parquet(rows: DataFrame, location: str, **measures: Column) -> dict[str, Any]:
-    """Write a new folder and return the aggregates ``measures``, plus the count as ``rows``.
-
-    They are observed during the write, so they cost no pass of their own.
-    """
-    observation = Observation()
-    aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
-    rows.observe(observation, *aggregates).write.parquet(location)
-    return observation.get
-
-
 def data_files(rows: DataFrame) -> list[str]:
     """The locations of the files that a frame reads."""
     return sorted(unquote(uri) for uri in rows.inputFiles())

@@ -1,12 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they survive lost executors."""
 
 import tempfile
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from filmloom.storage.files import write_parquet
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -14,13 +11,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="filmloom-"))
-    return context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="filmloom-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,14 +27,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/filmloom/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. Readers get column pruning and its true size."""
-    return materialize_measured(rows)[0]
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage. The cheaper way for rows that are read whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also returning the aggregates ``measures`` and the count as ``rows``."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers prune columns, and joins know its true size."""
     spark = rows.sparkSession
     location = scratch_folder(spark, "step")
-    measured = write_parquet(rows, location, **measures)
-    return spark.read.schema(rows.schema).parquet(location), measured
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)

@@ -1,7 +1,7 @@
 """A Parquet table whose changes become visible all at once.
 
 Spark cannot merge into plain Parquet or overwrite it safely. So data files are written once and
-never touched again, and a numbered manifest lists the files that make up each version::
+never touched again, and a numbered manifest lists the parts that make up each version::
 
     <table>/data/<write id>/part-*.parquet
     <table>/_versions/<number>/manifest.json
@@ -13,17 +13,19 @@ so of two overlapping writers one fails, and a writer that dies leaves only unli
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from datetime import date
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmloom.frames import estimated_bytes, local_frame
+from filmloom.frames import estimated_bytes, local_frame, measured
 from filmloom.operators import merge
 from filmloom.operators.joins import matching_keys
-from filmloom.storage.files import Folder, data_files, write_parquet
+from filmloom.storage.files import Folder, data_files
 
 Transform = Callable[[DataFrame], DataFrame]
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -42,6 +44,20 @@ class PublishConflict(RuntimeError):
     """Another writer published first. Start again from the table's new version."""
 
 
+class Part(NamedTuple):
+    """A file or folder of rows, with the range of the table's ``grows_by`` column if known."""
+
+    location: str
+    low: Any = None
+    high: Any = None
+
+    def overlaps(self, low: Any, high: Any) -> bool:
+        """Whether the part may hold values in that range; ``None`` leaves an end open."""
+        if self.low is None:
+            return True
+        return (low is None or low <= self.high) and (high is None or high >= self.low)
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
@@ -52,7 +68,7 @@ class Version:
 
     number: int = 0
     schema: StructType | None = None
-    files: tuple[str, ...] = ()
+    parts: Sequence[Part] = ()
     marks: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -64,7 +80,11 @@ def require_schema(found: StructType, expected: StructType) -> None:
 
 
 class Table:
-    """A versioned table. Without a declared ``schema`` it takes that of the rows written."""
+    """A versioned table. Without a declared ``schema`` it takes that of the rows written.
+
+    ``grows_by`` names a number or date column that rises as the table is appended to. Readers who
+    ask for a range of it never open the older parts.
+    """
 
     def __init__(
         self,
@@ -72,11 +92,13 @@ class Table:
         location: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
+        grows_by: str | None = None,
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self.grows_by = grows_by
         self._manifests = Folder(spark, f"{self.location}/_versions")
 
     def head(self) -> Version:
@@ -97,7 +119,8 @@ class Table:
         schema = StructType.fromJson(manifest["schema"])
         if self.schema:
             require_schema(schema, self.schema)
-        return Version(number, schema, tuple(manifest["files"]), manifest["marks"])
+        parts = [Part(*part) for part in manifest["parts"]]
+        return Version(number, schema, parts, manifest["marks"])
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
@@ -108,20 +131,22 @@ class Table:
         version = version or self.head()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.location}")
-        if not version.files:
+        if not version.parts:
             return local_frame(self.spark, [], version.schema)
-        return self.spark.read.schema(version.schema).parquet(*version.files)
+        locations = [part.location for part in version.parts]
+        return self.spark.read.schema(version.schema).parquet(*locations)
 
     def draft(self) -> "Draft":
         """Begin a change to the newest version."""
         return Draft(self, self.head())
 
-    def replace(self, rows: DataFrame, **marks: Any) -> int:
-        """Publish the rows in place of the whole table, and return their number."""
-        draft = self.draft()
-        count = draft.replace(rows)
-        draft.publish(**marks)
-        return count
+    def draft_step(self, mark: str, position: Any) -> "Draft | None":
+        """Begin the step of a job that moves ``mark`` to ``position``; None if that is done."""
+        draft, position = self.draft(), _plain(position)
+        if mark in draft.marks and draft.marks[mark] >= position:
+            return None
+        draft.marks[mark] = position
+        return draft
 
     def create(self, existing: DataFrame | None = None) -> None:
         """Create the table unless it exists: empty, or over the files of a Parquet scan.
@@ -131,15 +156,29 @@ class Table:
         """
         draft = self.draft()
         if draft.base.number == 0:
-            draft.files = data_files(existing) if existing is not None else []
+            draft.parts = [] if existing is None else [Part(file) for file in data_files(existing)]
             draft.publish()
 
-    def _commit(self, version: Version) -> None:
+    def replace(self, rows: DataFrame, **marks: Any) -> int:
+        """Publish the rows in place of the whole table, and return their number."""
+        draft = self.draft()
+        _, found = draft.replace(rows)
+        draft.publish(**marks)
+        return found["rows"]
+
+    def upsert(self, batch: DataFrame, **marks: Any) -> None:
+        """Publish the table with the batch merged in by key."""
+        draft = self.draft()
+        draft.upsert(batch)
+        draft.publish(**marks)
+
+    def commit(self, version: Version) -> None:
+        """Take the version's number, or raise ``PublishConflict``."""
         manifest = {
             "writer": uuid4().hex,
             "schema": version.schema.jsonValue(),
             "marks": version.marks,
-            "files": version.files,
+            "parts": version.parts,
         }
         if not self._manifests.create_once(str(version.number), _MANIFEST, json.dumps(manifest)):
             raise PublishConflict(f"Version {version.number} of {self.location} is already taken")
@@ -152,39 +191,61 @@ class Draft:
         self.table = table
         self.base = base
         self.schema = base.schema
-        self.files = list(base.files)
+        self.parts = list(base.parts)
+        self.marks = dict(base.marks)
 
-    @property
-    def marks(self) -> Mapping[str, Any]:
-        """The marks of the version that this draft builds on."""
-        return self.base.marks
+    def read(self, low: Any = None, high: Any = None) -> DataFrame:
+        """The table as it would be published now, or its rows with ``grows_by`` in a range."""
+        rows = self._scan([part for part in self.parts if part.overlaps(_plain(low), _plain(high))])
+        if low is not None:
+            rows = rows.where(F.col(self.table.grows_by) >= low)
+        return rows if high is None else rows.where(F.col(self.table.grows_by) <= high)
 
-    def read(self) -> DataFrame:
-        """The table as it would be published now."""
-        return self._scan(self.files)
+    def append(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Add rows. Returns them as written, and their ``measures``.
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return their number."""
-        return self._write(rows, replacing=())
-
-    def replace(self, rows: DataFrame) -> int:
-        """Put rows in the place of all others and return their number."""
-        self.schema = self.table.schema
-        return self._write(rows, replacing=self.files)
+        Always measured are the count, as ``rows``, and ``low`` and ``high`` of ``grows_by``.
+        """
+        self.schema = self.schema or rows.schema
+        require_schema(rows.schema, self.schema)
+        if self.table.grows_by:
+            measures.update(low=F.min(self.table.grows_by), high=F.max(self.table.grows_by))
+        location = f"{self.table.location}/data/{uuid4().hex}"
+        ordered = rows.selectExpr(*self.schema.names)
+        _, found = measured(lambda frame: frame.write.parquet(location), ordered, **measures)
+        part = Part(location, _plain(found.get("low")), _plain(found.get("high")))
+        added = [part] if found["rows"] else []
+        self.parts += added
+        return self._scan(added), found
+
+    def replace(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``append``, with the rows taking the place of all others."""
+        self.schema, self.parts = self.table.schema, []
+        return self.append(rows, **measures)
+
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+        """Put rows in the place of the stored ones that meet a condition."""
+        self.rewrite(
+            lambda stored: stored.where(condition),
+            lambda stored: stored.where(~condition.eqNullSafe(True)).unionByName(rows),
+        )
 
     def rewrite(self, affected: Transform, change: Transform) -> None:
         """Replace the files that hold ``affected(table)`` by ``change(their rows)``.
 
         All other files are kept, so the cost of a change follows its reach and not the table's
-        size. ``affected`` must filter or semi-join; it reads only the columns that it needs.
+        size. ``affected`` must only select rows; it reads just the columns that it needs.
         """
-        touched, stored = self.files, self.read()
-        if estimated_bytes(stored) > SMALL_TABLE_BYTES:
+        stored, kept = self.read(), []
+        if self.parts and estimated_bytes(stored) > SMALL_TABLE_BYTES:
             located = affected(stored.selectExpr("*", "_metadata.file_name AS _file"))
             names = {unquote(row[0]) for row in located.select("_file").distinct().collect()}
-            touched = [file for file in self.files if file.rpartition("/")[2] in names]
+            touched = []
+            for file in data_files(stored):
+                (touched if file.rpartition("/")[2] in names else kept).append(Part(file))
             stored = self._scan(touched)
-        self._write(change(stored), replacing=touched)
+        self.parts = kept
+        self.append(change(stored))
 
     def upsert(self, batch: DataFrame, how: Merge = merge.upsert) -> None:
         """Merge a batch with one row per key. It is read more than once, so materialize it."""
@@ -195,23 +256,21 @@ class Draft:
             lambda stored: how(stored, batch, key),
         )
 
+    def mark(self, **marks: Any) -> None:
+        """Set marks, to be published with the data."""
+        self.marks.update({name: _plain(value) for name, value in marks.items()})
+
     def publish(self, **marks: Any) -> Version:
         """Make the draft the table's next version, or raise ``PublishConflict``."""
-        version = Version(
-            self.base.number + 1, self.schema, tuple(self.files), {**self.marks, **marks}
-        )
-        self.table._commit(version)
+        self.mark(**marks)
+        version = Version(self.base.number + 1, self.schema, list(self.parts), dict(self.marks))
+        self.table.commit(version)
         return version
 
-    def _scan(self, files: Sequence[str]) -> DataFrame:
-        return self.table.read(Version(schema=self.schema, files=tuple(files)))
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        return self.table.read(Version(schema=self.schema, parts=parts))
 
-    def _write(self, rows: DataFrame, replacing: Sequence[str]) -> int:
-        self.schema = self.schema or rows.schema
-        require_schema(rows.schema, self.schema)
-        location = f"{self.table.location}/data/{uuid4().hex}"
-        count = write_parquet(rows.select(*self.schema.names), location)["rows"]
-        added = data_files(self._scan([location])) if count else []
-        retired = set(replacing)
-        self.files = [file for file in self.files if file not in retired] + added
-        return count
+
+def _plain(value: Any) -> Any:
+    """Dates are stored as ISO text, which sorts as they do."""
+    return value.isoformat() if isinstance(value, date) else value

@@ -37,9 +37,15 @@ class Warehouse:
         """The keyed table of titles from the dumps."""
         return self.table("raw.titles", schemas.TITLE, ["tconst"])
 
-    def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: StructType | None = None,
+        key: Sequence[str] = (),
+        grows_by: str | None = None,
+    ) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.location}/{name.replace('.', '/')}", schema, key)
+        return Table(self.spark, f"{self.location}/{name.replace('.', '/')}", schema, key, grows_by)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a published table."""
