@@ -35,15 +35,17 @@ def load_now_playing(
     dated = polls.withColumn("release_date", readable_date("release_date"))
     this_year = F.year("release_date") == F.year(utc_date("polled_at"))
     kept = dated.where((F.col("region_code") == region) & this_year)
-    latest = latest_polls(kept, *LISTED_VALUES, polls=F.count("*"))
+    latest = latest_polls(kept, *LISTED_VALUES, records=F.count("*"))
     (batch, found), extracted = run_together(
-        warehouse.spark, lambda: measured(materialize, latest, polls=F.sum("polls")), polls.count
+        warehouse.spark,
+        lambda: measured(materialize, latest, kept=F.sum("records")),
+        polls.count,
     )
     if found["rows"]:
         draft = warehouse.movies.draft()
         draft.upsert(batch.select("movie_id", *LISTED_VALUES), patch)
         draft.publish()
-    return report("listing", extracted=extracted, transformed=found["polls"], loaded=found["rows"])
+    return report("listing", extracted=extracted, transformed=found["kept"], loaded=found["rows"])
 
 
 def record_faults() -> Column:
