@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Transform = Callable[[DataFrame], DataFrame]
+
+# Up to this size a frame is too small to overload a task, whatever its keys.
+TINY_BYTES = 2**20
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of a few rows that lives in the query plan, so no Python worker is started."""
@@ -22,19 +27,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns, in its order. Those that the rows lack are null."""
-    present = set(rows.columns)
-    return rows.select(
-        *[
-            item.name if item.name in present else F.lit(None).cast(item.dataType).alias(item.name)
-            for item in schema.fields
-        ]
-    )
+def named(**columns: Column) -> list[Column]:
+    """The columns, each under the name of its keyword."""
+    return [value.alias(name) for name, value in columns.items()]
 
 
 def measured(
-    action: Callable[[DataFrame], Any], rows: DataFrame, **measures: Column
+    action: Callable[[DataFrame], Any], rows: DataFrame, /, **measures: Column
 ) -> tuple[Any, dict[str, Any]]:
     """Run an action on the rows. Returns its result and the aggregates ``measures``.
 
@@ -42,8 +41,8 @@ def measured(
     they cost no pass of their own.
     """
     observation = Observation()
-    aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
-    return action(rows.observe(observation, *aggregates)), observation.get
+    result = action(rows.observe(observation, *named(rows=F.count("*"), **measures)))
+    return result, observation.get
 
 
 def distinct_dates(rows: DataFrame, name: str) -> list:
@@ -51,6 +50,11 @@ def distinct_dates(rows: DataFrame, name: str) -> list:
     return sorted(row[name] for row in rows.select(name).distinct().collect())
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Over how many tasks the frame's session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which it derives from file sizes without running a job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -60,3 +64,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the frame is within ``TINY_BYTES``."""
+    return estimated_bytes(rows) <= TINY_BYTES
+
+
+def unshuffled_if_tiny(summary: DataFrame) -> DataFrame:
+    """Spare a tiny stored summary the shuffles of grouping and sorting it."""
+    return summary.coalesce(1) if is_tiny(summary) else summary

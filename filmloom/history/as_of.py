@@ -6,6 +6,7 @@ Faulty histories hold several versions of a movie at once; the one that began la
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,7 @@ from filmloom.functions.dates import date_array, micros_between
 from filmloom.models.staging import TOP_PLACES, by_popularity
 from filmloom.operators.intervals import with_covering_version
 from filmloom.operators.ranking import latest_per_key, top_k
+from filmloom.operators.skew import thin_hot_keys
 from filmloom.operators.versions import covers
 from filmloom.sources.polls import distinct_polls
 
@@ -47,8 +49,9 @@ class Moments:
         ]
         covered = f"posexplode(array({', '.join(masks)})) AS (block, mask)"
         versions = history.selectExpr("movie_id", "valid_from", *values, covered).where("mask != 0")
-        # A block has under 2,000 possible masks, which bounds the window for any history.
-        rivals = latest_per_key(versions, ["movie_id", "block", "mask"], ["valid_from"])
+        # A block has under 2,000 possible masks, which bounds the window for a hot movie.
+        newest = partial(latest_per_key, key=["movie_id", "block", "mask"], order=["valid_from"])
+        rivals = thin_hot_keys(versions, "movie_id", newest, census=[history])
         newer = (
             Window.partitionBy("movie_id", "block")
             .orderBy(F.desc("valid_from"))

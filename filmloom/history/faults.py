@@ -1,20 +1,32 @@
 """Auditing and repairing a movie history, and listing its changes."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
+from filmloom.frames import Transform
 from filmloom.functions.changes import changed_names
 from filmloom.history.snapshots import MOVIE_VALUES
+from filmloom.operators.ranking import latest_per_key, one_per_key
 from filmloom.operators.sequences import change_points, with_neighbours
 from filmloom.storage.table import Table
 
+VERSION_KEY = ["movie_id", "valid_from"]
+
+_without_copies = partial(one_per_key, key=VERSION_KEY)
+
 
 def history_issues(history: DataFrame) -> DataFrame:
-    """One row per version and fault that overlapping or killed runs left. Sound history has none."""
-    versions = history.groupBy(*schemas.MOVIE_VERSION.names).count()
+    """One row per version and fault that overlapping or killed runs left in a history."""
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, VERSION_KEY, ["valid_to"], copies=F.count("*"))
+
     issues = {
-        "repeated": "count > 1",
+        "repeated": "copies > 1",
         "empty_interval": "valid_to <= valid_from",
         "open_not_last": "valid_to IS NULL AND next_time IS NOT NULL",
         "overlap": "valid_to > next_time",
@@ -22,29 +34,29 @@ def history_issues(history: DataFrame) -> DataFrame:
         "no_change": f"previous = struct({', '.join(MOVIE_VALUES)})",
     }
     found = F.array(*[F.when(F.expr(holds), issue) for issue, holds in issues.items()])
-    chained = with_neighbours(versions, ["movie_id"], "valid_from", MOVIE_VALUES)
+    chained = with_neighbours(history, *VERSION_KEY, MOVIE_VALUES, counted)
     listed = chained.select("movie_id", "valid_from", F.explode(found).alias("issue"))
     return listed.where("issue IS NOT NULL")
 
 
-def unbroken_chain(states: DataFrame) -> DataFrame:
-    """Versions without gap or overlap, each a real change, from one state per movie and time."""
-    changes = change_points(states, ["movie_id"], "valid_from", MOVIE_VALUES)
+def unbroken_chain(
+    states: DataFrame, once: Transform = _without_copies, census: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Versions without gap or overlap, each a real change. ``once`` picks one state per instant."""
+    changes = change_points(states, *VERSION_KEY, MOVIE_VALUES, once, census)
     return changes.withColumnRenamed("next_time", "valid_to").select(*schemas.MOVIE_VERSION.names)
 
 
 def repair_history(table: Table) -> None:
     """Replace a stored movie history, all or nothing, by its unbroken chain of real changes."""
     draft = table.draft()
-    draft.replace(unbroken_chain(draft.read().drop("valid_to").distinct()))
+    draft.replace(unbroken_chain(draft.read().drop("valid_to")))
     draft.publish()
 
 
 def change_log(history: DataFrame) -> DataFrame:
     """One row per version that differs from the one before it: which columns, and by how much."""
-    chained = with_neighbours(
-        history.drop("valid_to").distinct(), ["movie_id"], "valid_from", MOVIE_VALUES
-    )
+    chained = with_neighbours(history.drop("valid_to"), *VERSION_KEY, MOVIE_VALUES, _without_copies)
     changed = changed_names(F.col("previous"), F.struct(*MOVIE_VALUES), MOVIE_VALUES)
     changes = chained.where(F.col("previous") != F.struct(*MOVIE_VALUES))
     return changes.withColumn("changed_columns", changed).selectExpr(

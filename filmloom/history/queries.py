@@ -5,14 +5,13 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom import schemas
 from filmloom.functions.dates import readable_date
 from filmloom.history import as_of, faults, snapshots
 from filmloom.history.snapshots import snapshot_time
 from filmloom.models.queries import archived_loads
 from filmloom.models.staging import tracked_columns
 from filmloom.operators.ranking import latest_per_key
-from filmloom.sources.archive import read_source, read_sources
+from filmloom.sources.archive import read_source, read_sources, trial_warehouse
 from filmloom.sources.polls import POLL_ORDER, movie_polls
 from filmloom.storage.warehouse import Warehouse
 
@@ -39,10 +38,8 @@ def snapshot_movies(
     spark: SparkSession, data_dir: str, run_at: datetime = NEXT_SNAPSHOT
 ) -> DataFrame:
     """The movie history after one more snapshot of the stored movies."""
-    movies, versions = read_sources(spark, data_dir, "raw_movies", "movie_versions")
-    warehouse = Warehouse.scratch(spark)
-    snapshots.import_movie_history(warehouse, versions)
-    snapshots.take_snapshot(warehouse, "movies", tracked_columns(movies), run_at)
+    warehouse = trial_warehouse(spark, data_dir, "raw_movies", "movie_versions")
+    snapshots.take_snapshot(warehouse, "movies", tracked_columns(warehouse.movies.read()), run_at)
     return warehouse.read("history.movies")
 
 
@@ -89,8 +86,7 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie history rewritten as one unbroken chain of real changes per movie."""
-    table = Warehouse.scratch(spark).table("history.movies", schemas.MOVIE_VERSION)
-    table.create(read_source(spark, data_dir, "movie_versions"))
+    table = snapshots.history_table(trial_warehouse(spark, data_dir, "movie_versions"), "movies")
     faults.repair_history(table)
     return table.read()
 

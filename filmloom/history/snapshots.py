@@ -1,7 +1,8 @@
 """The seven snapshots, which keep every state of the movies and models under ``history``.
 
 The time of a run is published together with its versions. So a repeated or overlapping run adds
-nothing, and a killed run leaves each history either finished or untouched.
+nothing, and a killed run leaves each history either finished or untouched. Closed versions are
+kept in files of their own, which no later run reads or writes.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,14 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import distinct_dates, measured
+from filmloom.frames import distinct_dates, union_all
 from filmloom.functions.dates import midnight
 from filmloom.models.by_load import StagingByLoad, movie_states
 from filmloom.models.staging import STAGING_VIEW, Staging, tracked_columns
-from filmloom.models.tables import MODELS
-from filmloom.operators.versions import Tracking, fold_runs, open_versions, version_changes
+from filmloom.models.tables import MODELS, stored_model
+from filmloom.operators.versions import (
+    END_MICROS,
+    NEVER,
+    Tracking,
+    close_outdated,
+    fold_runs,
+    open_versions,
+    without_version,
+)
 from filmloom.session import run_together
-from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Draft, PublishConflict, Table
 from filmloom.storage.warehouse import Warehouse
 
@@ -69,14 +77,7 @@ def snapshot_time(load_date: date) -> datetime:
 
 def history_table(warehouse: Warehouse, name: str) -> Table:
     """The table of one snapshot's versions."""
-    return warehouse.table(f"history.{name}", key=[SNAPSHOTS[name].tracking.key, "valid_from"])
-
-
-def import_movie_history(warehouse: Warehouse, versions: DataFrame) -> None:
-    """Start the movie history from versions kept elsewhere, unless it exists. Copies count once."""
-    table = history_table(warehouse, "movies")
-    if table.head().number == 0:
-        table.replace(versions.distinct())
+    return warehouse.table(f"history.{name}", grows_by=END_MICROS)
 
 
 def take_snapshot(
@@ -88,6 +89,7 @@ def take_snapshot(
 ) -> int:
     """Close and open versions so that the history agrees with ``current``, one row per key.
 
+    A key gets a new version unless an open one still agrees with it, so faults are not made worse.
     Returns the number of versions opened, which is 0 if another writer finished this run first.
     ``before_publish`` is called once the data is written, and may raise to hold it back.
     """
@@ -95,14 +97,12 @@ def take_snapshot(
     draft = table.draft_step(_LAST_RUN, run_at)
     if draft is None:
         return 0
-    opened = F.expr("count_if(valid_to IS NULL)")
     if draft.parts:
-        changes = version_changes(draft.read(), current, SNAPSHOTS[name].tracking, run_at)
-        changes, found = measured(materialize, changes, opened=opened)
-        if found["rows"]:
-            draft.upsert(changes)
-    else:
-        _, found = draft.replace(open_versions(current, run_at), opened=opened)
+        tracking = SNAPSHOTS[name].tracking
+        judged = close_outdated(_take_out_open(draft), current, tracking, run_at)
+        draft.write_apart(judged, F.col("valid_to").isNull(), draft)
+        current = without_version(current, draft.read(low=NEVER), tracking)
+    _, found = draft.write(open_versions(current, run_at))
     if before_publish:
         before_publish(draft)
     try:
@@ -111,7 +111,7 @@ def take_snapshot(
         if table.draft_step(_LAST_RUN, run_at):
             raise
         return 0
-    return found["opened"]
+    return found["rows"]
 
 
 def take_snapshots(
@@ -130,7 +130,7 @@ def take_snapshots(
             current = tracked_columns(staging.movies)
         else:
             # A movie can hold several places of the top list, with equal rows.
-            current = warehouse.read(f"models.{model}").distinct()
+            current = stored_model(warehouse, model).distinct()
         return name, take_snapshot(warehouse, name, current, run_at, before_publish)
 
     return dict(run_together(warehouse.spark, *[partial(take, name) for name in names]))
@@ -145,10 +145,11 @@ def catch_up(warehouse: Warehouse, name: str, staging: StagingByLoad) -> Table:
     states = MODELS[snapshot.model].rows(staging)
     runs = states.withColumn("valid_from", _snapshot_time("load_date")).drop("load_date")
     if draft.parts:
-        last_run = datetime.fromisoformat(draft.base.marks[_LAST_RUN])
-        still_open = draft.read().where("valid_to IS NULL").drop("valid_to")
+        stored, last_run = _take_out_open(draft), datetime.fromisoformat(draft.base.marks[_LAST_RUN])
+        still_open = stored.where("valid_to IS NULL").drop("valid_to")
         runs = runs.where(F.col("valid_from") > last_run).unionByName(still_open)
-        draft.upsert(materialize(fold_runs(runs, snapshot.tracking)))
+        versions = [stored.where("valid_to IS NOT NULL"), fold_runs(runs, snapshot.tracking)]
+        draft.write_apart(union_all(versions), F.col("valid_to").isNull(), draft)
     else:
         draft.replace(fold_runs(runs, snapshot.tracking))
     draft.publish()
@@ -176,5 +177,11 @@ def rebuild_movie_history(warehouse: Warehouse, stored: DataFrame, batches: Data
     return table
 
 
+def _take_out_open(draft: Draft) -> DataFrame:
+    """The parts with open versions. A history taken over from elsewhere is first rid of copies."""
+    stored = draft.take_out(NEVER)
+    return stored if _LAST_RUN in draft.base.marks else stored.distinct()
+
+
 def _snapshot_time(load_date: str) -> Column:
     return midnight(load_date) + F.lit(SNAPSHOT_DELAY)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from filmloom.frames import measured
 from filmloom.functions.dates import readable_date, utc_date, week_start
 from filmloom.learning.effects import fit_effects, term
-from filmloom.sources.polls import distinct_polls, measured_polls
-from filmloom.storage.scratch import checkpoint
+from filmloom.operators.skew import per_key
+from filmloom.sources.polls import measured_polls
+from filmloom.storage.scratch import materialize
 
 PENALTY = 5
 
@@ -26,7 +27,11 @@ def forecast_last_week(polls: DataFrame) -> DataFrame:
     The forecast is the movie's level times the growth that movies of its age showed in earlier
     weeks. Nothing from the last week enters it.
     """
-    weeks, found = measured(checkpoint, _weekly_steps(polls), last_week=F.max("week"))
+    age = F.datediff(utc_date("polled_at"), readable_date("release_date")).alias("age")
+    week = week_start("polled_at").alias("week")
+    dated = measured_polls(polls).select("poll_id", "movie_id", week, age, "popularity")
+    steps = per_key("movie_id", dated, work=_weekly_steps)
+    weeks, found = measured(materialize, steps, last_week=F.max("week"))
     weeks_left = F.datediff(F.lit(found["last_week"]), "week") / 7
     growth = f"greatest(-{MAX_GROWTH}, least({MAX_GROWTH}, ln(actual) - level)) AS target"
     finished = weeks.where((weeks_left > 1) & F.col("actual").isNotNull())
@@ -38,12 +43,10 @@ def forecast_last_week(polls: DataFrame) -> DataFrame:
 
 def _weekly_steps(polls: DataFrame) -> DataFrame:
     """Per movie and week: its mean popularity as ``previous``, and the next week's as ``actual``."""
-    age = F.datediff(utc_date("polled_at"), readable_date("release_date"))
-    dated = measured_polls(polls).withColumns({"week": week_start("polled_at"), "age": age})
     level = f"least(avg(ln(popularity)), ln(min(popularity)) + {MAX_LEVEL_ABOVE_LOW})"
     youngest, oldest = AGE_RANGE
     weeks = (
-        distinct_polls(dated, "movie_id", "week", "age", "popularity")
+        polls.distinct()
         .groupBy("movie_id", "week")
         .agg(
             F.expr("avg(popularity) AS previous"),

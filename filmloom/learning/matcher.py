@@ -1,20 +1,18 @@
 """Telling, from hand reviews, which pairs of the title join are one film and which namesakes."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import measured
 from filmloom.functions.dates import year_gap
 from filmloom.functions.genres import canonical_genres
 from filmloom.learning import DECIMALS, held_out
 from filmloom.matching.reviews import PAIR, verdicts
 from filmloom.models.staging import Staging
-from filmloom.storage.scratch import checkpoint
 
 # Yes-or-no evidence about a pair. Years far apart and no shared genre are the baseline.
 EVIDENCE = {
+    "baseline": "true",
     "same_year": "year_gap = 0",
     "next_year": "year_gap = 1",
     "no_year": "year_gap IS NULL",
@@ -23,7 +21,10 @@ EVIDENCE = {
     "two_shared_genres": "shared_genres >= 2",
     "all_genres_shared": "shared_genres = greatest(size(movie_genres), size(title_genres), 1)",
 }
-REGULARISATION = 0.005
+
+# Pulls the weights towards zero, so that rare or one-sided evidence gives no certainty.
+PENALTY = 1.0
+NEWTON_STEPS = 50
 
 
 def match_probabilities(staging: Staging, reviews: DataFrame) -> DataFrame:
@@ -45,22 +46,24 @@ def _with_evidence(pairs: DataFrame) -> DataFrame:
             "shared_genres": F.size(F.array_intersect("movie_genres", "title_genres")),
         }
     )
-    return compared.selectExpr("*", *[f"if({holds}, 1D, 0D) {name}" for name, holds in EVIDENCE.items()])
+    flags = [f"if({holds}, 1, 0) AS {name}" for name, holds in EVIDENCE.items()]
+    return compared.selectExpr("*", *flags)
 
 
 def _fit(examples: DataFrame) -> Column:
     """The probability as an expression over the evidence, by logistic regression.
 
-    The examples are counted per combination of evidence and label, of which there are at most 256.
-    The solver iterates over these, in a fixed order, and not over the examples.
+    One aggregation counts the examples per combination of evidence. These at most 128 rows are all
+    that the solver needs, so its steps cost no further pass over the examples.
     """
-    counts = examples.groupBy(*EVIDENCE, F.col("label").cast("double").alias("label")).count()
-    ordered = counts.repartition(1).sortWithinPartitions(*counts.columns)
-    cells, found = measured(checkpoint, ordered, labels=F.collect_set("label"))
-    if len(found["labels"]) < 2:
-        return F.lit(found["labels"][0] if found["labels"] else 0.5)
-    features = VectorAssembler(inputCols=list(EVIDENCE), outputCol="features").transform(cells)
-    model = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4).fit(features)
-    weighted = zip(EVIDENCE, model.coefficients.toArray().tolist(), strict=True)
-    log_odds = sum((F.col(name) * weight for name, weight in weighted), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    counts = examples.groupBy(*EVIDENCE).agg(F.count("*"), F.count_if("label")).collect()
+    cells = np.array(sorted(counts), dtype=float).reshape(-1, len(EVIDENCE) + 2)
+    evidence, pairs, matches = cells[:, :-2], cells[:, -2], cells[:, -1]
+    weights = np.zeros(len(EVIDENCE))
+    for _ in range(NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-evidence @ weights))
+        slope = evidence.T @ (pairs * chance - matches) + PENALTY * weights
+        curvature = (evidence.T * pairs * chance * (1 - chance)) @ evidence
+        weights -= np.linalg.solve(curvature + PENALTY * np.eye(len(weights)), slope)
+    log_odds = " + ".join(f"{name} * {weight}D" for name, weight in zip(EVIDENCE, weights))
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")

@@ -2,17 +2,19 @@
 
 from collections.abc import Callable
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import conform, local_frame, measured, union_all
+from filmloom.frames import local_frame, union_all
 from filmloom.functions.changes import changed_names
 from filmloom.loads import marks
 from filmloom.loads.report import LoadReport, report
-from filmloom.operators.merge import merge_action
+from filmloom.operators.merge import merge_action, with_stored
 from filmloom.operators.ranking import latest_per_key
+from filmloom.operators.skew import per_key
 from filmloom.session import run_together
 from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Draft, Table, require_schema
@@ -20,13 +22,13 @@ from filmloom.storage.warehouse import Warehouse
 
 MOVIE_VALUES = schemas.MOVIE.names[1:]
 
-_LOAD = schemas.struct(load_date=schemas.DATE, load_no=schemas.INT)
+_LOAD = schemas.struct(version=schemas.INT, load_date=schemas.DATE, load_no=schemas.INT)
 
 
 def load_winners(batches: DataFrame, **totals: Column) -> DataFrame:
     """The row that counts for each movie in each load: its last."""
     keyed = batches.where("movie_id IS NOT NULL")
-    return latest_per_key(keyed, ["movie_id", "load_date"], ["seq"], **totals).drop("seq")
+    return latest_per_key(keyed, ["movie_id", "load_date"], ["seq"], **totals)
 
 
 def load_batches(warehouse: Warehouse, batches: DataFrame) -> LoadReport:
@@ -37,18 +39,20 @@ def load_batches(warehouse: Warehouse, batches: DataFrame) -> LoadReport:
     """
     require_schema(batches.schema, schemas.MOVIE_BATCH)
     warehouse.movies.create()
-    keyed = batches.where("movie_id IS NOT NULL")
-    latest = latest_per_key(keyed, ["movie_id"], ["load_date", "seq"], **_batch_totals())
-    (batch, found), keyless = run_together(
+    draft = warehouse.movies.draft()
+    latest = latest_per_key(
+        batches.where("movie_id IS NOT NULL"),
+        ["movie_id"],
+        ["load_date", "seq"],
+        records=F.count("*"),
+        newest=F.max("release_date"),
+    )
+    (_, found), keyless = run_together(
         warehouse.spark,
-        lambda: measured(
-            materialize, latest, records=F.sum("records"), newest=F.max("newest_release")
-        ),
+        lambda: draft.write(_as_stored(latest), records=F.sum("records"), newest=F.max("newest")),
         lambda: _set_aside_keyless(warehouse, batches),
     )
     if found["rows"]:
-        draft = warehouse.movies.draft()
-        draft.upsert(_as_stored(batch))
         draft.publish(**marks.advanced(draft.base, found["newest"]))
     records = found["records"] or 0
     return report("batches", extracted=records + keyless, transformed=records, loaded=found["rows"])
@@ -69,14 +73,14 @@ def load_week_by_week(
         batches = batches.where(F.col("load_date") > loaded_until)
     winners, loads, _ = run_together(
         warehouse.spark,
-        lambda: materialize(load_winners(batches).sortWithinPartitions("load_date")),
+        lambda: materialize(load_winners(batches), filed_by="load_date"),
         lambda: batches.groupBy("load_date").agg(F.max("release_date")).collect(),
         lambda: _set_aside_keyless(warehouse, batches),
     )
     published = []
     for load_date, newest_release in sorted(loads):
         if draft := table.draft_step("load_date", load_date):
-            draft.upsert(_as_stored(winners.where(F.col("load_date") == load_date)))
+            draft.write(_as_stored(winners.where(F.col("load_date") == load_date)))
             if before_publish:
                 before_publish(draft)
             draft.publish(**marks.advanced(draft.base, newest_release))
@@ -86,26 +90,34 @@ def load_week_by_week(
 
 def published_loads(table: Table) -> DataFrame:
     """Describe the movie table as each load of ``load_week_by_week`` published it."""
-    versions = table.versions()
-    loads, readings = [], []
-    for before, after in zip(versions, versions[1:], strict=False):
-        load_date = marks.stored_date(after, "load_date")
-        if load_date != marks.stored_date(before, "load_date"):
-            loads.append((load_date, len(loads) + 1))
-            label = [f"DATE '{load_date}' AS load_date", f"{len(loads)} AS load_no"]
-            values = ["last_load_date", "vote_count", "popularity"]
-            readings.append(table.read(before).selectExpr(*label, "false AS is_after"))
-            readings.append(table.read(after).selectExpr(*label, "true AS is_after", *values))
+    versions, loads = table.versions(), []
+    for before, after in pairwise(versions):
+        if after.marks.get("load_date") != before.marks.get("load_date"):
+            loads.append((after.number, marks.stored_date(after, "load_date"), len(loads) + 1))
+    totals = table.read_versions(versions).groupBy("versions", "last_load_date").agg(
+        F.expr("count(*) AS movies"),
+        F.expr("sum(vote_count) AS votes"),
+        F.expr("sum(popularity) AS popularity"),
+        F.expr("count(popularity) AS measured"),
+    )
+    # A version describes its own load, and tells the next load how many movies were there before.
+    sides = totals.selectExpr("*", "explode(versions) AS number").selectExpr(
+        "*", "stack(2, number, true, number + 1, false) AS (version, is_after)"
+    )
+    labels = local_frame(table.spark, loads, _LOAD)
     # A load keeps its row even if it left the table empty.
-    columns = schemas.combine(_LOAD, schemas.struct(is_after=schemas.BOOLEAN), table.schema)
-    rows = union_all([conform(local_frame(table.spark, loads, _LOAD), columns), *readings])
-    inserted = F.expr("count_if(is_after) - count_if(NOT is_after)")
-    return rows.groupBy(*_LOAD.names).agg(
-        F.count_if("is_after").alias("movie_count"),
+    labelled = union_all([labels, sides.join(labels, "version")])
+
+    def total(name: str, where: str = "is_after") -> Column:
+        return F.expr(f"sum(if({where}, coalesce({name}, 0), 0))")
+
+    inserted = total("movies") - total("movies", "NOT is_after")
+    return labelled.groupBy("load_date", "load_no").agg(
+        total("movies").alias("movie_count"),
         inserted.alias("inserted"),
-        (F.expr("count_if(last_load_date = load_date)") - inserted).alias("updated"),
-        F.expr("coalesce(sum(vote_count), 0)").alias("total_votes"),
-        F.avg("popularity").alias("avg_popularity"),
+        (total("movies", "is_after AND last_load_date = load_date") - inserted).alias("updated"),
+        total("votes").alias("total_votes"),
+        F.try_divide(total("popularity"), total("measured")).alias("avg_popularity"),
     )
 
 
@@ -115,16 +127,15 @@ def change_feed(stored: DataFrame, batches: DataFrame, *columns: str) -> DataFra
     ``stored`` is the table before all batches, and ``old`` is null for an insert. The window sees
     one row per load of a movie, however often the movie repeats.
     """
-    state = F.struct(*columns)
-    narrow = batches.select("movie_id", "load_date", "seq", *columns)
-    carried = load_winners(narrow, batch_rows=F.count("*")).select(
-        "load_date",
-        "movie_id",
-        "batch_rows",
-        state.alias("new"),
-        F.lag(state).over(Window.partitionBy("movie_id").orderBy("load_date")).alias("old"),
-    )
-    compared = carried.join(stored.select("movie_id", state.alias("stored")), "movie_id", "left")
+
+    def steps(rows: DataFrame) -> DataFrame:
+        state, in_order = F.struct(*columns), Window.partitionBy("movie_id").orderBy("load_date")
+        states = [state.alias("new"), F.lag(state).over(in_order).alias("old")]
+        winners = load_winners(rows, batch_rows=F.count("*"))
+        return winners.select("load_date", "movie_id", "batch_rows", *states)
+
+    narrow = batches.where("movie_id IS NOT NULL").select("movie_id", "load_date", "seq", *columns)
+    compared = with_stored(per_key("movie_id", narrow, work=steps), stored, ["movie_id"], columns)
     return compared.withColumn("old", F.coalesce("old", "stored")).drop("stored")
 
 
@@ -143,16 +154,14 @@ def merge_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def _batch_totals() -> dict[str, Column]:
-    return {"records": F.count("*"), "newest_release": F.max("release_date")}
-
-
 def _as_stored(batch: DataFrame) -> DataFrame:
-    return conform(batch.withColumnRenamed("load_date", "last_load_date"), schemas.STORED_MOVIE)
+    no_run = ["bigint(NULL) AS run_id", "CAST(NULL AS timestamp_ltz) AS run_at"]
+    return batch.selectExpr("*", "load_date AS last_load_date", *no_run)
 
 
 def _set_aside_keyless(warehouse: Warehouse, batches: DataFrame) -> int:
     keyless = batches.where("movie_id IS NULL")
-    if count := keyless.count():
-        warehouse.table("audit.keyless_movies", key=["load_date", "seq"]).upsert(keyless)
-    return count
+    if keyless.isEmpty():
+        return 0
+    _, found = warehouse.table("audit.keyless_movies", key=["load_date", "seq"]).upsert(keyless)
+    return found["rows"]

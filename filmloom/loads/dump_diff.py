@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.frames import distinct_dates
 from filmloom.functions.changes import flag_list
 from filmloom.functions.dates import date_array
-from filmloom.sources.title_dumps import FIELDS, LINE_KEY, well_formed_fields
+from filmloom.sources.title_dumps import FIELDS, LINE_KEY, all_fields, one_field, well_formed_lines
 
 _COMPARED = {header: name for header, name in FIELDS.items() if name != "tconst"}
 
@@ -15,24 +15,29 @@ def dump_changes(lines: DataFrame) -> DataFrame:
     """The titles that each dump added, removed or changed. Fields compare as exact text.
 
     A line enters its own dump's comparison as the new side and the next dump's as the old side.
-    One aggregation then picks both sides' first lines, so no join is needed.
+    One aggregation then picks both sides' first lines, so no join is needed. Most lines do not
+    change, and are never split into fields.
     """
     dates = distinct_dates(lines, "dump_date")
     following = F.map_from_arrays(date_array(dates[:-1]), date_array(dates[1:]))
     own = F.when(F.array_contains(date_array(dates[1:]), F.col("dump_date")), F.col("dump_date"))
     comparisons = F.array(own, F.try_element_at(following, F.col("dump_date")))
     sides = (
-        well_formed_fields(lines)
-        .withColumn("compared_on", F.explode(comparisons))
+        well_formed_lines(lines)
+        .select("*", one_field("tconst"), F.explode(comparisons).alias("compared_on"))
         .where("tconst IS NOT NULL AND compared_on IS NOT NULL")
     )
-    fields, position = F.struct(*_COMPARED.values()), F.struct(*LINE_KEY)
-    is_new = F.col("compared_on") == F.col("dump_date")
-    pairs = sides.groupBy("compared_on", "tconst").agg(
-        F.min_by(fields, F.when(~is_new, position)).alias("old"),
-        F.min_by(fields, F.when(is_new, position)).alias("new"),
+    line, is_new = F.struct(*LINE_KEY, "line_text"), F.col("compared_on") == F.col("dump_date")
+    texts = sides.groupBy(F.xxhash64("tconst"), "compared_on", "tconst").agg(
+        F.min(F.when(~is_new, line))["line_text"].alias("old"),
+        F.min(F.when(is_new, line))["line_text"].alias("new"),
     )
     old, new = F.col("old"), F.col("new")
+    pairs = (
+        texts.where(~old.eqNullSafe(new))
+        .withColumns({side: F.split(side, "\t") for side in ("old", "new")})
+        .withColumns({side: all_fields(F.col(side)) for side in ("old", "new")})
+    )
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     differing = {header: ~old[name].eqNullSafe(new[name]) for header, name in _COMPARED.items()}
     return pairs.where(~old.eqNullSafe(new)).select(

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import measured
+from filmloom import schemas
 from filmloom.functions.changes import flag_list
 from filmloom.functions.dates import readable_date, utc_date
 from filmloom.loads.report import LoadReport, report
-from filmloom.operators.merge import patch
+from filmloom.operators.merge import with_stored
 from filmloom.session import run_together
 from filmloom.sources.polls import HOME_REGION, distinct_polls, latest_polls
-from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Table
 from filmloom.storage.warehouse import Warehouse
 
@@ -31,20 +30,16 @@ def load_now_playing(
 
     Values are stored as delivered. This load has no genres, so stored ones are kept.
     """
-    warehouse.movies.create()
+    table = warehouse.movies
     dated = polls.withColumn("release_date", readable_date("release_date"))
     this_year = F.year("release_date") == F.year(utc_date("polled_at"))
     kept = dated.where((F.col("region_code") == region) & this_year)
     latest = latest_polls(kept, *LISTED_VALUES, records=F.count("*"))
-    (batch, found), extracted = run_together(
-        warehouse.spark,
-        lambda: measured(materialize, latest, kept=F.sum("records")),
-        polls.count,
+    unlisted = ["genre_ids", *schemas.MOVIE_LINEAGE.names]
+    batch = with_stored(latest, table.read(), table.key, unlisted).select("*", "stored.*")
+    (_, found), extracted = run_together(
+        warehouse.spark, lambda: table.upsert(batch, kept=F.sum("records")), polls.count
     )
-    if found["rows"]:
-        draft = warehouse.movies.draft()
-        draft.upsert(batch.select("movie_id", *LISTED_VALUES), patch)
-        draft.publish()
     return report("listing", extracted=extracted, transformed=found["kept"], loaded=found["rows"])
 
 
@@ -68,12 +63,10 @@ def quarantine_polls(warehouse: Warehouse, polls: DataFrame) -> Table:
     Returns the quarantine, whose rows carry their ``reasons``. Both tables are keyed by poll, so
     a retry adds nothing.
     """
-    judged = polls.withColumn("reasons", record_faults())
-    accepted = warehouse.table("raw.accepted_polls", key=["poll_id"])
-    quarantine = warehouse.table("audit.quarantined_polls", key=["poll_id"])
-    run_together(
-        warehouse.spark,
-        lambda: accepted.upsert(distinct_polls(judged.where("reasons = ''").drop("reasons"))),
-        lambda: quarantine.upsert(distinct_polls(judged.where("reasons != ''"))),
-    )
-    return quarantine
+    accepted = warehouse.table("raw.accepted_polls", schemas.LISTING_POLL, ["poll_id"]).draft()
+    quarantine = warehouse.table("audit.quarantined_polls", key=["poll_id"]).draft()
+    judged = distinct_polls(polls).withColumn("reasons", record_faults())
+    accepted.write_apart(judged, F.col("reasons") != "", quarantine)
+    quarantine.publish()
+    accepted.publish()
+    return quarantine.table

@@ -1,17 +1,15 @@
 """The dump load: from landed gzip files to the keyed title table."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import measured
 from filmloom.functions.numbers import number, whole_number
 from filmloom.loads.marks import stored_date
 from filmloom.loads.report import LoadReport, report
-from filmloom.operators.merge import with_action
+from filmloom.operators.merge import upsert, with_action
 from filmloom.operators.ranking import first_per_key
 from filmloom.session import run_together
 from filmloom.sources import title_dumps
@@ -24,17 +22,22 @@ FILM_TYPE = "movie"
 ALL_YEARS = (1, 9999)
 
 
-def film_titles(lines: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """The complete films of those years in one dump, and the number of ``lines`` for each.
+def film_fields(lines: DataFrame) -> DataFrame:
+    """The fields, as text, of the well-formed lines that describe a film."""
+    # Most lines of a real dump are no films, and need not be split to see that.
+    likely = lines.where(F.col("line_text").contains(f"\t{FILM_TYPE}\t"))
+    return title_dumps.well_formed_fields(likely).where(F.col("title_type") == FILM_TYPE)
+
+
+def film_titles(lines: DataFrame, is_wanted: Column) -> DataFrame:
+    """Each dump's complete films that are wanted, with the number of ``lines`` for each.
 
     Of several such lines with one key, the first in dump order counts.
     """
-    fields = title_dumps.well_formed_fields(lines)
-    films = fields.where((F.col("title_type") == FILM_TYPE) & _is_complete())
-    dated = films.withColumn("start_year", whole_number("start_year"))
-    wanted = dated.where(F.col("start_year").between(first_year, last_year))
-    narrow = wanted.select(*schemas.TITLE.names, *LINE_KEY)
-    return first_per_key(narrow, ["tconst"], LINE_KEY, lines=F.count("*")).drop(*LINE_KEY)
+    films = film_fields(lines).where(_is_complete())
+    wanted = films.withColumn("start_year", whole_number("start_year")).where(is_wanted)
+    narrow = wanted.select("dump_date", *schemas.TITLE.names, *LINE_KEY)
+    return first_per_key(narrow, ["tconst", "dump_date"], LINE_KEY, lines=F.count("*"))
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def scan_dumps(warehouse: Warehouse, landing: str) -> DataFrame:
 def load_title_dumps(warehouse: Warehouse, landing: str) -> list[LoadReport]:
     """Load the films of each dump's own year, from every dump after the last one loaded.
 
-    The dumps are cleaned side by side and then published one at a time, oldest first.
+    The dumps are cleaned in one pass and then published one at a time, oldest first.
     """
     spark, table = warehouse.spark, warehouse.titles
     table.create()
@@ -78,19 +81,21 @@ def load_title_dumps(warehouse: Warehouse, landing: str) -> list[LoadReport]:
     if not pending:
         return []
     lines = title_dumps.read_dump_lines(spark, landing, since=pending[0])
-    _, extracted, *batches = run_together(
+    this_year = F.col("start_year") == F.year("dump_date")
+    films, extracted, _ = run_together(
         spark,
-        lambda: _set_aside_malformed(warehouse, lines),
+        lambda: materialize(film_titles(lines, this_year), filed_by="dump_date"),
         lambda: dict(title_dumps.data_lines(lines).groupBy("dump_date").count().collect()),
-        *[partial(_clean_dump, lines, day) for day in pending],
+        lambda: _set_aside_malformed(warehouse, lines),
     )
     reports = []
-    for day, (batch, found) in zip(pending, batches, strict=True):
-        if found["rows"] and (draft := table.draft_step("dump_date", day)):
-            draft.upsert(batch.drop("lines"))
-            draft.publish()
-        counts = {"transformed": found["lines"], "loaded": found["rows"]}
-        reports.append(report(f"title dump {day}", extracted=extracted.get(day), **counts))
+    for day in pending:
+        if draft := table.draft_step("dump_date", day):
+            _, found = draft.write(films.where(F.col("dump_date") == day), lines=F.sum("lines"))
+            if found["rows"]:
+                draft.publish()
+            counts = {"transformed": found["lines"], "loaded": found["rows"]}
+            reports.append(report(f"title dump {day}", extracted=extracted.get(day), **counts))
     return reports
 
 
@@ -100,30 +105,18 @@ def backfill_catalogue(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Returns the table afterwards with each row's ``action``: insert, update, unchanged or kept.
     """
     table = warehouse.titles
-    table.create()
-    newest = lines.agg(F.max("dump_date")).first()[0]
-    films = film_titles(lines.where(F.col("dump_date") == F.lit(newest)), *ALL_YEARS).drop("lines")
-    draft = table.draft()
-    is_change = F.col("action") != "unchanged"
-    batch, found = measured(
-        materialize, with_action(draft.read(), films, table.key), changes=F.count_if(is_change)
-    )
-    if found["changes"]:
-        draft.upsert(batch.where(is_change).drop("action"))
-        draft.publish()
-    actions = batch.select("tconst", "action")
-    return draft.read().join(actions, "tconst", "left").fillna({"action": "kept"})
+    newest = lines.where(F.col("dump_date") == F.lit(lines.agg(F.max("dump_date")).first()[0]))
+    films = film_titles(newest, F.col("start_year").between(*ALL_YEARS)).to(schemas.TITLE)
+    before = table.read()
+    batch = materialize(with_action(films, before, table.key))
+    table.upsert(batch.where("action != 'unchanged'"))
+    return upsert(before.withColumn("action", F.lit("kept")), [batch], table.key)
 
 
 def _is_complete() -> Column:
     return F.expr("tconst IS NOT NULL AND primary_title IS NOT NULL AND genres IS NOT NULL")
 
 
-def _clean_dump(lines: DataFrame, day: date) -> tuple[DataFrame, dict]:
-    films = film_titles(lines.where(F.col("dump_date") == day), day.year, day.year)
-    return measured(materialize, films, lines=F.sum("lines"))
-
-
 def _set_aside_malformed(warehouse: Warehouse, lines: DataFrame) -> None:
     table = warehouse.table("audit.malformed_lines", schemas.DUMP_LINE, ["dump_date", *LINE_KEY])
     table.upsert(title_dumps.malformed_lines(lines))

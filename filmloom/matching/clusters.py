@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.loads.title_dump import FILM_TYPE
+from filmloom.loads.title_dump import film_fields
 from filmloom.operators.components import connected_components
 from filmloom.operators.joins import spread_join
-from filmloom.sources.title_dumps import well_formed_fields
+from filmloom.operators.skew import with_key_totals
+from filmloom.sources.title_dumps import one_field
 from filmloom.storage.scratch import materialize
 
 
@@ -16,19 +17,23 @@ def alias_clusters(movies: DataFrame, lines: DataFrame) -> DataFrame:
     The graph has names as its nodes, so records that merely share one add no edges. A title with
     several names ties them to its first, its anchor, and every record follows its anchor.
     """
-    films = well_formed_fields(lines).where(f"title_type = '{FILM_TYPE}' AND tconst IS NOT NULL")
-    names = films.selectExpr("tconst", "explode(array(primary_title, original_title)) AS a")
-    names = materialize(names.distinct())
-    anchors = names.groupBy("tconst").agg(F.min("a").alias("b"))
-    components = connected_components(spread_join(names, anchors, ["tconst"], left_id=["a"]))
+    films = film_fields(lines).where("tconst IS NOT NULL")
+    names = films.selectExpr(
+        "tconst", "explode(array_distinct(array(primary_title, original_title))) AS name"
+    )
+    census = [lines.select(one_field("tconst"))]
+    anchored = materialize(
+        with_key_totals(names, "tconst", {"anchor": F.min("name")}, distinct=True, census=census)
+    )
+    components = connected_components(anchored.selectExpr("name AS a", "anchor AS b"))
 
-    records = anchors.selectExpr("'title:' || tconst AS record_key", "b AS node").union(
-        movies.selectExpr("'movie:' || movie_id", "nullif(title, '')")
+    titles = anchored.where("name <=> anchor").selectExpr("'title:' || tconst", "anchor")
+    records = titles.union(movies.selectExpr("'movie:' || movie_id", "nullif(title, '')"))
+    linked = spread_join(
+        records.toDF("record_key", "node"), components, ["node"], "left", left_id=["record_key"]
     )
-    linked = spread_join(records, components, ["node"], "left", left_id=["record_key"])
-    cluster = "coalesce('name:' || coalesce(component, node), record_key) AS cluster"
+    # A record without a name is its own cluster. The last character keeps the two kinds apart.
+    cluster = "coalesce(coalesce(component, node) || '+', record_key || '-') AS cluster"
     members = materialize(linked.selectExpr("record_key", cluster))
-    clusters = members.groupBy("cluster").agg(
-        F.min("record_key").alias("cluster_key"), F.count("*").alias("cluster_size")
-    )
-    return spread_join(members, clusters, ["cluster"], left_id=["record_key"]).drop("cluster")
+    totals = {"cluster_key": F.min("record_key"), "cluster_size": F.count("*")}
+    return with_key_totals(members, "cluster", totals).drop("cluster")

@@ -53,7 +53,8 @@ def refresh_films(warehouse: Warehouse, reviews: DataFrame | None = None) -> Tab
 
     Values come from the movie, and from the title where the movie has none. Genres are united.
     """
-    table = warehouse.table("master.films", FILM, ["film_id"])
+    table = warehouse.table("master.films", FILM)
+    warehouse.compact_sources()
     draft, sources = table.draft(), Staging.of(warehouse)
     if reviews is None:
         reviews = local_frame(warehouse.spark, [], schemas.MATCH_LABEL)

@@ -1,24 +1,32 @@
 """One-to-one matches among namesakes, nearest years first.
 
-Most names have a handful of records, which are gathered and matched in one step. A crowded name is
-never gathered. Its records are ranked in parallel, one task plans runs of matches from the sizes
-and fronts of its queues, and the runs are carried out as joins on rank.
+A name's records of one side and year form a queue, ordered by id. If either side has only a few
+records, then only the fronts of the other side's queues can be matched. These are gathered and
+matched in one step. A name that is crowded on both sides is never gathered. Its records are ranked
+in parallel, one task plans runs of matches from the sizes and fronts of its queues, and the runs
+are carried out as joins on rank.
 """
 
 import pyarrow as pa
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import measured, union_all
+from filmloom.frames import measured, shuffle_tasks, union_all
+from filmloom.matching import queues as queue_module
 from filmloom.matching.queues import UNKNOWN_YEAR, Queue, accepted_runs
-from filmloom.operators.joins import ROWS_PER_SHARD, spread_join
-from filmloom.operators.ranking import ranked
-from filmloom.session import ship_package
+from filmloom.operators.joins import spread_join
+from filmloom.operators.ranking import ranked, top_k
 from filmloom.storage.scratch import materialize
 
-# A name with more records than this is crowded. It is also how many ids of each queue one planning
-# pass sees.
-CROWDED_NAME = 10_000
+# The matching of queues travels with its tasks, so executors need not have this package.
+register_pickle_by_value(queue_module)
+
+# A name is crowded if it has more records than this on both sides.
+SMALL_SIDE = 250
+
+# How many ids of each queue one planning pass sees, and how many pairs one task lists at a time.
+PLANNED_FRONT = 20_000
 
 _QUEUE = ["name", "is_movie", "year"]
 _PAIRS = "array<struct<movie_id: bigint, movie_year: bigint, tconst: string, title_year: bigint>>"
@@ -26,44 +34,41 @@ _RUN_FIELDS = ("movie_year", "movie_rank", "title_year", "title_rank", "length")
 
 
 def match_one_to_one(
-    movies: DataFrame, titles: DataFrame, crowded_name: int = CROWDED_NAME
+    movies: DataFrame, titles: DataFrame, small_side: int = SMALL_SIDE, front: int = PLANNED_FRONT
 ) -> DataFrame:
     """The accepted pairs of ``movie_id`` and ``tconst`` with equal names, and their ``year_gap``.
 
     Pairs are taken in order of year gap (null last), movie and title, whenever both are still free.
     """
-    ship_package(movies.sparkSession)
     sides = [
         movies.selectExpr("title name", "true is_movie", "year(release_date) year", "movie_id"),
         titles.selectExpr("primary_title name", "false is_movie", "start_year year", "tconst"),
     ]
     records = union_all(sides).where("name IS NOT NULL")
     records = records.withColumn("year", F.coalesce("year", F.lit(UNKNOWN_YEAR)))
-    sizes = records.groupBy("name").agg(
-        F.count("*").alias("size"), F.expr("min(is_movie) < max(is_movie) AS has_pairs")
-    )
-    crowded, found = measured(
-        materialize, sizes.where(F.col("size") > crowded_name), names=F.count_if("has_pairs")
+    fronts = top_k(records, [F.col("movie_id"), F.col("tconst")], small_side + 1, per=_QUEUE)
+    names = fronts.groupBy("name").agg(
+        F.expr("collect_list(if(is_movie, struct(movie_id AS id, year), NULL)) AS movies"),
+        F.expr("collect_list(if(is_movie, NULL, struct(tconst AS id, year))) AS titles"),
     )
-    marked = spread_join(records, crowded, ["name"], "left", left_id=["movie_id", "tconst"])
-    pairs = _match_gathered(marked.where("size IS NULL"))
-    if found["names"]:
-        contested = marked.where("has_pairs").select(*records.columns)
-        pairs = pairs.unionByName(_match_crowded(contested, crowded_name))
+    smaller_side = F.expr("least(size(movies), size(titles))")
+    is_crowded = smaller_side > small_side
+    names, found = measured(materialize, names.where(smaller_side > 0), crowded=F.count_if(is_crowded))
+    pairs = _match_gathered(names.where(~is_crowded))
+    if found["crowded"]:
+        crowded = names.where(is_crowded).select("name")
+        contested = spread_join(records, crowded, ["name"], left_id=["movie_id", "tconst"])
+        pairs = pairs.unionByName(_match_crowded(contested, front))
     is_dated = f"greatest(movie_year, title_year) < {UNKNOWN_YEAR}"
     gap = f"if({is_dated}, try_cast(abs(movie_year - title_year) AS int), NULL) AS year_gap"
     return pairs.selectExpr("movie_id", "tconst", gap)
 
 
-def _match_gathered(records: DataFrame) -> DataFrame:
+def _match_gathered(names: DataFrame) -> DataFrame:
     @F.arrow_udf(_PAIRS)
     def pair_up(movies: pa.Array, titles: pa.Array) -> pa.Array:
         return pa.array(map(_pairs_of_name, movies.to_pylist(), titles.to_pylist()))
 
-    names = records.groupBy("name").agg(
-        F.expr("collect_list(if(is_movie, struct(movie_id AS id, year), NULL)) AS movies"),
-        F.expr("collect_list(if(is_movie, NULL, struct(tconst AS id, year))) AS titles"),
-    )
     only_pair = names.where("size(movies) = 1 AND size(titles) = 1").selectExpr(
         "movies[0].id AS movie_id",
         "movies[0].year AS movie_year",
@@ -132,10 +137,9 @@ def _plan_runs(records: DataFrame, queues: DataFrame, front_size: int) -> DataFr
 
 def _carry_out(runs: DataFrame, records: DataFrame) -> DataFrame:
     """List the pairs of the runs. A long run is cut into pieces for many tasks."""
-    starts = f"explode(sequence(0, length - 1, {ROWS_PER_SHARD})) AS start"
-    steps = f"explode(sequence(start, least(start + {ROWS_PER_SHARD}, length) - 1)) AS step"
-    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = runs.selectExpr("*", starts).repartition(tasks).selectExpr("*", steps)
+    starts = f"explode(sequence(0, length - 1, {PLANNED_FRONT})) AS start"
+    steps = f"explode(sequence(start, least(start + {PLANNED_FRONT}, length) - 1)) AS step"
+    pairs = runs.selectExpr("*", starts).repartition(shuffle_tasks(runs)).selectExpr("*", steps)
     for side, record_id, is_side in (("movie", "movie_id", True), ("title", "tconst", False)):
         place = ["name", f"{side}_year", f"{side}_rank"]
         members = records.where(F.col("is_movie") == is_side).select("name", "year", "rank", record_id)

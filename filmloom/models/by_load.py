@@ -12,11 +12,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.frames import distinct_dates
+from filmloom.frames import distinct_dates, union_all
 from filmloom.functions.dates import date_array
 from filmloom.loads.batches import load_winners
 from filmloom.models.staging import TOP_PLACES, Staging, by_popularity
 from filmloom.operators.ranking import top_k
+from filmloom.operators.skew import thin_hot_keys
 
 SPAN = ("from_load", "until_load")
 
@@ -26,16 +27,13 @@ def movie_states(stored: DataFrame, batches: DataFrame, first_load: date | None)
 
     ``stored`` is the table before all batches. The present state has a null ``until_load``.
     """
-    in_order = Window.partitionBy("movie_id").orderBy("from_load")
-    loaded = load_winners(batches).withColumnRenamed("load_date", "from_load")
-    loaded = loaded.withColumn("until_load", F.lead("from_load").over(in_order))
-    first_touched = batches.groupBy("movie_id").agg(F.min("load_date").alias("until_load"))
-    initial = (
-        stored.join(first_touched, "movie_id", "left")
-        .withColumn("from_load", F.lit(first_load).cast("date"))
-        .where("from_load IS NOT NULL AND NOT from_load <=> until_load")
-    )
-    return initial.select(*loaded.columns).unionByName(loaded)
+    loaded = thin_hot_keys(batches.where("movie_id IS NOT NULL"), "movie_id", load_winners)
+    # Stored rows count as the beginning of the first load, since their null ``seq`` sorts first.
+    initial = stored.withColumn("load_date", F.lit(first_load).cast("date"))
+    written = union_all([loaded, initial.where("load_date IS NOT NULL")])
+    in_order = Window.partitionBy("movie_id").orderBy("load_date", "seq")
+    states = written.withColumn("until_load", F.lead("load_date").over(in_order))
+    return states.where("NOT load_date <=> until_load").withColumnRenamed("load_date", "from_load")
 
 
 @dataclass(frozen=True)
@@ -56,20 +54,12 @@ class StagingByLoad(Staging):
         """The totals of each load's staging rows."""
         return self._each_load(super().totals(*by, *SPAN))
 
-    def genre_totals(self, *by: str) -> DataFrame:
-        """Each load's totals by genre."""
-        return self._each_load(super().genre_totals(*by, *SPAN))
-
     def leaders(self, places: int = TOP_PLACES) -> DataFrame:
         """Each load's most popular movies. They are among the most popular of their span."""
         listed = self.movies.select("movie_id", "title", "release_date", "popularity", *SPAN)
         contenders = self._each_load(top_k(listed, by_popularity(), places, SPAN))
         return top_k(contenders, by_popularity(), places, self.per)
 
-    def count_movies(self, condition: str) -> DataFrame:
-        """Counts that add up, per load, to the number of movies that meet a SQL condition."""
-        return self._each_load(self.movies.where(condition).groupBy(*SPAN).count())
-
     def _each_load(self, rows: DataFrame) -> DataFrame:
         in_span = F.filter(
             date_array(self.load_dates),

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import distinct_dates, local_frame, union_all
+from filmloom.frames import distinct_dates, local_frame, union_all, unshuffled_if_tiny
 from filmloom.functions.genres import genre_pieces
 from filmloom.loads.batches import change_feed
 from filmloom.loads.marks import stored_date
+from filmloom.operators.joins import narrowed
 from filmloom.session import run_together
-from filmloom.storage.scratch import checkpoint
+from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Table
 from filmloom.storage.warehouse import Warehouse
 
@@ -50,17 +51,17 @@ def genre_deltas(movies: DataFrame, titles: DataFrame, *per: str) -> DataFrame:
 def change_deltas(changes: DataFrame, titles: DataFrame, *per: str) -> DataFrame:
     """``genre_deltas`` for changes from ``old`` to ``new``, structs of title and popularity.
 
-    Titles that no changed movie names are dropped before they are shuffled.
+    After a small change, the titles that it does not name are dropped before they are shuffled.
     """
     sides = changes.where("NOT old <=> new").selectExpr(*per, "stack(2, -1, old, 1, new) (sign, m)")
     signed = sides.selectExpr(*per, "sign", "m.title", "m.popularity").where("title IS NOT NULL")
-    names = signed.selectExpr("title AS primary_title").distinct()
-    return genre_deltas(signed, titles.join(names, "primary_title", "left_semi"), *per)
+    names = signed.selectExpr("title AS primary_title")
+    return genre_deltas(signed, narrowed(titles, names, ["primary_title"]), *per)
 
 
 def with_deltas(sums: DataFrame, deltas: DataFrame) -> DataFrame:
     """The sums after the deltas; bands and genres that are left empty have no row."""
-    added = union_all([sums, deltas]).groupBy("genre_name", "band").agg(
+    added = unshuffled_if_tiny(union_all([sums, deltas])).groupBy("genre_name", "band").agg(
         F.expr("sum(movie_count) AS movie_count"), F.expr("sum(popularity_sum) AS popularity_sum")
     )
     return added.where("movie_count != 0")
@@ -94,7 +95,7 @@ def roll_up_loads(
 
     deltas, load_dates, _ = run_together(
         warehouse.spark,
-        lambda: checkpoint(change_deltas(checkpoint(changes), titles, "load_date")),
+        lambda: materialize(change_deltas(materialize(changes), titles, "load_date")),
         lambda: distinct_dates(batches, "load_date"),
         build_once,
     )

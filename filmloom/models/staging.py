@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
+from filmloom.frames import named
 from filmloom.functions.genres import genre_pieces
 from filmloom.models.totals import added_up, movie_totals
 from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import top_k
-from filmloom.storage.scratch import checkpoint
 from filmloom.storage.warehouse import Warehouse
 
 STAGING_VIEW = "staging_movies"
@@ -74,31 +74,23 @@ class Staging:
             "movie_id", "tconst", "position + 1 AS genre_no", "genre", "popularity", "vote_count"
         )
 
-    def title_matches(self, **more: Column) -> DataFrame:
-        """Per ``title``: the number of titles with that name, as ``matches``, and ``more``."""
-        named = self.titles.where("primary_title IS NOT NULL")
-        totals = [total.alias(name) for name, total in {"matches": F.count("*"), **more}.items()]
-        return named.groupBy(F.col("primary_title").alias("title")).agg(*totals)
+    def title_matches(self, *by: str, **more: Column) -> DataFrame:
+        """Per ``title``, and ``by`` further columns: the number of ``matches``, and ``more``."""
+        return self._named_titles().groupBy("title", *by).agg(*named(matches=F.count("*"), **more))
 
     def title_genres(self, genres: Column) -> DataFrame:
-        """The distinct pairs of a ``title`` and a ``genre`` in the list ``genres`` of its titles."""
-        named = self.titles.where("primary_title IS NOT NULL")
-        listed = named.select(F.col("primary_title").alias("title"), F.explode(genres).alias("genre"))
-        return listed.distinct()
+        """The distinct pairs of a ``title`` and a ``genre`` in its titles' lists ``genres``."""
+        return self._named_titles().select("title", F.explode(genres).alias("genre")).distinct()
 
     def totals(self, *by: str) -> DataFrame:
-        """The totals of the staging rows, grouped by columns of the movie."""
-        # Only shared names change a movie's weight, and those are few.
-        shared = self.title_matches().where("matches > 1")
-        weighted = movie_totals(self.movies, "title", *by).join(shared, "title", "left")
-        return added_up(weighted, *by, weight="coalesce(matches, 1)")
-
-    def genre_totals(self, *by: str) -> DataFrame:
-        """The totals of ``genre_rows`` by ``genre``, and by further columns of the movie."""
-        texts = self.titles.groupBy(F.col("primary_title").alias("title"), "genres").count()
-        matched = movie_totals(self.movies, "title", *by).join(texts, "title")
-        pieces = matched.withColumn("genre", F.explode(genre_pieces("genres")))
-        return added_up(pieces, "genre", *by, weight="count")
+        """The totals of the staging rows, by columns of the movie or by the title's ``genres``."""
+        if "genres" in by:
+            titles = self.title_matches("genres")
+        else:
+            # Only shared names change a movie's weight, and those are few.
+            titles = self.title_matches().where("matches > 1")
+        movies = movie_totals(self.movies, "title", *[name for name in by if name != "genres"])
+        return added_up(movies.join(titles, "title", "left"), *by, weight="coalesce(matches, 1)")
 
     def leaders(self, places: int = TOP_PLACES) -> DataFrame:
         """The most popular movies, each once, with their ``place``."""
@@ -106,10 +98,10 @@ class Staging:
         return top_k(listed, by_popularity(), places)
 
     def of_leaders(self, places: int = TOP_PLACES) -> "Staging":
-        """Staging cut down to the leaders and their titles. ``places`` bounds the broadcast."""
-        leaders = checkpoint(self.leaders(places))
-        names = F.broadcast(leaders.selectExpr("title AS primary_title"))
-        return Staging(leaders, self.titles.join(names, "primary_title", "left_semi"))
+        """Staging cut down to the few leaders, whose names filter the scan of the titles."""
+        leaders = self.leaders(places).toArrow()
+        titles = self.titles.where(F.col("primary_title").isin(leaders["title"].unique().tolist()))
+        return Staging(self.movies.sparkSession.createDataFrame(leaders).coalesce(1), titles)
 
     def top_rows(self, places: int = TOP_PLACES) -> DataFrame:
         """The most popular staging rows: a movie takes one place per matching title."""
@@ -117,3 +109,6 @@ class Staging:
         weighted = top.movies.join(F.broadcast(top.title_matches()), "title", "left")
         copies = F.expr(f"explode(sequence(1, least(coalesce(matches, 1), {places})))")
         return top_k(weighted.withColumn("copy", copies), by_popularity(), places, self.per)
+
+    def _named_titles(self) -> DataFrame:
+        return self.titles.withColumnRenamed("primary_title", "title").where("title IS NOT NULL")

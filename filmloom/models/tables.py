@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from filmloom.frames import unshuffled_if_tiny
+from filmloom.functions.genres import genre_pieces
 from filmloom.models.staging import Staging
 from filmloom.models.totals import avg_popularity, avg_vote_count, row_count
 from filmloom.session import run_together
-from filmloom.storage.scratch import checkpoint
+from filmloom.storage.scratch import materialize
 from filmloom.storage.warehouse import Warehouse
 
 
@@ -26,18 +28,17 @@ def releases_by_year(totals: DataFrame, *per: str) -> DataFrame:
 
 def votes_by_genre(totals: DataFrame, *per: str) -> DataFrame:
     """Mean vote count per genre."""
-    return totals.groupBy(*per, "genre").agg(avg_vote_count())
+    return _by_genre(totals, "genre", *per).agg(avg_vote_count())
 
 
 def popularity_by_genre(totals: DataFrame, *per: str) -> DataFrame:
     """Occurrences and mean popularity per genre."""
-    genre = F.col("genre").alias("genre_name")
-    return totals.groupBy(*per, genre).agg(row_count(), avg_popularity())
+    return _by_genre(totals, "genre_name", *per).agg(row_count(), avg_popularity())
 
 
 def counts_by_genre(totals: DataFrame, *per: str) -> DataFrame:
     """Occurrences per genre."""
-    return totals.groupBy(*per, "genre").agg(row_count())
+    return _by_genre(totals, "genre", *per).agg(row_count())
 
 
 def top_list(rows: DataFrame, *per: str) -> DataFrame:
@@ -47,33 +48,29 @@ def top_list(rows: DataFrame, *per: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Model:
-    """A table that ``derive`` makes of a reduction of staging.
+    """A table that ``derive`` makes of staging's totals ``by`` a column, or else of its top rows.
 
-    ``basis`` names that reduction and ``by`` the movie columns that it must keep. A stored table
-    has no order; readers are shown it by ``shown_by``, descending.
+    A stored table has no order; readers are shown it by ``shown_by``, descending.
     """
 
     derive: Callable[..., DataFrame]
-    basis: str
-    by: tuple[str, ...] = ()
+    by: str | None = None
     shown_by: str | None = None
 
     def rows(self, staging: Staging) -> DataFrame:
         """The model's rows, not stored."""
-        return self.derive(getattr(staging, self.basis)(*self.by), *staging.per)
+        return self.derive(staging.totals(self.by) if self.by else staging.top_rows(), *staging.per)
 
 
 MODELS = {
     "avg_popularity_by_language": Model(
-        popularity_by_language, "totals", by=("original_language",), shown_by="avg_popularity"
+        popularity_by_language, by="original_language", shown_by="avg_popularity"
     ),
-    "avg_vote_count_by_genre": Model(votes_by_genre, "genre_totals"),
-    "most_popular_genres": Model(popularity_by_genre, "genre_totals", shown_by="avg_popularity"),
-    "movies_by_genre": Model(counts_by_genre, "genre_totals"),
-    "movies_by_release_year": Model(
-        releases_by_year, "totals", by=("release_year",), shown_by="release_year"
-    ),
-    "top_10_most_popular_movies": Model(top_list, "top_rows", shown_by="popularity"),
+    "avg_vote_count_by_genre": Model(votes_by_genre, by="genres"),
+    "most_popular_genres": Model(popularity_by_genre, by="genres", shown_by="avg_popularity"),
+    "movies_by_genre": Model(counts_by_genre, by="genres"),
+    "movies_by_release_year": Model(releases_by_year, by="release_year", shown_by="release_year"),
+    "top_10_most_popular_movies": Model(top_list, shown_by="popularity"),
 }
 
 
@@ -82,29 +79,37 @@ def build_models(
 ) -> dict[str, int]:
     """Replace the named tables under ``models``, each whole, and return their row counts.
 
-    Models with the same basis share one pass over the sources.
+    All models that are made of totals share one pass over the sources, and one join.
     """
-    by_basis: dict[str, list[str]] = {}
-    for name in names:
-        by_basis.setdefault(MODELS[name].basis, []).append(name)
-    jobs = [partial(_build_on_basis, warehouse, staging, *group) for group in by_basis.items()]
-    return dict(count for counts in run_together(warehouse.spark, *jobs) for count in counts)
+    models = {name: MODELS[name] for name in names}
+    summed = [name for name, model in models.items() if model.by]
+    sharing = summed if len(summed) > 1 else []
+    counts = dict.fromkeys(models, 0)
+
+    def build(name: str, totals: DataFrame | None = None) -> None:
+        rows = models[name].rows(staging) if totals is None else models[name].derive(totals)
+        counts[name] = warehouse.table(f"models.{name}").replace(rows)
+
+    def build_on_shared_totals() -> None:
+        totals = materialize(staging.totals(*sorted({models[name].by for name in sharing})))
+        jobs = [partial(build, name, unshuffled_if_tiny(totals)) for name in sharing]
+        run_together(warehouse.spark, *jobs)
+
+    alone = [partial(build, name) for name in models if name not in sharing]
+    run_together(warehouse.spark, *alone, *([build_on_shared_totals] if sharing else []))
+    return counts
+
+
+def stored_model(warehouse: Warehouse, name: str) -> DataFrame:
+    """A model as it was last built."""
+    return unshuffled_if_tiny(warehouse.read(f"models.{name}"))
 
 
 def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     """A stored model in the order in which it is shown. Its first column breaks ties."""
-    rows, shown_by = warehouse.read(f"models.{name}"), MODELS[name].shown_by
+    rows, shown_by = stored_model(warehouse, name), MODELS[name].shown_by
     return rows.orderBy(F.desc_nulls_first(shown_by), rows.columns[0]) if shown_by else rows
 
 
-def _build_on_basis(
-    warehouse: Warehouse, staging: Staging, basis: str, names: list[str]
-) -> list[tuple[str, int]]:
-    reduced = getattr(staging, basis)(*sorted({by for name in names for by in MODELS[name].by}))
-    if len(names) > 1:
-        reduced = checkpoint(reduced)
-
-    def replace(name: str) -> tuple[str, int]:
-        return name, warehouse.table(f"models.{name}").replace(MODELS[name].derive(reduced))
-
-    return run_together(warehouse.spark, *[partial(replace, name) for name in names])
+def _by_genre(totals: DataFrame, name: str, *per: str) -> GroupedData:
+    return totals.withColumn(name, F.explode(genre_pieces("genres"))).groupBy(*per, name)

@@ -29,7 +29,8 @@ def movie_totals(movies: DataFrame, *by: str) -> DataFrame:
 
 def added_up(totals: DataFrame, *by: str, weight: str = "1") -> DataFrame:
     """Totals for coarser groups, each input row counting ``weight`` times."""
-    return totals.groupBy(*by).agg(*[F.expr(f"sum({name} * {weight}) {name}") for name in _TOTALS])
+    sums = [F.expr(f"sum({name} * {weight}) AS {name}") for name in _TOTALS]
+    return totals.groupBy(*by).agg(*sums, F.expr("sum(row_count) AS unweighted_count"))
 
 
 def row_count(name: str = "movie_count") -> Column:

@@ -59,13 +59,14 @@ def _search_long_histories(events: DataFrame, versions: DataFrame, key: str, tim
 
     Then it can only be a version that lingered past its successor's start, which is rare.
     """
-    versions = materialize(with_neighbours(versions, [key], "valid_from", ["valid_from"]))
+    versions = materialize(versions)
+    chained = with_neighbours(versions, key, "valid_from", ["valid_from"], once=lambda rows: rows)
     starts = versions.selectExpr(key, f"valid_from AS {time}", "version AS _newest")
-    lingering = versions.where(covers(F.col("next_time"), F.col("version")))
-    fallbacks = _visible_at_edges(lingering.select(key, "version"), key).selectExpr(
+    lingering = chained.where(covers(F.col("next_time"), F.col("version"))).select(key, "version")
+    fallbacks = materialize(_visible_at_edges(materialize(lingering), key)).selectExpr(
         key, f"edge AS {time}", "struct(version) AS _fallback"
     )
-    joined = as_of_join(events, union_all([starts, fallbacks]), [key], time)
+    joined = as_of_join(events, union_all([starts, fallbacks]), key, time)
     newest = F.col("_newest")
     version = F.when(covers(F.col(time), newest), newest).otherwise(F.col("_fallback.version"))
     return joined.select(*events.columns, version.alias("version"))

@@ -1,18 +1,16 @@
 """Equi-joins that spread hot keys over many tasks."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import fits_broadcast
-from filmloom.functions.changes import all_of
+from filmloom import schemas
+from filmloom.frames import fits_broadcast, local_frame, shuffle_tasks
+from filmloom.operators import skew
 
-ROWS_PER_SHARD = 20_000
-
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/2000 of the join's rows and
-# is joined in the ordinary way.
-MAX_HOT_KEYS = 2_000
+_CUT = schemas.struct(_shards=schemas.LONG, _cut_left=schemas.BOOLEAN)
 
 
 def spread_join(
@@ -24,72 +22,53 @@ def spread_join(
     left_id: Sequence[str],
     right_id: Sequence[str] = (),
     census: DataFrame | None = None,
-    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """An inner or left join with exactly the rows of ``left.join(right, key, how)``.
 
-    A right side within the broadcast threshold is broadcast. Otherwise each hot key's larger side
-    is cut into shards by a hash of the row's id, and its smaller side is copied to every shard.
-    Adaptive execution cannot do this when a side is an aggregate, or for the right side of a left
-    join. Leave out ``right_id`` if the right side has only a few rows per key.
+    Spark broadcasts a right side that is small enough. Otherwise each hot key's larger side is cut
+    into shards by a hash of the row's id, and its smaller side is copied to every shard. Adaptive
+    execution cannot do this when a side is an aggregate, or for the right side of a left join.
+    Leave out ``right_id`` if the right side has only a few rows per key.
 
-    Hot keys are found by counting. If ``left`` is costly to compute, pass a ``census``: any cheaper
-    frame with about the same keys. It affects only the balance, never the result.
+    If ``left`` is costly to compute, pass a ``census``: a cheaper frame with about the same keys.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"spread_join supports inner and left joins, not {how!r}")
     key = list(key)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), key, how)
-
-    counted = left if census is None else census
-    hot = F.broadcast(_hot_keys(counted, right if right_id else None, key, rows_per_shard))
-    left_rows = _sharded(left, hot, key, left_id, F.col("_cut_left"))
-    right_rows = _sharded(right, hot, key, right_id or key, ~F.col("_cut_left"))
-    joined = left_rows.join(
-        right_rows.drop("_cut_left").withColumn("_matched", F.lit(True)), [*key, "_shard"], how
-    )
+    counted = [left if census is None else census, *([right.dropna(subset=key)] if right_id else [])]
+    found = [] if fits_broadcast(right) else skew.hot_keys(counted, key, paired=True)
+    if not found:
+        return left.join(right, key, how)
+
+    shard_load = sum(hot.load for hot in found) / (4 * shuffle_tasks(left))
+    cuts = [(*hot.key, ceil(hot.load / shard_load), hot.rows[0] >= hot.rows[-1]) for hot in found]
+    layout = schemas.combine(schemas.pick(counted[0].schema, *key), _CUT)
+    hot_keys = F.broadcast(local_frame(left.sparkSession, cuts, layout))
+
+    def sharded(rows: DataFrame, row_id: Sequence[str], is_cut: Column) -> DataFrame:
+        scatter, count = F.xxhash64(*row_id), F.coalesce("_shards", F.lit(1))
+        shard = F.explode(
+            # Rows without a key match nothing, so they may go anywhere.
+            F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in key)), F.array(scatter))
+            .when(is_cut, F.array(F.pmod(scatter, count)))
+            .otherwise(F.sequence(F.lit(0), count - 1))
+        )
+        return rows.join(hot_keys, key, "left").withColumn("_shard", shard).drop("_shards")
+
+    left_rows = sharded(left, left_id, F.col("_cut_left"))
+    right_rows = sharded(right, right_id or key, ~F.col("_cut_left")).drop("_cut_left")
+    joined = left_rows.join(right_rows.withColumn("_matched", F.lit(True)), [*key, "_shard"], how)
     # A left row that was copied to all shards has partners, though perhaps not in each shard.
     whole = joined.where(F.coalesce("_matched", "_cut_left", F.lit(True)))
     return whole.drop("_shard", "_cut_left", "_matched")
 
 
-def matching_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Semi- or anti-join on a key in which null is a value like any other."""
-    wanted = others.select(*[F.col(name).alias(f"_wanted_{name}") for name in key])
-    same_key = all_of([F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key])
-    return rows.join(wanted, same_key, how)
+def narrowed(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the stored rows with a key in ``wanted``, for a join that follows.
 
-
-def _hot_keys(
-    left: DataFrame, right: DataFrame | None, key: list[str], rows_per_shard: int
-) -> DataFrame:
-    sides = left.select(*key, F.lit(True).alias("_is_left"))
-    if right is not None:
-        sides = sides.unionByName(right.select(*key, F.lit(False).alias("_is_left")))
-    counts = sides.groupBy(*key).agg(
-        F.greatest(F.count_if("_is_left"), F.lit(1)).alias("_left"),
-        F.greatest(F.count_if(~F.col("_is_left")), F.lit(1)).alias("_right"),
-    )
-    output_rows = F.col("_left").cast("double") * F.col("_right")
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = F.least(F.ceil(output_rows / rows_per_shard), F.lit(4 * tasks))
-    return (
-        counts.where(output_rows > rows_per_shard)
-        .orderBy(output_rows.desc(), *key)
-        .limit(MAX_HOT_KEYS)
-        .select(*key, shards.alias("_shards"), F.expr("_left >= _right").alias("_cut_left"))
-    )
-
-
-def _sharded(rows: DataFrame, hot: DataFrame, key: list[str], row_id, is_cut) -> DataFrame:
-    scatter, count = F.xxhash64(*row_id), F.col("_shards")
-    has_key = all_of([F.col(name).isNotNull() for name in key])
-    shards = (
-        # Rows without a key match nothing, so they may go anywhere.
-        F.when(~has_key, F.array(scatter))
-        .when(count.isNull(), F.array(F.lit(0)))
-        .when(is_cut, F.array(F.pmod(scatter, count)))
-        .otherwise(F.sequence(F.lit(0), count - 1))
-    )
-    return rows.join(hot, key, "left").withColumn("_shard", F.explode(shards)).drop("_shards")
+    A few keys against a large table are broadcast as a filter, so the table is not shuffled.
+    """
+    keys = wanted.select(*key)
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return stored
+    return stored.join(keys, list(key), "left_semi")

@@ -1,38 +1,31 @@
-"""Set-based merges of a batch into stored rows. Both sides hold at most one row per key."""
+"""Set-based merges of batches into stored rows. Each side holds one row per non-null key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import matching_keys
+from filmloom.frames import union_all
+from filmloom.operators.joins import narrowed
 from filmloom.operators.ranking import latest_per_key
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Batch rows are inserted or replace the stored row whole; other stored rows stay."""
-    return matching_keys(stored, batch, key, "left_anti").unionByName(batch)
+def upsert(stored: DataFrame, batches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Batch by batch, rows are inserted or replace the stored row whole; other stored rows stay."""
+    if not batches:
+        return stored
+    changes = union_all(batch.withColumn("_batch", F.lit(n)) for n, batch in enumerate(batches))
+    newest = latest_per_key(changes, key, ["_batch"]) if len(batches) > 1 else changes
+    untouched = stored.join(changes, list(key), "left_anti")
+    return untouched.unionByName(newest.drop("_batch")).select(*stored.columns)
 
 
-def upsert_newer(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
+def with_stored(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Like ``upsert``, but a stored row with a greater ``order`` than the batch's row stays.
-
-    The columns named in ``totals`` are aggregated over both rows instead.
-    """
-    contested = matching_keys(stored, batch, key, "left_semi")
-    rivals = contested.selectExpr("*", "false AS _incoming").unionByName(
-        batch.selectExpr("*", "true AS _incoming")
-    )
-    winners = latest_per_key(rivals, key, [*order, "_incoming"], **totals).drop("_incoming")
-    return matching_keys(stored, batch, key, "left_anti").unionByName(winners)
-
-
-def patch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like ``upsert`` for a batch that lacks some columns: they keep their stored values."""
-    kept = [name for name in stored.columns if name not in batch.columns]
-    return upsert(stored, batch.join(stored.select(*key, *kept), list(key), "left"), key)
+    """The batch with ``stored``: a struct of its key's stored ``columns``, null for a new key."""
+    known = stored.select(*key, F.struct(*columns).alias("stored"))
+    return batch.join(narrowed(known, batch, key), list(key), "left")
 
 
 def merge_action(old: Column, new: Column) -> Column:
@@ -40,8 +33,8 @@ def merge_action(old: Column, new: Column) -> Column:
     return F.when(old.isNull(), "insert").when(old == new, "unchanged").otherwise("update")
 
 
-def with_action(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_action(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batch with the ``action`` that upserting each row would be."""
-    values = F.struct(*[name for name in batch.columns if name not in key])
-    compared = batch.join(stored.select(*key, values.alias("_old")), list(key), "left")
-    return compared.withColumn("action", merge_action(F.col("_old"), values)).drop("_old")
+    values = [name for name in batch.columns if name not in key]
+    action = merge_action(F.col("stored"), F.struct(*values))
+    return with_stored(batch, stored, key, values).withColumn("action", action).drop("stored")

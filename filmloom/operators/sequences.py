@@ -1,117 +1,121 @@
-"""Per-key time sequences that never sort a whole key in one task.
+"""Per-key time sequences that never sort a hot key in one task.
 
-A plain window over the key would send all rows of a hot key to one task. These operators first
-work inside each key and hour. Only the few rows at the edges of an hour then meet in a second
-window over the key, so that task's size is bounded by the calendar and not by the row count.
+An ordinary key takes one shuffle and a plain window. A hot key's time is cut into slices of about
+equal size, and the work is done inside each slice. Only the few rows at the edges of a slice then
+meet in a second window over the key.
 """
 
 from collections.abc import Sequence
+from math import inf
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.frames import union_all
-from filmloom.functions.dates import MICROS_PER_HOUR, period_number
+from filmloom.frames import Transform, shuffle_tasks, union_all
+from filmloom.operators.skew import per_key, sampled
+
+_SLICES_PER_TASK = 4
 
 
 def with_neighbours(
-    rows: DataFrame,
-    key: Sequence[str],
-    time: str,
-    values: Sequence[str],
-    period_micros: int = MICROS_PER_HOUR,
+    rows: DataFrame, key: str, time: str, values: Sequence[str], once: Transform
 ) -> DataFrame:
     """Add ``previous``, a struct of the ``values`` of the key's row before, and ``next_time``.
 
-    Both are null where there is no such row. A key's times must be distinct.
+    Both are null where there is no such row. ``once`` reduces the rows to one per key and time.
     """
-    state = F.struct(*values)
-    inside = _inside_period(key, time)
-    local = rows.withColumn("_period", period_number(time, period_micros)).withColumns(
-        {"previous": F.lag(state).over(inside), "next_time": F.lead(time).over(inside)}
-    )
-    is_edge = F.col("previous").isNull() | F.col("next_time").isNull()
-    across = _across_periods(key, time)
-    stitched = _with_lane(local, is_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(state).over(across)),
-            "next_time": F.coalesce("next_time", F.lead(time).over(across)),
+
+    def neighbours(*within: str) -> dict[str, Column]:
+        in_order = Window.partitionBy(key, *within).orderBy(time)
+        return {
+            "previous": F.lag(F.struct(*values)).over(in_order),
+            "next_time": F.lead(time).over(in_order),
         }
-    )
-    return stitched.drop("_period", "_lane")
+
+    def in_slices(hot: DataFrame) -> DataFrame:
+        local = _with_slices(once(hot), time, like=hot).withColumns(neighbours("_slice"))
+        across = {name: F.coalesce(name, found) for name, found in neighbours("_lane").items()}
+        stitched = _with_lane(local, "previous IS NULL OR next_time IS NULL").withColumns(across)
+        return stitched.drop("_slice", "_lane")
+
+    def whole(part: DataFrame) -> DataFrame:
+        return once(part).withColumns(neighbours())
+
+    return per_key(key, rows, work=whole, hot_work=in_slices)
 
 
 def change_points(
     rows: DataFrame,
-    key: Sequence[str],
+    key: str,
     time: str,
     values: Sequence[str],
-    period_micros: int = MICROS_PER_HOUR,
+    once: Transform,
+    census: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Keep each key's first row and every row whose ``values`` differ from the row before.
 
-    ``next_time`` is added: the time of the key's next kept row, null for its last.
+    ``next_time`` is added: the time of the key's next kept row, null for its last. ``once``
+    reduces the rows to one per key and time.
     """
-    state = F.struct(*values)
-    inside = _inside_period(key, time)
-    local = (
-        rows.withColumn("_period", period_number(time, period_micros))
-        .withColumn("_repeats", state.eqNullSafe(F.lag(state).over(inside)))
-        .where(~F.col("_repeats"))
-        .withColumn("_number", F.row_number().over(inside))
-        .withColumn("next_time", F.lead(time).over(inside))
-    )
-    # A period's first row may only repeat the period before, and then its second row takes over.
-    is_edge = (F.col("_number") <= 2) | F.col("next_time").isNull()
-    across = _across_periods(key, time)
-    repeats = (F.col("_number") == 1) & state.eqNullSafe(F.lag(state).over(across))
-    return (
-        _with_lane(local, is_edge)
-        .withColumn("_repeats", repeats)
-        .where(~F.col("_repeats"))
-        .withColumn("next_time", F.coalesce("next_time", F.lead(time).over(across)))
-        .drop("_period", "_lane", "_number", "_repeats")
-    )
 
+    def changes(part: DataFrame, *within: str, may_repeat: str = "true") -> DataFrame:
+        in_order, state = Window.partitionBy(key, *within).orderBy(time), F.struct(*values)
+        repeats = F.expr(may_repeat) & state.eqNullSafe(F.lag(state).over(in_order))
+        kept = part.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
+        return kept.withColumn("next_time", F.lead(time).over(in_order))
 
-def as_of_join(
-    events: DataFrame,
-    states: DataFrame,
-    key: Sequence[str],
-    time: str,
-    period_micros: int = MICROS_PER_HOUR,
-) -> DataFrame:
+    def in_slices(hot: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(time))
+        local = changes(_with_slices(once(hot), time, like=hot), "_slice")
+        local = local.withColumn("_number", number).withColumnRenamed("next_time", "_next")
+        # A slice's first row may only repeat the slice before, and then its second takes over.
+        laned = _with_lane(local, "_number <= 2 OR _next IS NULL")
+        stitched = changes(laned, "_lane", may_repeat="_number = 1")
+        linked = stitched.withColumn("next_time", F.coalesce("_next", "next_time"))
+        return linked.drop("_slice", "_lane", "_number", "_next")
+
+    def whole(part: DataFrame) -> DataFrame:
+        return changes(once(part))
+
+    return per_key(key, rows, work=whole, hot_work=in_slices, census=census)
+
+
+def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
     """Give each event, for every further column of ``states``, its key's latest non-null value.
 
-    States at the very time of the event count. Events and states are sorted together within an
-    hour, behind one row that carries in what the hours before left.
+    States at the very time of the event count. Events and states are sorted together within a
+    slice, behind one row that carries in what the slices before left.
     """
-    values = [name for name in states.columns if name not in (*key, time)]
+    values = [name for name in states.columns if name not in (key, time)]
     rows = union_all([events.withColumn("_is_event", F.lit(True)), states])
-    rows = rows.withColumn("_period", period_number(time, period_micros))
-    closing = rows.groupBy(*key, "_period").agg(
+    rows = _with_slices(rows, time, like=rows)
+    closing = rows.groupBy(key, "_slice").agg(
         *[F.expr(f"max_by({name}, nvl2({name}, {time}, NULL)) AS {name}") for name in values]
     )
-    before = Window.partitionBy(*key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     opening = closing.withColumns({name: F.last(name, True).over(before) for name in values})
     so_far = (
-        Window.partitionBy(*key, "_period")
+        Window.partitionBy(key, "_slice")
         .orderBy(F.asc_nulls_first(time), F.asc_nulls_first("_is_event"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     latest = {name: F.last(name, True).over(so_far) for name in values}
     filled = union_all([rows, opening]).withColumns(latest)
-    return filled.where("_is_event").drop("_is_event", "_period")
-
-
-def _inside_period(key: Sequence[str], time: str) -> WindowSpec:
-    return Window.partitionBy(*key, "_period").orderBy(time)
+    return filled.where("_is_event").drop("_is_event", "_slice")
 
 
-def _across_periods(key: Sequence[str], time: str) -> WindowSpec:
-    return Window.partitionBy(*key, "_lane").orderBy(time)
+def _with_slices(rows: DataFrame, time: str, like: DataFrame) -> DataFrame:
+    """Number each row's ``_slice`` of time. Cuts lie at quantiles of the times in ``like``."""
+    micros = F.unix_micros(time).cast("double").alias("_micros")
+    count = _SLICES_PER_TASK * shuffle_tasks(rows)
+    shares = [number / count for number in range(1, count)]
+    cuts = sampled(like.select(micros)).approxQuantile("_micros", shares, 0.25 / count)
+    splits = [-inf, *sorted({0.0, *cuts}), inf]
+    slicer = Bucketizer(splits=splits, inputCol="_micros", outputCol="_slice")
+    return slicer.transform(rows.select("*", micros)).drop("_micros")
 
 
-def _with_lane(rows: DataFrame, is_edge: Column) -> DataFrame:
-    """Edge rows of a key share the null lane; all others stay apart in their period's lane."""
-    return rows.withColumn("_lane", F.when(~is_edge, F.col("_period")))
+def _with_lane(rows: DataFrame, is_edge: str) -> DataFrame:
+    """Edge rows of a key share the null lane; all others stay apart in their slice's lane."""
+    return rows.withColumn("_lane", F.when(~F.expr(is_edge), F.col("_slice")))

@@ -14,9 +14,11 @@ from filmloom.frames import measured, union_all
 from filmloom.operators.joins import spread_join
 from filmloom.storage.scratch import materialize
 
-# A block is compared directly if one of its sides has at most this many texts.
+# A block is compared directly if one of its sides has at most about this many texts.
 SMALL_SIDE = 64
 
+_SAMPLED_PER_SIDE = 6
+
 
 def similar_texts(
     probes: DataFrame, targets: DataFrame, max_edits: int, small_side: int = SMALL_SIDE
@@ -25,12 +27,11 @@ def similar_texts(
 
     Both frames have one column, of texts. Probing costs more, so the smaller should be ``probes``.
     """
-    shifts = f"explode(sequence(length(text) - {max_edits}, length(text) + {max_edits})) AS width"
-    rows = union_all([_entries(probes, True, shifts), _entries(targets, False, "length(text) width")])
+    rows = _entries(probes, targets, max_edits)
     settled = []
     while True:
-        rows = _split_blocks(rows, max_edits)
         crowded, found = measured(materialize, _crowded_blocks(rows, max_edits, small_side))
+        rows = _split_blocks(rows, max_edits)
         if not found["rows"]:
             return _compare(union_all([*settled, rows]), max_edits)
         marked = spread_join(rows, crowded, ["block"], "left", left_id=["text"])
@@ -38,10 +39,15 @@ def similar_texts(
         rows = materialize(marked.where("is_crowded").drop("is_crowded").distinct())
 
 
-def _entries(texts: DataFrame, is_probe: bool, width: str) -> DataFrame:
+def _entries(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
     """``rest`` is the part of a text not yet cut out, and ``width`` its length in the targets."""
-    distinct = texts.toDF("text").where("text IS NOT NULL").distinct()
-    entries = distinct.selectExpr("text", "text AS rest", f"{is_probe} AS is_probe", width)
+    sides = union_all(
+        texts.toDF("text").withColumn("is_probe", F.lit(is_probe))
+        for texts, is_probe in ((probes, True), (targets, False))
+    )
+    reach = f"if(is_probe, {max_edits}, 0)"
+    widths = f"explode(sequence(length(text) - {reach}, length(text) + {reach})) AS width"
+    entries = materialize(sides.dropna().distinct()).selectExpr("*", "text AS rest", widths)
     return entries.where("width >= 0").withColumn("block", F.xxhash64("width"))
 
 
@@ -75,10 +81,16 @@ def _split_blocks(rows: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _crowded_blocks(rows: DataFrame, max_edits: int, small_side: int) -> DataFrame:
-    """Targets with too little left to cut are within reach of each other anyway, and so stay."""
-    smaller_side = F.expr("least(count_if(is_probe), count_if(NOT is_probe))")
-    blocks = rows.where(f"width > {max_edits}").groupBy("block")
-    return blocks.agg((smaller_side > small_side).alias("is_crowded")).where("is_crowded")
+    """The blocks that the next split leaves crowded, judged from a sample.
+
+    A misjudged block costs some time, but loses no pair. Targets with too little left to cut are
+    within reach of each other anyway, and so stay.
+    """
+    share = min(1.0, _SAMPLED_PER_SIDE / small_side)
+    blocks = _split_blocks(rows.sample(share, seed=0), max_edits).where(f"width > {max_edits}")
+    smaller_side = F.expr("least(count_if(is_probe), count_if(NOT is_probe))") / share
+    judged = blocks.groupBy("block").agg((smaller_side > small_side).alias("is_crowded"))
+    return judged.where("is_crowded")
 
 
 def _compare(rows: DataFrame, max_edits: int) -> DataFrame:

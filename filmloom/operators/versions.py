@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.changes import all_of, same_mean
 
+# When a version ends, in microseconds since 1970. Open versions end at ``NEVER``.
+NEVER = 2**63 - 1
+END_MICROS = f"coalesce(unix_micros(valid_to), {NEVER}L)"
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -44,25 +48,22 @@ def open_versions(current: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
-def version_changes(
+def close_outdated(
     history: DataFrame, current: DataFrame, tracking: Tracking, run_at: datetime
 ) -> DataFrame:
-    """The versions that one run closes or opens, given one ``current`` row per key.
-
-    Every open version that differs from its key's current row is closed. A key gets a new version
-    unless an open one still agrees with it, so a history with faults is not made worse.
-    """
-    compared = [tracking.key, *tracking.exact, *tracking.means]
-    own, other = F.struct(*compared), F.col("_other")
+    """The history with every open version closed that differs from its key's ``current`` row."""
+    own, other = F.struct(tracking.key, *tracking.exact, *tracking.means), F.col("_current")
     same_key = F.col(tracking.key).eqNullSafe(other[tracking.key])
-    still_open = history.where("valid_to IS NULL")
-    closed = still_open.join(
-        current.select(own.alias("_other")), same_key & ~tracking.unchanged(own, other), "left_semi"
-    )
-    # A key may have any number of open versions, so equal ones are merged before the join.
-    open_states = still_open.select(*compared).distinct().select(own.alias("_other"))
-    opened = current.join(open_states, same_key & tracking.unchanged(other, own), "left_anti")
-    return closed.withColumn("valid_to", F.lit(run_at)).unionByName(open_versions(opened, run_at))
+    still_open, closed = history.where("valid_to IS NULL"), history.where("valid_to IS NOT NULL")
+    compared = still_open.join(current.select(own.alias("_current")), same_key, "left")
+    end = F.when(other.isNotNull() & ~tracking.unchanged(own, other), F.lit(run_at))
+    return compared.withColumn("valid_to", end).drop("_current").unionByName(closed)
+
+
+def without_version(current: DataFrame, versions: DataFrame, tracking: Tracking) -> DataFrame:
+    """The current rows whose key has none of these versions."""
+    keys = versions.select(F.col(tracking.key).alias("_known")).distinct()
+    return current.join(keys, F.col(tracking.key).eqNullSafe(F.col("_known")), "left_anti")
 
 
 def fold_runs(observations: DataFrame, tracking: Tracking) -> DataFrame:

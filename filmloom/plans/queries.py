@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.frames import local_frame, union_all
-from filmloom.history.snapshots import (
-    SNAPSHOTS,
-    import_movie_history,
-    snapshot_time,
-    take_snapshots,
-)
+from filmloom.history.snapshots import SNAPSHOTS, snapshot_time, take_snapshots
 from filmloom.loads.batches import load_batches, published_loads
 from filmloom.models.staging import Staging
 from filmloom.models.tables import build_models, read_model
@@ -39,12 +34,9 @@ _RUN_SUMMARY = schemas.struct(
 
 def weekly_refresh(spark: SparkSession, data_dir: str, run_at: datetime = NEXT_REFRESH) -> DataFrame:
     """Genre popularity after the whole weekly job: both loads, models, checks and snapshots."""
-    warehouse = trial_warehouse(spark, data_dir, "raw_movies", "raw_titles")
-    pages, dumps, _ = run_together(
-        spark,
-        lambda: restore_pages(spark, data_dir),
-        lambda: restore_dumps(spark, data_dir),
-        lambda: import_movie_history(warehouse, read_source(spark, data_dir, "movie_versions")),
+    warehouse = trial_warehouse(spark, data_dir, "raw_movies", "raw_titles", "movie_versions")
+    pages, dumps = run_together(
+        spark, lambda: restore_pages(spark, data_dir), lambda: restore_dumps(spark, data_dir)
     )
     run_refresh(warehouse, pages, dumps, read_source(spark, data_dir, "genre_names"), run_at)
     return read_model(warehouse, "most_popular_genres")
@@ -87,9 +79,12 @@ def snapshot_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         build_models(warehouse, before)
         take_snapshots(warehouse, before, BEFORE_BATCHES)
 
+    def load() -> None:
+        load_batches(warehouse, read_source(spark, data_dir, "movie_batches"))
+        warehouse.compact_sources()
+
     # ``before`` keeps reading its own version of the movies, so the load need not wait.
-    batches = read_source(spark, data_dir, "movie_batches")
-    run_together(spark, first_run, lambda: load_batches(warehouse, batches))
+    run_together(spark, first_run, load)
     after = Staging.of(warehouse)
     build_models(warehouse, after)
     drills.interrupted_snapshots(warehouse, after, AFTER_BATCHES)

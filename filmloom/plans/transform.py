@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmloom.history.snapshots import SNAPSHOTS, take_snapshots
 from filmloom.models.staging import STAGING_VIEW, Staging
-from filmloom.models.tables import build_models
+from filmloom.models.tables import build_models, stored_model
 from filmloom.quality.checks import CheckReport, check_models
 from filmloom.session import run_together
 from filmloom.storage.warehouse import Warehouse
@@ -28,9 +28,11 @@ def run_transform(warehouse: Warehouse, run_at: datetime) -> TransformResult:
 
     A failed check leaves the new models in place for inspection, but keeps them out of history.
     """
+    warehouse.compact_sources()
     staging = Staging.of(warehouse)
-    staging.register_view()
-    row_counts = build_models(warehouse, staging)
+    row_counts, _ = run_together(
+        warehouse.spark, lambda: build_models(warehouse, staging), staging.register_view
+    )
     checks, row_counts[STAGING_VIEW] = run_together(
         warehouse.spark, lambda: check_models(warehouse), lambda: _staging_rows(warehouse)
     )
@@ -41,5 +43,5 @@ def run_transform(warehouse: Warehouse, run_at: datetime) -> TransformResult:
 
 def _staging_rows(warehouse: Warehouse) -> int:
     """Every staging row is counted under one year, so the join need not be run for this."""
-    years = warehouse.read("models.movies_by_release_year")
+    years = stored_model(warehouse, "movies_by_release_year")
     return years.agg(F.sum("total_movies")).first()[0] or 0

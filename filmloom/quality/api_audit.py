@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from filmloom import schemas
 from filmloom.frames import local_frame, measured, union_all
-from filmloom.loads.cleaning import recent_releases
+from filmloom.operators.ranking import one_per_key
+from filmloom.operators.skew import per_key
 from filmloom.sources import api_pages
 from filmloom.sources.polls import distinct_polls
-from filmloom.storage.scratch import checkpoint
+from filmloom.storage.scratch import checkpoint, materialize
 
 _FIELD = schemas.struct(field_name=schemas.STRING)
 
@@ -16,15 +18,12 @@ _FIELD = schemas.struct(field_name=schemas.STRING)
 def audit_runs(responses: DataFrame) -> DataFrame:
     """Each run's page status, and its records after extracting, cleaning and merging by movie."""
     fields = schemas.pick(schemas.MOVIE_RECORD, "id", "release_date")
-    pages = checkpoint(api_pages.parse_pages(responses, fields))
-    kept = recent_releases(api_pages.page_records(pages), "run_at")
-    counts = kept.groupBy("run_id").agg(
-        F.count("*").alias("transformed"), F.count_distinct("movie_id").alias("distinct_movies")
-    )
-    audited = api_pages.run_status(pages).join(counts, "run_id", "left")
-    return audited.withColumns(
-        {name: F.expr(f"if(complete, coalesce({name}, 0), 0)") for name in counts.columns[1:]}
-    )
+    records = materialize(api_pages.page_records(api_pages.parse_responses(responses, fields)))
+    kept = records.where(api_pages.is_loadable())
+    counts = kept.groupBy("run_id").agg(F.count_distinct("id").alias("movies"))
+    audited = api_pages.run_status(records).join(counts, "run_id", "left")
+    movies = "if(complete, coalesce(movies, 0), 0) AS distinct_movies"
+    return audited.selectExpr("* EXCEPT (run_at, movies)", movies)
 
 
 def audit_fields(responses: DataFrame) -> DataFrame:
@@ -33,14 +32,10 @@ def audit_fields(responses: DataFrame) -> DataFrame:
     Records are reduced to their field names before any shuffle. One that is not a JSON object
     counts as lacking every field.
     """
-    shapes = F.transform(
-        api_pages.body_field("results", "array<map<string, variant>>"),
-        lambda record: F.transform_values(
-            record, lambda _, value: value.isNull() | F.is_variant_null(value)
-        ),
-    )
-    pages = api_pages.with_body(responses).select(*api_pages.PAGE_KEY, shapes.alias("shapes"))
-    records = pages.dropDuplicates(api_pages.PAGE_KEY).selectExpr("explode(shapes) AS shape")
+    pages = api_pages.parse_responses(responses, MapType(schemas.STRING, schemas.STRING))
+    shapes = "transform(results, record -> transform_values(record, (_, value) -> value IS NULL))"
+    once = one_per_key(pages.withColumn("results", F.expr(shapes)), api_pages.PAGE_KEY)
+    records = once.selectExpr("explode(results) AS shape")
     fields = records.selectExpr("posexplode_outer(shape) AS (position, field_name, is_null)")
     delivered = fields.selectExpr("field_name", "is_null", "coalesce(position, 0) = 0 AS is_first")
     names = schemas.MOVIE_RECORD.names
@@ -62,13 +57,19 @@ def audit_fields(responses: DataFrame) -> DataFrame:
 
 def audit_genre_codes(polls: DataFrame, genre_names: DataFrame) -> DataFrame:
     """Per code in the polls or in the dictionary: its use, and whether the dictionary has it."""
-    carried = distinct_polls(polls, "id", "polled_at", "genre_ids").selectExpr(
-        "id", "polled_at", "explode(CAST(array_distinct(genre_ids) AS array<bigint>)) AS genre_code"
-    )
-    usage = carried.where("genre_code IS NOT NULL").groupBy("genre_code").agg(
-        F.count("*").alias("poll_count"),
-        F.count_distinct("id").alias("movie_count"),
-        F.min("polled_at").alias("first_seen"),
+
+    def by_movie(rows: DataFrame) -> DataFrame:
+        codes = F.explode(F.array_distinct("genre_ids").cast("array<bigint>"))
+        carried = distinct_polls(rows, "id", "polled_at", "genre_ids").withColumn("genre_code", codes)
+        return carried.where("genre_code IS NOT NULL").groupBy("id", "genre_code").agg(
+            F.expr("count(*) AS polls"), F.expr("min(polled_at) AS first_seen")
+        )
+
+    narrow = polls.select("poll_id", "id", "polled_at", "genre_ids")
+    usage = per_key("id", narrow, work=by_movie).groupBy("genre_code").agg(
+        F.expr("sum(polls) AS poll_count"),
+        F.expr("count(id) AS movie_count"),
+        F.expr("min(first_seen) AS first_seen"),
     )
     return usage.join(genre_names, "genre_code", "full").selectExpr(
         "genre_code",

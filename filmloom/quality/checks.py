@@ -117,14 +117,15 @@ def checks_by_load(staging: StagingByLoad) -> DataFrame:
 
     Only two of the four checks can fail, since ids and genre pieces are never null.
     """
-    rows = staging.totals().selectExpr("load_date", "row_count AS staging_rows")
-    no_language = staging.count_movies("original_language IS NULL").selectExpr(
-        "load_date", "count AS null_language_movies"
+    rows = staging.totals("original_language").selectExpr(
+        "load_date",
+        "row_count AS staging_rows",
+        "if(original_language IS NULL, unweighted_count, 0) AS null_language_movies",
     )
     places = staging.top_rows().groupBy("load_date", "movie_id").count()
     repeated = places.where("count > 1").selectExpr("load_date", "1L AS repeated_top_ids")
     loads = local_frame(rows.sparkSession, [[day] for day in staging.load_dates], _LOAD)
-    findings = union_all([loads, rows, no_language, repeated])
+    findings = union_all([loads, rows, repeated])
     counts = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in findings.columns[1:]]
     allowed = F.expr("null_language_movies = 0 AND repeated_top_ids = 0")
     return findings.groupBy("load_date").agg(*counts).withColumn("snapshot_allowed", allowed)

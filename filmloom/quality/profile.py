@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType, StringType
 
 from filmloom.frames import union_all
 from filmloom.functions.sketches import distinct_estimate, distinct_sketch
-from filmloom.sources.title_dumps import well_formed_fields
+from filmloom.sources.title_dumps import one_field, well_formed_lines
 
 FREQUENT_SHARE = 0.005
 
@@ -32,8 +32,8 @@ def frequent_titles(lines: DataFrame, share: float = FREQUENT_SHARE) -> DataFram
     which bounds the broadcast. The second pass counts the texts in these buckets, exactly.
     """
     bucket = F.pmod(F.xxhash64("primary_title"), F.lit(int(20 / share))).alias("bucket")
-    titled = well_formed_fields(lines).where("primary_title IS NOT NULL")
-    titled = titled.select("dump_date", "primary_title", bucket)
+    titles = well_formed_lines(lines).select("dump_date", one_field("primary_title"))
+    titled = titles.where("primary_title IS NOT NULL").select("*", bucket)
     total_lines = F.sum("count").over(Window.partitionBy("dump_date"))
     buckets = titled.groupBy("dump_date", "bucket").count().withColumn("total_lines", total_lines)
     is_frequent = F.col("count") > share * F.col("total_lines")

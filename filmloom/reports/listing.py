@@ -13,6 +13,7 @@ from filmloom.functions.numbers import positive
 from filmloom.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from filmloom.models.staging import TOP_PLACES
 from filmloom.operators.ranking import latest_per_key, top_k
+from filmloom.operators.skew import per_key
 from filmloom.sources.polls import POLL_ORDER, distinct_polls, measured_polls, movie_polls
 
 # A movie that is not listed for longer than this has left the listing.
@@ -23,27 +24,18 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of a quantile is off by at most one in this many values.
 QUANTILE_ACCURACY = 2_000
 
+_LISTING = ("movie_id", "region_code")
 
-def stints(polls: DataFrame, max_absence_days: int = MAX_ABSENCE_DAYS) -> DataFrame:
+
+def stints(polls: DataFrame) -> DataFrame:
     """Each movie's unbroken stays in the listing of each region."""
-    listing = ["movie_id", "region_code"]
-    once = distinct_polls(movie_polls(polls), *listing, "polled_at", "popularity")
-    days = once.groupBy(*listing, utc_date("polled_at").alias("day")).agg(
-        F.count("*").alias("polls"), F.max(positive("popularity")).alias("peak")
-    )
-    in_order = Window.partitionBy(*listing).orderBy("day")
-    returns = F.datediff("day", F.lag("day").over(in_order)) > max_absence_days
-    numbered = days.withColumn("returns", returns).withColumn(
-        "stint", F.count_if("returns").over(in_order)
-    )
-    summary = numbered.groupBy(*listing, "stint").agg(
-        F.expr("min(day) AS first_day"),
-        F.expr("max(day) AS last_day"),
-        F.expr("int(count(*)) AS days_seen"),
-        F.expr("sum(polls) AS poll_count"),
-        F.expr("max(peak) AS peak_popularity"),
+    narrow = movie_polls(polls).select(
+        "poll_id",
+        *_LISTING,
+        utc_date("polled_at").alias("day"),
+        positive("popularity").alias("popularity"),
     )
-    return summary.drop("stint")
+    return per_key("movie_id", narrow, work=_stints_of_movies)
 
 
 def weekly_risers(polls: DataFrame, places: int = TOP_PLACES) -> DataFrame:
@@ -90,3 +82,29 @@ def popularity_quantiles(polls: DataFrame, genre_names: DataFrame) -> DataFrame:
     named = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
     known = summary.join(genre_names, "genre_code")
     return known.selectExpr("genre_code", "genre_name", "poll_count", *named)
+
+
+def _stints_of_movies(polls: DataFrame) -> DataFrame:
+    """Polls are first reduced to spans of days that are too short to hold an absence."""
+    span_days = MAX_ABSENCE_DAYS + 1
+    span = F.floor(F.unix_date("day") / span_days)
+    spans = polls.distinct().groupBy(*_LISTING, span).agg(
+        F.expr("min(day) AS first_day"),
+        F.expr("max(day) AS last_day"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, pmod(unix_date(day), {span_days})))) AS days"),
+        F.expr("count(*) AS polls"),
+        F.expr("max(popularity) AS peak"),
+    )
+    in_order = Window.partitionBy(*_LISTING).orderBy("first_day")
+    returns = F.datediff("first_day", F.lag("last_day").over(in_order)) > MAX_ABSENCE_DAYS
+    numbered = spans.withColumn("returns", returns).withColumn(
+        "stint", F.count_if("returns").over(in_order)
+    )
+    summary = numbered.groupBy(*_LISTING, "stint").agg(
+        F.expr("min(first_day) AS first_day"),
+        F.expr("max(last_day) AS last_day"),
+        F.expr("int(sum(days)) AS days_seen"),
+        F.expr("sum(polls) AS poll_count"),
+        F.expr("max(peak) AS peak_popularity"),
+    )
+    return summary.drop("stint")

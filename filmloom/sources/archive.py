@@ -36,14 +36,18 @@ def read_sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A scratch warehouse that starts from the archived ``raw_movies``, ``raw_titles`` or both.
+    """A scratch warehouse that starts from the named ones of the archive's stored tables.
 
     The archived files are neither copied nor changed.
     """
     warehouse = Warehouse.scratch(spark)
+    tables = {
+        "raw_movies": warehouse.movies,
+        "raw_titles": warehouse.titles,
+        "movie_versions": warehouse.table("history.movies", schemas.MOVIE_VERSION),
+    }
     for name in names:
-        table = {"raw_movies": warehouse.movies, "raw_titles": warehouse.titles}[name]
-        table.create(read_source(spark, data_dir, name))
+        tables[name].create(read_source(spark, data_dir, name))
     return warehouse
 
 

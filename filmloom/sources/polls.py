@@ -17,7 +17,7 @@ from filmloom.functions.dates import (
     micros_between,
     readable_date,
 )
-from filmloom.operators.ranking import latest_per_key
+from filmloom.operators.ranking import latest_per_key, one_per_key
 from filmloom.storage.files import Folder
 
 # The market whose releases are loaded.
@@ -30,9 +30,10 @@ _ZONED_POLL = schemas.combine(
 
 
 def distinct_polls(polls: DataFrame, *columns: str) -> DataFrame:
-    """Each poll once. Naming ``columns`` keeps all others out of the shuffle."""
-    narrow = polls.select("poll_id", *columns) if columns else polls
-    return narrow.dropDuplicates(["poll_id"])
+    """Each poll once: whole, or with only the named columns, which keeps the shuffle narrow."""
+    if columns:
+        return polls.select("poll_id", *columns).distinct()
+    return one_per_key(polls, ["poll_id"])
 
 
 def movie_polls(polls: DataFrame) -> DataFrame:
@@ -63,12 +64,12 @@ def land_polls(polls: DataFrame, location: str) -> None:
 
 def read_polls(spark: SparkSession, location: str) -> DataFrame:
     """All polls in a landing folder."""
-    return spark.read.schema(schemas.LISTING_POLL).parquet(location)
+    return spark.read.schema(schemas.LISTING_POLL).parquet(location, recursiveFileLookup=True)
 
 
 def stream_polls(spark: SparkSession, location: str) -> DataFrame:
     """The polls in a landing folder as a stream of newly landed files."""
-    return spark.readStream.schema(schemas.LISTING_POLL).parquet(location)
+    return spark.readStream.schema(schemas.LISTING_POLL).parquet(location, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import fits_broadcast
+from filmloom.frames import local_frame
 from filmloom.functions.numbers import whole_number
 from filmloom.operators.joins import spread_join
 from filmloom.storage.files import Folder
@@ -31,7 +31,7 @@ FIELDS = {
 }
 MISSING_VALUES = ("\\N", "")
 LINE_KEY = ["file_id", "line_no"]
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 
 _PART = schemas.struct(dump_date=schemas.DATE, file_id=schemas.LONG, first_line=schemas.LONG)
 _LANDED_LINE = schemas.combine(schemas.struct(value=schemas.STRING), _PART)
@@ -39,10 +39,10 @@ _LANDED_LINE = schemas.combine(schemas.struct(value=schemas.STRING), _PART)
 
 def land_dump_lines(lines: DataFrame, location: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write archived lines back as gzip files, in parts that keep every line's number."""
-    block = F.floor((F.col("line_no") - 1) / lines_per_part)
-    in_order = Window.partitionBy("dump_date", "file_id", block).orderBy("line_no")
+    blocks = lines.withColumn("block", F.floor((F.col("line_no") - 1) / lines_per_part))
+    in_order = Window.partitionBy("dump_date", "file_id", "block").orderBy("line_no")
     follows_on = F.lag("line_no").over(in_order).eqNullSafe(F.col("line_no") - 1)
-    parts = lines.withColumn("first_line", F.when(~follows_on, F.col("line_no"))).withColumn(
+    parts = blocks.withColumn("first_line", F.when(~follows_on, F.col("line_no"))).withColumn(
         "first_line", F.max("first_line").over(in_order)
     )
     ordered = parts.sortWithinPartitions(*_PART.names, "line_no").select(*_PART.names, "line_text")
@@ -57,21 +57,20 @@ def landed_dump_dates(spark: SparkSession, location: str) -> list[date]:
     return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
 
-def read_dump_lines(spark: SparkSession, location: str, since: date | None = None) -> DataFrame:
+def read_dump_lines(spark: SparkSession, location: str, since: date = date.min) -> DataFrame:
     """Every landed line with its file, line number and dump date, from the dump of ``since`` on.
 
     Lines are read as plain text: a CSV reader would skip blank lines, and so shift the numbers.
     They are unpacked once into splittable Parquet. A task counts the lines that it reads, so a
     line's number follows from the count at which its part began, and no line is shuffled.
     """
-    reader = spark.read.schema(_LANDED_LINE)
-    landed = reader.text(location, lineSep="\n", pathGlobFilter="*.gz")
-    if since:
-        landed = landed.where(F.col("dump_date") >= since)
+    days = [day for day in landed_dump_dates(spark, location) if day >= since]
+    if not days:
+        return local_frame(spark, [], schemas.DUMP_LINE)
+    reader = spark.read.schema(_LANDED_LINE).options(basePath=location, pathGlobFilter="*.gz")
+    landed = reader.text([f"{location}/dump_date={day}" for day in days], lineSep="\n")
     counted = materialize(landed.withColumn("position", F.monotonically_increasing_id()))
-    starts = counted.groupBy(*_PART.names).agg(F.min("position").alias("start"))
-    if not fits_broadcast(starts):
-        starts = materialize(starts)
+    starts = materialize(counted.groupBy(*_PART.names).agg(F.min("position").alias("start")))
     return spread_join(counted, starts, _PART.names, left_id=["position"]).selectExpr(
         "file_id", "first_line + (position - start) AS line_no", "dump_date", "value AS line_text"
     )
@@ -83,26 +82,34 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no != 1").withColumn("well_formed", tabs == len(FIELDS) - 1)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by its nine fields, as text.
+def well_formed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have exactly nine fields."""
+    return data_lines(lines).where("well_formed").drop("well_formed")
+
+
+def one_field(name: str) -> Column:
+    """A single field of ``line_text``, which costs less than splitting the line."""
+    leading = F.substring_index("line_text", "\t", list(FIELDS.values()).index(name) + 1)
+    return _value(F.substring_index(leading, "\t", -1)).alias(name)
 
-    The dump is never quoted, so a stray quote is plain text. Only the dump's own marker and empty
-    fields are null; ``NA`` and ``None`` are real titles.
-    """
-    # Filters on the fields stay above a generator, where they do not split the line once each.
-    split = lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
 
-    def field(index: int) -> Column:
-        value = F.get("fields", index)
-        return F.when(~value.isin(*MISSING_VALUES), value)
+def all_fields(pieces: Column) -> Column:
+    """A struct of the nine fields, as text, of a line that is split at tabs; null for null."""
+    fields = [_value(F.get(pieces, n)).alias(name) for n, name in enumerate(FIELDS.values())]
+    return F.when(pieces.isNotNull(), F.struct(*fields))
 
-    named = {name: field(index) for index, name in enumerate(FIELDS.values())}
-    return split.withColumns(named).drop("fields", "line_text")
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by its nine fields, as text. A stray quote is plain text."""
+    # Filters on the fields stay above a generator, where they do not split the line once each.
+    split = lines.withColumn("pieces", F.explode_outer(F.array(F.split("line_text", "\t"))))
+    fields = {name: _value(F.get("pieces", n)) for n, name in enumerate(FIELDS.values())}
+    return split.withColumns(fields).drop("pieces", "line_text")
 
 
 def well_formed_fields(lines: DataFrame) -> DataFrame:
     """The fields, as text, of the lines that have exactly nine."""
-    return with_fields(data_lines(lines).where("well_formed").drop("well_formed"))
+    return with_fields(well_formed_lines(lines))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -115,3 +122,8 @@ def typed_titles(fields: DataFrame) -> DataFrame:
     numbers = {name: whole_number(name) for name in ("start_year", "end_year", "runtime_minutes")}
     is_adult = F.when(F.col("is_adult").isin("0", "1"), F.col("is_adult") == "1")
     return fields.withColumns({"is_adult": is_adult, **numbers})
+
+
+def _value(field: Column) -> Column:
+    """Only the dump's own marker and empty fields are null; ``NA`` and ``None`` are real titles."""
+    return F.when(~field.isin(*MISSING_VALUES), field)

@@ -10,9 +10,10 @@ class Folder:
     """A folder on a shared file system, for manifests and listings. Data goes through Spark."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._path_class(location)
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._system.makeQualified(path).toString()
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is inside."""
@@ -31,6 +32,11 @@ class Folder:
         finally:
             stream.close()
 
+    def reveal(self, name: str) -> None:
+        """Rename the subfolder ``_name``, which Spark's readers skip, to ``name``."""
+        if not self._system.rename(self._path(f"_{name}"), self._path(name)):
+            raise OSError(f"Could not rename {self.location}/_{name}")
+
     def create_once(self, name: str, file_name: str, text: str) -> bool:
         """Make the subfolder ``name`` with one file in it, unless another writer got there first.
 
@@ -38,7 +44,7 @@ class Folder:
         content leaves that content alone, so reading the file back tells who won. ``text`` must
         therefore differ between writers.
         """
-        prepared = f"_pending-{uuid4().hex}"
+        prepared = f"{name}.pending-{uuid4().hex}"
         stream = self._system.create(self._path(f"{prepared}/{file_name}"), False)
         try:
             stream.write(text.encode())

@@ -33,9 +33,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers prune columns, and joins know its true size."""
+def materialize(rows: DataFrame, filed_by: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers prune columns, and joins know its true size.
+
+    A filter on the column ``filed_by`` reads only the files of its value.
+    """
     spark = rows.sparkSession
     location = scratch_folder(spark, "step")
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=filed_by)
     return spark.read.schema(rows.schema).parquet(location)

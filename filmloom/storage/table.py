@@ -8,30 +8,29 @@ never touched again, and a numbered manifest lists the parts that make up each v
 
 A writer prepares a ``Draft`` and publishes it as the next number. Each number can be taken once,
 so of two overlapping writers one fails, and a writer that dies leaves only unlisted files.
+
+An upsert writes just its batch, so it costs the same however large the table is. Readers lay these
+changes over the older rows until ``compact`` folds them in.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import groupby
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmloom.frames import estimated_bytes, local_frame, measured
+from filmloom.frames import local_frame, measured, union_all
 from filmloom.operators import merge
-from filmloom.operators.joins import matching_keys
 from filmloom.storage.files import Folder, data_files
 
-Transform = Callable[[DataFrame], DataFrame]
-Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-
-# Up to this size, rewriting a table whole is cheaper than searching it, and keeps it in few files.
-SMALL_TABLE_BYTES = 64 * 2**20
+# A table is compacted at the latest when it has more upserts pending than this.
+MAX_CHANGES = 16
 
 _MANIFEST = "manifest.json"
 
@@ -45,16 +44,17 @@ class PublishConflict(RuntimeError):
 
 
 class Part(NamedTuple):
-    """A file or folder of rows, with the range of the table's ``grows_by`` column if known."""
+    """A file or folder of rows, with the range of the table's ``grows_by`` value if known."""
 
     location: str
     low: Any = None
     high: Any = None
 
-    def overlaps(self, low: Any, high: Any) -> bool:
+    def overlaps(self, low: Any, high: Any = None) -> bool:
         """Whether the part may hold values in that range; ``None`` leaves an end open."""
         if self.low is None:
             return True
+        low, high = _plain(low), _plain(high)
         return (low is None or low <= self.high) and (high is None or high >= self.low)
 
 
@@ -62,28 +62,31 @@ class Part(NamedTuple):
 class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
 
-    ``marks`` hold a job's progress, such as its last load. They are published together with the
-    data, which is what makes retries safe, and carry over to later versions.
+    ``changes`` are upserted onto ``parts`` in their order. ``marks`` hold a job's progress, such as
+    its last load. They are published together with the data, which is what makes retries safe, and
+    carry over to later versions.
     """
 
     number: int = 0
     schema: StructType | None = None
+    key: Sequence[str] = ()
     parts: Sequence[Part] = ()
+    changes: Sequence[Part] = ()
     marks: Mapping[str, Any] = field(default_factory=dict)
 
 
-def require_schema(found: StructType, expected: StructType) -> None:
+def require_schema(found: StructType, expected: StructType, allow_extra: bool = False) -> None:
     """Raise ``SchemaMismatch`` unless names and types agree. Column order is free."""
     have, want = ({item.simpleString() for item in side.fields} for side in (found, expected))
-    if have != want:
+    if want - have or (have - want and not allow_extra):
         raise SchemaMismatch(f"missing {sorted(want - have)}, unexpected {sorted(have - want)}")
 
 
 class Table:
     """A versioned table. Without a declared ``schema`` it takes that of the rows written.
 
-    ``grows_by`` names a number or date column that rises as the table is appended to. Readers who
-    ask for a range of it never open the older parts.
+    With a ``key``, every write is an upsert. ``grows_by`` is a SQL expression for a number or date
+    that rises as the table is appended to. Readers who ask for a range of it never open older parts.
     """
 
     def __init__(
@@ -95,32 +98,32 @@ class Table:
         grows_by: str | None = None,
     ):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.folder = Folder(spark, location)
+        self.location = self.folder.location
         self.schema = schema
         self.key = list(key)
         self.grows_by = grows_by
-        self._manifests = Folder(spark, f"{self.location}/_versions")
 
     def head(self) -> Version:
         """The newest version. Numbers have no holes, so doubling and halving finds it."""
         number, step = 0, 1
-        while self._manifests.exists(str(number + step)):
+        while self.folder.exists(f"_versions/{number + step}"):
             number, step = number + step, step * 2
         while step := step // 2:
-            if self._manifests.exists(str(number + step)):
+            if self.folder.exists(f"_versions/{number + step}"):
                 number += step
         return self.version(number)
 
     def version(self, number: int) -> Version:
         """The version with that number."""
         if number == 0:
-            return Version(schema=self.schema)
-        manifest = json.loads(self._manifests.read_text(f"{number}/{_MANIFEST}"))
+            return Version(schema=self.schema, key=self.key)
+        manifest = json.loads(self.folder.read_text(f"_versions/{number}/{_MANIFEST}"))
         schema = StructType.fromJson(manifest["schema"])
         if self.schema:
             require_schema(schema, self.schema)
-        parts = [Part(*part) for part in manifest["parts"]]
-        return Version(number, schema, parts, manifest["marks"])
+        parts, changes = ([Part(*part) for part in manifest[kind]] for kind in ("parts", "changes"))
+        return Version(number, schema, manifest["key"], parts, changes, manifest["marks"])
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
@@ -131,10 +134,33 @@ class Table:
         version = version or self.head()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.location}")
-        if not version.parts:
-            return local_frame(self.spark, [], version.schema)
-        locations = [part.location for part in version.parts]
-        return self.spark.read.schema(version.schema).parquet(*locations)
+        changes = [self.scan(version.schema, [part]) for part in version.changes]
+        return merge.upsert(self.scan(version.schema, version.parts), changes, version.key)
+
+    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of several ascending versions of a keyed table, in one pass.
+
+        A row that they share is read once, and lists their numbers as ``versions``.
+        """
+        eras = []
+        for parts, sharing in groupby(versions, lambda version: version.parts):
+            numbers, layers = [], []
+            for version in sharing:
+                for layer in [parts, *([part] for part in version.changes)][len(layers) :]:
+                    place = [f"{len(layers)} AS _layer", f"{len(numbers)} AS _since"]
+                    layers.append(self.scan(version.schema, layer).selectExpr("*", *place))
+                numbers.append(version.number)
+            in_order, since = Window.partitionBy(*self.key).orderBy("_layer"), F.col("_since")
+            lifetime = F.lead(since, 1, len(numbers)).over(in_order) - since
+            holding = F.slice(F.lit(numbers), since + 1, lifetime)
+            eras.append(union_all(layers).withColumn("versions", holding))
+        return union_all(eras).drop("_layer", "_since")
+
+    def scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        """The rows in some parts, as they were written."""
+        if not parts:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[part.location for part in parts])
 
     def draft(self) -> "Draft":
         """Begin a change to the newest version."""
@@ -166,22 +192,28 @@ class Table:
         draft.publish(**marks)
         return found["rows"]
 
-    def upsert(self, batch: DataFrame, **marks: Any) -> None:
-        """Publish the table with the batch merged in by key."""
+    def upsert(self, batch: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``Draft.write`` a batch and publish it. An empty one leaves an existing table alone."""
         draft = self.draft()
-        draft.upsert(batch)
-        draft.publish(**marks)
+        written, found = draft.write(batch, **measures)
+        if found["rows"] or draft.base.number == 0:
+            draft.publish()
+        return written, found
 
-    def commit(self, version: Version) -> None:
-        """Take the version's number, or raise ``PublishConflict``."""
-        manifest = {
-            "writer": uuid4().hex,
-            "schema": version.schema.jsonValue(),
-            "marks": version.marks,
-            "parts": version.parts,
-        }
-        if not self._manifests.create_once(str(version.number), _MANIFEST, json.dumps(manifest)):
-            raise PublishConflict(f"Version {version.number} of {self.location} is already taken")
+    def compact(self) -> None:
+        """Fold pending upserts into the stored rows, so that readers need no join."""
+        draft = self.draft()
+        if draft.changes:
+            draft.replace(draft.read())
+            draft.publish()
+
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """The data folders that none of the newest versions needs, while no writer is at work."""
+        newest = self.head().number
+        kept = map(self.version, range(newest, max(newest - versions_kept, 0), -1))
+        listed = [part.location for version in kept for part in (*version.parts, *version.changes)]
+        used = {*listed, *(location.rpartition("/")[0] for location in listed)}
+        return [folder for folder in self.folder.find("data/*") if folder not in used]
 
 
 class Draft:
@@ -192,83 +224,103 @@ class Draft:
         self.base = base
         self.schema = base.schema
         self.parts = list(base.parts)
+        self.changes = list(base.changes)
         self.marks = dict(base.marks)
 
     def read(self, low: Any = None, high: Any = None) -> DataFrame:
         """The table as it would be published now, or its rows with ``grows_by`` in a range."""
-        rows = self._scan([part for part in self.parts if part.overlaps(_plain(low), _plain(high))])
+        parts = [part for part in self.parts if part.overlaps(low, high)]
+        rows = self.table.read(Version(0, self.schema, self.base.key, parts, self.changes))
         if low is not None:
-            rows = rows.where(F.col(self.table.grows_by) >= low)
-        return rows if high is None else rows.where(F.col(self.table.grows_by) <= high)
+            rows = rows.where(F.expr(self.table.grows_by) >= low)
+        return rows if high is None else rows.where(F.expr(self.table.grows_by) <= high)
 
-    def append(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Add rows. Returns them as written, and their ``measures``.
+    def write(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Add rows; in a keyed table, one per key. Returns them as written, and their ``measures``.
 
         Always measured are the count, as ``rows``, and ``low`` and ``high`` of ``grows_by``.
+        Columns beyond the table's can be measured, but are not stored.
         """
-        self.schema = self.schema or rows.schema
-        require_schema(rows.schema, self.schema)
-        if self.table.grows_by:
-            measures.update(low=F.min(self.table.grows_by), high=F.max(self.table.grows_by))
+        self._fit(rows)
         location = f"{self.table.location}/data/{uuid4().hex}"
-        ordered = rows.selectExpr(*self.schema.names)
-        _, found = measured(lambda frame: frame.write.parquet(location), ordered, **measures)
-        part = Part(location, _plain(found.get("low")), _plain(found.get("high")))
-        added = [part] if found["rows"] else []
-        self.parts += added
-        return self._scan(added), found
-
-    def replace(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Like ``append``, with the rows taking the place of all others."""
-        self.schema, self.parts = self.table.schema, []
-        return self.append(rows, **measures)
-
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Put rows in the place of the stored ones that meet a condition."""
-        self.rewrite(
-            lambda stored: stored.where(condition),
-            lambda stored: stored.where(~condition.eqNullSafe(True)).unionByName(rows),
+        _, found = measured(
+            lambda observed: observed.select(*self.schema.names).write.parquet(location),
+            rows,
+            **self._range(F.lit(True)),
+            **measures,
         )
+        return self.table.scan(self.schema, self._list(location, found)), found
 
-    def rewrite(self, affected: Transform, change: Transform) -> None:
-        """Replace the files that hold ``affected(table)`` by ``change(their rows)``.
+    def write_apart(self, rows: DataFrame, condition: Column, matching: "Draft") -> None:
+        """Like ``write``, but rows that meet the condition form a part of the draft ``matching``.
 
-        All other files are kept, so the cost of a change follows its reach and not the table's
-        size. ``affected`` must only select rows; it reads just the columns that it needs.
+        Both parts are written in one pass. The two drafts may be the same.
         """
-        stored, kept = self.read(), []
-        if self.parts and estimated_bytes(stored) > SMALL_TABLE_BYTES:
-            located = affected(stored.selectExpr("*", "_metadata.file_name AS _file"))
-            names = {unquote(row[0]) for row in located.select("_file").distinct().collect()}
-            touched = []
-            for file in data_files(stored):
-                (touched if file.rpartition("/")[2] in names else kept).append(Part(file))
-            stored = self._scan(touched)
-        self.parts = kept
-        self.append(change(stored))
-
-    def upsert(self, batch: DataFrame, how: Merge = merge.upsert) -> None:
-        """Merge a batch with one row per key. It is read more than once, so materialize it."""
-        key = self.table.key
-        self.schema = self.schema or batch.schema
-        self.rewrite(
-            lambda stored: matching_keys(stored, batch, key, "left_semi"),
-            lambda stored: how(stored, batch, key),
+        drafts, side = {"false": self, "true": matching}, F.col("apart")
+        measures = {}
+        for name, draft in drafts.items():
+            draft._fit(rows)
+            extent = {"rows": F.count_if(side == name), **draft._range(side == name)}
+            measures |= {f"{name}_{measure}": value for measure, value in extent.items()}
+        # Two tables that share a write keep it outside ``data``, where each looks after its own.
+        location = f"{self.table.location}/{'data' if matching is self else 'shared'}/{uuid4().hex}"
+        _, found = measured(
+            lambda observed: observed.write.partitionBy("apart").parquet(location),
+            rows.withColumn("apart", F.when(condition, "true").otherwise("false")),
+            **measures,
         )
+        for name, draft in drafts.items():
+            extent = {what: found.get(f"{name}_{what}") for what in ("rows", "low", "high")}
+            draft._list(f"{location}/apart={name}", extent)
+
+    def replace(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``write``, with the rows taking the place of all others."""
+        self.schema, self.parts, self.changes = self.table.schema, [], []
+        return self.write(rows, **measures)
+
+    def take_out(self, low: Any) -> DataFrame:
+        """Unlist the parts in which ``grows_by`` may reach ``low``, and return all their rows."""
+        taken = [part for part in self.parts if part.overlaps(low)]
+        self.parts = [part for part in self.parts if not part.overlaps(low)]
+        return self.table.scan(self.schema, taken)
 
     def mark(self, **marks: Any) -> None:
         """Set marks, to be published with the data."""
         self.marks.update({name: _plain(value) for name, value in marks.items()})
 
-    def publish(self, **marks: Any) -> Version:
+    def publish(self, **marks: Any) -> None:
         """Make the draft the table's next version, or raise ``PublishConflict``."""
         self.mark(**marks)
-        version = Version(self.base.number + 1, self.schema, list(self.parts), dict(self.marks))
-        self.table.commit(version)
-        return version
+        if len(self.changes) > MAX_CHANGES:
+            self.replace(self.read())
+        manifest = {
+            "writer": uuid4().hex,
+            "schema": self.schema.jsonValue(),
+            "key": self.base.key,
+            "marks": self.marks,
+            "parts": self.parts,
+            "changes": self.changes,
+        }
+        name = f"_versions/{self.base.number + 1}"
+        if not self.table.folder.create_once(name, _MANIFEST, json.dumps(manifest)):
+            raise PublishConflict(f"{self.table.location}/{name} is already taken")
+
+    def _fit(self, rows: DataFrame) -> None:
+        self.schema = self.schema or rows.schema
+        require_schema(rows.schema, self.schema, allow_extra=True)
+
+    def _range(self, where: Column) -> dict[str, Column]:
+        if not self.table.grows_by:
+            return {}
+        value = F.when(where, F.expr(self.table.grows_by))
+        return {"low": F.min(value), "high": F.max(value)}
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        return self.table.read(Version(schema=self.schema, parts=parts))
+    def _list(self, location: str, found: Mapping[str, Any]) -> list[Part]:
+        if not found["rows"]:
+            return []
+        part = Part(location, _plain(found.get("low")), _plain(found.get("high")))
+        (self.changes if self.base.key and self.parts else self.parts).append(part)
+        return [part]
 
 
 def _plain(value: Any) -> Any:

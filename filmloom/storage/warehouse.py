@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filmloom import schemas
+from filmloom.session import run_together
 from filmloom.storage.files import Folder
 from filmloom.storage.scratch import scratch_folder
 from filmloom.storage.table import Table
@@ -51,6 +52,10 @@ class Warehouse:
         """The current rows of a published table."""
         return self.table(name).read()
 
+    def compact_sources(self) -> None:
+        """Fold pending upserts into the movies and titles, before jobs that read them often."""
+        run_together(self.spark, self.movies.compact, self.titles.compact)
+
     def names(self) -> list[str]:
         """The names of all published tables."""
         firsts = Folder(self.spark, self.location).find("*/*/_versions/1")

@@ -4,74 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import union_all
-from filmloom.functions.dates import midnight, utc_date
+from filmloom.functions.dates import utc_date
 from filmloom.functions.numbers import positive
+from filmloom.operators.skew import per_key
 from filmloom.sources.polls import POLL_ORDER, landed_within, movie_polls
-from filmloom.storage.table import Table
-from filmloom.streaming.job import ALLOWED_DELAY_HOURS, DAY_FINAL_HOURS, StreamJob
+from filmloom.streaming.daily import DailyJob
+from filmloom.streaming.job import ALLOWED_DELAY_HOURS
 
-_GROUP = schemas.struct(poll_date=schemas.DATE, original_language=schemas.STRING)
-_SUMS = schemas.struct(
-    poll_count=schemas.LONG,
-    movie_count=schemas.LONG,
-    popularity_sum=schemas.DOUBLE,
-    popularity_count=schemas.LONG,
-)
+_GROUP = ("poll_date", "original_language")
 
 
-class DailyLanguages(StreamJob):
-    """Adds each poll, and each movie of a day, to ``live.daily_languages`` when it is first seen.
-
-    What has been seen is streaming state, which a watermark expires once a day is final.
-    """
+class DailyLanguages(DailyJob):
+    """Counts each day's polls that landed within the allowed delay, and their distinct movies."""
 
     name = "daily_languages"
     reads = ("id", *POLL_ORDER, "landed_at", "original_language", "popularity")
-    output_mode = "update"
-
-    @property
-    def table(self) -> Table:
-        """The sums per day and language."""
-        return self.warehouse.table("live.daily_languages", schemas.combine(_GROUP, _SUMS))
+    schema = schemas.struct(
+        poll_date=schemas.DATE,
+        original_language=schemas.STRING,
+        poll_count=schemas.LONG,
+        movie_count=schemas.LONG,
+        avg_popularity=schemas.DOUBLE,
+    )
 
     def prepare(self, landed: DataFrame) -> DataFrame:
         accepted = movie_polls(landed).where(landed_within(ALLOWED_DELAY_HOURS))
-        accepted = accepted.withColumn("poll_date", utc_date("polled_at"))
-        polls = accepted.select(
-            *_GROUP.names,
-            F.col("landed_at").alias("event_time"),
-            "poll_id",
-            positive("popularity").alias("popularity"),
+        values = {"poll_date": utc_date("polled_at"), "popularity": positive("popularity")}
+        return accepted.withColumns(values).drop("polled_at", "landed_at")
+
+    def summarize(self, polls: DataFrame) -> DataFrame:
+        return per_key("movie_id", polls, work=_movie_days).groupBy(*_GROUP).agg(
+            F.expr("sum(polls) AS poll_count"),
+            F.expr("count(*) AS movie_count"),
+            F.expr("try_divide(sum(popularity), sum(measured)) AS avg_popularity"),
         )
-        movies = accepted.select(*_GROUP.names, midnight("poll_date").alias("event_time"), "movie_id")
-        # Spark follows the slower of the two watermarks, so a poll that is dated in the future
-        # cannot expire the days before it.
-        delay = f"{DAY_FINAL_HOURS} hours"
-        sightings = union_all(rows.withWatermark("event_time", delay) for rows in (polls, movies))
-        # Unlike dropDuplicates, an aggregation merges a hot movie's rows before the shuffle. The
-        # current timestamp is fixed for a micro-batch, and so tells first sightings apart.
-        timed = sightings.withColumn("batch_time", F.current_timestamp())
-        is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
-        return timed.groupBy(*sightings.columns).agg(is_new)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        draft = self.draft_for(self.table, batch_id)
-        if draft is None:
-            # The state of a replayed micro-batch is only committed if its rows are consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        additions = batch.where("is_new").selectExpr(
-            *_GROUP.names,
-            "nvl2(poll_id, 1L, 0L) AS poll_count",
-            "nvl2(movie_id, 1L, 0L) AS movie_count",
-            "popularity AS popularity_sum",
-            "nvl2(popularity, 1L, 0L) AS popularity_count",
-        )
-        sums = [F.sum(name).alias(name) for name in _SUMS.names]
-        draft.replace(union_all([draft.read(), additions]).groupBy(*_GROUP.names).agg(*sums))
-        draft.publish()
 
-    def result(self) -> DataFrame:
-        mean = "try_divide(popularity_sum, popularity_count) AS avg_popularity"
-        return self.table.read().selectExpr(*_GROUP.names, "poll_count", "movie_count", mean)
+def _movie_days(polls: DataFrame) -> DataFrame:
+    return polls.distinct().groupBy("movie_id", *_GROUP).agg(
+        F.expr("count(*) AS polls"),
+        F.expr("sum(popularity) AS popularity"),
+        F.expr("count(popularity) AS measured"),
+    )

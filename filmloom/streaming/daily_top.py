@@ -1,58 +1,32 @@
 """A top 10 for every day, kept current from the poll stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.functions.dates import utc_date
 from filmloom.models.staging import TOP_PLACES, by_popularity
 from filmloom.operators.ranking import latest_per_key, top_k
 from filmloom.sources.polls import POLL_ORDER, measured_polls
-from filmloom.storage.table import Table
-from filmloom.streaming.job import StreamJob
+from filmloom.streaming.daily import DailyJob
 
-_STANDING = schemas.pick(schemas.TRACKED_MOVIE, "movie_id", "movie_title", "popularity")
-DAILY_PLACE = schemas.combine(schemas.struct(poll_date=schemas.DATE, place=schemas.INT), _STANDING)
 
+class DailyTop(DailyJob):
+    """Ranks each day's movies by their last poll of that day.
 
-class DailyTop(StreamJob):
-    """Ranks anew, in ``live.daily_top_10``, the days for which polls have arrived.
-
-    A movie stands with its last poll of the day. That value can fall, letting any other movie move
-    up, so ``live.daily_standings`` keeps every movie's last poll per day and micro-batch.
+    That value can fall and let any other movie move up, so it is not enough to remember the leaders.
     """
 
     name = "daily_top"
     reads = ("id", *POLL_ORDER, "title", "popularity")
-
-    @property
-    def table(self) -> Table:
-        """The lists, one row per day and place."""
-        return self.warehouse.table("live.daily_top_10", DAILY_PLACE)
+    schema = schemas.combine(
+        schemas.struct(poll_date=schemas.DATE, place=schemas.INT),
+        schemas.pick(schemas.TRACKED_MOVIE, "movie_id", "movie_title", "popularity"),
+    )
 
     def prepare(self, landed: DataFrame) -> DataFrame:
-        polls = measured_polls(landed.select(*self.reads)).withColumnRenamed("title", "movie_title")
+        polls = measured_polls(landed).withColumnRenamed("title", "movie_title")
         return polls.withColumn("poll_date", utc_date("polled_at"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table("live.daily_standings", grows_by="poll_date")
-        standings = self.draft_for(table, batch_id)
-        if standings is None:
-            return
-        _, found = standings.append(_last_of_day(batch), days=F.collect_set("poll_date"))
-        if found["rows"]:
-            touched = F.col("poll_date").isin(found["days"])
-            contenders = _last_of_day(standings.read(found["low"], found["high"]).where(touched))
-            places = top_k(contenders, by_popularity(), TOP_PLACES, per=["poll_date"])
-            lists = self.table.draft()
-            lists.replace_where(touched, places.select(*DAILY_PLACE.names))
-            lists.publish()
-        # Published last: after a stop in between, the same lists are simply written again.
-        standings.publish()
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
-def _last_of_day(polls: DataFrame) -> DataFrame:
-    return latest_per_key(polls, ["movie_id", "poll_date"], POLL_ORDER)
+    def summarize(self, polls: DataFrame) -> DataFrame:
+        standings = latest_per_key(polls, ["movie_id", "poll_date"], POLL_ORDER)
+        return top_k(standings, by_popularity(), TOP_PLACES, per=["poll_date"]).to(self.schema)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.models import incremental
+from filmloom.operators.merge import with_stored
 from filmloom.operators.ranking import latest_per_key
 from filmloom.sources.polls import POLL_ORDER, measured_polls
-from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Table
 from filmloom.streaming.job import StreamJob
 
+_CONTRIBUTION = schemas.pick(schemas.MOVIE, "title", "popularity")
 _COUNTED_MOVIE = schemas.combine(
-    schemas.pick(schemas.MOVIE, "movie_id", "title", "popularity"),
+    schemas.struct(movie_id=schemas.LONG, old=_CONTRIBUTION, new=_CONTRIBUTION),
     schemas.pick(schemas.LISTING_POLL, *POLL_ORDER),
 )
 
@@ -20,8 +21,8 @@ _COUNTED_MOVIE = schemas.combine(
 class GenrePopularity(StreamJob):
     """Replaces a changed movie's contribution to ``live.genre_sums``.
 
-    ``live.counted_movies`` remembers with which poll each movie is counted. The sums are rebuilt
-    from it only after the title table has changed.
+    ``live.counted_movies`` remembers with which poll each movie is counted, and what that poll
+    replaced. The sums are rebuilt from it only after the title table has changed.
     """
 
     name = "genre_popularity"
@@ -33,17 +34,16 @@ class GenrePopularity(StreamJob):
         return self.warehouse.table("live.genre_sums", incremental.GENRE_SUMS)
 
     def prepare(self, landed: DataFrame) -> DataFrame:
-        return measured_polls(landed.select(*self.reads))
+        return measured_polls(landed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.warehouse.table("live.counted_movies", _COUNTED_MOVIE, ["movie_id"])
         counted = self.draft_for(table, batch_id)
         if counted is None:
             return
-        changes = materialize(_superseding(counted.read(), batch))
-        counted.upsert(changes.select(*_COUNTED_MOVIE.names))
+        changes, _ = counted.write(_superseding(counted.read(), batch))
         # The sums go first. After a stop in between, they are skipped and the movies catch up.
-        self._update_sums(changes, counted.read(), batch_id)
+        self._update_sums(changes, counted.read().select("new.*"), batch_id)
         counted.publish()
 
     def result(self) -> DataFrame:
@@ -65,8 +65,8 @@ class GenrePopularity(StreamJob):
 
 def _superseding(counted: DataFrame, polls: DataFrame) -> DataFrame:
     """Each movie's newest poll if it is newer than the one counted, with ``old`` and ``new``."""
-    value, order = F.struct("title", "popularity"), F.struct(*POLL_ORDER)
-    before = counted.select("movie_id", value.alias("old"), order.alias("old_order"))
-    compared = latest_per_key(polls, ["movie_id"], POLL_ORDER).join(before, "movie_id", "left")
-    newer = compared.where(F.col("old").isNull() | (order > F.col("old_order")))
-    return newer.withColumn("new", value).drop("old_order")
+    newest = latest_per_key(polls, ["movie_id"], POLL_ORDER)
+    newer = with_stored(newest, counted, ["movie_id"], [*POLL_ORDER, "new"]).where(
+        "stored IS NULL OR (polled_at, poll_id) > (stored.polled_at, stored.poll_id)"
+    )
+    return newer.withColumns({"old": F.col("stored.new"), "new": F.struct(*_CONTRIBUTION.names)})

@@ -1,16 +1,13 @@
 """Each movie's newest observation, kept current from the poll stream."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.functions.dates import readable_date
 from filmloom.loads.listing import LISTED_VALUES
-from filmloom.operators.merge import upsert_newer
+from filmloom.operators.merge import with_stored
 from filmloom.sources.polls import POLL_ORDER, latest_polls
-from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Table
 from filmloom.streaming.job import StreamJob
 
@@ -33,16 +30,21 @@ class LatestMovies(StreamJob):
         """The keyed table of newest observations."""
         return self.warehouse.table("live.latest_movies", LATEST_MOVIE, ["movie_id"])
 
-    def prepare(self, landed: DataFrame) -> DataFrame:
-        return landed.select(*self.reads)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if draft := self.draft_for(self.table, batch_id):
             newest = latest_polls(batch, *LISTED_VALUES, first_polled_at=F.min("polled_at"))
-            dated = materialize(newest.withColumn("release_date", readable_date("release_date")))
-            earliest = F.min("first_polled_at")
-            draft.upsert(dated, partial(upsert_newer, order=POLL_ORDER, first_polled_at=earliest))
+            dated = newest.withColumn("release_date", readable_date("release_date"))
+            draft.write(_merged_with(draft.read(), dated) if draft.parts else dated)
             draft.publish()
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+def _merged_with(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each movie that arrived: the newer of its two rows, and the earlier first sighting."""
+    values = [*POLL_ORDER, *LISTED_VALUES, "first_polled_at"]
+    earliest = F.least("first_polled_at", "stored.first_polled_at")
+    merged = F.greatest(F.struct(*values), "stored").withField("first_polled_at", earliest)
+    compared = with_stored(arrived, stored, ["movie_id"], values)
+    return compared.select("movie_id", merged.alias("merged")).select("movie_id", "merged.*")

@@ -1,30 +1,34 @@
 """The type-2 movie history by event time, kept current from the poll stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
+from filmloom.frames import union_all
 from filmloom.functions.dates import readable_date, utc_date
 from filmloom.history.faults import unbroken_chain
 from filmloom.loads.listing import LISTED_VALUES
 from filmloom.models.staging import tracked_columns
 from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import latest_per_key
+from filmloom.operators.versions import END_MICROS
 from filmloom.sources.polls import POLL_ORDER, movie_polls
-from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Table
 from filmloom.streaming.job import StreamJob
 
-_STATE = [*schemas.TRACKED_MOVIE.names, "valid_from"]
 _IS_REOPENED = "since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)"
 
+_last_of_instant = partial(latest_per_key, key=["movie_id", "valid_from"], order=["poll_id"])
+
 
 class MovieHistory(StreamJob):
-    """Derives again, in ``live.movie_history``, each movie's versions from its earliest new poll on.
+    """Derives again, in ``live.movie_history``, a movie's versions from its earliest new poll on.
 
     A late poll can split a version, and the part after it starts at a poll that had changed
-    nothing. So all observations are kept, in ``live.movie_observations``. Only those since the
-    micro-batch's earliest poll are read back.
+    nothing. So all observations are kept, in ``live.movie_observations``. Of both tables, only the
+    parts that reach the micro-batch's earliest poll are read back.
     """
 
     name = "movie_history"
@@ -33,41 +37,43 @@ class MovieHistory(StreamJob):
     @property
     def table(self) -> Table:
         """The versions."""
-        return self.warehouse.table("live.movie_history", schemas.MOVIE_VERSION)
+        return self.warehouse.table("live.movie_history", schemas.MOVIE_VERSION, grows_by=END_MICROS)
 
     def prepare(self, landed: DataFrame) -> DataFrame:
         polls = movie_polls(landed).withColumn("release_date", readable_date("release_date"))
-        return tracked_columns(polls, *POLL_ORDER).withColumnRenamed("polled_at", "valid_from")
+        states = tracked_columns(polls, *POLL_ORDER).withColumn("poll_date", utc_date("polled_at"))
+        return states.withColumnRenamed("polled_at", "valid_from")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.warehouse.table("live.movie_observations", grows_by="poll_date")
         observations = self.draft_for(table, batch_id)
         if observations is None:
             return
-        arrived, found = observations.append(batch.withColumn("poll_date", utc_date("valid_from")))
+        arrived, found = observations.write(batch, earliest=F.min(F.unix_micros("valid_from")))
         if found["rows"]:
-            starts = materialize(arrived.groupBy("movie_id").agg(F.min("valid_from").alias("since")))
-            self._rederive(starts, observations.read(low=found["low"]))
+            history = self.table.draft()
+            if history.parts:
+                stored, recent = history.take_out(found["earliest"]), observations.read(found["low"])
+                # Versions that this micro-batch could not reach are set apart, to be left in peace.
+                is_settled = F.expr(END_MICROS) < found["earliest"]
+                history.write_apart(_continued(stored, recent, arrived), is_settled, history)
+            else:
+                history.write(unbroken_chain(arrived, _last_of_instant))
+            history.publish()
         # Published last: after a stop in between, the same versions are simply derived again.
         observations.publish()
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _rederive(self, starts: DataFrame, observations: DataFrame) -> None:
-        def with_start(rows: DataFrame, how: str = "inner") -> DataFrame:
-            return spread_join(rows, starts, ["movie_id"], how, left_id=["valid_from"])
-
-        history = self.table.draft()
-        # The version in force just before stands for all earlier observations.
-        seeds = with_start(history.read()).where(_IS_REOPENED).where("valid_from < since")
-        recent = with_start(observations).where("valid_from >= since").select(*_STATE, "poll_id")
-        states = latest_per_key(recent, ["movie_id", "valid_from"], ["poll_id"])
-        versions = unbroken_chain(states.select(*_STATE).union(seeds.select(*_STATE)))
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            kept = with_start(stored, "left").where(f"NOT ({_IS_REOPENED})")
-            return kept.drop("since").unionByName(versions)
 
-        history.rewrite(lambda stored: with_start(stored).where(_IS_REOPENED), replaced)
-        history.publish()
+def _continued(stored: DataFrame, observations: DataFrame, arrived: DataFrame) -> DataFrame:
+    starts = arrived.groupBy("movie_id").agg(F.min("valid_from").alias("since"))
+    marked = spread_join(stored, starts, ["movie_id"], "left", left_id=["valid_from"])
+    # The version in force just before a movie's start stands for all its earlier observations.
+    seeds = marked.where(_IS_REOPENED).where("valid_from < since")
+    later = spread_join(observations, starts, ["movie_id"], left_id=["poll_id"])
+    states = union_all([seeds, later.where("valid_from >= since")])
+    narrow = states.select(*schemas.TRACKED_MOVIE.names, "valid_from", "poll_id")
+    versions = unbroken_chain(narrow, _last_of_instant, census=[observations])
+    return marked.where(f"NOT ({_IS_REOPENED})").drop("since").unionByName(versions)

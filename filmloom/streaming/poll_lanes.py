@@ -1,13 +1,10 @@
 """Landing the poll stream exactly once, with late polls in a table of their own."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.frames import union_all
-from filmloom.session import run_together
 from filmloom.sources.polls import distinct_polls, landed_within
 from filmloom.storage.table import Table
 from filmloom.streaming.job import StreamJob
@@ -20,8 +17,8 @@ class PollLanes(StreamJob):
     """Appends each poll once, whole, to ``live.on_time_polls`` or ``live.late_polls``.
 
     Redeliveries are recognised in the tables themselves. Unlike state that expires, this catches a
-    copy at any distance and never mistakes a delayed poll for one. Only the parts of a table whose
-    poll ids overlap the micro-batch's are read.
+    copy at any distance and never mistakes a delayed poll for one. It also makes a replayed
+    micro-batch harmless. Only the parts whose poll ids overlap the micro-batch's are read.
     """
 
     name = "poll_lanes"
@@ -31,23 +28,20 @@ class PollLanes(StreamJob):
         return self.warehouse.table(f"live.{name}_polls", schemas.LISTING_POLL, grows_by="poll_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        on_time = landed_within(ON_TIME_HOURS)
-        run_together(
-            self.spark,
-            partial(self._append_new, "on_time", batch.where(on_time), batch_id),
-            partial(self._append_new, "late", batch.where(~on_time), batch_id),
-        )
+        on_time, late = drafts = [self.lane(name).draft() for name in LANES]
+        new = distinct_polls(batch)
+        if on_time.parts or late.parts:
+            low, high = batch.agg(F.min("poll_id"), F.max("poll_id")).first()
+            if low is None:
+                return
+            seen = union_all(draft.read(low, high) for draft in drafts)
+            # Spark would move an anti-join below the step that thins out copies.
+            marked = new.join(seen.selectExpr("poll_id", "true AS is_seen"), "poll_id", "left")
+            new = marked.where("is_seen IS NULL").drop("is_seen")
+        on_time.write_apart(new, ~landed_within(ON_TIME_HOURS), late)
+        for draft in drafts:
+            if len(draft.parts) > len(draft.base.parts):
+                draft.publish()
 
     def result(self) -> DataFrame:
         return union_all(self.lane(name).read().withColumn("lane", F.lit(name)) for name in LANES)
-
-    def _append_new(self, lane: str, polls: DataFrame, batch_id: int) -> None:
-        if draft := self.draft_for(self.lane(lane), batch_id):
-            new = distinct_polls(polls)
-            if draft.parts:
-                low, high = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
-                if low is None:
-                    return
-                new = new.join(draft.read(low, high), "poll_id", "left_anti")
-            draft.append(new)
-            draft.publish()

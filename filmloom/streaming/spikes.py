@@ -78,14 +78,13 @@ class PopularitySpikes(StreamJob):
             F.max("peak").alias("peak"), F.max("landed_at").alias("landed_at")
         )
         final_day = utc_date(F.max("landed_at") - F.lit(timedelta(hours=DAY_FINAL_HOURS)))
-        peaks, found = draft.replace(merged, final_day=final_day)
+        peaks, found = draft.replace(merged, final_day=final_day, last_day=F.max("poll_date"))
         self._judge_days(peaks, found["final_day"])
-        draft.publish()
+        draft.publish(last_day=found["last_day"])
 
     def finish(self) -> None:
         """Judge the open days as well, when no more polls will come."""
-        peaks = self.peaks.read()
-        self._judge_days(peaks, peaks.agg(F.max("poll_date")).first()[0])
+        self._judge_days(self.peaks.read(), stored_date(self.peaks.head(), "last_day"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -95,5 +94,5 @@ class PopularitySpikes(StreamJob):
             due = spikes(peaks.where(F.col("poll_date") <= until))
             if judged_until := stored_date(draft.base, _JUDGED_UNTIL):
                 due = due.where(F.col("poll_date") > judged_until)
-            draft.append(due)
+            draft.write(due)
             draft.publish()
