@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.dates import year_gap
 from filmloom.functions.genres import canonical_genres
 from filmloom.learning import DECIMALS, held_out
-from filmloom.matching.reviews import PAIR, verdicts
+from filmloom.matching.reviews import PAIR, equal_names, verdicts
 from filmloom.models.staging import Staging
 
 # Yes-or-no evidence about a pair. Years far apart and no shared genre are the baseline.
@@ -32,8 +32,7 @@ def match_probabilities(staging: Staging, reviews: DataFrame) -> DataFrame:
     movies = staging.movies.withColumn("movie_genres", canonical_genres("genre_ids"))
     titles = staging.titles.withColumn("title_genres", canonical_genres("genres"))
     labels = verdicts(reviews).selectExpr(*PAIR, "same_film AS label")
-    reviewed = labels.where(~held_out()).join(movies, "movie_id").join(titles, "tconst")
-    probability = _fit(_with_evidence(reviewed.where("title = primary_title")))
+    probability = _fit(_with_evidence(equal_names(labels.where(~held_out()), movies, titles)))
     pairs = _with_evidence(Staging(movies, titles).pairs("start_year", "title_genres"))
     scored = pairs.select(*PAIR, F.round(probability, DECIMALS).alias("probability"))
     return scored.join(labels, PAIR, "left").select(*PAIR, held_out(), "label", "probability")

@@ -50,7 +50,7 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
         .when(year != F.year("dump_date"), "other_year")
         .when(~_is_complete(), "missing_field")
     )
-    judged = title_dumps.with_fields(title_dumps.data_lines(lines)).withColumn("rule", dropped_as)
+    judged = title_dumps.with_fields(lines).withColumn("rule", dropped_as)
     # Only lines that pass every rule need their key; all others shrink to a count per task.
     groups = judged.groupBy("dump_date", "rule", F.expr("if(rule IS NULL, tconst, NULL)")).count()
     outcomes = groups.selectExpr(

@@ -7,7 +7,6 @@ from filmloom.loads.title_dump import film_fields
 from filmloom.operators.components import connected_components
 from filmloom.operators.joins import spread_join
 from filmloom.operators.skew import with_key_totals
-from filmloom.sources.title_dumps import one_field
 from filmloom.storage.scratch import materialize
 
 
@@ -18,13 +17,9 @@ def alias_clusters(movies: DataFrame, lines: DataFrame) -> DataFrame:
     several names ties them to its first, its anchor, and every record follows its anchor.
     """
     films = film_fields(lines).where("tconst IS NOT NULL")
-    names = films.selectExpr(
-        "tconst", "explode(array_distinct(array(primary_title, original_title))) AS name"
-    )
-    census = [lines.select(one_field("tconst"))]
-    anchored = materialize(
-        with_key_totals(names, "tconst", {"anchor": F.min("name")}, distinct=True, census=census)
-    )
+    names = films.selectExpr("tconst", "explode(array(primary_title, original_title)) AS name")
+    names = materialize(names.distinct())
+    anchored = materialize(with_key_totals(names, "tconst", anchor=F.min("name")))
     components = connected_components(anchored.selectExpr("name AS a", "anchor AS b"))
 
     titles = anchored.where("name <=> anchor").selectExpr("'title:' || tconst", "anchor")
@@ -36,4 +31,4 @@ def alias_clusters(movies: DataFrame, lines: DataFrame) -> DataFrame:
     cluster = "coalesce(coalesce(component, node) || '+', record_key || '-') AS cluster"
     members = materialize(linked.selectExpr("record_key", cluster))
     totals = {"cluster_key": F.min("record_key"), "cluster_size": F.count("*")}
-    return with_key_totals(members, "cluster", totals).drop("cluster")
+    return with_key_totals(members, "cluster", **totals).drop("cluster")

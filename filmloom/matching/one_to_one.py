@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from filmloom.frames import measured, shuffle_tasks, union_all
 from filmloom.matching import queues as queue_module
-from filmloom.matching.queues import UNKNOWN_YEAR, Queue, accepted_runs
+from filmloom.matching.queues import UNKNOWN_YEAR, Queue, accepted_runs, pairs_of_name
 from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import ranked, top_k
 from filmloom.storage.scratch import materialize
@@ -67,7 +67,7 @@ def match_one_to_one(
 def _match_gathered(names: DataFrame) -> DataFrame:
     @F.arrow_udf(_PAIRS)
     def pair_up(movies: pa.Array, titles: pa.Array) -> pa.Array:
-        return pa.array(map(_pairs_of_name, movies.to_pylist(), titles.to_pylist()))
+        return pa.array(map(pairs_of_name, movies.to_pylist(), titles.to_pylist()))
 
     only_pair = names.where("size(movies) = 1 AND size(titles) = 1").selectExpr(
         "movies[0].id AS movie_id",
@@ -75,29 +75,10 @@ def _match_gathered(names: DataFrame) -> DataFrame:
         "titles[0].id AS tconst",
         "titles[0].year AS title_year",
     )
-    namesakes = names.where("bigint(size(movies)) * size(titles) > 1")
+    namesakes = names.where("bigint(size(movies)) * size(titles) > 1").hint("rebalance")
     return only_pair.unionByName(namesakes.select(F.inline(pair_up("movies", "titles"))))
 
 
-def _pairs_of_name(movies: list[dict], titles: list[dict]) -> list[dict]:
-    def queues(records: list[dict]) -> list[Queue]:
-        by_year: dict[int, list] = {}
-        for record in records:
-            by_year.setdefault(record["year"], []).append(record["id"])
-        return [Queue(year, len(ids), 0, sorted(ids)) for year, ids in by_year.items()]
-
-    return [
-        {
-            "movie_id": run.movies.ids[run.movie_rank + step],
-            "movie_year": run.movies.year,
-            "tconst": run.titles.ids[run.title_rank + step],
-            "title_year": run.titles.year,
-        }
-        for run in accepted_runs(queues(movies), queues(titles))
-        for step in range(run.length)
-    ]
-
-
 def _match_crowded(records: DataFrame, front_size: int) -> DataFrame:
     records = materialize(ranked(records, _QUEUE, ["movie_id", "tconst"]))
     queues = records.groupBy(*_QUEUE).agg(F.count("*").alias("size"), F.expr("0L AS taken"))

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from filmloom.loads.batches import load_batches
 from filmloom.loads.title_dump import backfill_catalogue
 from filmloom.matching.clusters import alias_clusters
+from filmloom.matching.duplicates import likely_duplicates
 from filmloom.matching.master import refresh_films
 from filmloom.matching.one_to_one import match_one_to_one
+from filmloom.matching.reviews import equal_names, score_methods, verdicts
 from filmloom.matching.spelling import best_titles, near_titles
 from filmloom.session import run_together
 from filmloom.sources.archive import read_source, read_sources, trial_warehouse
@@ -28,13 +30,30 @@ def one_to_one_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.select("movie_id").join(match_one_to_one(movies, titles), "movie_id", "left")
 
 
+def title_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of three ways to match titles, measured on the hand reviews."""
+    movies, titles = read_sources(spark, data_dir, "raw_movies", "raw_titles")
+    judged = verdicts(read_source(spark, data_dir, "match_labels"))
+    methods = {
+        "exact": equal_names(judged, movies, titles),
+        "normalized": best_titles(movies, titles),
+        "one_to_one": match_one_to_one(movies, titles),
+    }
+    return score_methods(methods, judged)
+
+
+def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored movies that are probably one film under several ids, with the id to keep."""
+    return likely_duplicates(read_source(spark, data_dir, "raw_movies"))
+
+
 def title_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies and titles grouped by chains of shared primary or original names."""
     return alias_clusters(*read_sources(spark, data_dir, "raw_movies", "dump_lines"))
 
 
 def movie_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One master record per film, whose id was given before the batches, dumps and reviews came."""
+    """One master record per film, with ids given before the batches, dumps and reviews came."""
     warehouse = trial_warehouse(spark, data_dir, "raw_movies", "raw_titles")
     refresh_films(warehouse)
     run_together(

@@ -68,6 +68,27 @@ def accepted_runs(movies: Sequence[Queue], titles: Sequence[Queue]) -> Iterator[
                 yield _take(*min(live, key=lambda link: (link[0].front(), link[1].front())), 1)
 
 
+def pairs_of_name(movies: list[dict], titles: list[dict]) -> list[dict]:
+    """The accepted pairs among one name's records, each of which has an ``id`` and a ``year``."""
+
+    def queues(records: list[dict]) -> list[Queue]:
+        by_year: dict[int, list] = {}
+        for record in records:
+            by_year.setdefault(record["year"], []).append(record["id"])
+        return [Queue(year, len(ids), 0, sorted(ids)) for year, ids in by_year.items()]
+
+    return [
+        {
+            "movie_id": run.movies.ids[run.movie_rank + step],
+            "movie_year": run.movies.year,
+            "tconst": run.titles.ids[run.title_rank + step],
+            "title_year": run.titles.year,
+        }
+        for run in accepted_runs(queues(movies), queues(titles))
+        for step in range(run.length)
+    ]
+
+
 def _free_pairs(movies: Queue, titles: Queue) -> int:
     return min(movies.size - movies.taken, titles.size - titles.taken)
 

@@ -1,5 +1,7 @@
 """Hand reviews of whether a movie and a title are the same film."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,3 +14,28 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return decided.agg(
         F.max_by("same_film", "review_id").alias("same_film"), F.max("review_id").alias("review_id")
     )
+
+
+def equal_names(pairs: DataFrame, movies: DataFrame, titles: DataFrame) -> DataFrame:
+    """Those of the pairs that the exact title join makes, with the columns of both sides."""
+    return pairs.join(movies, "movie_id").join(titles, "tconst").where("title = primary_title")
+
+
+def score_methods(methods: Mapping[str, DataFrame], judged: DataFrame) -> DataFrame:
+    """Per method, given as its distinct pairs: how they fare among the pairs with a verdict."""
+    scores = []
+    for number, (name, pairs) in enumerate(methods.items()):
+        linked = f"linked_{number}"
+        judged = judged.join(pairs.selectExpr(*PAIR, f"true AS {linked}"), PAIR, "left")
+        score = F.struct(
+            F.lit(name).alias("method"),
+            F.expr(f"count_if(same_film AND {linked}) AS right_links"),
+            F.expr(f"count_if(NOT same_film AND {linked}) AS wrong_links"),
+            F.expr(f"count_if(same_film AND {linked} IS NULL) AS missed_links"),
+        )
+        scores.append(score)
+    return judged.agg(F.array(*scores).alias("scores")).select(F.inline("scores")).selectExpr(
+        "*",
+        "try_divide(right_links, right_links + wrong_links) AS link_precision",
+        "try_divide(right_links, right_links + missed_links) AS link_recall",
+    )

@@ -17,7 +17,7 @@ from filmloom.operators.joins import spread_join
 from filmloom.storage.scratch import materialize
 
 # Once the contracted graph is down to this many edges, one task finishes it.
-FINISHING_EDGES = 100_000
+FINISHING_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:

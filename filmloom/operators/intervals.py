@@ -8,7 +8,7 @@ even for a key that is hot on both sides.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import measured, union_all
+from filmloom.frames import measured, shuffle_tasks, union_all
 from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import top_k
 from filmloom.operators.sequences import as_of_join, with_neighbours
@@ -79,7 +79,8 @@ def _visible_at_edges(versions: DataFrame, key: str) -> DataFrame:
     2^level microseconds, at most two per level, and a moment lies in one cell of each level.
     """
     levels = f"explode(sequence(0, {_TIME_BITS})) AS level"
-    spans = versions.selectExpr("*", levels).selectExpr(
+    tasks = shuffle_tasks(versions)
+    spans = versions.repartition(tasks).selectExpr("*", levels).selectExpr(
         "*",
         "-shiftright(-unix_micros(version.valid_from), level) AS low",
         f"shiftright(coalesce(unix_micros(version.valid_to), {2**_TIME_BITS}L), level) AS high",
@@ -90,7 +91,7 @@ def _visible_at_edges(versions: DataFrame, key: str) -> DataFrame:
 
     ends = "explode(array(version.valid_from, version.valid_to)) AS edge"
     edges = versions.selectExpr(key, ends).where("edge IS NOT NULL").distinct()
-    probes = edges.selectExpr("*", levels).selectExpr(
+    probes = edges.repartition(tasks).selectExpr("*", levels).selectExpr(
         "*", "shiftright(unix_micros(edge), level) AS cell"
     )
     hits = spread_join(probes, best_in_cell, [key, "level", "cell"], left_id=["edge"])

@@ -40,15 +40,19 @@ def similar_texts(
 
 
 def _entries(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
-    """``rest`` is the part of a text not yet cut out, and ``width`` its length in the targets."""
+    """One row per text and length of the targets that it may match, which it exceeds by ``excess``.
+
+    ``rest`` is the part of the text not yet cut out, and ``width`` its length in those targets.
+    """
     sides = union_all(
         texts.toDF("text").withColumn("is_probe", F.lit(is_probe))
         for texts, is_probe in ((probes, True), (targets, False))
     )
     reach = f"if(is_probe, {max_edits}, 0)"
-    widths = f"explode(sequence(length(text) - {reach}, length(text) + {reach})) AS width"
-    entries = materialize(sides.dropna().distinct()).selectExpr("*", "text AS rest", widths)
-    return entries.where("width >= 0").withColumn("block", F.xxhash64("width"))
+    texts = materialize(sides.dropna().distinct())
+    entries = texts.selectExpr("*", "text AS rest", f"explode(sequence(-{reach}, {reach})) AS excess")
+    sized = entries.withColumn("width", F.expr("length(text) - excess")).where("width >= 0")
+    return sized.withColumn("block", F.xxhash64("width"))
 
 
 def _split_blocks(rows: DataFrame, max_edits: int) -> DataFrame:
@@ -57,24 +61,29 @@ def _split_blocks(rows: DataFrame, max_edits: int) -> DataFrame:
     Some surviving segment has at most as many edits on either side as there are segments on that
     side, which limits how far it can have moved.
     """
-    places = [
-        f"struct({segment} AS segment, {shift} AS shift)"
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-    ]
-    segments = rows.selectExpr("*", f"inline(array({', '.join(places)}))").selectExpr(
+    numbers = range(max_edits + 1)
+
+    def places(excess: int, is_probe: bool = True) -> str:
+        possible = [
+            f"struct({segment} AS segment, {shift} AS shift)"
+            for segment in numbers
+            for shift in (range(-segment, segment + 1) if is_probe else [0])
+            if abs(excess - shift) <= max_edits - segment
+        ]
+        return f"array({', '.join(possible)})"
+
+    by_excess = ", ".join(places(excess) for excess in range(-max_edits, max_edits + 1))
+    own = f"if(is_probe, get(array({by_excess}), excess + {max_edits}), {places(0, False)})"
+    segments = rows.selectExpr("*", f"inline_outer({own})").selectExpr(
         "*",
-        f"int(segment * width DIV {max_edits + 1}) + shift AS start",
-        f"int((segment + 1) * width DIV {max_edits + 1}) + shift - start AS size",
-    )
-    reachable = f"abs(length(rest) - width - shift) <= {max_edits} - segment"
-    possible = segments.where(
-        f"if(is_probe, {reachable} AND start >= 0 AND start + size <= length(rest), shift = 0)"
+        f"int(segment * width DIV {len(numbers)}) + shift AS start",
+        f"int((segment + 1) * width DIV {len(numbers)}) + shift - start AS size",
     )
-    return possible.selectExpr(
+    return segments.selectExpr(
         "text",
         "overlay(rest, '', start + 1, size) AS rest",
         "is_probe",
+        "excess",
         "width - size AS width",
         "xxhash64(block, segment, substring(rest, start + 1, size)) AS block",
     )

@@ -5,7 +5,7 @@ all other keys one shuffle is enough. A sample tells the two apart. It decides o
 row takes, never the result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
@@ -77,24 +77,18 @@ def thin_hot_keys(
     return rows if is_hot is None else rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
 
 
-def with_key_totals(
-    rows: DataFrame,
-    key: str,
-    totals: Mapping[str, Column],
-    distinct: bool = False,
-    census: Sequence[DataFrame] = (),
-) -> DataFrame:
-    """Give every row, or every ``distinct`` one, the aggregates of its non-null key."""
+def with_key_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Give every row the aggregates ``totals`` of its key, which must not be null."""
 
     def by_window(part: DataFrame) -> DataFrame:
-        part, group = part.distinct() if distinct else part, Window.partitionBy(key)
+        group = Window.partitionBy(key)
         return part.withColumns({name: total.over(group) for name, total in totals.items()})
 
     def by_lookup(hot: DataFrame) -> DataFrame:
-        hot = hot.distinct() if distinct else hot
+        # One row per hot key, and ``hot_keys`` bounds their number.
         return hot.join(F.broadcast(hot.groupBy(key).agg(*named(**totals))), key)
 
-    return per_key(key, rows, work=by_window, hot_work=by_lookup, census=census)
+    return per_key(key, rows, work=by_window, hot_work=by_lookup)
 
 
 def _hot_condition(inputs: Sequence[DataFrame], key: str) -> Column | None:

@@ -6,6 +6,7 @@ from pyspark.sql.types import MapType
 
 from filmloom import schemas
 from filmloom.frames import local_frame, measured, union_all
+from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import one_per_key
 from filmloom.operators.skew import per_key
 from filmloom.sources import api_pages
@@ -17,8 +18,7 @@ _FIELD = schemas.struct(field_name=schemas.STRING)
 
 def audit_runs(responses: DataFrame) -> DataFrame:
     """Each run's page status, and its records after extracting, cleaning and merging by movie."""
-    fields = schemas.pick(schemas.MOVIE_RECORD, "id", "release_date")
-    records = materialize(api_pages.page_records(api_pages.parse_responses(responses, fields)))
+    records = _dated_ids(responses)
     kept = records.where(api_pages.is_loadable())
     counts = kept.groupBy("run_id").agg(F.count_distinct("id").alias("movies"))
     audited = api_pages.run_status(records).join(counts, "run_id", "left")
@@ -26,6 +26,29 @@ def audit_runs(responses: DataFrame) -> DataFrame:
     return audited.selectExpr("* EXCEPT (run_at, movies)", movies)
 
 
+def lost_movies(responses: DataFrame, stored: DataFrame) -> DataFrame:
+    """The loadable movies that only rejected runs delivered, and whether an older row is stored.
+
+    The search looks just seven days back, so later runs will not bring them. Their release dates
+    are the days to fetch again.
+    """
+    records = _dated_ids(responses)
+    status = materialize(api_pages.run_status(records).select("run_id", "complete"))
+    deliveries = records.where(api_pages.is_loadable()).groupBy("run_id", "id").agg(
+        F.expr("max(release_day) AS release_day"), F.expr("max(run_at) AS run_at")
+    )
+    judged = spread_join(deliveries, status, ["run_id"], left_id=["id"], census=records)
+    movies = judged.groupBy(F.col("id").alias("movie_id")).agg(
+        F.expr("max(release_day) AS release_date"),
+        F.expr("count(*) AS rejected_runs"),
+        F.expr("max(run_at) AS last_run_at"),
+        F.expr("any(complete) AS is_loaded"),
+    )
+    known = stored.selectExpr("movie_id", "true AS is_stored")
+    lost = movies.where("NOT is_loaded").drop("is_loaded")
+    return lost.join(known, "movie_id", "left").fillna({"is_stored": False})
+
+
 def audit_fields(responses: DataFrame) -> DataFrame:
     """Per declared or delivered field: how many records have a value, a null, or lack it.
 
@@ -79,3 +102,8 @@ def audit_genre_codes(polls: DataFrame, genre_names: DataFrame) -> DataFrame:
         "coalesce(movie_count, 0) AS movie_count",
         "first_seen",
     )
+
+
+def _dated_ids(responses: DataFrame) -> DataFrame:
+    fields = schemas.pick(schemas.MOVIE_RECORD, "id", "release_date")
+    return materialize(api_pages.page_records(api_pages.parse_responses(responses, fields)))

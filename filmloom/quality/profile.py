@@ -1,14 +1,15 @@
 """Profiles of the sources that need no large shuffle: column statistics and frequent titles."""
 
 from collections.abc import Mapping
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from filmloom.frames import union_all
 from filmloom.functions.sketches import distinct_estimate, distinct_sketch
-from filmloom.sources.title_dumps import one_field, well_formed_lines
+from filmloom.sources.title_dumps import well_formed_fields
 
 FREQUENT_SHARE = 0.005
 
@@ -25,22 +26,21 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def frequent_titles(lines: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
-    """The title texts on more than ``share`` of a dump's titled lines, with their line counts.
+    """The title texts on more than ``share`` of a dump's titled lines, with estimated counts.
 
-    Counting every text would shuffle nearly the whole dump. A first pass only counts hash buckets.
-    A frequent text makes its bucket frequent, and a dump has fewer than ``1 / share`` of those,
-    which bounds the broadcast. The second pass counts the texts in these buckets, exactly.
+    Counting every text would shuffle nearly the whole dump. Instead each task keeps a sketch of its
+    frequent texts, sized so that no count is off by more than a tenth of the threshold. No frequent
+    text is missed, and none below four fifths of the threshold is reported.
     """
-    bucket = F.pmod(F.xxhash64("primary_title"), F.lit(int(20 / share))).alias("bucket")
-    titles = well_formed_lines(lines).select("dump_date", one_field("primary_title"))
-    titled = titles.where("primary_title IS NOT NULL").select("*", bucket)
-    total_lines = F.sum("count").over(Window.partitionBy("dump_date"))
-    buckets = titled.groupBy("dump_date", "bucket").count().withColumn("total_lines", total_lines)
-    is_frequent = F.col("count") > share * F.col("total_lines")
-    crowded = F.broadcast(buckets.where(is_frequent).drop("count"))
-    suspects = titled.join(crowded, ["dump_date", "bucket"])
-    counts = suspects.groupBy("dump_date", "primary_title", "total_lines").count()
-    return counts.where(is_frequent).withColumnRenamed("count", "line_estimate")
+    reported = 0.9 * share
+    leaders = f"approx_top_k(primary_title, {ceil(1.25 / share)}, {ceil(50 / share)})"
+    titled = well_formed_fields(lines).where("primary_title IS NOT NULL")
+    dumps = titled.groupBy("dump_date").agg(
+        F.expr("count(*) AS total_lines"), F.expr(f"{leaders} AS leaders")
+    )
+    texts = dumps.selectExpr("*", "inline(leaders) AS (primary_title, line_estimate)")
+    frequent = texts.where(f"line_estimate > {reported} * total_lines")
+    return frequent.select("dump_date", "primary_title", "total_lines", "line_estimate")
 
 
 def _profile_table(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmloom.models.queries import archived_loads, archived_staging
 from filmloom.models.tables import build_models
 from filmloom.quality import api_audit, checks, profile, reconcile
+from filmloom.quality.references import SOURCE_REFERENCES, check_references
 from filmloom.sources.archive import read_source, read_sources
 from filmloom.storage.warehouse import Warehouse
 
@@ -34,6 +35,11 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_checks(partial(read_source, spark, data_dir), checks.SOURCE_CHECKS)
 
 
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many polls, versions and reviews name a movie or title that is not stored."""
+    return check_references(partial(read_source, spark, data_dir), SOURCE_REFERENCES)
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts and estimated cardinality of the source tables' columns."""
     sources = {name: read_source(spark, data_dir, name) for name in PROFILED_SOURCES}
@@ -50,6 +56,11 @@ def api_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_audit.audit_runs(read_source(spark, data_dir, "api_responses"))
 
 
+def rejected_run_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies that were never loaded because every run that delivered them was incomplete."""
+    return api_audit.lost_movies(*read_sources(spark, data_dir, "api_responses", "raw_movies"))
+
+
 def api_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift between the API's records and the declared schema: new, missing and null fields."""
     return api_audit.audit_fields(read_source(spark, data_dir, "api_responses"))

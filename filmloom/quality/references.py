@@ -1,0 +1,47 @@
+"""Declared references between tables, and the rows whose reference leads nowhere."""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filmloom.frames import union_all
+
+
+class Reference(NamedTuple):
+    """A column whose values should all be keys of the table ``parent``."""
+
+    table_name: str
+    column_name: str
+    parent: str
+    parent_key: str
+
+
+SOURCE_REFERENCES = (
+    Reference("listing_polls", "id", "raw_movies", "movie_id"),
+    Reference("movie_versions", "movie_id", "raw_movies", "movie_id"),
+    Reference("match_labels", "movie_id", "raw_movies", "movie_id"),
+    Reference("match_labels", "tconst", "raw_titles", "tconst"),
+)
+
+
+def check_references(read: Callable[[str], DataFrame], references: Sequence[Reference]) -> DataFrame:
+    """Per reference: its non-null rows, and how many values and rows have no parent.
+
+    Values are counted before the join, so a hot one meets the parent as a single row.
+    """
+    return union_all(_check(read, reference) for reference in references)
+
+
+def _check(read: Callable[[str], DataFrame], reference: Reference) -> DataFrame:
+    values = read(reference.table_name).select(F.col(reference.column_name).alias("value"))
+    keys = read(reference.parent).selectExpr(f"{reference.parent_key} AS value", "true AS found")
+    return values.dropna().groupBy("value").count().join(keys, "value", "left").agg(
+        F.lit(reference.table_name).alias("table_name"),
+        F.lit(reference.column_name).alias("column_name"),
+        F.lit(reference.parent).alias("parent"),
+        F.expr("coalesce(sum(count), 0) AS row_count"),
+        F.expr("count_if(found IS NULL) AS dangling_values"),
+        F.expr("coalesce(sum(count) FILTER (WHERE found IS NULL), 0) AS dangling_rows"),
+    )

@@ -77,44 +77,34 @@ def read_dump_lines(spark: SparkSession, location: str, since: date = date.min)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines without headers, and whether each is ``well_formed``: has exactly nine fields."""
-    tabs = F.expr(r"octet_length(line_text) - octet_length(replace(line_text, '\t'))")
-    return lines.where("line_no != 1").withColumn("well_formed", tabs == len(FIELDS) - 1)
-
-
-def well_formed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that have exactly nine fields."""
-    return data_lines(lines).where("well_formed").drop("well_formed")
-
-
-def one_field(name: str) -> Column:
-    """A single field of ``line_text``, which costs less than splitting the line."""
-    leading = F.substring_index("line_text", "\t", list(FIELDS.values()).index(name) + 1)
-    return _value(F.substring_index(leading, "\t", -1)).alias(name)
-
-
-def all_fields(pieces: Column) -> Column:
-    """A struct of the nine fields, as text, of a line that is split at tabs; null for null."""
-    fields = [_value(F.get(pieces, n)).alias(name) for n, name in enumerate(FIELDS.values())]
-    return F.when(pieces.isNotNull(), F.struct(*fields))
+    """The lines without the files' headers."""
+    return lines.where("line_no != 1")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by its nine fields, as text. A stray quote is plain text."""
+    """Each data line's fields as text, and whether it is ``well_formed``: has exactly nine.
+
+    The dump is never quoted, so a stray quote is plain text. Only the dump's own marker and empty
+    fields are null; ``NA`` and ``None`` are real titles.
+    """
     # Filters on the fields stay above a generator, where they do not split the line once each.
-    split = lines.withColumn("pieces", F.explode_outer(F.array(F.split("line_text", "\t"))))
-    fields = {name: _value(F.get("pieces", n)) for n, name in enumerate(FIELDS.values())}
-    return split.withColumns(fields).drop("pieces", "line_text")
+    split = data_lines(lines).withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
+    pieces = [f"get(fields, {index}) AS {name}" for index, name in enumerate(FIELDS.values())]
+    texts = split.selectExpr(
+        "* EXCEPT (fields, line_text)", *pieces, f"size(fields) = {len(FIELDS)} AS well_formed"
+    )
+    return texts.replace(list(MISSING_VALUES), None, subset=list(FIELDS.values()))
 
 
 def well_formed_fields(lines: DataFrame) -> DataFrame:
     """The fields, as text, of the lines that have exactly nine."""
-    return with_fields(well_formed_lines(lines))
+    return with_fields(lines).where("well_formed").drop("well_formed")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines with too few or too many fields, blank lines included."""
-    return data_lines(lines).where("NOT well_formed").drop("well_formed")
+    tabs = F.expr(r"octet_length(line_text) - octet_length(replace(line_text, '\t'))")
+    return data_lines(lines).where(tabs != len(FIELDS) - 1)
 
 
 def typed_titles(fields: DataFrame) -> DataFrame:
@@ -122,8 +112,3 @@ def typed_titles(fields: DataFrame) -> DataFrame:
     numbers = {name: whole_number(name) for name in ("start_year", "end_year", "runtime_minutes")}
     is_adult = F.when(F.col("is_adult").isin("0", "1"), F.col("is_adult") == "1")
     return fields.withColumns({"is_adult": is_adult, **numbers})
-
-
-def _value(field: Column) -> Column:
-    """Only the dump's own marker and empty fields are null; ``NA`` and ``None`` are real titles."""
-    return F.when(~field.isin(*MISSING_VALUES), field)

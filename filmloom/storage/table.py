@@ -209,6 +209,8 @@ class Table:
 
     def unused_folders(self, versions_kept: int) -> list[str]:
         """The data folders that none of the newest versions needs, while no writer is at work."""
+        if versions_kept < 1:
+            raise ValueError("At least the newest version must be kept")
         newest = self.head().number
         kept = map(self.version, range(newest, max(newest - versions_kept, 0), -1))
         listed = [part.location for version in kept for part in (*version.parts, *version.changes)]

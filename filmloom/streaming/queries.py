@@ -11,9 +11,24 @@ from filmloom.streaming.job import StreamJob
 from filmloom.streaming.latest_movies import LatestMovies
 from filmloom.streaming.movie_history import MovieHistory
 from filmloom.streaming.page_ingest import PageIngest
+from filmloom.streaming.poll_health import PollHealth
 from filmloom.streaming.poll_lanes import PollLanes
 from filmloom.streaming.spikes import PopularitySpikes
 
+POLL_STREAMS = {
+    job.name: job
+    for job in (
+        PollLanes,
+        PollHealth,
+        LatestMovies,
+        DailyLanguages,
+        DailyTop,
+        GenrePopularity,
+        MovieHistory,
+        PopularitySpikes,
+    )
+}
+
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie table after streaming the API's pages, each run loaded once it is complete."""
@@ -29,6 +44,11 @@ def stream_poll_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("poll_id", "id", "polled_at", "landed_at", "lane")
 
 
+def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival: how many polls landed, and how many were late or faulty."""
+    return _replayed(PollHealth(Warehouse.scratch(spark)), data_dir)
+
+
 def stream_latest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's newest observation after streaming the polls."""
     return _replayed(LatestMovies(Warehouse.scratch(spark)), data_dir)
@@ -56,10 +76,7 @@ def stream_movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_popularity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a movie's popularity jumped far above its own recent level."""
-    job = PopularitySpikes(Warehouse.scratch(spark))
-    job.replay(read_source(spark, data_dir, "listing_polls"))
-    job.finish()
-    return job.result()
+    return _replayed(PopularitySpikes(Warehouse.scratch(spark)), data_dir)
 
 
 def _replayed(job: StreamJob, data_dir: str) -> DataFrame:

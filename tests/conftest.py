@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from filmloom import frames
+from filmloom.operators import skew
 from filmloom.session import get_session
 from filmloom.storage.warehouse import Warehouse
 from tests.awkward import awkward_sources
@@ -39,6 +41,14 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def at_scale(no_broadcast, monkeypatch):
+    """Treat small inputs as huge ones, so that their frequent keys take the plans for hot keys."""
+    monkeypatch.setattr(frames, "TINY_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 0.9)
+
+
 @pytest.fixture(scope="session")
 def sample_archive():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
@@ -59,6 +69,9 @@ def empty_archive(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=["sample", "awkward", "empty"])
 def archive(request):
+    """Each kind of archive in turn. The awkward one is run with the plans for huge tables."""
+    if request.param == "awkward":
+        request.getfixturevalue("at_scale")
     return request.getfixturevalue(f"{request.param}_archive")

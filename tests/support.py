@@ -61,6 +61,10 @@ def run_spec(archive: str, name: str) -> pa.Table:
     return run_sql(archive, sql_spec(name))
 
 
+def source_rows(archive: str, name: str) -> list[dict]:
+    return pq.read_table(f"{archive}/{name}.parquet").to_pylist()
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """Rows as dicts, with timestamps in UTC whatever the machine's time zone."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

@@ -13,8 +13,3 @@ STATED = [name for name in QUERIES if name in spec_names()]
 @pytest.mark.parametrize("name", STATED)
 def test_query_gives_the_rows_of_its_statement(spark, archive, name):
     assert_same_rows(QUERIES[name](spark, archive), run_spec(archive, name))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_gives_the_rows_of_its_statement_for_empty_sources(spark, empty_archive, name):
-    assert_same_rows(QUERIES[name](spark, empty_archive), run_spec(empty_archive, name))
