@@ -26,6 +26,7 @@ from filmloom.session import get_session
 from filmloom.sources.genre_names import read_genre_names
 from filmloom.sources.polls import read_polls
 from filmloom.sources.title_dumps import landed_dump_dates, read_dump_lines
+from filmloom.storage.scratch import tidy_scratch
 from filmloom.storage.warehouse import Warehouse
 from filmloom.streaming.page_ingest import PageIngest
 from filmloom.streaming.queries import POLL_STREAMS
@@ -149,7 +150,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("filmloom").setLevel(logging.INFO)
-    return args.run(args) or 0
+    with tidy_scratch():
+        return args.run(args) or 0
 
 
 def _parser() -> ArgumentParser:

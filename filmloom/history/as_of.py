@@ -107,6 +107,7 @@ def staleness(polls: DataFrame, history: DataFrame) -> DataFrame:
         key="movie_id",
         time="polled_at",
         event_id="poll_id",
+        census=polls.withColumnRenamed("id", "movie_id"),
     )
     return joined.withColumn("age", micros_between("version.valid_from", "polled_at")).selectExpr(
         "poll_id",

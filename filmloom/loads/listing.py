@@ -7,9 +7,10 @@ from filmloom import schemas
 from filmloom.functions.changes import flag_list
 from filmloom.functions.dates import readable_date, utc_date
 from filmloom.loads.report import LoadReport, report
+from filmloom.operators.copies import without_copies
 from filmloom.operators.merge import with_stored
 from filmloom.session import run_together
-from filmloom.sources.polls import HOME_REGION, distinct_polls, latest_polls
+from filmloom.sources.polls import HOME_REGION, latest_polls
 from filmloom.storage.table import Table
 from filmloom.storage.warehouse import Warehouse
 
@@ -65,7 +66,7 @@ def quarantine_polls(warehouse: Warehouse, polls: DataFrame) -> Table:
     """
     accepted = warehouse.table("raw.accepted_polls", schemas.LISTING_POLL, ["poll_id"]).draft()
     quarantine = warehouse.table("audit.quarantined_polls", key=["poll_id"]).draft()
-    judged = distinct_polls(polls).withColumn("reasons", record_faults())
+    judged = without_copies(polls, "poll_id").withColumn("reasons", record_faults())
     accepted.write_apart(judged, F.col("reasons") != "", quarantine)
     quarantine.publish()
     accepted.publish()

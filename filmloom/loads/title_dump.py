@@ -80,8 +80,11 @@ def load_title_dumps(warehouse: Warehouse, landing: str) -> list[LoadReport]:
     pending = [day for day in title_dumps.landed_dump_dates(spark, landing) if day > loaded_until]
     if not pending:
         return []
-    lines = title_dumps.read_dump_lines(spark, landing, since=pending[0])
-    this_year = F.col("start_year") == F.year("dump_date")
+    year = F.year("dump_date")
+    is_film_of_year = (F.col("title_type") == FILM_TYPE) & (number("start_year") == year)
+    needed = ~F.col("well_formed") | is_film_of_year
+    lines = title_dumps.read_dump_lines(spark, landing, pending[0], needed)
+    this_year = F.col("start_year") == year
     films, extracted, _ = run_together(
         spark,
         lambda: materialize(film_titles(lines, this_year), filed_by="dump_date"),

@@ -29,8 +29,12 @@ def with_covering_version(
     time: str,
     event_id: str,
     short_history: int = SHORT_HISTORY,
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``version``, a struct of the covering version's columns; null if there is none."""
+    """Add ``version``, a struct of the covering version's columns; null if there is none.
+
+    ``census`` is a cheaper frame with about the keys of the events, as for ``spread_join``.
+    """
     values = [name for name in history.columns if name not in (key, "valid_from")]
     versions = history.select(key, "valid_from", F.struct("valid_from", *values).alias("version"))
     newest = top_k(versions, [F.desc("valid_from")], short_history + 1, per=[key])
@@ -40,7 +44,7 @@ def with_covering_version(
     )
     lists, found = measured(materialize, lists, long_histories=F.count_if("_is_long"))
 
-    joined = spread_join(events, lists, [key], "left", left_id=[event_id])
+    joined = spread_join(events, lists, [key], "left", left_id=[event_id], census=census)
     covering = F.array_max(F.filter("_versions", lambda version: covers(F.col(time), version)))
     answered = joined.select(*events.columns, covering.alias("version"), "_is_long")
     if not found["long_histories"]:

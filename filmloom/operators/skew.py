@@ -14,7 +14,7 @@ from filmloom.frames import Transform, is_tiny, named, shuffle_tasks, union_all
 
 SAMPLE_SHARE = 0.01
 
-# A key is hot if it has more rows than this, and more than half of an average task's.
+# A key is hot if it has more rows than this, and more than an average task has.
 MIN_HOT_ROWS = 20_000
 
 
@@ -27,7 +27,7 @@ def hot_keys(inputs: Sequence[DataFrame], key: Sequence[str], paired: bool = Fal
     """Each hot ``key``, with its ``hash``, its estimated ``rows`` in every input and its ``load``.
 
     The load is the sum of these rows, or their product if they will be ``paired``. By definition
-    there are fewer than two hot keys per shuffle task, which bounds the list.
+    there are fewer hot keys than shuffle tasks, which bounds the list.
     """
     if all(is_tiny(rows) for rows in inputs):
         return []
@@ -37,7 +37,7 @@ def hot_keys(inputs: Sequence[DataFrame], key: Sequence[str], paired: bool = Fal
         F.expr(f"array({', '.join(counts)}) AS _rows"),
         F.expr(f"{(' * ' if paired else ' + ').join(counts)} AS _load"),
     )
-    total, most = Observation(), 2 * shuffle_tasks(loads)
+    total, most = Observation(), shuffle_tasks(loads)
     heavy = loads.observe(total, F.expr("sum(_load) AS load")).where(f"_load > {MIN_HOT_ROWS}")
     names = ", ".join(key)
     described = heavy.selectExpr(

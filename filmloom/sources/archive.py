@@ -27,7 +27,7 @@ SOURCES = {
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source table ``<data_dir>/<name>.parquet``, with its declared schema."""
-    return spark.read.schema(SOURCES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SOURCES[name]).parquet(_location(data_dir, name))
 
 
 def read_sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -47,7 +47,7 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehous
         "movie_versions": warehouse.table("history.movies", schemas.MOVIE_VERSION),
     }
     for name in names:
-        tables[name].create(read_source(spark, data_dir, name))
+        tables[name].create(_location(data_dir, name))
     return warehouse
 
 
@@ -63,3 +63,7 @@ def restore_dumps(spark: SparkSession, data_dir: str) -> str:
     landing = scratch_folder(spark, "dumps")
     land_dump_lines(read_source(spark, data_dir, "dump_lines"), landing)
     return landing
+
+
+def _location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -17,7 +17,7 @@ from filmloom.functions.dates import (
     micros_between,
     readable_date,
 )
-from filmloom.operators.ranking import latest_per_key, one_per_key
+from filmloom.operators.ranking import latest_per_key
 from filmloom.storage.files import Folder
 
 # The market whose releases are loaded.
@@ -30,10 +30,8 @@ _ZONED_POLL = schemas.combine(
 
 
 def distinct_polls(polls: DataFrame, *columns: str) -> DataFrame:
-    """Each poll once: whole, or with only the named columns, which keeps the shuffle narrow."""
-    if columns:
-        return polls.select("poll_id", *columns).distinct()
-    return one_per_key(polls, ["poll_id"])
+    """The named columns of each poll, once."""
+    return polls.select("poll_id", *columns).distinct()
 
 
 def movie_polls(polls: DataFrame) -> DataFrame:

@@ -46,9 +46,8 @@ def land_dump_lines(lines: DataFrame, location: str, lines_per_part: int = LINES
         "first_line", F.max("first_line").over(in_order)
     )
     ordered = parts.sortWithinPartitions(*_PART.names, "line_no").select(*_PART.names, "line_text")
-    ordered.write.partitionBy(*_PART.names).option("maxRecordsPerFile", 0).text(
-        location, compression="gzip"
-    )
+    options = {"maxRecordsPerFile": 0, "zlib.compress.level": "BEST_SPEED"}
+    ordered.write.partitionBy(*_PART.names).options(**options).text(location, compression="gzip")
 
 
 def landed_dump_dates(spark: SparkSession, location: str) -> list[date]:
@@ -57,22 +56,30 @@ def landed_dump_dates(spark: SparkSession, location: str) -> list[date]:
     return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
 
-def read_dump_lines(spark: SparkSession, location: str, since: date = date.min) -> DataFrame:
+def read_dump_lines(
+    spark: SparkSession, location: str, since: date = date.min, needed: Column | None = None
+) -> DataFrame:
     """Every landed line with its file, line number and dump date, from the dump of ``since`` on.
 
     Lines are read as plain text: a CSV reader would skip blank lines, and so shift the numbers.
     They are unpacked once into splittable Parquet. A task counts the lines that it reads, so a
     line's number follows from the count at which its part began, and no line is shuffled.
+
+    Given the condition ``needed`` on a line's fields, the text of all other lines is left null.
     """
     days = [day for day in landed_dump_dates(spark, location) if day >= since]
     if not days:
         return local_frame(spark, [], schemas.DUMP_LINE)
     reader = spark.read.schema(_LANDED_LINE).options(basePath=location, pathGlobFilter="*.gz")
     landed = reader.text([f"{location}/dump_date={day}" for day in days], lineSep="\n")
-    counted = materialize(landed.withColumn("position", F.monotonically_increasing_id()))
+    landed = landed.withColumnRenamed("value", "line_text")
+    if needed is not None:
+        landed = _split(landed).withColumn("line_text", F.when(needed, F.col("line_text")))
+    position = F.monotonically_increasing_id().alias("position")
+    counted = materialize(landed.select(*_PART.names, "line_text", position))
     starts = materialize(counted.groupBy(*_PART.names).agg(F.min("position").alias("start")))
     return spread_join(counted, starts, _PART.names, left_id=["position"]).selectExpr(
-        "file_id", "first_line + (position - start) AS line_no", "dump_date", "value AS line_text"
+        "file_id", "first_line + (position - start) AS line_no", "dump_date", "line_text"
     )
 
 
@@ -87,13 +94,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
     The dump is never quoted, so a stray quote is plain text. Only the dump's own marker and empty
     fields are null; ``NA`` and ``None`` are real titles.
     """
-    # Filters on the fields stay above a generator, where they do not split the line once each.
-    split = data_lines(lines).withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
-    pieces = [f"get(fields, {index}) AS {name}" for index, name in enumerate(FIELDS.values())]
-    texts = split.selectExpr(
-        "* EXCEPT (fields, line_text)", *pieces, f"size(fields) = {len(FIELDS)} AS well_formed"
-    )
-    return texts.replace(list(MISSING_VALUES), None, subset=list(FIELDS.values()))
+    return _split(data_lines(lines)).drop("line_text")
 
 
 def well_formed_fields(lines: DataFrame) -> DataFrame:
@@ -112,3 +113,12 @@ def typed_titles(fields: DataFrame) -> DataFrame:
     numbers = {name: whole_number(name) for name in ("start_year", "end_year", "runtime_minutes")}
     is_adult = F.when(F.col("is_adult").isin("0", "1"), F.col("is_adult") == "1")
     return fields.withColumns({"is_adult": is_adult, **numbers})
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    # Filters on the fields stay above a generator, where they do not split the line once each.
+    split = lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
+    pieces = [f"get(fields, {index}) AS {name}" for index, name in enumerate(FIELDS.values())]
+    well_formed = f"size(fields) = {len(FIELDS)} AS well_formed"
+    texts = split.selectExpr("* EXCEPT (fields)", *pieces, well_formed)
+    return texts.replace(list(MISSING_VALUES), None, subset=list(FIELDS.values()))

@@ -1,9 +1,8 @@
 """Small file operations through the session's Hadoop file systems."""
 
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -53,10 +52,9 @@ class Folder:
         self._system.rename(self._path(prepared), self._path(name))
         return self.read_text(f"{name}/{file_name}") == text
 
+    def remove(self) -> None:
+        """Delete the folder with all that is in it. Only for folders that this run has made."""
+        self._system.delete(self._path(""), True)
+
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")
-
-
-def data_files(rows: DataFrame) -> list[str]:
-    """The locations of the files that a frame reads."""
-    return sorted(unquote(uri) for uri in rows.inputFiles())

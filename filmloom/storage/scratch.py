@@ -1,12 +1,19 @@
 """Intermediate results in the cluster's shared folder, where they survive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmloom.storage.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders that this process has handed out.
+_own_folders: list[tuple[SparkSession, str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -24,7 +31,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that nobody has used yet."""
-    return f"{shared_folder(spark)}/filmloom/{purpose}-{uuid4().hex}"
+    location = f"{shared_folder(spark)}/filmloom/{purpose}-{uuid4().hex}"
+    _own_folders.append((spark, location))
+    return location
+
+
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """On leaving, remove the scratch folders that this process made inside the block.
+
+    Frames that read from them must have been used by then, in all threads.
+    """
+    earlier = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > earlier:
+            Folder(*_own_folders.pop()).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,5 +63,6 @@ def materialize(rows: DataFrame, filed_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, "step")
-    rows.write.parquet(location, partitionBy=filed_by)
+    # Dictionaries cost more time than they save in files that are read once or twice.
+    rows.write.option("parquet.enable.dictionary", False).parquet(location, partitionBy=filed_by)
     return spark.read.schema(rows.schema).parquet(location)

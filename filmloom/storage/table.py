@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from filmloom.frames import local_frame, measured, union_all
 from filmloom.operators import merge
-from filmloom.storage.files import Folder, data_files
+from filmloom.storage.files import Folder
 
 # A table is compacted at the latest when it has more upserts pending than this.
 MAX_CHANGES = 16
@@ -174,15 +174,15 @@ class Table:
         draft.marks[mark] = position
         return draft
 
-    def create(self, existing: DataFrame | None = None) -> None:
-        """Create the table unless it exists: empty, or over the files of a Parquet scan.
+    def create(self, existing: str | None = None) -> None:
+        """Create the table unless it exists: empty, or over the Parquet data at ``existing``.
 
-        The files are used where they lie, and never changed. Declared columns that they lack read
-        as null.
+        That data is used where it lies and never changed, and others must not change it either.
+        Declared columns that it lacks read as null.
         """
         draft = self.draft()
         if draft.base.number == 0:
-            draft.parts = [] if existing is None else [Part(file) for file in data_files(existing)]
+            draft.parts = [Part(Folder(self.spark, existing).location)] if existing else []
             draft.publish()
 
     def replace(self, rows: DataFrame, **marks: Any) -> int:

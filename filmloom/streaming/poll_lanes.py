@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.frames import union_all
-from filmloom.sources.polls import distinct_polls, landed_within
+from filmloom.operators.copies import without_copies
+from filmloom.sources.polls import landed_within
 from filmloom.storage.table import Table
 from filmloom.streaming.job import StreamJob
 
@@ -29,15 +30,13 @@ class PollLanes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         on_time, late = drafts = [self.lane(name).draft() for name in LANES]
-        new = distinct_polls(batch)
+        seen = None
         if on_time.parts or late.parts:
             low, high = batch.agg(F.min("poll_id"), F.max("poll_id")).first()
             if low is None:
                 return
             seen = union_all(draft.read(low, high) for draft in drafts)
-            # Spark would move an anti-join below the step that thins out copies.
-            marked = new.join(seen.selectExpr("poll_id", "true AS is_seen"), "poll_id", "left")
-            new = marked.where("is_seen IS NULL").drop("is_seen")
+        new = without_copies(batch, "poll_id", seen)
         on_time.write_apart(new, ~landed_within(ON_TIME_HOURS), late)
         for draft in drafts:
             if len(draft.parts) > len(draft.base.parts):

@@ -172,12 +172,13 @@ def _answer(random: Random, pages: int, today: date) -> tuple[int, str | None]:
 
     results = [sparse(_record(random, today)) for _ in range(random.randrange(8))]
     sound = {"results": results, "total_pages": pages}
-    text = json.dumps(sound, ensure_ascii=random.random() < 0.5)
+    text = json.dumps(sound, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 1]))
     if random.random() < 0.75:
         return 200, text
     totals = [sound | {"total_pages": total} for total in (0, pages + 1, str(pages), 1.5, None)]
     unlisted = [{"total_pages": pages}, sound | {"results": None}, sound | {"results": [{}]}]
-    bodies = [None, "", "<html>", text[:-9], text + "}", *map(json.dumps, totals + unlisted)]
+    broken = [None, "", "<html>", text[:-9], text + "}", text + "]", f"{text},{text}", f"[{text}]"]
+    bodies = [*broken, *map(json.dumps, totals + unlisted)]
     return random.choice([(500, text), *[(200, body) for body in bodies]])
 
 

@@ -14,16 +14,16 @@ def record(movie_id: int | None, title: str = "Harbor", **fields) -> dict:
     return {"id": movie_id, "title": title, **usual, **measures, **fields}
 
 
-def page(run_id: int, page_no: int, total_pages: int, *results: dict, **fields) -> dict:
+def page(run_id: int, page_no: int, total_pages: int, *results: dict, status: int = 200) -> str:
     run_at = f"2024-12-08T{run_id:02}:00:00Z"
-    body = json.dumps({"results": results, "total_pages": total_pages})
-    answer = {"run_at": run_at, "landed_at": run_at, "http_status": 200, "body_json": body}
-    return {"run_id": run_id, "page_no": page_no, **answer, **fields}
+    envelope = f'"run_id":{run_id},"page_no":{page_no},"run_at":"{run_at}","http_status":{status}'
+    answer = json.dumps({"results": results, "total_pages": total_pages})
+    return f'{{{envelope},"body":[{answer}],"is_whole":true}}'
 
 
-def land_pages(folder: Path, *pages: dict) -> str:
+def land_pages(folder: Path, *pages: str) -> str:
     folder.mkdir(exist_ok=True)
-    (folder / f"{uuid4().hex}.json").write_text("".join(f"{json.dumps(one)}\n" for one in pages))
+    (folder / f"{uuid4().hex}.json").write_text("".join(f"{line}\n" for line in pages))
     return str(folder)
 
 

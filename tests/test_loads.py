@@ -23,7 +23,7 @@ from tests.support import assert_same_rows, run_spec, tuples
 
 @pytest.fixture
 def load_pages(spark, warehouse, tmp_path):
-    def load(folder: str, *pages: dict) -> LoadReport:
+    def load(folder: str, *pages: str) -> LoadReport:
         landing = land_pages(tmp_path / folder, *pages)
         return load_movie_pages(warehouse, landing, read_genre_names(spark))
 

@@ -9,10 +9,10 @@ from filmloom.history import queries as history
 from filmloom.models.queries import archived_staging
 from filmloom.models.tables import MODELS
 from filmloom.operators.merge import with_stored
+from filmloom.operators.ranking import one_per_key
 from filmloom.registry import all_queries
 from filmloom.reports import queries as reports
 from filmloom.sources.archive import read_source
-from filmloom.sources.polls import distinct_polls
 from tests.support import frame, settings
 
 READ_ONLY = [
@@ -52,8 +52,9 @@ def test_leaders_need_no_full_sort(spark, sample_archive, plan):
 
 
 def test_group_limits_and_copies_are_applied_before_the_shuffle(spark, sample_archive, plan):
+    polls = read_source(spark, sample_archive, "listing_polls")
     assert ", 10, Partial" in plan(reports.top_movies_per_genre_year(spark, sample_archive))
-    assert ", 1, Partial" in plan(distinct_polls(read_source(spark, sample_archive, "listing_polls")))
+    assert ", 1, Partial" in plan(one_per_key(polls, ["poll_id"]))
 
 
 def test_a_moment_filters_the_history_scan(spark, sample_archive, plan):

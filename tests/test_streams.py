@@ -107,7 +107,7 @@ def test_a_run_waits_for_its_pages_and_is_taken_back_if_spoiled(spark, warehouse
     head = warehouse.movies.head()
     job.drain(str(tmp_path / "pages"))
     assert warehouse.movies.head() == head and stored_date(head) is not None
-    assert after(page(2, 3, 3, http_status=500)) == first_run
+    assert after(page(2, 3, 3, status=500)) == first_run
 
 
 def test_lanes_keep_polls_whole_and_catch_copies_in_later_batches(spark, warehouse, awkward_archive, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from filmloom import schemas
 from filmloom.session import run_together
 from filmloom.storage import table as table_module
-from filmloom.storage.scratch import materialize, shared_folder
+from filmloom.storage.scratch import materialize, shared_folder, tidy_scratch
 from filmloom.storage.table import PublishConflict, SchemaMismatch
 from tests.support import frame, tuples
 
@@ -128,11 +128,11 @@ def test_unused_folders_are_those_of_old_versions_and_dead_writers(table, items)
         table.unused_folders(versions_kept=0)
 
 
-def test_adopted_files_stay_untouched(spark, tmp_path, table, items):
+def test_adopted_files_stay_untouched(tmp_path, table, items):
     source = tmp_path / "old files"
     items((1, "a"), (2, "b")).drop("v").write.parquet(str(source))
     before = {file: file.read_bytes() for file in source.iterdir()}
-    table.create(spark.read.parquet(str(source)))
+    table.create(str(source))
     table.upsert(items((2, "x")))
     table.compact()
     assert tuples(table.read()) == [(1, None), (2, "x")]
@@ -144,3 +144,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark, items):
     assert shared_folder(spark) == configured
     files = materialize(items((1, "a"))).inputFiles()
     assert files and all(file.startswith(Path(configured).as_uri()) for file in files)
+
+
+def test_tidying_removes_only_what_the_block_made(spark, items):
+    earlier, root = materialize(items((1, "a"))), Path(shared_folder(spark), "filmloom")
+    before = set(root.iterdir())
+    with tidy_scratch():
+        materialize(items((2, "b")))
+        (root / "of-another-job").mkdir()
+    assert set(root.iterdir()) == before | {root / "of-another-job"}
+    assert tuples(earlier) == [(1, "a")]

@@ -72,7 +72,7 @@ def test_a_failed_load_stops_the_refresh(warehouse, refresh, tmp_path):
     land_pages(tmp_path / "pages")
     # A landed file that is cut off, made up for the test.
     (tmp_path / "pages" / "cut.json").write_text('{"run_id": 1, "page')
-    with pytest.raises(Exception, match="cut.json"):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
         refresh(WEEKS[0])
     assert not any(name.startswith("models.") for name in warehouse.names())
 
