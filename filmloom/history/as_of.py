@@ -51,7 +51,7 @@ class Moments:
         versions = history.selectExpr("movie_id", "valid_from", *values, covered).where("mask != 0")
         # A block has under 2,000 possible masks, which bounds the window for a hot movie.
         newest = partial(latest_per_key, key=["movie_id", "block", "mask"], order=["valid_from"])
-        rivals = thin_hot_keys(versions, "movie_id", newest, census=[history])
+        rivals = thin_hot_keys(versions, "movie_id", newest, census=history)
         newer = (
             Window.partitionBy("movie_id", "block")
             .orderBy(F.desc("valid_from"))

@@ -1,6 +1,5 @@
 """Auditing and repairing a movie history, and listing its changes."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -40,7 +39,7 @@ def history_issues(history: DataFrame) -> DataFrame:
 
 
 def unbroken_chain(
-    states: DataFrame, once: Transform = _without_copies, census: Sequence[DataFrame] = ()
+    states: DataFrame, once: Transform = _without_copies, census: DataFrame | None = None
 ) -> DataFrame:
     """Versions without gap or overlap, each a real change. ``once`` picks one state per instant."""
     changes = change_points(states, *VERSION_KEY, MOVIE_VALUES, once, census)

@@ -145,7 +145,8 @@ def catch_up(warehouse: Warehouse, name: str, staging: StagingByLoad) -> Table:
     states = MODELS[snapshot.model].rows(staging)
     runs = states.withColumn("valid_from", _snapshot_time("load_date")).drop("load_date")
     if draft.parts:
-        stored, last_run = _take_out_open(draft), datetime.fromisoformat(draft.base.marks[_LAST_RUN])
+        stored = _take_out_open(draft)
+        last_run = datetime.fromisoformat(draft.base.marks[_LAST_RUN])
         still_open = stored.where("valid_to IS NULL").drop("valid_to")
         runs = runs.where(F.col("valid_from") > last_run).unionByName(still_open)
         versions = [stored.where("valid_to IS NOT NULL"), fold_runs(runs, snapshot.tracking)]

@@ -38,7 +38,8 @@ class Effects:
     def values(self) -> list[tuple[str, int, float]]:
         """Each term, the base included, with its training rows and its effect."""
         effects = self.regression.coefficients.toArray().tolist()
-        return [(*known, value) for known, value in zip(self.rows_per_term.items(), effects, strict=True)]
+        paired = zip(self.rows_per_term.items(), effects, strict=True)
+        return [(name, rows, value) for (name, rows), value in paired]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each row's ``terms``. Unknown terms have no effect."""
@@ -52,7 +53,7 @@ def fit_effects(rows: DataFrame, penalty: float) -> Effects | None:
     Rows with equal terms are merged first. The penalty is expressed as one more row per term, which
     asks for the effect 0, because MLlib's own depends on how it scales the target.
     """
-    merged = rows.groupBy("terms").agg(F.avg("target").alias("target"), F.count("*").alias("weight"))
+    merged = rows.groupBy("terms").agg(F.expr("avg(target) target"), F.expr("count(*) weight"))
     examples = checkpoint(_with_base(merged))
     listed = examples.selectExpr("explode(terms) AS term", "weight")
     rows_per_term = dict(sorted(listed.groupBy("term").sum("weight").take(MAX_TERMS + 1)))
@@ -60,8 +61,10 @@ def fit_effects(rows: DataFrame, penalty: float) -> Effects | None:
         raise ValueError(f"An additive model can have at most {MAX_TERMS:,} terms")
     if not rows_per_term:
         return None
-    penalised = local_frame(rows.sparkSession, [[name] for name in rows_per_term if name != BASE], _TERM)
-    pulls = penalised.selectExpr("array(term) AS terms", "0D AS target", f"{float(penalty)}D AS weight")
+    penalised = [[name] for name in rows_per_term if name != BASE]
+    pulls = local_frame(rows.sparkSession, penalised, _TERM).selectExpr(
+        "array(term) AS terms", "0D AS target", f"{float(penalty)}D AS weight"
+    )
     vectorizer = CountVectorizerModel.from_vocabulary(list(rows_per_term), "terms", "features")
     solver = LinearRegression(
         labelCol="target", weightCol="weight", fitIntercept=False, tol=1e-14, maxIter=2_000
@@ -77,7 +80,8 @@ def popularity_factors(movies: DataFrame) -> DataFrame:
     """
     genres = F.transform(distinct_genres("genre_ids"), lambda genre: term("genre", genre))
     terms = F.array_append(genres, term("language", "original_language"))
-    rows = movies.where("popularity > 0").select(terms.alias("terms"), F.ln("popularity").alias("target"))
+    target = F.ln("popularity").alias("target")
+    rows = movies.where("popularity > 0").select(terms.alias("terms"), target)
     model = fit_effects(rows, penalty=1)
     effects = local_frame(movies.sparkSession, model.values() if model else [], _EFFECT)
     return effects.withColumn("parts", F.split("term", "=", 2)).selectExpr(

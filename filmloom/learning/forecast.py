@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.frames import measured
 from filmloom.functions.dates import readable_date, utc_date, week_start
 from filmloom.learning.effects import fit_effects, term
-from filmloom.operators.skew import per_key
-from filmloom.sources.polls import measured_polls
+from filmloom.sources.polls import distinct_polls, measured_polls
 from filmloom.storage.scratch import materialize
 
 PENALTY = 5
@@ -29,30 +28,26 @@ def forecast_last_week(polls: DataFrame) -> DataFrame:
     """
     age = F.datediff(utc_date("polled_at"), readable_date("release_date")).alias("age")
     week = week_start("polled_at").alias("week")
-    dated = measured_polls(polls).select("poll_id", "movie_id", week, age, "popularity")
-    steps = per_key("movie_id", dated, work=_weekly_steps)
-    weeks, found = measured(materialize, steps, last_week=F.max("week"))
+    once = distinct_polls(measured_polls(polls), "movie_id", week, age, "popularity")
+    weeks, found = measured(materialize, _weekly_steps(once), last_week=F.max("week"))
     weeks_left = F.datediff(F.lit(found["last_week"]), "week") / 7
     growth = f"greatest(-{MAX_GROWTH}, least({MAX_GROWTH}, ln(actual) - level)) AS target"
     finished = weeks.where((weeks_left > 1) & F.col("actual").isNotNull())
     current = weeks.where(weeks_left == 1)
     model = fit_effects(finished.selectExpr("terms", growth), PENALTY)
     scored = model.predict(current) if model else current.withColumn("prediction", F.lit(0.0))
-    return scored.selectExpr("movie_id", "previous", "actual", "exp(level + prediction) AS forecast")
+    forecast = "exp(level + prediction) AS forecast"
+    return scored.selectExpr("movie_id", "previous", "actual", forecast)
 
 
 def _weekly_steps(polls: DataFrame) -> DataFrame:
-    """Per movie and week: its mean popularity as ``previous``, and the next week's as ``actual``."""
+    """Per movie and week: the mean popularity as ``previous``, and next week's as ``actual``."""
     level = f"least(avg(ln(popularity)), ln(min(popularity)) + {MAX_LEVEL_ABOVE_LOW})"
     youngest, oldest = AGE_RANGE
-    weeks = (
-        polls.distinct()
-        .groupBy("movie_id", "week")
-        .agg(
-            F.expr("avg(popularity) AS previous"),
-            F.expr(f"{level} AS level"),
-            F.expr(f"nvl2(avg(age), greatest({youngest}, least({oldest}, avg(age))), NULL) AS age"),
-        )
+    weeks = polls.groupBy("movie_id", "week").agg(
+        F.expr("avg(popularity) AS previous"),
+        F.expr(f"{level} AS level"),
+        F.expr(f"nvl2(avg(age), greatest({youngest}, least({oldest}, avg(age))), NULL) AS age"),
     )
     next_week = Window.partitionBy("movie_id").orderBy(F.unix_date("week")).rangeBetween(7, 7)
     terms = F.array(*[term(f"age_by_{days}", F.floor(F.col("age") / days)) for days in (2, 7)])

@@ -18,14 +18,15 @@ POPULARITY_LEVELS = tuple(2.0**power for power in range(-2, 12))
 
 
 def predict_ratings(polls: DataFrame) -> DataFrame:
-    """Each movie's ``observed`` rating, and one ``predicted`` from genres, language and popularity."""
+    """Each movie's ``observed`` rating, and one ``predicted`` by genre, language and popularity."""
     latest = latest_polls(polls, "genre_ids", "original_language", "popularity", "vote_average")
     codes = F.expr("sort_array(array_distinct(array_compact(coalesce(genre_ids, array()))))")
     levels = F.filter(F.lit(list(POPULARITY_LEVELS)), lambda level: F.col("popularity") >= level)
     terms = F.concat(
         F.transform(codes, lambda code: term("genre", code)),
         F.transform(levels, lambda level: term("reaches", level)),
-        F.array(term("language", "original_language"), term("measured", positive("popularity") > 0)),
+        F.array(term("language", "original_language")),
+        F.array(term("measured", positive("popularity").isNotNull())),
     )
     observed = positive("vote_average").alias("observed")
     movies = checkpoint(latest.select("movie_id", held_out(), observed, terms.alias("terms")))

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import local_frame, union_all
+from filmloom.frames import local_frame, named, union_all
 from filmloom.functions.changes import changed_names
 from filmloom.loads import marks
 from filmloom.loads.report import LoadReport, report
 from filmloom.operators.merge import merge_action, with_stored
 from filmloom.operators.ranking import latest_per_key
-from filmloom.operators.skew import per_key
 from filmloom.session import run_together
 from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Draft, Table, require_schema
@@ -127,15 +126,12 @@ def change_feed(stored: DataFrame, batches: DataFrame, *columns: str) -> DataFra
     ``stored`` is the table before all batches, and ``old`` is null for an insert. The window sees
     one row per load of a movie, however often the movie repeats.
     """
-
-    def steps(rows: DataFrame) -> DataFrame:
-        state, in_order = F.struct(*columns), Window.partitionBy("movie_id").orderBy("load_date")
-        states = [state.alias("new"), F.lag(state).over(in_order).alias("old")]
-        winners = load_winners(rows, batch_rows=F.count("*"))
-        return winners.select("load_date", "movie_id", "batch_rows", *states)
-
-    narrow = batches.where("movie_id IS NOT NULL").select("movie_id", "load_date", "seq", *columns)
-    compared = with_stored(per_key("movie_id", narrow, work=steps), stored, ["movie_id"], columns)
+    state, in_order = F.struct(*columns), Window.partitionBy("movie_id").orderBy("load_date")
+    states = named(new=state, old=F.lag(state).over(in_order))
+    narrow = batches.select("movie_id", "load_date", "seq", *columns)
+    winners = load_winners(narrow, batch_rows=F.count("*"))
+    carried = winners.select("load_date", "movie_id", "batch_rows", *states)
+    compared = with_stored(carried, stored, ["movie_id"], columns)
     return compared.withColumn("old", F.coalesce("old", "stored")).drop("stored")
 
 

@@ -72,7 +72,8 @@ def release_window_extract(
     today = run_at.astimezone(UTC).date()
     zone = ReleaseZone(scratch_folder(spark, "releases"), daily_from=today - DAILY_FOLDERS)
     zone.land(read_source(spark, data_dir, "listing_polls"))
-    window = distinct_polls(zone.read_window(spark, today), "id", "title", "release_day", "popularity")
+    landed = zone.read_window(spark, today)
+    window = distinct_polls(landed, "id", "title", "release_day", "popularity")
     marked = window.withColumn("passes_recency", is_recent("release_day", F.lit(run_at)))
     return marked.withColumnsRenamed({"id": "movie_id", "release_day": "release_date"})
 

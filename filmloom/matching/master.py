@@ -106,7 +106,7 @@ def _films(sources: Staging, links: DataFrame, before: DataFrame) -> DataFrame:
     known_movies = before.where("movie_id IS NOT NULL").selectExpr(
         "movie_id", "film_id AS movie_was_in"
     )
-    known_titles = before.where("tconst IS NOT NULL").selectExpr("tconst", "film_id AS title_was_in")
+    known_titles = before.where("tconst IS NOT NULL").selectExpr("tconst", "true AS title_is_known")
     movies = sources.movies.join(known_movies, "movie_id", "left").join(links, "movie_id", "left")
     titles = sources.titles.join(known_titles, "tconst", "left")
     # Unlinked movies bypass the join, where they would all meet under the null key.
@@ -118,8 +118,9 @@ def _films(sources: Staging, links: DataFrame, before: DataFrame) -> DataFrame:
         "*",
         "'film-m' || movie_id AS movies_id",
         "'film-t' || tconst AS titles_id",
-        """movie_id IS NULL OR nvl2(movie_was_in, movie_was_in <=> titles_id, title_was_in IS NOT NULL)
-           AS title_leads""",
+        """CASE WHEN movie_id IS NULL THEN true
+                WHEN movie_was_in IS NULL THEN title_is_known
+                ELSE movie_was_in = titles_id END AS title_leads""",
     )
     merged = named.withColumns(
         {

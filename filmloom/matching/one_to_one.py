@@ -53,7 +53,8 @@ def match_one_to_one(
     )
     smaller_side = F.expr("least(size(movies), size(titles))")
     is_crowded = smaller_side > small_side
-    names, found = measured(materialize, names.where(smaller_side > 0), crowded=F.count_if(is_crowded))
+    two_sided = names.where(smaller_side > 0)
+    names, found = measured(materialize, two_sided, crowded=F.count_if(is_crowded))
     pairs = _match_gathered(names.where(~is_crowded))
     if found["crowded"]:
         crowded = names.where(is_crowded).select("name")
@@ -100,7 +101,8 @@ def _plan_runs(records: DataFrame, queues: DataFrame, front_size: int) -> DataFr
         sides = {True: [], False: []}
         for front in fronts:
             ids = sorted(front["movie_ids"] if front["is_movie"] else front["tconsts"])
-            sides[front["is_movie"]].append(Queue(front["year"], front["size"], front["taken"], ids))
+            queue = Queue(front["year"], front["size"], front["taken"], ids)
+            sides[front["is_movie"]].append(queue)
         return [
             (run.movies.year, run.movie_rank, run.titles.year, run.title_rank, run.length)
             for run in accepted_runs(sides[True], sides[False])
@@ -123,7 +125,7 @@ def _carry_out(runs: DataFrame, records: DataFrame) -> DataFrame:
     pairs = runs.selectExpr("*", starts).repartition(shuffle_tasks(runs)).selectExpr("*", steps)
     for side, record_id, is_side in (("movie", "movie_id", True), ("title", "tconst", False)):
         place = ["name", f"{side}_year", f"{side}_rank"]
-        members = records.where(F.col("is_movie") == is_side).select("name", "year", "rank", record_id)
+        members = records.where(f"is_movie = {is_side}").select("name", "year", "rank", record_id)
         pairs = pairs.withColumn(place[-1], F.col(place[-1]) + F.col("step"))
         pairs = pairs.join(members.toDF(*place, record_id), place)
     return pairs.select("movie_id", "movie_year", "tconst", "title_year")

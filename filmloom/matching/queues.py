@@ -59,7 +59,7 @@ def accepted_runs(movies: Sequence[Queue], titles: Sequence[Queue]) -> Iterator[
     for gap in sorted(links):
         while live := [link for link in links[gap] if _free_pairs(*link)]:
             claims = Counter(queue for link in live for queue in link)
-            unrivalled = [(movie, title) for movie, title in live if claims[movie] == claims[title] == 1]
+            unrivalled = [link for link in live if all(claims[queue] == 1 for queue in link)]
             if unrivalled:
                 yield from (_take(*link, _free_pairs(*link)) for link in unrivalled)
             elif any(queue.front() is None for queue in claims):

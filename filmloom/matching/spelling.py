@@ -60,7 +60,8 @@ def near_titles(movies: DataFrame, titles: DataFrame, max_edits: int = MAX_EDITS
     offered = titles.selectExpr("tconst", "lower(primary_title) AS text").where(is_long_enough)
     offered = offered.withColumnRenamed("text", "target")
 
-    similar = materialize(similar_texts(missed.select("probe"), offered.select("target"), max_edits))
+    probes, targets = missed.select("probe"), offered.select("target")
+    similar = materialize(similar_texts(probes, targets, max_edits))
     per_title = spread_join(offered, similar, ["target"], left_id=["tconst"], right_id=["probe"])
     pairs = spread_join(per_title, missed, ["probe"], left_id=["tconst"], right_id=["movie_id"])
     return pairs.select("movie_id", "tconst", "distance")

@@ -41,7 +41,8 @@ def genre_deltas(movies: DataFrame, titles: DataFrame, *per: str) -> DataFrame:
         F.expr("sum(sign) AS movies"), F.expr("sum(sign * popularity) AS popularity")
     )
     texts = titles.groupBy(F.col("primary_title").alias("title"), "genres").count()
-    pieces = by_title.join(texts, "title").withColumn("genre_name", F.explode(genre_pieces("genres")))
+    matched = by_title.join(texts, "title")
+    pieces = matched.withColumn("genre_name", F.explode(genre_pieces("genres")))
     return pieces.groupBy(*per, "genre_name", "band").agg(
         F.expr("sum(movies * count) AS movie_count"),
         F.expr("sum(popularity * count) AS popularity_sum"),

@@ -28,7 +28,10 @@ def movie_totals(movies: DataFrame, *by: str) -> DataFrame:
 
 
 def added_up(totals: DataFrame, *by: str, weight: str = "1") -> DataFrame:
-    """Totals for coarser groups, each input row counting ``weight`` times."""
+    """Totals for coarser groups, each input row counting ``weight`` times.
+
+    ``unweighted_count`` is the row count without that weight.
+    """
     sums = [F.expr(f"sum({name} * {weight}) AS {name}") for name in _TOTALS]
     return totals.groupBy(*by).agg(*sums, F.expr("sum(row_count) AS unweighted_count"))
 

@@ -58,7 +58,9 @@ def with_covering_version(
     return settled.unionByName(_search_long_histories(waiting, long_histories, key, time))
 
 
-def _search_long_histories(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+def _search_long_histories(
+    events: DataFrame, versions: DataFrame, key: str, time: str
+) -> DataFrame:
     """The answer is the version that began last, unless that one has ended.
 
     Then it can only be a version that lingered past its successor's start, which is rare.

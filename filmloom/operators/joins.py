@@ -35,7 +35,9 @@ def spread_join(
     if how not in ("inner", "left"):
         raise ValueError(f"spread_join supports inner and left joins, not {how!r}")
     key = list(key)
-    counted = [left if census is None else census, *([right.dropna(subset=key)] if right_id else [])]
+    counted = [left if census is None else census]
+    if right_id:
+        counted.append(right.dropna(subset=key))
     found = [] if fits_broadcast(right) else skew.hot_keys(counted, key, paired=True)
     if not found:
         return left.join(right, key, how)

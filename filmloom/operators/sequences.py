@@ -40,9 +40,9 @@ def with_neighbours(
         return stitched.drop("_slice", "_lane")
 
     def whole(part: DataFrame) -> DataFrame:
-        return once(part).withColumns(neighbours())
+        return once(part.repartition(key)).withColumns(neighbours())
 
-    return per_key(key, rows, work=whole, hot_work=in_slices)
+    return per_key(rows, key, whole, in_slices)
 
 
 def change_points(
@@ -51,7 +51,7 @@ def change_points(
     time: str,
     values: Sequence[str],
     once: Transform,
-    census: Sequence[DataFrame] = (),
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Keep each key's first row and every row whose ``values`` differ from the row before.
 
@@ -76,9 +76,9 @@ def change_points(
         return linked.drop("_slice", "_lane", "_number", "_next")
 
     def whole(part: DataFrame) -> DataFrame:
-        return changes(once(part))
+        return changes(once(part.repartition(key)))
 
-    return per_key(key, rows, work=whole, hot_work=in_slices, census=census)
+    return per_key(rows, key, whole, in_slices, census)
 
 
 def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:

@@ -7,6 +7,8 @@ crowded. There the shared segment is cut out, and the same argument is applied t
 until every block is small on at least one side.
 """
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from filmloom.storage.scratch import materialize
 SMALL_SIDE = 64
 
 _SAMPLED_PER_SIDE = 6
+_LETTERS = ascii_lowercase + digits
 
 
 def similar_texts(
@@ -49,8 +52,10 @@ def _entries(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame
         for texts, is_probe in ((probes, True), (targets, False))
     )
     reach = f"if(is_probe, {max_edits}, 0)"
-    texts = materialize(sides.dropna().distinct())
-    entries = texts.selectExpr("*", "text AS rest", f"explode(sequence(-{reach}, {reach})) AS excess")
+    bits = [f"if(contains(text, '{letter}'), {1 << n}L, 0L)" for n, letter in enumerate(_LETTERS)]
+    texts = materialize(sides.dropna().distinct().withColumn("letters", F.expr(" | ".join(bits))))
+    excess = f"explode(sequence(-{reach}, {reach})) AS excess"
+    entries = texts.selectExpr("*", "text AS rest", excess)
     sized = entries.withColumn("width", F.expr("length(text) - excess")).where("width >= 0")
     return sized.withColumn("block", F.xxhash64("width"))
 
@@ -84,6 +89,7 @@ def _split_blocks(rows: DataFrame, max_edits: int) -> DataFrame:
         "overlay(rest, '', start + 1, size) AS rest",
         "is_probe",
         "excess",
+        "letters",
         "width - size AS width",
         "xxhash64(block, segment, substring(rest, start + 1, size)) AS block",
     )
@@ -103,8 +109,10 @@ def _crowded_blocks(rows: DataFrame, max_edits: int, small_side: int) -> DataFra
 
 
 def _compare(rows: DataFrame, max_edits: int) -> DataFrame:
-    probes = rows.where("is_probe").selectExpr("block", "text AS probe")
-    targets = rows.where("NOT is_probe").selectExpr("block", "text AS target")
-    distance = F.levenshtein("probe", "target", max_edits).alias("distance")
+    """An edit adds at most one letter and removes one, which rules out most pairs cheaply."""
+    probes = rows.where("is_probe").selectExpr("block", "text AS probe", "letters AS own")
+    targets = rows.where("NOT is_probe").selectExpr("block", "text AS target", "letters AS other")
+    may_be_near = F.expr("greatest(bit_count(own & ~other), bit_count(other & ~own))") <= max_edits
+    distance = F.when(may_be_near, F.levenshtein("probe", "target", max_edits)).alias("distance")
     pairs = probes.join(targets, "block").select("probe", "target", distance)
     return pairs.where("distance >= 0").distinct()

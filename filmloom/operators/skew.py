@@ -1,11 +1,12 @@
 """Finding the keys that would overload a task, and giving them a plan of their own.
 
-A plan that is safe for a hot key reduces its rows step by step, with a shuffle for each step. For
-all other keys one shuffle is enough. A sample tells the two apart. It decides only which plan a
-row takes, never the result.
+Aggregations are safe by themselves, since each task reduces its rows before the shuffle. A window
+or a join is not: it sends all rows of a key to one task. Avoiding that takes further shuffles,
+which only hot keys should pay for. A sample finds them. It decides which plan a row takes, never
+the result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
@@ -48,33 +49,26 @@ def hot_keys(inputs: Sequence[DataFrame], key: Sequence[str], paired: bool = Fal
 
 
 def per_key(
-    key: str,
-    *inputs: DataFrame,
-    work: Callable[..., DataFrame],
-    hot_work: Callable[..., DataFrame] | None = None,
-    census: Sequence[DataFrame] = (),
+    rows: DataFrame, key: str, ordinary: Transform, hot: Transform, census: DataFrame | None = None
 ) -> DataFrame:
-    """``work(*inputs)``, for work that groups, joins and sorts only within a value of ``key``.
+    """The rows of ordinary keys through one plan, and those of hot keys through another.
 
-    Ordinary keys are partitioned once, and Spark then needs none of the work's own shuffles. Hot
-    keys go through those shuffles, or through ``hot_work`` if the work itself would gather a key.
-    If the inputs are costly to compute, pass a ``census``: cheaper frames with about the same keys.
+    If the rows are costly to compute, pass a ``census``: a cheaper frame with about the same keys.
     """
-    if len({rows.schema[key].dataType for rows in inputs}) > 1:
-        raise TypeError(f"{key} must have one type in all inputs, or equal values hash apart")
-    is_hot = _hot_condition(census or inputs, key)
-    if is_hot is None:
-        return work(*[rows.repartition(key) for rows in inputs])
-    ordinary = work(*[rows.where(~is_hot).repartition(key) for rows in inputs])
-    return ordinary.unionByName((hot_work or work)(*[rows.where(is_hot) for rows in inputs]))
+    found = hot_keys([rows if census is None else census], [key])
+    if not found:
+        return ordinary(rows)
+    # Comparing hashes needs no literals of the key's type, and works for the null key too.
+    hashes = ", ".join(f"{row.hash}L" for row in found)
+    is_hot = F.expr(f"xxhash64({key}) IN ({hashes})")
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
 def thin_hot_keys(
-    rows: DataFrame, key: str, reduce: Transform, census: Sequence[DataFrame] = ()
+    rows: DataFrame, key: str, reduce: Transform, census: DataFrame | None = None
 ) -> DataFrame:
     """Let ``reduce`` drop, for hot keys only, the rows that a following window would discard."""
-    is_hot = _hot_condition(census or [rows], key)
-    return rows if is_hot is None else rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
+    return per_key(rows, key, lambda ordinary: ordinary, reduce, census)
 
 
 def with_key_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
@@ -88,10 +82,4 @@ def with_key_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
         # One row per hot key, and ``hot_keys`` bounds their number.
         return hot.join(F.broadcast(hot.groupBy(key).agg(*named(**totals))), key)
 
-    return per_key(key, rows, work=by_window, hot_work=by_lookup)
-
-
-def _hot_condition(inputs: Sequence[DataFrame], key: str) -> Column | None:
-    """Comparing hashes needs no literals of the key's type, and works for the null key too."""
-    hashes = ", ".join(f"{found.hash}L" for found in hot_keys(inputs, [key]))
-    return F.expr(f"xxhash64({key}) IN ({hashes})") if hashes else None
+    return per_key(rows, key, by_window, by_lookup)

@@ -28,7 +28,7 @@ class DrillFailed(RuntimeError):
 
 @dataclass
 class Stop:
-    """A ``before_publish`` hook that stops the writers chosen by ``when`` and keeps their drafts."""
+    """A ``before_publish`` hook that stops the writers that ``when`` picks, keeping the drafts."""
 
     when: Callable[[Draft], bool]
     drafts: list[Draft] = field(default_factory=list)

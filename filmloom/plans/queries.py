@@ -32,7 +32,9 @@ _RUN_SUMMARY = schemas.struct(
 )
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str, run_at: datetime = NEXT_REFRESH) -> DataFrame:
+def weekly_refresh(
+    spark: SparkSession, data_dir: str, run_at: datetime = NEXT_REFRESH
+) -> DataFrame:
     """Genre popularity after the whole weekly job: both loads, models, checks and snapshots."""
     warehouse = trial_warehouse(spark, data_dir, "raw_movies", "raw_titles", "movie_versions")
     pages, dumps = run_together(

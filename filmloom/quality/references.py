@@ -26,7 +26,9 @@ SOURCE_REFERENCES = (
 )
 
 
-def check_references(read: Callable[[str], DataFrame], references: Sequence[Reference]) -> DataFrame:
+def check_references(
+    read: Callable[[str], DataFrame], references: Sequence[Reference]
+) -> DataFrame:
     """Per reference: its non-null rows, and how many values and rows have no parent.
 
     Values are counted before the join, so a hot one meets the parent as a single row.

@@ -7,4 +7,5 @@ SELECT id AS movie_id, title, release_day AS release_date, first_polled_at,
             ) THEN 'no_load'
             ELSE 'not_delivered' END AS reason
 FROM ${latest_polls} AS listed
-ANTI JOIN (SELECT movie_id AS id FROM raw_movies UNION SELECT movie_id FROM movie_batches) USING (id)
+ANTI JOIN (SELECT movie_id FROM raw_movies UNION SELECT movie_id FROM movie_batches)
+  ON id = movie_id

@@ -5,7 +5,9 @@ WITH staged AS (
     GROUP BY ALL
 ), repeated AS (
     SELECT load_date, count(*) AS repeated_ids
-    FROM (SELECT load_date, movie_id FROM ${top_10_after_each_load} GROUP BY ALL HAVING count(*) > 1)
+    FROM (
+        SELECT load_date, movie_id FROM ${top_10_after_each_load} GROUP BY ALL HAVING count(*) > 1
+    )
     GROUP BY ALL
 )
 SELECT load_date, coalesce(staged_rows, 0) AS staging_rows,

@@ -37,7 +37,8 @@ def source_agreement(staging: Staging) -> DataFrame:
         .agg(F.expr("count_if(is_movie) AS movies"), F.expr("count_if(NOT is_movie) AS titles"))
     )
     name = Window.partitionBy("title")
-    sized = counts.withColumns({f"all_{side}": F.max(side).over(name) for side in ("movies", "titles")})
+    sizes = {f"all_{side}": F.max(side).over(name) for side in ("movies", "titles")}
+    sized = counts.withColumns(sizes)
     matched = sized.where("genre IS NOT NULL AND all_movies > 0 AND all_titles > 0")
     pairs = matched.groupBy("genre").agg(
         F.expr("sum(movies * titles) AS in_both"),
@@ -56,9 +57,10 @@ def stats_of_all_movies(staging: Staging) -> DataFrame:
     movies = movie_totals(staging.movies, "title", "genre_ids").join(from_titles, "title", "left")
     falls_back = F.col("genre").isNull()
     genres = F.when(falls_back, canonical_genres("genre_ids")).otherwise(F.array("genre"))
-    listed = movies.withColumn("falls_back", falls_back).withColumn("genre", F.explode_outer(genres))
+    marked = movies.withColumn("falls_back", falls_back)
+    by_genre = marked.withColumn("genre", F.explode_outer(genres)).groupBy("genre")
     from_fallback = F.expr("sum(if(falls_back AND genre IS NOT NULL, row_count, 0)) from_fallback")
-    return listed.groupBy("genre").agg(row_count(), from_fallback, avg_popularity(), avg_vote_count())
+    return by_genre.agg(row_count(), from_fallback, avg_popularity(), avg_vote_count())
 
 
 def dashboard_cube(staging: Staging) -> DataFrame:
@@ -80,7 +82,10 @@ def dashboard_cube(staging: Staging) -> DataFrame:
     is_grouped = {"genre": F.col("by_genre"), **{name: F.grouping(name) == 0 for name in rest}}
     letters = [F.when(is_grouped[name], letter) for name, letter in _CUBE_LETTERS.items()]
     cube = cells.groupingSets(subsets, *subsets[-1]).agg(
-        F.concat_ws("", *letters).alias("grouped_by"), row_count(), avg_popularity(), avg_vote_count()
+        F.concat_ws("", *letters).alias("grouped_by"),
+        row_count(),
+        avg_popularity(),
+        avg_vote_count(),
     )
     return cube.select("grouped_by", *_CUBE_LETTERS, *cube.columns[-3:])
 
@@ -100,6 +105,7 @@ def co_occurrence(movies: DataFrame) -> DataFrame:
         .agg(row_count(), avg_popularity())
     )
     alone = F.expr("max(if(genre_a = genre_b, double(movie_count), NULL))")
-    by_chance = alone.over(Window.partitionBy("genre_a")) * alone.over(Window.partitionBy("genre_b"))
+    with_a, with_b = (alone.over(Window.partitionBy(genre)) for genre in ("genre_a", "genre_b"))
+    by_chance = with_a * with_b
     lift = F.col("movie_count") * float(found["movies"] or 0) / by_chance
     return pairs.withColumn("lift", lift).where("genre_a != genre_b")

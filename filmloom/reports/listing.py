@@ -13,7 +13,6 @@ from filmloom.functions.numbers import positive
 from filmloom.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from filmloom.models.staging import TOP_PLACES
 from filmloom.operators.ranking import latest_per_key, top_k
-from filmloom.operators.skew import per_key
 from filmloom.sources.polls import POLL_ORDER, distinct_polls, measured_polls, movie_polls
 
 # A movie that is not listed for longer than this has left the listing.
@@ -28,14 +27,34 @@ _LISTING = ("movie_id", "region_code")
 
 
 def stints(polls: DataFrame) -> DataFrame:
-    """Each movie's unbroken stays in the listing of each region."""
-    narrow = movie_polls(polls).select(
-        "poll_id",
-        *_LISTING,
-        utc_date("polled_at").alias("day"),
-        positive("popularity").alias("popularity"),
+    """Each movie's unbroken stays in the listing of each region.
+
+    Polls are first reduced to spans of days that are too short to hold an absence.
+    """
+    values = {"day": utc_date("polled_at"), "popularity": positive("popularity")}
+    once = distinct_polls(movie_polls(polls).withColumns(values), *_LISTING, *values)
+    span_days = MAX_ABSENCE_DAYS + 1
+    span = F.floor(F.unix_date("day") / span_days)
+    spans = once.groupBy(*_LISTING, span).agg(
+        F.expr("min(day) AS first_day"),
+        F.expr("max(day) AS last_day"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, pmod(unix_date(day), {span_days})))) AS days"),
+        F.expr("count(*) AS polls"),
+        F.expr("max(popularity) AS peak"),
     )
-    return per_key("movie_id", narrow, work=_stints_of_movies)
+    in_order = Window.partitionBy(*_LISTING).orderBy("first_day")
+    returns = F.datediff("first_day", F.lag("last_day").over(in_order)) > MAX_ABSENCE_DAYS
+    numbered = spans.withColumn("returns", returns).withColumn(
+        "stint", F.count_if("returns").over(in_order)
+    )
+    summary = numbered.groupBy(*_LISTING, "stint").agg(
+        F.expr("min(first_day) AS first_day"),
+        F.expr("max(last_day) AS last_day"),
+        F.expr("int(sum(days)) AS days_seen"),
+        F.expr("sum(polls) AS poll_count"),
+        F.expr("max(peak) AS peak_popularity"),
+    )
+    return summary.drop("stint")
 
 
 def weekly_risers(polls: DataFrame, places: int = TOP_PLACES) -> DataFrame:
@@ -43,9 +62,10 @@ def weekly_risers(polls: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     week = week_start("polled_at").alias("week_start")
     narrow = measured_polls(polls).select("movie_id", week, "popularity", *POLL_ORDER)
     closing = latest_per_key(narrow, ["movie_id", "week_start"], POLL_ORDER)
-    week_before = Window.partitionBy("movie_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    compared = closing.withColumn("previous_popularity", F.max("popularity").over(week_before))
-    risers = compared.withColumn("gain", F.expr("popularity - previous_popularity")).where("gain > 0")
+    in_order = Window.partitionBy("movie_id").orderBy(F.unix_date("week_start"))
+    week_before = F.max("popularity").over(in_order.rangeBetween(-7, -7))
+    compared = closing.withColumn("previous_popularity", week_before)
+    risers = compared.selectExpr("*", "popularity - previous_popularity AS gain").where("gain > 0")
     return top_k(risers, [F.desc("gain"), F.asc("movie_id")], places, per=["week_start"]).select(
         "week_start", "place", "movie_id", "popularity", "previous_popularity", "gain"
     )
@@ -82,29 +102,3 @@ def popularity_quantiles(polls: DataFrame, genre_names: DataFrame) -> DataFrame:
     named = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
     known = summary.join(genre_names, "genre_code")
     return known.selectExpr("genre_code", "genre_name", "poll_count", *named)
-
-
-def _stints_of_movies(polls: DataFrame) -> DataFrame:
-    """Polls are first reduced to spans of days that are too short to hold an absence."""
-    span_days = MAX_ABSENCE_DAYS + 1
-    span = F.floor(F.unix_date("day") / span_days)
-    spans = polls.distinct().groupBy(*_LISTING, span).agg(
-        F.expr("min(day) AS first_day"),
-        F.expr("max(day) AS last_day"),
-        F.expr(f"bit_count(bit_or(shiftleft(1L, pmod(unix_date(day), {span_days})))) AS days"),
-        F.expr("count(*) AS polls"),
-        F.expr("max(popularity) AS peak"),
-    )
-    in_order = Window.partitionBy(*_LISTING).orderBy("first_day")
-    returns = F.datediff("first_day", F.lag("last_day").over(in_order)) > MAX_ABSENCE_DAYS
-    numbered = spans.withColumn("returns", returns).withColumn(
-        "stint", F.count_if("returns").over(in_order)
-    )
-    summary = numbered.groupBy(*_LISTING, "stint").agg(
-        F.expr("min(first_day) AS first_day"),
-        F.expr("max(last_day) AS last_day"),
-        F.expr("int(sum(days)) AS days_seen"),
-        F.expr("sum(polls) AS poll_count"),
-        F.expr("max(peak) AS peak_popularity"),
-    )
-    return summary.drop("stint")

@@ -5,7 +5,9 @@ WITH members AS (
            CASE WHEN contains(grouped_by, 'y') THEN CAST(year(release_date) AS INTEGER) END
                AS release_year,
            movie_id, popularity, vote_count
-    FROM (SELECT *, unnest(['', 'g', 'l', 'y', 'gl', 'gy', 'ly', 'gly']) AS grouped_by FROM raw_movies)
+    FROM (
+        SELECT *, unnest(['', 'g', 'l', 'y', 'gl', 'gy', 'ly', 'gly']) AS grouped_by FROM raw_movies
+    )
     LEFT JOIN ${distinct_movie_genres} USING (movie_id)
 )
 SELECT grouped_by, genre, original_language, release_year, count(*) AS movie_count,

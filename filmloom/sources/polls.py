@@ -29,7 +29,7 @@ _ZONED_POLL = schemas.combine(
 )
 
 
-def distinct_polls(polls: DataFrame, *columns: str) -> DataFrame:
+def distinct_polls(polls: DataFrame, *columns: Column | str) -> DataFrame:
     """The named columns of each poll, once."""
     return polls.select("poll_id", *columns).distinct()
 

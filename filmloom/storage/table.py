@@ -86,7 +86,7 @@ class Table:
     """A versioned table. Without a declared ``schema`` it takes that of the rows written.
 
     With a ``key``, every write is an upsert. ``grows_by`` is a SQL expression for a number or date
-    that rises as the table is appended to. Readers who ask for a range of it never open older parts.
+    that rises as the table is appended to. Asking for a range of it never opens the older parts.
     """
 
     def __init__(

@@ -15,7 +15,7 @@ class DailyJob(StreamJob):
     """Works out anew, in ``live.<name>``, the days for which polls have arrived.
 
     The few columns that this needs are kept by ``poll_date`` in ``live.<name>_polls``. Unlike
-    streaming state, that table needs no row-by-row upkeep, and no watermark can make it miss a poll.
+    streaming state, that table needs no row-by-row upkeep, and loses no poll to a watermark.
     """
 
     schema: ClassVar[StructType]

@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from filmloom import schemas
 from filmloom.functions.dates import utc_date
 from filmloom.functions.numbers import positive
-from filmloom.operators.skew import per_key
 from filmloom.sources.polls import POLL_ORDER, landed_within, movie_polls
 from filmloom.streaming.daily import DailyJob
 from filmloom.streaming.job import ALLOWED_DELAY_HOURS
 
-_GROUP = ("poll_date", "original_language")
-
 
 class DailyLanguages(DailyJob):
     """Counts each day's polls that landed within the allowed delay, and their distinct movies."""
@@ -33,16 +30,8 @@ class DailyLanguages(DailyJob):
         return accepted.withColumns(values).drop("polled_at", "landed_at")
 
     def summarize(self, polls: DataFrame) -> DataFrame:
-        return per_key("movie_id", polls, work=_movie_days).groupBy(*_GROUP).agg(
-            F.expr("sum(polls) AS poll_count"),
-            F.expr("count(*) AS movie_count"),
-            F.expr("try_divide(sum(popularity), sum(measured)) AS avg_popularity"),
+        return polls.distinct().groupBy("poll_date", "original_language").agg(
+            F.count("*").alias("poll_count"),
+            F.count_distinct("movie_id").alias("movie_count"),
+            F.avg("popularity").alias("avg_popularity"),
         )
-
-
-def _movie_days(polls: DataFrame) -> DataFrame:
-    return polls.distinct().groupBy("movie_id", *_GROUP).agg(
-        F.expr("count(*) AS polls"),
-        F.expr("sum(popularity) AS popularity"),
-        F.expr("count(popularity) AS measured"),
-    )

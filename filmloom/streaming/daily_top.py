@@ -13,7 +13,7 @@ from filmloom.streaming.daily import DailyJob
 class DailyTop(DailyJob):
     """Ranks each day's movies by their last poll of that day.
 
-    That value can fall and let any other movie move up, so it is not enough to remember the leaders.
+    That value can fall and let any other movie move up, so remembering the leaders is not enough.
     """
 
     name = "daily_top"

@@ -37,7 +37,7 @@ class MovieHistory(StreamJob):
     @property
     def table(self) -> Table:
         """The versions."""
-        return self.warehouse.table("live.movie_history", schemas.MOVIE_VERSION, grows_by=END_MICROS)
+        return self.warehouse.table(f"live.{self.name}", schemas.MOVIE_VERSION, grows_by=END_MICROS)
 
     def prepare(self, landed: DataFrame) -> DataFrame:
         polls = movie_polls(landed).withColumn("release_date", readable_date("release_date"))
@@ -53,7 +53,8 @@ class MovieHistory(StreamJob):
         if found["rows"]:
             history = self.table.draft()
             if history.parts:
-                stored, recent = history.take_out(found["earliest"]), observations.read(found["low"])
+                stored = history.take_out(found["earliest"])
+                recent = observations.read(low=found["low"])
                 # Versions that this micro-batch could not reach are set apart, to be left in peace.
                 is_settled = F.expr(END_MICROS) < found["earliest"]
                 history.write_apart(_continued(stored, recent, arrived), is_settled, history)
@@ -75,5 +76,5 @@ def _continued(stored: DataFrame, observations: DataFrame, arrived: DataFrame) -
     later = spread_join(observations, starts, ["movie_id"], left_id=["poll_id"])
     states = union_all([seeds, later.where("valid_from >= since")])
     narrow = states.select(*schemas.TRACKED_MOVIE.names, "valid_from", "poll_id")
-    versions = unbroken_chain(narrow, _last_of_instant, census=[observations])
+    versions = unbroken_chain(narrow, _last_of_instant, census=observations)
     return marked.where(f"NOT ({_IS_REOPENED})").drop("since").unionByName(versions)

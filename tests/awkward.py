@@ -161,7 +161,8 @@ def _responses(random: Random) -> list[dict]:
                 status, body = _answer(random, pages, run_at.date())
                 landed_at = run_at + timedelta(hours=random.choice([0, 1, 90]))
                 page = {"run_id": run_id, "page_no": page_no, "run_at": run_at}
-                responses.append(page | dict(landed_at=landed_at, http_status=status, body_json=body))
+                answer = {"landed_at": landed_at, "http_status": status, "body_json": body}
+                responses.append(page | answer)
     return responses
 
 
@@ -197,7 +198,8 @@ def _dump_lines(random: Random) -> list[dict]:
         ]
         return "\t".join(random.choice([fields] * 12 + [[], fields[:-1], [*fields, "x"]]))
 
-    files = {7: date(2024, 12, 4), 10: date(2024, 12, 4), 3: date(2024, 12, 20), 4: date(2025, 1, 8)}
+    days = [date(2024, 12, 4), date(2024, 12, 4), date(2024, 12, 20), date(2025, 1, 8)]
+    files = dict(zip([7, 10, 3, 4], days))
     pool = [line() for _ in range(120)]
     lines = [
         {"file_id": file_id, "line_no": number, "dump_date": day, "line_text": random.choice(pool)}
@@ -219,7 +221,8 @@ def _versions(random: Random) -> list[dict]:
         for start, following in zip(starts, [*starts[1:], None]):
             state = random.choice(states)
             end = random.choice([following, following, None, random.choice(moments)])
-            versions.append(state | dict(movie_title=state["title"], valid_from=start, valid_to=end))
+            validity = {"valid_from": start, "valid_to": end}
+            versions.append(state | validity | {"movie_title": state["title"]})
     return versions
 
 

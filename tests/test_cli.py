@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, run_spec, tuples, utc
 
 def test_refresh_then_ask(spark, warehouse, tmp_path, capsys):
     pages = land_pages(tmp_path / "pages", page(1, 1, 1, record(1)))
-    dumps = land_dump(tmp_path / "dumps", "2024-12-04", 1, film_line("a"), film_line("b", year="1999"))
+    films = film_line("a"), film_line("b", year="1999")
+    dumps = land_dump(tmp_path / "dumps", "2024-12-04", 1, *films)
     assert main(["refresh", warehouse.location, pages, dumps, "--run-at", "2024-12-08T00:30"]) == 0
     assert tuples(warehouse.read("history.top_10"), "valid_from") == [(utc("2024-12-08 00:30"),)]
 

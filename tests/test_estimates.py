@@ -65,7 +65,7 @@ def test_frequent_titles(spark, archive):
 
 
 def test_frequent_titles_among_more_texts_than_the_sketch_holds(spark):
-    title = "CASE WHEN id % 1000 < 5 OR id = 9 THEN 'In' WHEN id % 1000 > 996 THEN 'Out' ELSE name END"
+    title = "if(id % 1000 < 5 OR id = 9, 'In', if(id % 1000 > 996, 'Out', name))"
     lines = spark.range(400_000).selectExpr("*", "string(id) AS name").selectExpr(
         "id + 2 AS line_no",
         "DATE '2024-12-04' AS dump_date",

@@ -41,7 +41,8 @@ def test_fills_cover_their_range_and_repeat_on_a_rerun(spark, large_archive):
 
 
 def test_refreshed_genre_popularity_lies_between_the_extreme_fills(spark, archive):
-    bounds = {row["genre_name"]: row for row in records(run_spec(archive, "refreshed_genre_bounds"))}
+    extremes = records(run_spec(archive, "refreshed_genre_bounds"))
+    bounds = {row["genre_name"]: row for row in extremes}
     found = records(weekly_refresh(spark, archive))
     assert sorted(row["genre_name"] for row in found) == sorted(bounds)
     for row in found:

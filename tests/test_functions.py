@@ -25,7 +25,8 @@ def test_only_real_dates_with_nothing_around_them_are_readable(spark):
 
 
 def test_the_seventh_day_back_is_recent_only_at_midnight(spark):
-    cases = {utc("2024-12-15"): True, utc("2024-12-15 00:00:00.000001"): False, utc("2020-01-01"): True}
+    nows = {"2024-12-15": True, "2024-12-15 00:00:00.000001": False, "2020-01-01": True}
+    cases = {utc(now): passes for now, passes in nows.items()}
     assert_maps(spark, lambda now: is_recent(F.lit(date(2024, 12, 8)), now), cases, "timestamp")
 
 

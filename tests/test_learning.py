@@ -41,7 +41,7 @@ def test_effects_are_the_exact_ridge_solution(spark, archive):
 def test_every_listed_movie_gets_a_rating(spark, archive):
     found = queries.learned_vote_fill(spark, archive).toArrow()
     expected = [
-        (poll["id"], poll["id"] % 5 == 0, rating if (rating := poll["vote_average"] or 0) > 0 else None)
+        (poll["id"], poll["id"] % 5 == 0, max(poll["vote_average"] or 0, 0) or None)
         for poll in records(run_spec(archive, "latest_polls"))
     ]
     assert tuples(found, "movie_id", "held_out", "observed") == sorted(expected)
@@ -63,7 +63,8 @@ def test_ratings_beat_the_mean_without_seeing_held_out_votes(spark, large_archiv
 
 def test_every_described_movie_gets_a_genre(spark, archive):
     names = {row["genre_code"]: row["genre_name"] for row in source_rows(archive, "genre_names")}
-    polls = {row["id"]: row for row in records(run_spec(archive, "latest_polls")) if row["overview"]}
+    latest = records(run_spec(archive, "latest_polls"))
+    polls = {row["id"]: row for row in latest if row["overview"]}
     found = tuples(queries.learned_genre_from_overview(spark, archive))
     assert [row[:3] for row in found] == [
         (key, key % 5 == 0, bool(names.keys() & set(polls[key]["genre_ids"] or [])))
@@ -90,7 +91,8 @@ def test_genres_are_mostly_right_without_seeing_held_out_labels(spark, large_arc
 
 def test_every_pair_gets_its_label_and_a_probability(spark, archive):
     expected = """
-        SELECT movie_id, tconst, movie_id % 5 = 0 AS held_out, arg_max(same_film, review_id) AS label
+        SELECT movie_id, tconst, movie_id % 5 = 0 AS held_out,
+               arg_max(same_film, review_id) AS label
         FROM raw_movies JOIN raw_titles ON title = primary_title
         LEFT JOIN match_labels USING (movie_id, tconst)
         GROUP BY ALL"""

@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom import schemas
 from filmloom.loads import cleaning, marks
 from filmloom.loads.batches import load_batches, load_week_by_week
 from filmloom.loads.listing import load_now_playing, quarantine_polls
@@ -43,8 +42,9 @@ def polls(spark, awkward_archive):
 def test_page_load_reports_marks_and_sets_aside(warehouse, load_pages):
     unusable = [record(None), record(3, release_date="soon"), record(4, release_date="2020-01-01")]
     first = page(1, 1, 2, record(1, "Draft", release_date="2024-12-09"), *unusable)
-    result = load_pages("a", first, first, page(1, 2, 2, record(1), record(2)), page(2, 1, 2, record(9)))
-    assert result == LoadReport("movie pages", extracted=6, transformed=3, loaded=2, rejected_runs=1)
+    second, incomplete = page(1, 2, 2, record(1), record(2)), page(2, 1, 2, record(9))
+    counts = {"extracted": 6, "transformed": 3, "loaded": 2, "rejected_runs": 1}
+    assert load_pages("a", first, first, second, incomplete) == LoadReport("movie pages", **counts)
     stored = tuples(warehouse.movies.read(), "movie_id", "title", "genre_ids")
     assert stored == [(1, "Harbor", "Drama,777"), (2, "Harbor", "Drama,777")]
     assert marks.stored_date(warehouse.movies.head()) == date(2024, 12, 9)
@@ -79,7 +79,7 @@ def test_a_value_of_another_type_spoils_only_itself(warehouse, tmp_path):
     ]
 
 
-def test_a_large_genre_dictionary_is_joined_with_the_same_result(spark, awkward_archive, monkeypatch):
+def test_a_large_genre_dictionary_gives_the_same_names(spark, awkward_archive, monkeypatch):
     sources = read_sources(spark, awkward_archive, "listing_polls", "genre_names")
     inline = cleaning.name_genres(*sources, "poll_id")
     monkeypatch.setattr(cleaning, "MAX_INLINE_GENRES", 2)
@@ -109,7 +109,8 @@ def test_each_dump_is_loaded_once(warehouse, tmp_path):
     land_dump(tmp_path, "2025-01-08", 2, film_line("c", "None", "2025.0"))
     land_dump(tmp_path, "2025-02-01", 3, film_line("d", year="2024"))
     assert [result.loaded for result in load_title_dumps(warehouse, landing)] == [1, 0]
-    assert tuples(warehouse.titles.read(), "tconst", "primary_title") == [("a", '"Open'), ("c", "None")]
+    stored = tuples(warehouse.titles.read(), "tconst", "primary_title")
+    assert stored == [("a", '"Open'), ("c", "None")]
     assert warehouse.titles.head().number == 3
 
 
@@ -168,4 +169,5 @@ def test_marks_continue_from_the_stored_one(warehouse, batches, awkward_archive)
     expected = run_spec(awkward_archive, "load_high_water_mark")
     assert_same_rows(table.read(), expected)
     assert table.head().number == 2
-    assert marks.stored_date(table.head()) == tuples(expected, "load_date", "last_processed_date")[-1][1]
+    _, last_mark = tuples(expected, "load_date", "last_processed_date")[-1]
+    assert marks.stored_date(table.head()) == last_mark

@@ -34,11 +34,12 @@ def best_by_brute_force(movies: list[dict], titles: list[dict]) -> list[tuple]:
         by_key[key_of(title["primary_title"]) or None].append(title)
     rows = []
     for movie in movies:
+        name, candidates = movie["title"], by_key[key_of(movie["title"])]
         ranked = sorted(
-            (gap(movie, t) is None, gap(movie, t), t["primary_title"] != movie["title"], t["tconst"], t)
-            for t in by_key[key_of(movie["title"])]
+            (gap(movie, t) is None, gap(movie, t), t["primary_title"] != name, t["tconst"], t)
+            for t in candidates
         )
-        best = [(t["tconst"], t["genres"], years, not differs) for _, years, differs, _, t in ranked]
+        best = [(key, t["genres"], years, not differs) for _, years, differs, key, t in ranked]
         rows.append((movie["movie_id"], len(ranked), *(best[0] if best else [None] * 4)))
     return sorted(rows)
 
@@ -72,7 +73,8 @@ def both_sides(archive):
 
 
 def test_best_title(spark, archive, both_sides):
-    assert tuples(queries.title_match_normalized(spark, archive)) == best_by_brute_force(*both_sides)
+    found = queries.title_match_normalized(spark, archive)
+    assert tuples(found) == best_by_brute_force(*both_sides)
 
 
 def test_one_to_one(spark, archive, both_sides):
@@ -127,7 +129,8 @@ def test_method_scores(spark, archive, both_sides):
 def test_duplicate_movies(spark, archive):
     groups = defaultdict(list)
     for movie in source_rows(archive, "raw_movies"):
-        name, day, language = key_of(movie["title"]), movie["release_date"], movie["original_language"]
+        day, language = movie["release_date"], movie["original_language"]
+        name = key_of(movie["title"])
         if name and day and language is not None:
             groups[name, day.year, language.lower()].append(movie)
 
@@ -144,7 +147,8 @@ def test_duplicate_movies(spark, archive):
 
 def test_every_source_record_is_in_exactly_one_film(spark, archive):
     films = records(queries.movie_master_records(spark, archive))
-    for column, loaded in {"movie_id": "movie_batch_upsert", "tconst": "title_catalogue_backfill"}.items():
+    loads = {"movie_id": "movie_batch_upsert", "tconst": "title_catalogue_backfill"}
+    for column, loaded in loads.items():
         members = sorted((film[column],) for film in films if film[column] is not None)
         assert members == tuples(run_spec(archive, loaded), column)
     ids = [film[name] for film in films for name in ("film_id", "merged_id") if film[name]]

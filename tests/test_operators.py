@@ -9,12 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from filmloom.operators.components import connected_components
+from filmloom.operators.copies import without_copies
 from filmloom.operators.intervals import with_covering_version
 from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import first_per_key, latest_per_key, one_per_key, ranked
 from filmloom.operators.sequences import change_points, with_neighbours
 from filmloom.operators.similarity import similar_texts
-from filmloom.operators.skew import hot_keys, per_key, with_key_totals
+from filmloom.operators.skew import hot_keys, with_key_totals
 from filmloom.operators.versions import Tracking, fold_runs
 from tests.support import assert_same_rows, frame, settings, tuples, utc
 
@@ -39,10 +40,9 @@ def half_hot(spark):
 @pytest.fixture
 def timeline(spark):
     random = Random(5)
-    rows = [
-        (random.choice([1, 1, 2, 2, n % 40]), START + timedelta(seconds=n), random.choice([0, 0, 0, None]))
-        for n in range(600)
-    ]
+    keys = [random.choice([1, 1, 2, 2, n % 40]) for n in range(600)]
+    values = random.choices([0, 0, 0, None], k=600)
+    rows = list(zip(keys, [START + timedelta(seconds=n) for n in range(600)], values))
     return frame(spark, "k long, at timestamp, v int", rows + rows[::7])
 
 
@@ -52,19 +52,21 @@ def test_only_keys_that_would_overload_a_task_are_hot(half_hot):
     assert hot_keys([half_hot], ["id"]) == []
 
 
-def test_keys_of_different_types_are_refused(spark):
-    with pytest.raises(TypeError):
-        per_key("id", spark.range(1), spark.range(1).selectExpr("int(id)"), work=lambda a, b: a)
+@pytest.mark.parametrize("threshold", ["10mb", "-1"])
+def test_copies_and_seen_keys_are_dropped(spark, threshold):
+    repeated = [(1, "a")] * 50 + [(5, "e")] * 2
+    rows = frame(spark, "k int, v string", [*repeated, (2, None), (3, "c"), (4, "d")])
+    seen = frame(spark, "k int", [[4], [5], [6]])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert tuples(without_copies(rows, "k", seen)) == [(1, "a"), (2, None), (3, "c")]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_spread_join_equals_the_plain_join(spark, at_scale, how):
-    sizes = {"left": (300, 2), "right": (2, 300), "both": (25, 25), "alone": (300, 0), None: (300, 300)}
-    sizes |= {f"cold{n}": (n % 3, n % 4) for n in range(24)}
-    left, right = (
-        frame(spark, f"k string, {name} int", [(k, n) for k in sizes for n in range(sizes[k][side])])
-        for side, name in enumerate("ab")
-    )
+    sizes = {"left": (300, 2), "right": (2, 300), "both": (25, 25), "alone": (600, 0)}
+    sizes |= {None: (600, 300)} | {f"cold{n}": (n % 3, n % 4) for n in range(24)}
+    rows = [[(key, n) for key in sizes for n in range(sizes[key][side])] for side in (0, 1)]
+    left, right = frame(spark, "k string, a int", rows[0]), frame(spark, "k string, b int", rows[1])
     found = spread_join(left, right, ["k"], how, left_id=["a"], right_id=["b"])
     assert_same_rows(found, left.join(right, "k", how))
 
@@ -86,8 +88,8 @@ def test_key_totals(timeline, at_scale):
 
 def test_neighbours_equal_a_plain_window(timeline, at_scale):
     in_order = Window.partitionBy("k").orderBy("at")
-    expected = timeline.distinct().select(
-        "k", "at", F.lag("at").over(in_order).alias("before"), F.lead("at").over(in_order).alias("after")
+    expected = timeline.distinct().drop("v").withColumns(
+        {"before": F.lag("at").over(in_order), "after": F.lead("at").over(in_order)}
     )
     found = with_neighbours(timeline, "k", "at", ["at", "v"], once)
     assert_same_rows(found.selectExpr("k", "at", "previous.at before", "next_time after"), expected)
@@ -96,7 +98,8 @@ def test_neighbours_equal_a_plain_window(timeline, at_scale):
 def test_change_points_equal_a_plain_window(timeline, at_scale):
     in_order = Window.partitionBy("k").orderBy("at")
     marked = timeline.distinct().withColumn("was", F.lag(F.struct("v")).over(in_order))
-    expected = marked.where("NOT was <=> struct(v)").withColumn("next_time", F.lead("at").over(in_order))
+    changes = marked.where("NOT was <=> struct(v)")
+    expected = changes.withColumn("next_time", F.lead("at").over(in_order))
     assert_same_rows(change_points(timeline, "k", "at", ["v"], once), expected.drop("was"))
 
 
@@ -104,8 +107,9 @@ def test_change_points_equal_a_plain_window(timeline, at_scale):
 def test_covering_version_in_overlapping_histories(spark, short_history):
     random = Random(8)
     times = [START + timedelta(seconds=n) for n in range(200)]
+    ends = [time + timedelta(seconds=random.randint(-2, 12)) for time in times]
     versions = [
-        (key, times[n], None if n % 90 == 89 else times[n] + timedelta(seconds=random.randint(-2, 12)))
+        (key, times[n], None if n % 90 == 89 else ends[n])
         for key, count in {1: 70, 2: 2, 3: 20}.items()
         for n in random.sample(range(200), count)
     ]
@@ -123,7 +127,8 @@ def test_covering_version_in_overlapping_histories(spark, short_history):
         "n",
         short_history,
     )
-    assert tuples(found.select("n", "version.valid_from")) == [(n, covering(k, t)) for n, k, t in events]
+    expected = [(n, covering(key, time)) for n, key, time in events]
+    assert tuples(found.select("n", "version.valid_from")) == expected
 
 
 def test_null_order_ranks_lowest(spark):

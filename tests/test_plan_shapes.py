@@ -36,7 +36,7 @@ def test_no_nested_loops_and_no_python(spark, sample_archive, no_broadcast, plan
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan(query(spark, sample_archive)))
 
 
-def test_models_prune_columns_and_reduce_both_sides_before_the_join(spark, sample_archive, no_broadcast, plan):
+def test_models_prune_and_reduce_before_the_join(spark, sample_archive, no_broadcast, plan):
     text = plan(MODELS["most_popular_genres"].rows(archived_staging(spark, sample_archive)))
     assert set(re.findall(r"ReadSchema: (.*)", text)) == {
         "struct<title:string,popularity:double>",
@@ -68,7 +68,8 @@ def test_ordinary_keys_take_one_shuffle(spark, sample_archive, plan, query):
 
 
 def test_a_small_batch_filters_a_large_table_before_it_is_shuffled(spark, large_archive, plan):
-    stored, batch = read_source(spark, large_archive, "raw_movies"), frame(spark, schemas.MOVIE, [[1]])
+    stored = read_source(spark, large_archive, "raw_movies")
+    batch = frame(spark, schemas.MOVIE, [[1]])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
         text = plan(with_stored(batch, stored, ["movie_id"], ["title"]))
     assert "BroadcastHashJoin LeftSemi" in text

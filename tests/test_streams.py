@@ -110,8 +110,9 @@ def test_a_run_waits_for_its_pages_and_is_taken_back_if_spoiled(spark, warehouse
     assert after(page(2, 3, 3, status=500)) == first_run
 
 
-def test_lanes_keep_polls_whole_and_catch_copies_in_later_batches(spark, warehouse, awkward_archive, tmp_path):
-    polls, job = read_source(spark, awkward_archive, "listing_polls"), POLL_STREAMS["poll_lanes"](warehouse)
+def test_lanes_catch_copies_in_later_batches(spark, warehouse, awkward_archive, tmp_path):
+    polls = read_source(spark, awkward_archive, "listing_polls")
+    job = POLL_STREAMS["poll_lanes"](warehouse)
     for part in (polls.where("poll_id < 600"), polls.limit(0), polls.where("poll_id > 300")):
         land_polls(part, str(tmp_path / "polls"))
         job.drain(str(tmp_path / "polls"))
