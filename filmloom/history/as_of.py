@@ -101,9 +101,12 @@ def top_list_tenure(history: DataFrame, weeks: Moments, places: int = TOP_PLACES
 def staleness(polls: DataFrame, history: DataFrame) -> DataFrame:
     """Each poll beside the stored version at its time: that version's age and popularity."""
     events = distinct_polls(polls, "id", "polled_at", "popularity")
+    # Polls are recent, so most of the history has ended before the first of them.
+    first_poll = polls.agg(F.min(F.unix_micros("polled_at"))).first()[0] or 0
+    relevant = history.where(f"valid_to IS NULL OR valid_to > timestamp_micros({first_poll})")
     joined = with_covering_version(
         events.withColumnRenamed("id", "movie_id"),
-        history.select("movie_id", "valid_from", "valid_to", "popularity"),
+        relevant.select("movie_id", "valid_from", "valid_to", "popularity"),
         key="movie_id",
         time="polled_at",
         event_id="poll_id",

@@ -1,10 +1,11 @@
 """Matches that forgive how a title is written."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.dates import year_gap
 from filmloom.functions.text import match_key
+from filmloom.models.totals import with_release_year
 from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import first_per_key
 from filmloom.operators.similarity import similar_texts
@@ -25,16 +26,14 @@ def best_titles(movies: DataFrame, titles: DataFrame) -> DataFrame:
     named = titles.withColumnRenamed("primary_title", "title")
     same_text = _firsts_by_year(named, "title").selectExpr("title", "firsts AS same_text")
     same_key = _firsts_by_year(named.withColumn("key", match_key("title")), "key")
-    movies = movies.select("movie_id", "title", "release_date")
+    movies = with_release_year(movies).select("movie_id", "title", "release_year")
     with_exact = spread_join(movies, same_text, ["title"], "left", left_id=["movie_id"])
-    keyed = with_exact.select(
-        "movie_id", "release_date", match_key("title").alias("key"), _nearest("same_text", "exact")
-    )
+    keyed = _with_nearest(with_exact, "same_text", "exact").withColumn("key", match_key("title"))
     census = movies.select(match_key("title").alias("key"))
     offered = spread_join(keyed, same_key, ["key"], "left", left_id=["movie_id"], census=census)
     # Without a match key there is no nearest title, and equal text does not count either.
     is_exact = "nvl2(nearest, exact IS NOT NULL AND exact.year_gap <=> nearest.year_gap, NULL)"
-    judged = offered.select("*", _nearest("firsts", "nearest")).selectExpr(
+    judged = _with_nearest(offered, "firsts", "nearest").selectExpr(
         "*", f"{is_exact} AS exact_title", "if(exact_title, exact, nearest) AS best"
     )
     return judged.selectExpr(
@@ -68,19 +67,18 @@ def near_titles(movies: DataFrame, titles: DataFrame, max_edits: int = MAX_EDITS
 
 
 def _firsts_by_year(titles: DataFrame, name: str) -> DataFrame:
-    """Per name: the number of ``titles``, and the first title of each year as ``firsts``."""
+    """Per name: the number of ``titles``, and each year's first title as ``firsts``, by key."""
     narrow = titles.select(name, "start_year", "tconst", "genres").where(F.col(name).isNotNull())
     firsts = first_per_key(narrow, [name, "start_year"], ["tconst"], titles=F.count("*"))
     return firsts.groupBy(name).agg(
         F.sum("titles").alias("titles"),
-        F.collect_list(F.struct("start_year", "tconst", "genres")).alias("firsts"),
+        F.sort_array(F.collect_list(F.struct("tconst", "start_year", "genres"))).alias("firsts"),
     )
 
 
-def _nearest(firsts: str, alias: str) -> Column:
-    def ranked(title: Column) -> Column:
-        gap = year_gap(title["start_year"], F.year("release_date"))
-        fields = [title[name].alias(name) for name in ("tconst", "genres")]
-        return F.struct(gap.isNull().alias("is_undated"), gap.alias("year_gap"), *fields)
-
-    return F.array_min(F.transform(firsts, ranked)).alias(alias)
+def _with_nearest(movies: DataFrame, firsts: str, name: str) -> DataFrame:
+    """Add the first of the titles in ``firsts`` with the least ``year_gap``, null counting last."""
+    gaps = F.transform(F.col(firsts)["start_year"], lambda year: year_gap(year, "release_year"))
+    place = "int(coalesce(array_position(gaps, array_min(gaps)), 1))"
+    nearest = F.expr(f"element_at({firsts}, {place})").withField("year_gap", F.array_min("gaps"))
+    return movies.withColumn("gaps", gaps).withColumn(name, nearest).drop("gaps", firsts)

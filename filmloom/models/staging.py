@@ -64,8 +64,9 @@ class Staging:
 
     def register_view(self) -> DataFrame:
         """Offer the staging rows to Spark SQL as the view ``staging_movies``."""
-        self.rows().createOrReplaceTempView(STAGING_VIEW)
-        return self.movies.sparkSession.table(STAGING_VIEW)
+        rows = self.rows()
+        rows.createOrReplaceTempView(STAGING_VIEW)
+        return rows
 
     def genre_rows(self) -> DataFrame:
         """One row per matched pair and piece of its title's genres, numbered from 1."""

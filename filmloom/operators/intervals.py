@@ -5,13 +5,16 @@ A range join would compare each event with every version of its key. Here the wo
 even for a key that is hot on both sides.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.frames import measured, shuffle_tasks, union_all
+from filmloom.frames import fits_broadcast, measured, shuffle_tasks, union_all
 from filmloom.operators.joins import spread_join
-from filmloom.operators.ranking import top_k
+from filmloom.operators.ranking import one_per_key, top_k
 from filmloom.operators.sequences import as_of_join, with_neighbours
+from filmloom.operators.skew import thin_hot_keys
 from filmloom.operators.versions import covers
 from filmloom.storage.scratch import materialize
 
@@ -36,8 +39,11 @@ def with_covering_version(
     ``census`` is a cheaper frame with about the keys of the events, as for ``spread_join``.
     """
     values = [name for name in history.columns if name not in (key, "valid_from")]
-    versions = history.select(key, "valid_from", F.struct("valid_from", *values).alias("version"))
-    newest = top_k(versions, [F.desc("valid_from")], short_history + 1, per=[key])
+    lasting = history.where("valid_to IS NULL OR valid_to > valid_from")
+    versions = lasting.select(key, "valid_from", F.struct("valid_from", *values).alias("version"))
+    # Many copies of one version do not make a history long.
+    thinned = thin_hot_keys(versions, key, partial(one_per_key, key=[key, "valid_from"]))
+    newest = top_k(thinned, [F.desc("valid_from")], short_history + 1, per=[key])
     is_long = F.count("*") > short_history
     lists = newest.groupBy(key).agg(
         is_long.alias("_is_long"), F.when(~is_long, F.collect_list("version")).alias("_versions")
@@ -50,10 +56,9 @@ def with_covering_version(
     if not found["long_histories"]:
         return answered.drop("_is_long")
 
-    answered = materialize(answered)
-    long_keys = lists.where("_is_long").select(key)
-    long_histories = spread_join(versions.distinct(), long_keys, [key], left_id=["valid_from"])
-    waiting = answered.where("_is_long").select(*events.columns)
+    long_keys = materialize(lists.where("_is_long").select(key))
+    long_histories = spread_join(versions, long_keys, [key], left_id=["valid_from"])
+    waiting = materialize(events.join(long_keys, key, "left_semi"))
     settled = answered.where("_is_long IS NOT TRUE").drop("_is_long")
     return settled.unionByName(_search_long_histories(waiting, long_histories, key, time))
 
@@ -63,42 +68,48 @@ def _search_long_histories(
 ) -> DataFrame:
     """The answer is the version that began last, unless that one has ended.
 
-    Then it can only be a version that lingered past its successor's start, which is rare.
+    Then it can only be a version that lingered past its successor's start, which is rare. Which of
+    these shows can change only where a version ends without the next one beginning.
     """
-    versions = materialize(versions)
-    chained = with_neighbours(versions, key, "valid_from", ["valid_from"], once=lambda rows: rows)
-    starts = versions.selectExpr(key, f"valid_from AS {time}", "version AS _newest")
-    lingering = chained.where(covers(F.col("next_time"), F.col("version"))).select(key, "version")
-    fallbacks = materialize(_visible_at_edges(materialize(lingering), key)).selectExpr(
-        key, f"edge AS {time}", "struct(version) AS _fallback"
-    )
-    joined = as_of_join(events, union_all([starts, fallbacks]), key, time)
+    once = partial(one_per_key, key=[key, "valid_from"])
+    chained = with_neighbours(materialize(versions), key, "valid_from", ["valid_from"], once)
+    chained = materialize(chained.select(key, "version", "next_time"))
+    lingering = chained.where(covers(F.col("next_time"), F.col("version"))).drop("next_time")
+    loose_ends = chained.selectExpr(key, f"nullif(version.valid_to, next_time) AS {time}")
+    moments = materialize(loose_ends.dropna().distinct())
+    fallbacks = materialize(_covering(lingering, moments, key, time))
+    states = [
+        chained.selectExpr(key, f"version.valid_from AS {time}", "version AS _newest"),
+        fallbacks.selectExpr(key, time, "struct(version) AS _fallback"),
+    ]
     newest = F.col("_newest")
     version = F.when(covers(F.col(time), newest), newest).otherwise(F.col("_fallback.version"))
+    joined = as_of_join(events, union_all(states), key, time)
     return joined.select(*events.columns, version.alias("version"))
 
 
-def _visible_at_edges(versions: DataFrame, key: str) -> DataFrame:
-    """The covering version, or null, at each moment at which one of the versions begins or ends.
+def _covering(versions: DataFrame, moments: DataFrame, key: str, time: str) -> DataFrame:
+    """Each moment with its covering ``version``, or null.
 
     This is a segment tree in the form of an equi-join. An interval is cut into aligned cells of
     2^level microseconds, at most two per level, and a moment lies in one cell of each level.
     """
-    levels = f"explode(sequence(0, {_TIME_BITS})) AS level"
-    tasks = shuffle_tasks(versions)
-    spans = versions.repartition(tasks).selectExpr("*", levels).selectExpr(
+
+    def on_every_level(rows: DataFrame) -> DataFrame:
+        levels = f"explode(sequence(0, {_TIME_BITS})) AS level"
+        return rows.repartition(shuffle_tasks(rows)).selectExpr("*", levels)
+
+    spans = on_every_level(versions).selectExpr(
         "*",
         "-shiftright(-unix_micros(version.valid_from), level) AS low",
         f"shiftright(coalesce(unix_micros(version.valid_to), {2**_TIME_BITS}L), level) AS high",
     )
     unpaired = "explode(array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL)))"
     cells = spans.where("low < high").withColumn("cell", F.expr(unpaired)).where("cell IS NOT NULL")
-    best_in_cell = cells.groupBy(key, "level", "cell").agg(F.max("version").alias("version"))
-
-    ends = "explode(array(version.valid_from, version.valid_to)) AS edge"
-    edges = versions.selectExpr(key, ends).where("edge IS NOT NULL").distinct()
-    probes = edges.repartition(tasks).selectExpr("*", levels).selectExpr(
-        "*", "shiftright(unix_micros(edge), level) AS cell"
-    )
-    hits = spread_join(probes, best_in_cell, [key, "level", "cell"], left_id=["edge"])
-    return union_all([hits, edges]).groupBy(key, "edge").agg(F.max("version").alias("version"))
+    probes = on_every_level(moments).selectExpr("*", f"shiftright(unix_micros({time}), level) cell")
+    place = [key, "level", "cell"]
+    if fits_broadcast(moments, times=_TIME_BITS):
+        cells = cells.join(F.broadcast(probes), place, "left_semi")
+    best_in_cell = materialize(cells.groupBy(*place).agg(F.max("version").alias("version")))
+    hits = spread_join(probes, best_in_cell, place, "left", left_id=[time])
+    return hits.groupBy(key, time).agg(F.max("version").alias("version"))

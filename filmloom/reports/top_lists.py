@@ -1,13 +1,15 @@
 """Top lists in which a movie takes one place, however many titles it matches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.genres import distinct_genres, genre_pieces
 from filmloom.models.staging import TOP_PLACES, Staging, by_popularity
 from filmloom.models.totals import with_release_year
-from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import top_k
+from filmloom.operators.skew import thin_hot_keys
 
 
 def top_distinct_movies(staging: Staging, places: int = TOP_PLACES) -> DataFrame:
@@ -36,9 +38,10 @@ def top_distinct_movies(staging: Staging, places: int = TOP_PLACES) -> DataFrame
 
 def top_per_genre_and_year(staging: Staging, places: int = TOP_PLACES) -> DataFrame:
     """The most popular movies of every genre and release year."""
-    movies = with_release_year(staging.movies)
-    genres = staging.title_genres(genre_pieces("genres"))
-    listed = spread_join(movies, genres, ["title"], left_id=["movie_id"])
+    # Namesakes have the same genres, so only their best of each year can make any list.
+    best_of_name = partial(top_k, order=by_popularity(), k=places, per=["title", "release_year"])
+    movies = thin_hot_keys(with_release_year(staging.movies), "title", best_of_name)
+    listed = movies.join(staging.title_genres(genre_pieces("genres")), "title")
     return top_k(listed, by_popularity(), places, per=["genre", "release_year"]).selectExpr(
         "genre", "release_year", "place", "movie_id", "title AS movie_title", "popularity"
     )

@@ -1,5 +1,8 @@
 """Every query with a fixed result gives exactly the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from filmloom.registry import all_queries
@@ -7,9 +10,25 @@ from filmloom.specs import spec_names
 from tests.support import assert_same_rows, run_spec
 
 QUERIES = all_queries()
-STATED = [name for name in QUERIES if name in spec_names()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_gives_the_rows_of_its_statement(spark, archive, name):
-    assert_same_rows(QUERIES[name](spark, archive), run_spec(archive, name))
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Run all selected queries on an archive at once, since one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = sorted({item.callspec.params["name"] for item in tests})
+
+    @cache
+    def run_all(archive: str) -> dict:
+        def run(name: str):
+            return QUERIES[name](spark, archive).toArrow()
+
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(run, name) for name in selected}
+
+    return run_all
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in spec_names()])
+def test_query_gives_the_rows_of_its_statement(results, archive, name):
+    assert_same_rows(results(archive)[name].result(), run_spec(archive, name))
