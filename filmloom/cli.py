@@ -101,7 +101,9 @@ def link_films(args: Namespace) -> None:
     """Bring the master records up to date with the stored movies and titles."""
     warehouse = _warehouse(args)
     reader = warehouse.spark.read.schema(schemas.MATCH_LABEL)
-    refresh_films(warehouse, reader.parquet(args.reviews) if args.reviews else None)
+    reviews = reader.parquet(args.reviews) if args.reviews else None
+    warehouse.compact_sources()
+    refresh_films(warehouse, Staging.of(warehouse), reviews)
 
 
 def repair(args: Namespace) -> None:

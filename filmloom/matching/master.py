@@ -48,14 +48,15 @@ FILM = schemas.struct(
 )
 
 
-def refresh_films(warehouse: Warehouse, reviews: DataFrame | None = None) -> Table:
-    """Bring ``master.films`` up to date with the stored movies and titles, all or nothing.
+def refresh_films(
+    warehouse: Warehouse, sources: Staging, reviews: DataFrame | None = None
+) -> Table:
+    """Bring ``master.films`` up to date with these movies and titles, all or nothing.
 
     Values come from the movie, and from the title where the movie has none. Genres are united.
     """
     table = warehouse.table("master.films", FILM)
-    warehouse.compact_sources()
-    draft, sources = table.draft(), Staging.of(warehouse)
+    draft = table.draft()
     if reviews is None:
         reviews = local_frame(warehouse.spark, [], schemas.MATCH_LABEL)
     links = _links(sources, draft.read(), verdicts(reviews))

@@ -10,6 +10,7 @@ from filmloom.matching.master import refresh_films
 from filmloom.matching.one_to_one import match_one_to_one
 from filmloom.matching.reviews import equal_names, score_methods, verdicts
 from filmloom.matching.spelling import best_titles, near_titles
+from filmloom.models.staging import Staging
 from filmloom.session import run_together
 from filmloom.sources.archive import read_source, read_sources, trial_warehouse
 
@@ -55,10 +56,16 @@ def title_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master record per film, with ids given before the batches, dumps and reviews came."""
     warehouse = trial_warehouse(spark, data_dir, "raw_movies", "raw_titles")
-    refresh_films(warehouse)
+    batches, lines, reviews = read_sources(
+        spark, data_dir, "movie_batches", "dump_lines", "match_labels"
+    )
+    # ``before`` keeps reading its own versions of the tables, so the loads need not wait.
+    before = Staging.of(warehouse)
     run_together(
         spark,
-        lambda: load_batches(warehouse, read_source(spark, data_dir, "movie_batches")),
-        lambda: backfill_catalogue(warehouse, read_source(spark, data_dir, "dump_lines")),
+        lambda: refresh_films(warehouse, before),
+        lambda: load_batches(warehouse, batches),
+        lambda: backfill_catalogue(warehouse, lines),
     )
-    return refresh_films(warehouse, read_source(spark, data_dir, "match_labels")).read()
+    warehouse.compact_sources()
+    return refresh_films(warehouse, Staging.of(warehouse), reviews).read()

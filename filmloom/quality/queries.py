@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmloom.models.queries import archived_loads, archived_staging
 from filmloom.models.tables import build_models
 from filmloom.quality import api_audit, checks, profile, reconcile
-from filmloom.quality.references import SOURCE_REFERENCES, check_references
+from filmloom.quality.foreign_keys import SOURCE_KEYS, check_foreign_keys
 from filmloom.sources.archive import read_source, read_sources
 from filmloom.storage.warehouse import Warehouse
 
@@ -35,9 +35,9 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_checks(partial(read_source, spark, data_dir), checks.SOURCE_CHECKS)
 
 
-def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangling_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many polls, versions and reviews name a movie or title that is not stored."""
-    return check_references(partial(read_source, spark, data_dir), SOURCE_REFERENCES)
+    return check_foreign_keys(partial(read_source, spark, data_dir), SOURCE_KEYS)
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ is bounded by the calendar, however often that movie was polled.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.frames import union_all
+from filmloom.frames import named, union_all
 from filmloom.functions.dates import utc_date, week_start
 from filmloom.functions.numbers import positive
 from filmloom.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from filmloom.models.staging import TOP_PLACES
 from filmloom.operators.ranking import latest_per_key, top_k
+from filmloom.operators.skew import per_key
 from filmloom.sources.polls import POLL_ORDER, distinct_polls, measured_polls, movie_polls
 
 # A movie that is not listed for longer than this has left the listing.
@@ -29,32 +30,11 @@ _LISTING = ("movie_id", "region_code")
 def stints(polls: DataFrame) -> DataFrame:
     """Each movie's unbroken stays in the listing of each region.
 
-    Polls are first reduced to spans of days that are too short to hold an absence.
+    Every step works within a movie, so all but hot movies need only one shuffle.
     """
-    values = {"day": utc_date("polled_at"), "popularity": positive("popularity")}
-    once = distinct_polls(movie_polls(polls).withColumns(values), *_LISTING, *values)
-    span_days = MAX_ABSENCE_DAYS + 1
-    span = F.floor(F.unix_date("day") / span_days)
-    spans = once.groupBy(*_LISTING, span).agg(
-        F.expr("min(day) AS first_day"),
-        F.expr("max(day) AS last_day"),
-        F.expr(f"bit_count(bit_or(shiftleft(1L, pmod(unix_date(day), {span_days})))) AS days"),
-        F.expr("count(*) AS polls"),
-        F.expr("max(popularity) AS peak"),
-    )
-    in_order = Window.partitionBy(*_LISTING).orderBy("first_day")
-    returns = F.datediff("first_day", F.lag("last_day").over(in_order)) > MAX_ABSENCE_DAYS
-    numbered = spans.withColumn("returns", returns).withColumn(
-        "stint", F.count_if("returns").over(in_order)
-    )
-    summary = numbered.groupBy(*_LISTING, "stint").agg(
-        F.expr("min(first_day) AS first_day"),
-        F.expr("max(last_day) AS last_day"),
-        F.expr("int(sum(days)) AS days_seen"),
-        F.expr("sum(polls) AS poll_count"),
-        F.expr("max(peak) AS peak_popularity"),
-    )
-    return summary.drop("stint")
+    values = named(day=utc_date("polled_at"), popularity=positive("popularity"))
+    narrow = movie_polls(polls).select("poll_id", *_LISTING, *values)
+    return per_key(narrow, "movie_id", lambda rows: _stints(rows.repartition("movie_id")), _stints)
 
 
 def weekly_risers(polls: DataFrame, places: int = TOP_PLACES) -> DataFrame:
@@ -102,3 +82,29 @@ def popularity_quantiles(polls: DataFrame, genre_names: DataFrame) -> DataFrame:
     named = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
     known = summary.join(genre_names, "genre_code")
     return known.selectExpr("genre_code", "genre_name", "poll_count", *named)
+
+
+def _stints(polls: DataFrame) -> DataFrame:
+    """Polls are first reduced to spans of days that are too short to hold an absence."""
+    span_days = MAX_ABSENCE_DAYS + 1
+    span = F.floor(F.unix_date("day") / span_days)
+    spans = polls.distinct().groupBy(*_LISTING, span).agg(
+        F.expr("min(day) AS first_day"),
+        F.expr("max(day) AS last_day"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, pmod(unix_date(day), {span_days})))) AS days"),
+        F.expr("count(*) AS polls"),
+        F.expr("max(popularity) AS peak"),
+    )
+    in_order = Window.partitionBy(*_LISTING).orderBy("first_day")
+    returns = F.datediff("first_day", F.lag("last_day").over(in_order)) > MAX_ABSENCE_DAYS
+    numbered = spans.withColumn("returns", returns).withColumn(
+        "stint", F.count_if("returns").over(in_order)
+    )
+    summary = numbered.groupBy(*_LISTING, "stint").agg(
+        F.expr("min(first_day) AS first_day"),
+        F.expr("max(last_day) AS last_day"),
+        F.expr("int(sum(days)) AS days_seen"),
+        F.expr("sum(polls) AS poll_count"),
+        F.expr("max(peak) AS peak_popularity"),
+    )
+    return summary.drop("stint")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import local_frame
+from filmloom.frames import local_frame, measured
 from filmloom.functions.numbers import whole_number
 from filmloom.operators.joins import spread_join
 from filmloom.storage.files import Folder
@@ -75,9 +75,14 @@ def read_dump_lines(
     landed = landed.withColumnRenamed("value", "line_text")
     if needed is not None:
         landed = _split(landed).withColumn("line_text", F.when(needed, F.col("line_text")))
-    position = F.monotonically_increasing_id().alias("position")
-    counted = materialize(landed.select(*_PART.names, "line_text", position))
-    starts = materialize(counted.groupBy(*_PART.names).agg(F.min("position").alias("start")))
+    place = ["monotonically_increasing_id() AS position", "hash(_metadata.file_name) AS file"]
+    counted = materialize(landed.selectExpr(*_PART.names, "line_text", *place))
+    starts = counted.groupBy(*_PART.names).agg(
+        F.expr("min(position) AS start"), F.expr("min(file) < max(file) AS is_shared")
+    )
+    starts, found = measured(materialize, starts, shared=F.count_if("is_shared"))
+    if found["shared"]:
+        raise ValueError(f"Files in {location} share a folder, so their lines have no order")
     return spread_join(counted, starts, _PART.names, left_id=["position"]).selectExpr(
         "file_id", "first_line + (position - start) AS line_no", "dump_date", "line_text"
     )

@@ -45,8 +45,9 @@ def spikes(peaks: DataFrame) -> DataFrame:
 class PopularitySpikes(StreamJob):
     """Appends a day's alerts to ``live.popularity_alerts`` once that day is final.
 
-    An alert is therefore written once and never taken back. Time is told by the latest arrival.
-    ``live.daily_peaks`` holds only the open days and the baseline days before them.
+    An alert is therefore written once and never taken back. Time is told by the latest arrival,
+    so files must not show up more than a day out of order. ``live.daily_peaks`` holds only the open
+    days and the baseline days before them.
     """
 
     name = "popularity_spikes"

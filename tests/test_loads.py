@@ -97,6 +97,14 @@ def test_dump_lines_survive_landing_in_many_parts(spark, awkward_archive, tmp_pa
     assert_same_rows(read_dump_lines(spark, str(tmp_path / "dumps")), lines)
 
 
+def test_two_files_in_one_part_are_refused(spark, tmp_path):
+    landing = land_dump(tmp_path, "2024-12-04", 1, film_line("a"))
+    [file] = tmp_path.rglob("*.gz")
+    file.with_name("again.gz").write_bytes(file.read_bytes())
+    with pytest.raises(ValueError, match="share a folder"):
+        read_dump_lines(spark, landing)
+
+
 def test_each_dump_is_loaded_once(warehouse, tmp_path):
     lines = [film_line("a", '"Open'), "", film_line("a", "Second"), film_line("b", year="1999")]
     landing = land_dump(tmp_path, "2024-12-04", 1, *lines, film_line("c", "NA"), "too\tshort")

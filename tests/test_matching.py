@@ -14,6 +14,7 @@ from filmloom.matching import queries
 from filmloom.matching.master import id_redirects, refresh_films
 from filmloom.matching.one_to_one import match_one_to_one
 from filmloom.matching.queues import UNKNOWN_YEAR, pairs_of_name
+from filmloom.models.staging import Staging
 from tests.support import frame, records, run_spec, source_rows, tuples
 
 
@@ -159,7 +160,8 @@ def test_film_ids_survive_merges_renames_and_corrections(spark, warehouse):
     def refreshed(movies=(), titles=(), reviews=()) -> list[tuple]:
         warehouse.movies.upsert(frame(spark, schemas.STORED_MOVIE, movies))
         warehouse.titles.upsert(frame(spark, schemas.TITLE, titles))
-        films = refresh_films(warehouse, frame(spark, schemas.MATCH_LABEL, reviews)).read()
+        reviewed = frame(spark, schemas.MATCH_LABEL, reviews)
+        films = refresh_films(warehouse, Staging.of(warehouse), reviewed).read()
         return tuples(films, "film_id", "movie_id", "tconst", "link")
 
     alone = ("film-tB", None, "B", None)

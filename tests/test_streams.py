@@ -119,6 +119,13 @@ def test_lanes_catch_copies_in_later_batches(spark, warehouse, awkward_archive,
     assert_same_rows(job.result().drop("lane"), polls.distinct())
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(warehouse, feed):
+    job = POLL_STREAMS["latest_movies"](warehouse)
+    job.draft_for(job.table, 5).publish()
+    with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
+        feed(job, (1, 7, 1, 5.0))
+
+
 def test_a_late_poll_splits_a_version(warehouse, feed):
     job = POLL_STREAMS["movie_history"](warehouse)
     assert feed(job, (1, 7, 1, 5.0), (2, 7, 3, 5.0)).count() == 1
