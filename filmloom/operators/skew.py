@@ -15,8 +15,9 @@ from filmloom.frames import Transform, is_tiny, named, shuffle_tasks, union_all
 
 SAMPLE_SHARE = 0.01
 
-# A key is hot if it has more rows than this, and more than an average task has.
+# A key is hot if it has more rows than this, and more than this many average tasks have.
 MIN_HOT_ROWS = 20_000
+MIN_HOT_TASKS = 1
 
 
 def sampled(rows: DataFrame) -> DataFrame:
@@ -27,8 +28,8 @@ def sampled(rows: DataFrame) -> DataFrame:
 def hot_keys(inputs: Sequence[DataFrame], key: Sequence[str], paired: bool = False) -> list[Row]:
     """Each hot ``key``, with its ``hash``, its estimated ``rows`` in every input and its ``load``.
 
-    The load is the sum of these rows, or their product if they will be ``paired``. By definition
-    there are fewer hot keys than shuffle tasks, which bounds the list.
+    The load is the sum of these rows, or their product if they will be ``paired``. There cannot
+    be more hot keys than shuffle tasks, which bounds the list.
     """
     if all(is_tiny(rows) for rows in inputs):
         return []
@@ -38,14 +39,14 @@ def hot_keys(inputs: Sequence[DataFrame], key: Sequence[str], paired: bool = Fal
         F.expr(f"array({', '.join(counts)}) AS _rows"),
         F.expr(f"{(' * ' if paired else ' + ').join(counts)} AS _load"),
     )
-    total, most = Observation(), shuffle_tasks(loads)
+    total, tasks = Observation(), shuffle_tasks(loads)
     heavy = loads.observe(total, F.expr("sum(_load) AS load")).where(f"_load > {MIN_HOT_ROWS}")
     names = ", ".join(key)
     described = heavy.selectExpr(
         f"struct({names}) AS key", f"xxhash64({names}) AS hash", "_rows AS rows", "_load AS load"
     )
-    heaviest = described.orderBy(F.desc("load")).take(most)
-    return [found for found in heaviest if found.load * most > total.get["load"]]
+    heaviest = described.orderBy(F.desc("load")).take(tasks)
+    return [row for row in heaviest if row.load > MIN_HOT_TASKS * total.get["load"] / tasks]
 
 
 def per_key(

@@ -1,7 +1,5 @@
 """Top lists in which a movie takes one place, however many titles it matches."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +36,11 @@ def top_distinct_movies(staging: Staging, places: int = TOP_PLACES) -> DataFrame
 
 def top_per_genre_and_year(staging: Staging, places: int = TOP_PLACES) -> DataFrame:
     """The most popular movies of every genre and release year."""
-    # Namesakes have the same genres, so only their best of each year can make any list.
-    best_of_name = partial(top_k, order=by_popularity(), k=places, per=["title", "release_year"])
+
+    def best_of_name(movies: DataFrame) -> DataFrame:
+        # Namesakes have the same genres, so only their best of each year can make any list.
+        return top_k(movies, by_popularity(), places, per=["title", "release_year"]).drop("place")
+
     movies = thin_hot_keys(with_release_year(staging.movies), "title", best_of_name)
     listed = movies.join(staging.title_genres(genre_pieces("genres")), "title")
     return top_k(listed, by_popularity(), places, per=["genre", "release_year"]).selectExpr(

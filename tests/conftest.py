@@ -43,9 +43,10 @@ def no_broadcast(spark):
 
 @pytest.fixture
 def at_scale(no_broadcast, monkeypatch):
-    """Treat small inputs as huge ones, so that their frequent keys take the plans for hot keys."""
+    """Treat small inputs as huge ones, and their eight most frequent keys as hot."""
     monkeypatch.setattr(frames, "TINY_BYTES", 0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(skew, "MIN_HOT_TASKS", 0)
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 0.9)
 
 

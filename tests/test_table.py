@@ -1,10 +1,10 @@
 """Versioned tables: atomic publishing, upserts, compaction and reading ranges."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from filmloom import schemas
 from filmloom.session import run_together
@@ -13,7 +13,7 @@ from filmloom.storage.scratch import materialize, shared_folder, tidy_scratch
 from filmloom.storage.table import PublishConflict, SchemaMismatch
 from tests.support import frame, tuples
 
-ITEM: StructType = schemas.struct(k=schemas.INT, v=schemas.STRING)
+ITEM = schemas.struct(k=schemas.INT, v=schemas.STRING)
 
 
 @pytest.fixture
@@ -146,6 +146,12 @@ def test_intermediate_results_go_to_the_configured_folder(spark, items):
     assert files and all(file.startswith(Path(configured).as_uri()) for file in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_tidying_removes_only_what_the_block_made(spark, items):
     earlier, root = materialize(items((1, "a"))), Path(shared_folder(spark), "filmloom")
     before = set(root.iterdir())

@@ -1,11 +1,12 @@
 """Models, checks and snapshots working together, over several runs."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from filmloom.frames import distinct_dates
+from filmloom.history.as_of import Moments, catalogue_at, language_trend
 from filmloom.history.faults import history_issues, repair_history
 from filmloom.history.snapshots import (
     SNAPSHOTS,
@@ -129,6 +130,16 @@ def test_a_repaired_history_is_sound_and_stays_as_it_is(spark, awkward_archive):
     assert_same_rows(table.read(), repaired)
 
 
+def test_many_moments_in_one_pass_equal_single_readings(spark, awkward_archive):
+    history = read_source(spark, awkward_archive, "movie_versions")
+    times = [snapshot_time(date(2024, 6, 2)) + timedelta(days=day) for day in range(130)]
+    trend = language_trend(history, Moments(times))
+    for time in (times[0], times[61], times[62], times[129]):
+        single = catalogue_at(history, time).groupBy("original_language").count()
+        found = trend.where(F.col("moment_date") == time.date())
+        assert tuples(found, "original_language", "movie_count") == tuples(single)
+
+
 def test_an_unknown_check_is_refused(spark):
     with pytest.raises(ValueError, match="positive"):
         run_checks(lambda _: spark.range(1), [Check("t", "id", "positive")])
