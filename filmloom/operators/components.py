@@ -6,9 +6,6 @@ logarithm of its size and not with the length of its chains. See Łącki, Mirrok
 "Connected Components at Scale via Local Contractions", 2018.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +13,19 @@ from filmloom.frames import measured
 from filmloom.operators.joins import spread_join
 from filmloom.storage.scratch import materialize
 
-# Once the contracted graph is down to this many edges, one task finishes it.
-FINISHING_EDGES = 500_000
-
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """For edges between the texts ``a`` and ``b``: each ``node`` with a ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges between the nodes ``a`` and ``b``: each ``node`` with a ``component``.
 
     A component is named after one of its nodes. Nodes that are linked to no other have no row.
     """
     merges = []
     edges, found = measured(materialize, _simple(edges))
-    while found["rows"] > finishing_edges:
+    while found["rows"]:
         merges.append(materialize(_smallest_neighbours(edges, seed=len(merges))))
         moved = _follow(_follow(edges, "a", merges[-1], "b"), "b", merges[-1], "a", census=edges)
         edges, found = measured(materialize, _simple(moved))
-    components = _finish(edges)
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         components = materialize(_follow(merged, "component", components, "node"))
     return components
@@ -54,23 +48,3 @@ def _follow(
     lookup = merges.selectExpr(f"node AS {name}", "component AS _into")
     joined = spread_join(rows, lookup, [name], "left", left_id=[other], census=census)
     return joined.withColumn(name, F.coalesce("_into", name)).select(*rows.columns)
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if nodes := list(parent):
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    return materialize(edges.coalesce(1).mapInArrow(union_find, "node string, component string"))
