@@ -36,6 +36,13 @@ class Folder:
         if not self._system.rename(self._path(f"_{name}"), self._path(name)):
             raise OSError(f"Could not rename {self.location}/_{name}")
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files inside that end in ``old``, for formats that Spark has no name for."""
+        for location in self.find(f"*{old}"):
+            renamed = self._path_class(location.removesuffix(old) + new)
+            if not self._system.rename(self._path_class(location), renamed):
+                raise OSError(f"Could not rename {location}")
+
     def create_once(self, name: str, file_name: str, text: str) -> bool:
         """Make the subfolder ``name`` with one file in it, unless another writer got there first.
 

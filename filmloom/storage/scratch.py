@@ -7,9 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmloom.session import settings
 from filmloom.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The scratch folders that this process has handed out.
 _own_folders: list[tuple[SparkSession, str]] = []
@@ -56,13 +58,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, filed_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, filed_by: str | None = None, free_shuffles: bool = False
+) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune columns, and joins know its true size.
 
-    A filter on the column ``filed_by`` reads only the files of its value.
+    A filter on the column ``filed_by`` reads only the files of its value. With ``free_shuffles``,
+    Spark releases the shuffle files of this step at once instead of at some later time.
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, "step")
     # Dictionaries cost more time than they save in files that are read once or twice.
-    rows.write.option("parquet.enable.dictionary", False).parquet(location, partitionBy=filed_by)
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    with settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"} if free_shuffles else {}):
+        writer.parquet(location, partitionBy=filed_by)
     return spark.read.schema(rows.schema).parquet(location)
