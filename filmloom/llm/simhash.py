@@ -12,15 +12,13 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from filmloom.frames import local_frame, union_all
+from filmloom.frames import union_all
 from filmloom.operators.components import connected_components
 from filmloom.operators.joins import spread_join
 from filmloom.storage.scratch import materialize
 
 _BUCKET = ["mask", "passed_over", "bits"]
-_REFINEMENT = "mask long, finer_mask long, skipped array<long>"
 
 
 def simhash_groups(
@@ -96,9 +94,14 @@ def close_pairs(distinct: DataFrame, max_distance: int, max_bucket: int = 256) -
 
 
 def _in_finer_buckets(crowd: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    ways = [(mask, *way) for mask in masks for way in _refinements(mask, max_distance)]
-    table = local_frame(crowd.sparkSession, ways, StructType.fromDDL(_REFINEMENT))
-    return crowd.join(F.broadcast(table), "mask").selectExpr(
+    def ways(mask: int) -> str:
+        structs = (
+            f"struct({finer}L AS finer_mask, array({', '.join(f'{b}L' for b in skipped)}) AS skipped)"
+            for finer, skipped in _refinements(mask, max_distance)
+        )
+        return f"WHEN {mask}L THEN array({', '.join(structs)})"
+
+    return crowd.selectExpr("*", f"inline(CASE mask {' '.join(map(ways, masks))} END)").selectExpr(
         "node",
         "fingerprint",
         "finer_mask AS mask",
