@@ -21,10 +21,10 @@ _BASE = 0x9E3779B97F4A7C15
 def anchored_segments(stretches: DataFrame, length: int, with_bytes: bool) -> DataFrame:
     """The runs of consecutive windows of ``length`` bytes that share their anchor.
 
-    A stretch is the ``bytes`` of the document ``doc_id`` from ``start`` on. Each of its windows lies
-    in exactly one run, from ``start`` to before ``stop``. The anchor is a quarter as long as a
-    window; ``bucket`` is its hash and ``anchor`` its distance from ``start``. The ``bytes`` that the
-    run covers are null unless asked for.
+    A stretch is the ``bytes`` of the document ``doc_id`` from ``start`` on. Each of its windows
+    lies in exactly one run, from ``start`` to before ``stop``. The anchor is a quarter as long as a
+    window; ``bucket`` is its hash and ``anchor`` its distance from ``start``. The ``bytes`` that
+    the run covers are null unless asked for.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,8 +74,10 @@ class BytePairCodec:
         cuts = np.flatnonzero(is_cut)
         chunks = pc.dictionary_encode(arrays.cut_bytes(data, cuts))
         known = self._cache.get
-        encoded = [known(chunk) or self._encode(chunk) for chunk in chunks.dictionary.to_numpy(False)]
-        packed, bounds = arrays.flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        different = chunks.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [known(chunk) or self._encode(chunk) for chunk in different]
+        in_order = pa.array(encoded, pa.large_binary()).take(chunks.indices)
+        packed, bounds = arrays.flat_bytes(in_order)
         return arrays.cut_bytes(packed, bounds[np.searchsorted(cuts, offsets)], as_text=False)
 
     def decode_texts(self, packed: pa.Array, readable: bool = False) -> pa.Array:

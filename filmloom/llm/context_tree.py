@@ -41,7 +41,7 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
 
 def _weighted_upwards(bits: DataFrame, depth: int) -> list[DataFrame]:
-    """The nodes of each depth, root first, with the ``trust`` that their own estimate has earned."""
+    """The nodes of each depth, root first, with the ``trust`` that their own estimate earns."""
     own = _log_estimate(F.col("zeros"), F.col("ones"))
     counts = bits.groupBy(*_NODE).agg(
         F.expr("sum(trained * (1 - bit)) AS zeros"), F.expr("sum(trained * bit) AS ones")
@@ -73,7 +73,8 @@ def _mixed_downwards(levels: list[DataFrame]) -> DataFrame:
     paths = mixed(levels[0].selectExpr("*", "0D AS p_zero", "0D AS p_one", "1D AS rest"))
     for shorter, level in enumerate(levels[1:]):
         children = level.withColumn("parent", _last_bytes(shorter))
-        paths = mixed(children.join(paths.withColumnRenamed("context", "parent"), ["parent", "decision"]))
+        parents = paths.withColumnRenamed("context", "parent")
+        paths = mixed(children.join(parents, ["parent", "decision"]))
     return paths
 
 

@@ -54,7 +54,8 @@ def labelled_sample(
     ids = likely.withColumn("place", F.count("*").over(so_far)).where(
         f"place <= least({max_documents}, ceil(total * {max_share}))"
     )
-    texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(ids), "doc_id")
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    texts = texts.join(F.broadcast(ids), "doc_id")
     bytes_before = F.sum(F.octet_length("text")).over(so_far) - F.octet_length("text")
     chosen = texts.withColumn("before", bytes_before).where(F.col("before") < max_bytes)
     weight = (F.col("total") / F.count("*").over(in_class)).alias("weight")

@@ -49,7 +49,9 @@ def find_contamination(
     reported under the smallest id. Rows that share an id count as one document.
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("id"))
-    length = arrays.per_text(lambda texts: pa.array(np.diff(typed_words(texts).offsets)), "long", "text")
+    length = arrays.per_text(
+        lambda texts: pa.array(np.diff(typed_words(texts).offsets)), "long", "text"
+    )
     sized = items.withColumn("width", F.least(length, F.lit(window)))
     usable = sized.where(F.col("width") >= min(min_item_words, window))
     items, seen = measured(materialize, usable, widths=F.collect_set("width"))
@@ -78,7 +80,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
         "doc_start - start AS shift",
         "values = doc_values AS is_verbatim",
         """inline(transform(slots, (slot, n) ->
-               struct(start + n AS place, slot AS slot, values[n] AS old, doc_values[n] AS new)))""",
+               struct(start + n AS place, slot slot, values[n] AS old, doc_values[n] AS new)))""",
     )
 
     def different(value: str, condition: str) -> str:
@@ -129,7 +131,7 @@ def _windows(texts: DataFrame, widths: list[int], screen: _Screen | None = None)
                     "words": np.diff(words.offsets)[owners].astype(np.int32),
                     "start": (starts - words.offsets[owners]).astype(np.int32),
                     "template": templates.view(np.int64),
-                    "values": pa.ListArray.from_arrays(bounds, words.values[members].view(np.int64)),
+                    "values": pa.ListArray.from_arrays(bounds, words.values[members].view("i8")),
                     "slots": pa.ListArray.from_arrays(bounds, slots[members]),
                 }
                 yield pa.record_batch(columns)

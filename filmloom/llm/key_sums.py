@@ -22,7 +22,7 @@ KeysOf = Callable[[pa.Array], Iterator[tuple[np.ndarray, pa.Array | np.ndarray]]
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
-    """Each ``key``, how often it is ``seen``, and how often it is ``trained``: if ``is_training``."""
+    """Each ``key``, how often it is ``seen``, and how often ``trained``: where ``is_training``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_slices(batches):

@@ -203,7 +203,8 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     closed = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " ")
     codes, sizes = arrays.code_points(closed)
     alphabet = np.arange(codes.max() + 1, dtype=np.uint32)
-    hashes = np.where(np.char.isalpha(alphabet.view("U1")), alphabet % (2**CHARACTER_BITS - 2) + 1, 0)
+    is_letter = np.char.isalpha(alphabet.view("U1"))
+    hashes = np.where(is_letter, alphabet % (2**CHARACTER_BITS - 2) + 1, 0)
     symbols = hashes.astype(np.uint16)[codes]
     kept = symbols != 0
     kept[1:] |= symbols[:-1] != 0

@@ -2,8 +2,8 @@
 
 Each pair of blocks is a tile. In a tile, a product of int8 matrices estimates all cosines, and the
 lengths of the rounding errors bound how far off each estimate is. Only the pairs whose bounds reach
-the best ``k`` are computed in double precision. Heaps then merge the tiles' lists. No true neighbour
-can be pruned, so the result equals that of brute force.
+the best ``k`` are computed in double precision. Heaps then merge the tiles' lists. No true
+neighbour can be pruned, so the result equals that of brute force.
 """
 
 import heapq
@@ -26,7 +26,9 @@ _BOUND_SLACK = 1e-5
 # Up to this many components, every sum of int8 products is exact in single precision.
 _EXACT_IN_FLOAT32 = 2**24 // 127**2
 
-_PACKED = "width int, block int, ids binary, codes binary, scales binary, errors binary, vectors binary"
+_PACKED = (
+    "width int, block int, ids binary, codes binary, scales binary, errors binary, vectors binary"
+)
 
 
 def nearest_neighbours(
@@ -88,7 +90,8 @@ class _Block(NamedTuple):
     def unpack(packed: pa.StructScalar) -> "_Block":
         kinds = (np.int64, np.int8, np.float32, np.float32, np.float64)
         ids, codes, scales, errors, vectors = map(np.frombuffer, packed.as_py().values(), kinds)
-        return _Block(ids, codes.reshape(len(ids), -1), scales, errors, vectors.reshape(len(ids), -1))
+        shape = (len(ids), -1)
+        return _Block(ids, codes.reshape(shape), scales, errors, vectors.reshape(shape))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -161,7 +164,7 @@ def _first_of_each(groups: np.ndarray, order: np.ndarray, count: int) -> np.ndar
 
 def _merged(found: DataFrame, k: int) -> DataFrame:
     """Stream each query's finds through a heap of ``k`` entries."""
-    kinds = {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
+    kinds = dict(query_id=pa.int64(), rank=pa.int32(), vec_id=pa.int64(), score=pa.float64())
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))

@@ -50,7 +50,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the list of its ``spans``, by start and then in the order of ``KINDS``."""
+    """Each ``doc_id`` with its list of ``spans``, by start and then in the order of ``KINDS``."""
     kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("kind_no")
     span = F.struct("start", kind_no, *spans.drop("doc_id", "start").columns)
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
@@ -84,10 +84,14 @@ def _candidates(documents: DataFrame) -> DataFrame:
     texts = documents.where("doc_id IS NOT NULL").selectExpr(
         "doc_id", "make_valid_utf8(text) AS text", "text RLIKE '[0-9]' AS has_digit"
     )
-    searches = [f"if({p.requires}, regexp_extract_all(text, r'{p.regex}', 0), null)" for p in PATTERNS]
+    searches = [
+        f"if({p.requires}, regexp_extract_all(text, r'{p.regex}', 0), null)" for p in PATTERNS
+    ]
     found = texts.selectExpr("*", f"posexplode(array({', '.join(searches)})) AS (pattern, matches)")
     gaps = by_pattern([f"split(text, r'{pattern.regex}')" for pattern in PATTERNS])
-    split = found.where("size(matches) > 0").selectExpr("doc_id", "pattern", "matches", f"{gaps} gaps")
+    split = found.where("size(matches) > 0").selectExpr(
+        "doc_id", "pattern", "matches", f"{gaps} gaps"
+    )
     each = split.selectExpr("*", "posexplode(matches) AS (n, value)").selectExpr(
         "doc_id",
         "pattern",
@@ -110,7 +114,9 @@ def _candidates(documents: DataFrame) -> DataFrame:
 
 def _with_votes(candidates: DataFrame) -> DataFrame:
     """Votes and features in place of the values, so no personal data is stored along the way."""
-    checked = candidates.selectExpr("*", "regexp_replace(value, '[^0-9]', '') AS digits").selectExpr(
+    checked = candidates.selectExpr(
+        "*", "regexp_replace(value, '[^0-9]', '') AS digits"
+    ).selectExpr(
         "*", f"{by_pattern([pattern.is_well_formed for pattern in PATTERNS])} AS is_well_formed"
     )
     return checked.selectExpr(

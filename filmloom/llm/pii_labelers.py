@@ -25,6 +25,9 @@ IMPERSONAL_WORDS = """
 MAIL_PROVIDERS = "aol|gmail|gmx|hotmail|icloud|outlook|proton|protonmail|yahoo"
 ROLE_MAILBOXES = "admin|contact|info|no-?reply|sales|support|webmaster"
 
+# The last words of English street names.
+STREET_TYPES = "Ave|Avenue|Boulevard|Drive|Lane|Rd|Road|Street"
+
 # Forms of address, and other words that lead up to a name.
 NAME_LEADS = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear|Contact|Patient|Signed|Name"
 
@@ -37,7 +40,8 @@ _LUHN_SUM = """aggregate(
     transform(split(reverse(digits), ''), (digit, place) -> int(digit) * (1 + place % 2)),
     0, (total, term) -> total + term % 10 + int(term > 9))"""
 _IBAN_REMAINDER = """aggregate(
-    transform(split(replace(substr(value, 5) || left(value, 4), ' '), ''), c -> int(conv(c, 36, 10))),
+    transform(split(replace(substr(value, 5) || left(value, 4), ' '), ''),
+                  letter -> int(conv(letter, 36, 10))),
     0, (rest, n) -> (rest * if(n > 9, 100, 10) + n) % 97)"""
 
 
@@ -82,7 +86,7 @@ PATTERNS = (
         r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
         requires="has_digit",
         cues="address|client|from|host|ip",
-        is_well_formed="forall(split(value, '[.]'), part -> (try_cast(part AS int) <= 255) <=> true)",
+        is_well_formed="forall(split(value, '[.]'), n -> (try_cast(n AS int) <= 255) <=> true)",
         is_impersonal="value RLIKE '^(0|10|127|192[.]168)[.]'",
         is_strict=True,
     ),
@@ -143,14 +147,15 @@ PATTERNS = (
     ),
     Pattern(
         "address",
-        rf"[0-9]{{1,5}}+(?: {_CAPITALIZED}){{1,3}} (?:Ave|Avenue|Boulevard|Drive|Lane|Rd|Road|Street)\b",
+        rf"[0-9]{{1,5}}+(?: {_CAPITALIZED}){{1,3}} (?:{STREET_TYPES})\b",
         requires="has_digit",
         cues="address|deliver|lives|living|resides|ship",
         is_listed="true",
     ),
     Pattern(
         "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!{NAME_LEADS})(?: {_CAPITALIZED}){{1,2}}+",
+        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!{NAME_LEADS})"
+        rf"(?: {_CAPITALIZED}){{1,2}}+",
         requires="true",
         cues=rf"(?:{NAME_LEADS})(?=(?: is|[.:,])? $)",
         is_listed=_any_word(GIVEN_NAMES),
@@ -162,12 +167,13 @@ KINDS = tuple(dict.fromkeys(pattern.kind for pattern in PATTERNS))
 
 
 def by_pattern(values: list[str]) -> str:
-    """SQL that picks among one expression for each of the ``PATTERNS``, by the column ``pattern``."""
-    return f"CASE pattern {' '.join(f'WHEN {n} THEN {value}' for n, value in enumerate(values))} END"
+    """SQL that picks one expression for each of the ``PATTERNS``, by the column ``pattern``."""
+    cases = " ".join(f"WHEN {number} THEN {value}" for number, value in enumerate(values))
+    return f"CASE pattern {cases} END"
 
 
 class Labeler(NamedTuple):
-    """SQL for a vote (1 personal, -1 not, 0 no opinion), and a first guess at how often it is right."""
+    """SQL for a vote (1 personal, -1 not, 0 no opinion), and a guess at how often it is right."""
 
     vote: str
     presumed_reliability: float

@@ -80,7 +80,8 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's probability of being toxic. A fifth of the labels is held out of learning."""
     documents, held_out = read_documents(spark, corpus_dir), in_fold(0, folds=5)
     model = fit_toxicity_model(documents, read_table(spark, corpus_dir, "labels").where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    score = model.score("text").alias("score")
+    scored = documents.select("doc_id", held_out.alias("held_out"), score)
     return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
 
 
@@ -103,7 +104,7 @@ def repeated_bytes(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """What the record of each page says, after writing all to web archives and reading them back."""
+    """What each page's record says, after writing all to web archives and reading them back."""
     location = scratch_folder(spark, "warc")
     write_warc(read_table(spark, corpus_dir, "pages"), location, captured_at=datetime.now(UTC))
     records = read_warc(spark, location)

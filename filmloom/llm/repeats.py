@@ -58,7 +58,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, max_bucket: int = 50
         f"concat(array(0), transform(windows, run -> run.stop + {length - 1}))",
         "concat(windows.start, array(length(bytes)))",
     )
-    pieces = "transform(kept, part -> string(substring(bytes, part.start + 1, part.stop - part.start)))"
+    pieces = "transform(kept, it -> string(substring(bytes, it.start + 1, it.stop - it.start)))"
     return repeated.selectExpr("doc_id", "bytes", f"{kept} AS kept").selectExpr(
         "doc_id",
         "cast(length(bytes) AS long) AS n_bytes",
@@ -92,7 +92,8 @@ def _windows_with_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     owners = [F.min(name).alias(name) for name in ("doc_id", "start", "stop")]
     alone = segments.groupBy("bucket").agg(F.count("*").alias("uses"), *owners).where("uses = 1")
     everything = _ranges("array(0)", f"array({2**31 - 1})")
-    return _per_document(alone).selectExpr("doc_id", f"{_without(everything, 'ranges')} AS doubtful")
+    doubtful = _without(everything, "ranges")
+    return _per_document(alone).selectExpr("doc_id", f"{doubtful} AS doubtful")
 
 
 def _with_doubts(texts: DataFrame, doubtful: DataFrame, length: int) -> DataFrame:
@@ -202,7 +203,9 @@ def _unique_runs(segments: pa.RecordBatch, bucket_sizes: np.ndarray, length: int
     return pa.record_batch({"doc_id": ids, "start": places[::2], "stop": places[1::2]})
 
 
-def _suffixes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, direction: int) -> np.ndarray:
+def _suffixes(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, direction: int
+) -> np.ndarray:
     steps = np.arange(sizes.max() + 1)
     symbols = data.take(starts[:, None] + direction * steps, mode="clip").astype(np.int16) + 1
     return symbols * (steps < sizes[:, None])

@@ -96,7 +96,7 @@ def close_pairs(distinct: DataFrame, max_distance: int, max_bucket: int = 256) -
 def _in_finer_buckets(crowd: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     def ways(mask: int) -> str:
         structs = (
-            f"struct({finer}L AS finer_mask, array({', '.join(f'{b}L' for b in skipped)}) AS skipped)"
+            f"struct({finer}L finer_mask, array({', '.join(f'{b}L' for b in skipped)}) skipped)"
             for finer, skipped in _refinements(mask, max_distance)
         )
         return f"WHEN {mask}L THEN array({', '.join(structs)})"

@@ -28,7 +28,9 @@ def default_codec() -> BytePairCodec:
     return BytePairCodec(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-def run_stages(spark: SparkSession, corpus_dir: str, stages: Iterable[tuple[str, Stage]]) -> DataFrame:
+def run_stages(
+    spark: SparkSession, corpus_dir: str, stages: Iterable[tuple[str, Stage]]
+) -> DataFrame:
     """Apply named stages to the corpus, storing each result as Parquet in the shared folder."""
     documents = read_documents(spark, corpus_dir)
     for _, stage in stages:
@@ -67,6 +69,6 @@ def mask_pii(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, documents: DataFrame, corpus_dir: str) -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens``, the packed ``ids``, and the text ``decoded`` again."""
+    """For each row: ``doc_id``, ``n_tokens``, the packed ``ids``, and their ``decoded`` text."""
     coded = documents.select("doc_id", default_codec().round_trip("text").alias("coded"))
     return coded.selectExpr("doc_id", f"length(coded.ids) DIV {ID_BYTES} AS n_tokens", "coded.*")

@@ -72,7 +72,8 @@ class Landmarks:
         for numbers, features, weights in _shared(words, self._features):
             repeats = self._holders[features]
             partners = arrays.spans(starts[features], repeats)
-            places = np.repeat(sentence_of[numbers] * self._count, repeats) + self._numbers[partners]
+            places = np.repeat(sentence_of[numbers] * self._count, repeats)
+            places += self._numbers[partners]
             np.add.at(cells, places, np.repeat(weights, repeats) * self._weights[partners])
         return cells.reshape(sentences, self._count)
 

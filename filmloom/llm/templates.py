@@ -71,7 +71,8 @@ class Words(NamedTuple):
 
 def typed_words(texts: pa.Array) -> Words:
     """A word is a run of letters, or of digits with their inner points and commas."""
-    data, offsets = arrays.flat_bytes(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pN\pM]", " "))
+    without_wide_marks = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pN\pM]", " ")
+    data, offsets = arrays.flat_bytes(without_wide_marks)
     classes = np.frombuffer(bytearray(data).translate(_BYTE_CLASSES), np.uint8)
     digits = np.flatnonzero(classes == _DIGIT)
     between = digits[:-1][np.diff(digits) == 2] + 1

@@ -196,7 +196,9 @@ def _evidence(texts: pa.Array, score_words: ScoreWords, bias: float) -> np.ndarr
 
 def _calibration(sample: DataFrame, score_words: ScoreWords, bias: float) -> np.ndarray:
     evidence_of = partial(_evidence, score_words=score_words, bias=bias)
-    column = arrays.per_text(lambda texts: pa.array(list(evidence_of(texts))), "array<double>", "text")
+    column = arrays.per_text(
+        lambda texts: pa.array(list(evidence_of(texts))), "array<double>", "text"
+    )
     rows = sorted(sample.select(column, "label", "weight").collect())
     evidence, labels, weights = map(np.array, zip(*rows, strict=True))
     return fit_logistic(evidence, labels, 10 * weights / weights.mean())

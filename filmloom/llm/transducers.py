@@ -59,7 +59,7 @@ class WordEncoder:
             done += place
 
     def _merge(self, tokens: list[int | None]) -> list[int]:
-        """Merge by rank, leftmost first. A token stays where it starts; returns where each stops."""
+        """Merge by rank, leftmost first. Tokens stay where they start; returns where they stop."""
         size, rank_of = len(tokens), self._ranks.get
         stops, previous = list(range(1, size + 2)), list(range(-1, size))
         ranks = enumerate(map(rank_of, pairwise(tokens)))

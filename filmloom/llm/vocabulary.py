@@ -36,7 +36,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
-        """Read a file on this machine. Raises ``ValueError`` for settings that are not supported."""
+        """Read a file on this machine. Raises ``ValueError`` for unsupported settings."""
         file = json.loads(Path(path).read_text(encoding="utf-8"))
         model, added = file["model"], file["added_tokens"]
         normalizers = _steps(file["normalizer"], "normalizers")
@@ -80,13 +80,18 @@ class Vocabulary:
                 yield self.special_ids[part]
                 continue
             for step in self.normalizers:
-                # Letters are lowered one by one, so a sigma never takes its final form.
-                is_lowering = step == "Lowercase"
-                part = part.replace("Σ", "σ").lower() if is_lowering else unicodedata.normalize(step, part)
+                part = _normalized(step, part)
             for word in self.word_pattern.finditer(part):
                 yield word[0].encode()
 
 
+def _normalized(step: str, text: str) -> str:
+    if step == "Lowercase":
+        # Letters are lowered one by one, so a sigma never takes its final form.
+        return text.replace("Σ", "σ").lower()
+    return unicodedata.normalize(step, text)
+
+
 def _byte_letters() -> list[str]:
     """The printable character that spells each byte in the names of tokens."""
     stand_ins = iter(range(256, 512))
@@ -99,7 +104,7 @@ def _steps(setting: dict | None, members: str) -> list[dict]:
 
 def _word_pattern(steps: list[dict]) -> str:
     match steps:
-        case [{"type": "ByteLevel", "add_prefix_space": False} as step] if step.get("use_regex", True):
+        case [{"type": "ByteLevel", "add_prefix_space": False} as it] if it.get("use_regex", True):
             return _BYTE_LEVEL_WORDS
         case [
             {"type": "Split", "pattern": {"Regex": words}, "behavior": "Removed", "invert": True},

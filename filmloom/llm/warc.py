@@ -113,7 +113,8 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     )
     shared = materialize(firsts.where("refers_to < last"))
     linked = spread_join(digests, shared, ["digest"], left_id=["page_id"])
-    return materialize(linked.where("page_id != refers_to").select("page_id", "refers_to").distinct())
+    revisits = linked.where("page_id != refers_to").select("page_id", "refers_to")
+    return materialize(revisits.distinct())
 
 
 def _page_record(

@@ -128,5 +128,6 @@ def _verify(fields: dict[str, str], name: str, data: bytes) -> None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         raise WarcError(f"{name} uses the unknown algorithm {algorithm}")
     digest = hashlib.new(algorithm, data).digest()
-    if stated.rstrip("=") not in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()):
+    in_base_32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    if stated.rstrip("=") not in (in_base_32, digest.hex()):
         raise WarcError(f"{name} does not match")

@@ -44,7 +44,9 @@ def merged(symbols: tuple, merges: list) -> list[str]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4)
+)
 def test_awkward_texts_encode_and_decode_as_in_the_library(pair, texts):
     codec, library = pair
     packed = codec.encode_texts(pa.array(texts))
@@ -57,7 +59,9 @@ def test_columns_handle_odd_rows_and_words_far_longer_than_the_buffer(spark, pai
     one_word = prose(1, 9000).replace(" ", "").replace(".", "")
     texts = [*ODD_TEXTS, prose(2, 60_000), one_word, "a" * 20_001, "=-" * 5000, "日本" * 3000]
     coded = documents(spark, texts).select(
-        "doc_id", codec.round_trip("text").alias("both"), codec.decode(codec.encode("text")).alias("again")
+        "doc_id",
+        codec.round_trip("text").alias("both"),
+        codec.decode(codec.encode("text")).alias("again"),
     )
     found = by_id(coded)
     for n, text in enumerate(texts):

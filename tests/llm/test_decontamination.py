@@ -11,7 +11,9 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Ann", "3", "miles", "Bob", "Ann", "12", "Bob")
 SHORT = "Which river runs through ancient Zorvia?"
 NUMBERS = "2 3 5 7 11 13 17 19 23 29 31 37 41 43"
-ITEMS = [(1, ORIGINAL), (2, ORIGINAL), (3, SHORT), (4, NUMBERS), (5, "Too short"), (6, None), (7, "")]
+ITEMS = [
+    (1, ORIGINAL), (2, ORIGINAL), (3, SHORT), (4, NUMBERS), (5, "Too short"), (6, None), (7, "")
+]
 
 SPOILED = {
     "verbatim": (ORIGINAL, 1),

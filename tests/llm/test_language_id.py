@@ -20,7 +20,9 @@ def verdicts(spark, identifier, texts) -> list[dict]:
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [(n, prose(n, 80, KNOWN[n % 3]), KNOWN[n % 3]) for n in range(150)]
-    rows += [(200, None, "north"), (201, "123", "digits"), (202, prose(0, 80, "west"), None), rows[0]]
+    rows += [
+        (200, None, "north"), (201, "123", "digits"), (202, prose(0, 80, "west"), None), rows[0]
+    ]
     return fit_language_identifier(with_clashes(frame(spark, LABELLED, rows)))
 
 
@@ -38,7 +40,9 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, identif
         spark, identifier, [prose(1, 200, "west"), "日本語の文章" * 50, None, "", "12 + 3!"]
     )
     assert foreign["rejected"] and script["rejected"] and foreign["language"] in KNOWN
-    assert bare == [{"language": "und", "confidence": 0, "cross_entropy": None, "rejected": True}] * 3
+    assert bare == [
+        {"language": "und", "confidence": 0, "cross_entropy": None, "rejected": True}
+    ] * 3
 
 
 def test_probabilities_add_up_to_one_after_seen_and_unseen_contexts(identifier):
@@ -65,4 +69,6 @@ def test_a_sample_is_bounded_per_label_in_documents_and_in_bytes(spark):
     rows = [(n, "x" * (100 if n % 3 else 1), "long" if n % 3 else "short") for n in range(3000)]
     table = frame(spark, "doc_id long, text string, label string", rows)
     sample = labelled_sample(table, table, max_documents=50, max_bytes=1000)
-    assert tuples(sample.groupBy("label", "weight").count()) == [("long", 200, 10), ("short", 20, 50)]
+    assert tuples(sample.groupBy("label", "weight").count()) == [
+        ("long", 200, 10), ("short", 20, 50)
+    ]

@@ -29,7 +29,9 @@ def test_neighbours_are_exact_among_copies_near_ties_and_odd_vectors(spark, bloc
     rng = np.random.default_rng(0)
     closer_than_int8_can_tell = rng.normal(size=12) + 1e-4 * rng.normal(size=(60, 12))
     copies, extremes = [rng.normal(size=12)] * 70, rng.normal(size=(2, 12)) * [[1e300], [1e-300]]
-    usable = np.concatenate([rng.normal(size=(80, 12)), closer_than_int8_can_tell, copies, extremes])
+    usable = np.concatenate(
+        [rng.normal(size=(80, 12)), closer_than_int8_can_tell, copies, extremes]
+    )
     vectors = dict(enumerate([*usable.tolist(), [1.0, 2.0], [2.0, 1.0], [-1.0, 0.0]]))
     unusable = [None, [], [0.0] * 12, *([1.0] * 11 + [x] for x in (None, math.nan, -math.inf))]
     rows = [*vectors.items(), (3, vectors[3]), (None, vectors[0]), *enumerate(unusable, start=300)]

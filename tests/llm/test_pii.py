@@ -12,7 +12,9 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import records, tuples
 
 CARD = "4111 1111 1111 1111"
-FRAGMENTS = [*"@.-+ (é🙂\n", "a", "b.c", "x@y.z", "1", "256", "0007", "1.2.3.4", CARD, "+1 555 010 0199"]
+FRAGMENTS = [
+    *"@.-+ (é🙂\n", "a", "b.c", "x@y.z", "1", "256", "0007", "1.2.3.4", CARD, "+1 555 010 0199"
+]
 
 
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
@@ -40,7 +42,9 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
 def test_strict_spans_are_those_of_the_plain_patterns(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 14))) for _ in range(3000)]
-    texts += [*ODD_TEXTS, "a@b.c_d@e.f", f"1.2.3.{'0' * 30}4", f"1.2.3.{'9' * 30}", "0" * 14, "0" * 20]
+    texts += [
+        *ODD_TEXTS, "a@b.c_d@e.f", f"1.2.3.{'0' * 30}4", f"1.2.3.{'9' * 30}", "0" * 14, "0" * 20
+    ]
     rows = documents(spark, texts)
     found = find_personal_data(rows.union(rows.where("doc_id < 50"))).where("is_strict")
     expected = [(n, *span) for n, text in enumerate(texts) for span in strict_spans(text or "")]
@@ -72,7 +76,9 @@ def test_votes_add_spans_that_no_strict_pattern_finds(spark):
 
 
 def test_masking_replaces_spans_and_nothing_else_however_long_the_text(spark):
-    filler, endless = prose(0, 40_000, "south"), f"{'1 ' * 200_000}{'a' * 300_000} @b{'.c' * 50_000}"
+    filler, endless = prose(
+        0, 40_000, "south"
+    ), f"{'1 ' * 200_000}{'a' * 300_000} @b{'.c' * 50_000}"
     masked = {
         "é🙂 x@y.z, 10.0.0.1 ü": "é🙂 [EMAIL], [IP] ü",
         "1.2.3.4@host.example": "[EMAIL]",
@@ -97,4 +103,6 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     truth = rng.choice([-1, 1], size=(20_000, 1))
     cast = np.where(rng.random((20_000, 4)) < true, truth, -truth) * (rng.random((20_000, 4)) < 0.7)
     votes, counts = np.unique(cast, axis=0, return_counts=True)
-    assert estimate_reliabilities(votes, counts, np.full(4, 0.7))[0] == pytest.approx(true, abs=0.02)
+    assert estimate_reliabilities(votes, counts, np.full(4, 0.7))[0] == pytest.approx(
+        true, abs=0.02
+    )

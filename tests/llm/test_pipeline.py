@@ -15,7 +15,9 @@ ITEM = prose(777, 25)
 
 @pytest.fixture
 def corpus(spark, tmp_path):
-    frame(spark, "item_id long, text string", [(0, ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(spark, "item_id long, text string", [(0, ITEM)]).write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     return str(tmp_path)
 
 

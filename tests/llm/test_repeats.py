@@ -35,7 +35,9 @@ def brute_force(texts: list[str | None], length: int) -> dict[int, dict]:
 
 
 @pytest.mark.parametrize(("length", "max_bucket"), [(1, 500), (13, 500), (13, 2)])
-def test_dense_repeats_are_found_across_blocks_and_split_buckets(spark, monkeypatch, length, max_bucket):
+def test_dense_repeats_are_found_across_blocks_and_split_buckets(
+    spark, monkeypatch, length, max_bucket
+):
     monkeypatch.setattr(anchors, "BLOCK_WINDOWS", 97)
     rng = random.Random(length)
     texts = ["".join(rng.choices("aab", k=rng.randrange(90))) for _ in range(60)]
@@ -47,7 +49,9 @@ def test_dense_repeats_are_found_across_blocks_and_split_buckets(spark, monkeypa
 def test_shared_passages_go_from_exactly_the_length_on(spark):
     passage, long_text = prose(0, 300), prose(1, 20_000, "south")
     texts = [f"{prose(n, 70)}{passage[: 385 + n]}{prose(-n, 70, 'east')}" for n in range(2, 40)]
-    texts += [f"{n}{passage[500:899]}{n}" for n in (1, 2)] + [f"{n}{passage[900:1300]}{n}" for n in (1, 2)]
+    texts += [f"{n}{passage[500:899]}{n}" for n in (1, 2)] + [
+        f"{n}{passage[900:1300]}{n}" for n in (1, 2)
+    ]
     texts += [long_text + long_text[5000:5600], *[prose(50, 200)] * 30]
     assert by_id(remove_repeats(documents(spark, texts), max_bucket=8)) == brute_force(texts, 400)
 
@@ -68,4 +72,6 @@ def test_suffixes_are_sorted_rightly_even_if_hashes_often_collide(modulus):
         for start, stop in pairwise(np.cumsum([0, *sizes])):
             expected = sorted(rows[start:stop])
             assert [rows[n] for n in order[start:stop]] == expected
-            assert list(common[start:stop]) == [-1, *map(len, map(commonprefix, pairwise(expected)))]
+            assert list(common[start:stop]) == [
+                -1, *map(len, map(commonprefix, pairwise(expected)))
+            ]

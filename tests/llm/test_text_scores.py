@@ -21,7 +21,7 @@ def words(text: str | None) -> list[bytes]:
 
 
 def decisions(text: str | None) -> list[tuple[str, bytes, int]]:
-    """For each bit: the bits before it in its byte, the bytes before that, newest first; the bit."""
+    """For each bit: the bits before it in its byte, earlier bytes, newest first; the bit."""
     data = b"\xff" * DEPTH + b" ".join(words(text)) + b"\xff"
     return [
         (f"{data[n]:08b}"[:place], data[n - DEPTH : n][::-1], int(f"{data[n]:08b}"[place]))
@@ -44,9 +44,13 @@ def weighted(events: list[tuple[bytes, int]], depth: int = 0) -> Fraction:
 @pytest.mark.parametrize("max_sent_keys", [12, 2**19])
 def test_scores_follow_the_definitions_whatever_is_joined(spark, monkeypatch, max_sent_keys):
     monkeypatch.setattr(arrays, "SLICE_BYTES", 50)
-    texts = [*(prose(n, 12) for n in range(6)), *ODD_TEXTS, "SK  \n Ul É ", *["w" * 70] * 2, "w" * 71]
+    texts = [
+        *(prose(n, 12) for n in range(6)), *ODD_TEXTS, "SK  \n Ul É ", *["w" * 70] * 2, "w" * 71
+    ]
     training = [text for n, text in enumerate(texts) if n % 3]
-    found = by_id(score_texts(documents(spark, texts), F.expr("doc_id % 3 > 0"), DEPTH, max_sent_keys))
+    found = by_id(
+        score_texts(documents(spark, texts), F.expr("doc_id % 3 > 0"), DEPTH, max_sent_keys)
+    )
 
     counts = Counter(token for text in training for token in [*words(text), None])
     seen = [decision for text in training for decision in decisions(text)]

@@ -64,14 +64,18 @@ def test_sentences_undo_disguises_and_hold_each_word_once():
 
 
 def test_insults_are_learned_from_document_labels_and_found_in_disguise(spark):
-    texts = [with_words(n, random.Random(n).choices(INSULTS, k=3 * (n % 4 == 0))) for n in range(240)]
+    texts = [
+        with_words(n, random.Random(n).choices(INSULTS, k=3 * (n % 4 == 0))) for n in range(240)
+    ]
     labels = [*((n, int(n % 4 == 0)) for n in range(244)), (245, None), (999, 1), (None, 1)]
     model = fit_toxicity_model(documents(spark, texts + ODD_TEXTS), frame(spark, LABEL, labels))
 
     disguises = ["NITWIT", "n.i.t.w.i.t", "d i m b u l b", "blocckhead", "dimxbulb", "b-lockhe4ad"]
     toxic = [with_words(500 + n, [word] * 3) for n, word in enumerate(disguises)]
     toxic.append(f"{prose(0, 30_000)} {with_words(1, INSULTS * 20)}")
-    clean = [*(prose(600 + n, 10 * n) for n in range(30)), prose(0, 30_000), "z" * 100_000, *ODD_TEXTS]
+    clean = [
+        *(prose(600 + n, 10 * n) for n in range(30)), prose(0, 30_000), "z" * 100_000, *ODD_TEXTS
+    ]
     found = scores(spark, model, toxic + clean)
     assert [score >= 0.5 for score in found] == [True] * len(toxic) + [False] * len(clean)
     assert all(0 <= score <= 1 for score in found)

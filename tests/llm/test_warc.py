@@ -13,25 +13,32 @@ from tests.support import frame, tuples
 
 PAGE = "page_id long, url string, html string"
 CAPTURED = datetime(2025, 1, 2, tzinfo=UTC)
-RECORD = format_record({"WARC-Type": "resource", "WARC-Payload-Digest": sha1_label(b"hello")}, b"hello")
+RECORD = format_record(
+    {"WARC-Type": "resource", "WARC-Payload-Digest": sha1_label(b"hello")}, b"hello"
+)
 
 
 def test_pages_come_back_whole_and_copies_revisit_the_first(spark, tmp_path):
     looks_like_a_record = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\0"
-    pages = {9: "same text", 4: "same text", 5: None, 6: "", 7: looks_like_a_record, 8: "ab" * 9_000_000}
+    pages = {
+        9: "same text", 4: "same text", 5: None, 6: "", 7: looks_like_a_record, 8: "ab" * 9_000_000
+    }
     urls = {4: "http://a.example/ä b\r\nWARC-Type: fake", 9: "http://b.example/?q=1"}
     rows = with_clashes(frame(spark, PAGE, [(n, urls.get(n), html) for n, html in pages.items()]))
     write_warc(rows, str(tmp_path / "new folder"), CAPTURED)
 
     found = by_id(read_warc(spark, str(tmp_path / "new folder")), "page_id")
-    assert found == by_id(read_warc(spark, str(tmp_path / "new folder"), max_loaded_bytes=0), "page_id")
+    assert found == by_id(
+        read_warc(spark, str(tmp_path / "new folder"), max_loaded_bytes=0), "page_id"
+    )
     assert {n: row["refers_to"] for n, row in found.items()} == dict.fromkeys(pages) | {9: 4, 6: 5}
     for n, row in found.items():
         payload, is_revisit = (pages[n] or "").encode(), n in (6, 9)
         assert row["record_type"] == ("revisit" if is_revisit else "response")
         assert row["payload"] == (b"" if is_revisit else payload)
         assert row["payload_bytes"] == len(payload)
-    assert found[5]["payload_digest"] == found[6]["payload_digest"] == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+    digest_of_nothing = "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+    assert found[5]["payload_digest"] == found[6]["payload_digest"] == digest_of_nothing
     assert dict(found[9]["fields"])["warc-refers-to"] == dict(found[4]["fields"])["warc-record-id"]
     assert found[4]["url"] == "http://a.example/%C3%A4%20b%0D%0AWARC-Type:%20fake"
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*/*.warc.gz"))
@@ -39,7 +46,9 @@ def test_pages_come_back_whole_and_copies_revisit_the_first(spark, tmp_path):
 
 
 def test_small_payloads_repeated_rows_and_rows_without_ids_are_responses(spark, tmp_path):
-    rows = [(1, "u", "ab"), (2, "u", "ab"), *[(3, "u", "abc")] * 2, (4, "u", "abc"), (None, "u", "abc")]
+    rows = [
+        (1, "u", "ab"), (2, "u", "ab"), *[(3, "u", "abc")] * 2, (4, "u", "abc"), (None, "u", "abc")
+    ]
     write_warc(frame(spark, PAGE, rows), str(tmp_path / "a"), CAPTURED, min_revisit_bytes=3)
     found = tuples(read_warc(spark, str(tmp_path / "a")), "page_id", "refers_to")
     assert found == [(None, None), (1, None), (2, None), (3, None), (3, None), (4, 3)]
@@ -53,7 +62,9 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_offsets_point_at_the_members():
     member = gzip.compress(RECORD)
     records = list(read_records(io.BytesIO(member * 500)))
-    assert [(r.offset, r.payload) for r in records] == [(n * len(member), b"hello") for n in range(500)]
+    assert [(r.offset, r.payload) for r in records] == [
+        (n * len(member), b"hello") for n in range(500)
+    ]
 
 
 @pytest.mark.parametrize(
