@@ -1,5 +1,6 @@
 """Small file operations through the session's Hadoop file systems."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -65,3 +66,11 @@ class Folder:
 
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")
+
+
+def landed_files(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
+    """The files that Spark's readers would find in a folder; none if it does not exist yet."""
+    if not Folder(spark, location).exists(""):
+        return []
+    listing = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return sorted(map(unquote, listing.inputFiles()))

@@ -1,8 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they survive lost executors."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +16,8 @@ from filmloom.storage.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The scratch folders that this process has handed out.
-_own_folders: list[tuple[SparkSession, str]] = []
+# The scratch folders that were handed out inside the innermost ``tidy_scratch`` block.
+_own_folders: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("own_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="filmloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -34,22 +38,24 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that nobody has used yet."""
     location = f"{shared_folder(spark)}/filmloom/{purpose}-{uuid4().hex}"
-    _own_folders.append((spark, location))
+    _own_folders.get([]).append((spark, location))
     return location
 
 
 @contextmanager
 def tidy_scratch() -> Iterator[None]:
-    """On leaving, remove the scratch folders that this process made inside the block.
+    """On leaving, remove the scratch folders that the block made, also through ``run_together``.
 
-    Frames that read from them must have been used by then, in all threads.
+    Frames that read from them must have been used by then. Other threads keep their folders.
     """
-    earlier = len(_own_folders)
+    made = []
+    token = _own_folders.set(made)
     try:
         yield
     finally:
-        while len(_own_folders) > earlier:
-            Folder(*_own_folders.pop()).remove()
+        _own_folders.reset(token)
+        for spark, location in made:
+            Folder(spark, location).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -9,15 +9,15 @@ never touched again, and a numbered manifest lists the parts that make up each v
 A writer prepares a ``Draft`` and publishes it as the next number. Each number can be taken once,
 so of two overlapping writers one fails, and a writer that dies leaves only unlisted files.
 
-An upsert writes just its batch, so it costs the same however large the table is. Readers lay these
-changes over the older rows until ``compact`` folds them in.
+An upsert or deletion writes just its batch, so it costs the same however large the table is.
+Readers lay these changes over the older rows, which are rewritten once the changes are a real share
+of them.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from itertools import groupby
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -25,12 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmloom.frames import local_frame, measured, union_all
+from filmloom.frames import estimated_bytes, local_frame, measured, union_all
 from filmloom.operators import merge
+from filmloom.operators.ranking import latest_per_key
 from filmloom.storage.files import Folder
 
-# A table is compacted at the latest when it has more upserts pending than this.
+# Beyond this many pending changes, or appended parts, a table's small ones are merged.
 MAX_CHANGES = 16
+MAX_PARTS = 64
+
+# Changes are worth a rewrite of the whole table once they have this share of its size.
+COMPACTION_SHARE = 0.1
 
 _MANIFEST = "manifest.json"
 
@@ -44,11 +49,13 @@ class PublishConflict(RuntimeError):
 
 
 class Part(NamedTuple):
-    """A file or folder of rows, with the range of the table's ``grows_by`` value if known."""
+    """A file or folder of rows, with their number and their range of ``grows_by`` if known."""
 
     location: str
     low: Any = None
     high: Any = None
+    rows: int | None = None
+    is_deletion: bool = False
 
     def overlaps(self, low: Any, high: Any = None) -> bool:
         """Whether the part may hold values in that range; ``None`` leaves an end open."""
@@ -134,27 +141,46 @@ class Table:
         version = version or self.head()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.location}")
-        changes = [self.scan(version.schema, [part]) for part in version.changes]
-        return merge.upsert(self.scan(version.schema, version.parts), changes, version.key)
+        stored = self.scan(version.schema, version.parts)
+        if not version.changes:
+            return stored
+        changes = [self.layer(version.schema, [part]) for part in version.changes]
+        merged = merge.upsert(stored.withColumn("_gone", F.lit(False)), changes, version.key)
+        return merged.where("NOT _gone").drop("_gone")
+
+    def written_since(self, older: Version) -> DataFrame:
+        """At least those of a keyed table's current rows that differ from an older version's."""
+        head = self.head()
+        if not _continues(head, older):
+            return self.read(head)
+        return self.read(Version(0, head.schema, head.key, (), head.changes[len(older.changes) :]))
 
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of several ascending versions of a keyed table, in one pass.
 
         A row that they share is read once, and lists their numbers as ``versions``.
         """
-        eras = []
-        for parts, sharing in groupby(versions, lambda version: version.parts):
-            numbers, layers = [], []
-            for version in sharing:
-                for layer in [parts, *([part] for part in version.changes)][len(layers) :]:
-                    place = [f"{len(layers)} AS _layer", f"{len(numbers)} AS _since"]
-                    layers.append(self.scan(version.schema, layer).selectExpr("*", *place))
-                numbers.append(version.number)
+        eras, rows = [], []
+        for version in versions:
+            if not eras or not _continues(version, eras[-1][-1]):
+                eras.append([])
+            eras[-1].append(version)
+        for era in eras:
+            layers = []
+            for since, version in enumerate(era):
+                for parts in [version.parts, *([part] for part in version.changes)][len(layers) :]:
+                    place = [f"{len(layers)} AS _layer", f"{since} AS _since"]
+                    layers.append(self.layer(version.schema, parts).selectExpr("*", *place))
             in_order, since = Window.partitionBy(*self.key).orderBy("_layer"), F.col("_since")
-            lifetime = F.lead(since, 1, len(numbers)).over(in_order) - since
-            holding = F.slice(F.lit(numbers), since + 1, lifetime)
-            eras.append(union_all(layers).withColumn("versions", holding))
-        return union_all(eras).drop("_layer", "_since")
+            lifetime = F.lead(since, 1, len(era)).over(in_order) - since
+            holding = F.slice(F.lit([version.number for version in era]), since + 1, lifetime)
+            rows.append(union_all(layers).withColumn("versions", holding))
+        return union_all(rows).where("NOT _gone").drop("_layer", "_since", "_gone")
+
+    def layer(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        """Like ``scan``, with ``_gone`` telling whether the parts list deleted keys."""
+        is_deletion = any(part.is_deletion for part in parts)
+        return self.scan(schema, parts).withColumn("_gone", F.lit(is_deletion))
 
     def scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
         """The rows in some parts, as they were written."""
@@ -200,10 +226,10 @@ class Table:
             draft.publish()
         return written, found
 
-    def compact(self) -> None:
-        """Fold pending upserts into the stored rows, so that readers need no join."""
+    def compact(self, min_share: float = 0) -> None:
+        """Fold pending changes of that share of the table into it, so that readers need no join."""
         draft = self.draft()
-        if draft.changes:
+        if draft.changes and draft.changed_share() >= min_share:
             draft.replace(draft.read())
             draft.publish()
 
@@ -280,12 +306,27 @@ class Draft:
         self.schema, self.parts, self.changes = self.table.schema, [], []
         return self.write(rows, **measures)
 
-    def take_out(self, low: Any) -> DataFrame:
-        """Unlist the parts in which ``grows_by`` may reach ``low``, and return all their rows."""
-        taken = [part for part in self.parts if part.overlaps(low)]
-        self.parts = [part for part in self.parts if not part.overlaps(low)]
+    def revise(self, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` in the place of a keyed table's ``old`` rows, writing only differences."""
+        key, names = list(self.base.key), self.schema.names
+        self._fit(new)
+        before = old.select(*key, F.struct(*names).alias("_old"))
+        compared = before.join(new.select(*names, F.struct(*names).alias("_new")), key, "full")
+        differences = compared.where("NOT _old <=> _new")
+        self._write_changes(differences.selectExpr(*names, "_new IS NULL AS _gone"))
+
+    def take_out(self, low: Any, high: Any = None) -> DataFrame:
+        """Unlist the parts in which ``grows_by`` may lie in a range, and return all their rows."""
+        taken = [part for part in self.parts if part.overlaps(low, high)]
+        self.parts = [part for part in self.parts if part not in taken]
         return self.table.scan(self.schema, taken)
 
+    def changed_share(self) -> float:
+        """The size of the pending changes over that of the rows beneath them."""
+        sides = (self.changes, self.parts)
+        sizes = [estimated_bytes(self.table.scan(self.schema, parts)) for parts in sides]
+        return sizes[0] / max(sizes[1], 1)
+
     def mark(self, **marks: Any) -> None:
         """Set marks, to be published with the data."""
         self.marks.update({name: _plain(value) for name, value in marks.items()})
@@ -294,7 +335,9 @@ class Draft:
         """Make the draft the table's next version, or raise ``PublishConflict``."""
         self.mark(**marks)
         if len(self.changes) > MAX_CHANGES:
-            self.replace(self.read())
+            self._merge_changes()
+        if len(self.parts) > MAX_PARTS:
+            self._merge_smallest_parts()
         manifest = {
             "writer": uuid4().hex,
             "schema": self.schema.jsonValue(),
@@ -307,6 +350,36 @@ class Draft:
         if not self.table.folder.create_once(name, _MANIFEST, json.dumps(manifest)):
             raise PublishConflict(f"{self.table.location}/{name} is already taken")
 
+    def _write_changes(self, rows: DataFrame) -> None:
+        """Upsert rows, one per key, but delete the keys of those that are ``_gone``."""
+        known = len(self.changes)
+        self.write_apart(rows, F.col("_gone"), self)
+        self.changes[known:] = [
+            part._replace(is_deletion=part.location.endswith("apart=true"))
+            for part in self.changes[known:]
+        ]
+
+    def _merge_changes(self) -> None:
+        if self.changed_share() >= COMPACTION_SHARE:
+            rows, order = self.read(), self.table.grows_by
+            self.replace(rows.sortWithinPartitions(F.expr(order)) if order else rows)
+            return
+        layers = union_all(
+            self.table.layer(self.schema, [part]).withColumn("_layer", F.lit(number))
+            for number, part in enumerate(self.changes)
+        )
+        self.changes = []
+        self._write_changes(latest_per_key(layers, self.base.key, ["_layer"]).drop("_layer"))
+
+    def _merge_smallest_parts(self) -> None:
+        """Merge neighbours only, so that ranges stay narrow. Unknown sizes count as huge."""
+        width, sizes = max(MAX_PARTS // 8, 2), [part.rows or 2**63 for part in self.parts]
+        start = min(range(len(sizes) - width), key=lambda first: sum(sizes[first : first + width]))
+        merged, later = self.parts[start : start + width], self.parts[start + width :]
+        self.parts = self.parts[:start]
+        self.write(self.table.scan(self.schema, merged))
+        self.parts += later
+
     def _fit(self, rows: DataFrame) -> None:
         self.schema = self.schema or rows.schema
         require_schema(rows.schema, self.schema, allow_extra=True)
@@ -320,11 +393,17 @@ class Draft:
     def _list(self, location: str, found: Mapping[str, Any]) -> list[Part]:
         if not found["rows"]:
             return []
-        part = Part(location, _plain(found.get("low")), _plain(found.get("high")))
+        part = Part(location, _plain(found.get("low")), _plain(found.get("high")), found["rows"])
         (self.changes if self.base.key and self.parts else self.parts).append(part)
         return [part]
 
 
+def _continues(version: Version, older: Version) -> bool:
+    """Whether a version only adds changes to an older one."""
+    same_changes = list(version.changes[: len(older.changes)]) == list(older.changes)
+    return list(version.parts) == list(older.parts) and same_changes
+
+
 def _plain(value: Any) -> Any:
     """Dates are stored as ISO text, which sorts as they do."""
     return value.isoformat() if isinstance(value, date) else value

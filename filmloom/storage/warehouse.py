@@ -1,6 +1,7 @@
 """A folder of tables, addressed by ``layer.name``."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +10,7 @@ from filmloom import schemas
 from filmloom.session import run_together
 from filmloom.storage.files import Folder
 from filmloom.storage.scratch import scratch_folder
-from filmloom.storage.table import Table
+from filmloom.storage.table import COMPACTION_SHARE, Table
 
 
 class Warehouse:
@@ -53,8 +54,9 @@ class Warehouse:
         return self.table(name).read()
 
     def compact_sources(self) -> None:
-        """Fold pending upserts into the movies and titles, before jobs that read them often."""
-        run_together(self.spark, self.movies.compact, self.titles.compact)
+        """Fold sizeable changes into the movies and titles, before jobs that read them often."""
+        tables = (self.movies, self.titles)
+        run_together(self.spark, *[partial(table.compact, COMPACTION_SHARE) for table in tables])
 
     def names(self) -> list[str]:
         """The names of all published tables."""

@@ -7,10 +7,10 @@ import pytest
 
 from filmloom import frames
 from filmloom.operators import skew
-from filmloom.session import get_session
+from filmloom.session import get_session, settings
 from filmloom.storage.warehouse import Warehouse
 from tests.awkward import awkward_sources
-from tests.support import settings, write_archive
+from tests.support import write_archive
 
 
 @pytest.fixture(scope="session")
@@ -51,13 +51,20 @@ def at_scale(no_broadcast, monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def sample_archive():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_archive():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def sample_archive(test_data):
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_archive(test_data):
+    return str(test_data / "sf0.1")
 
 
 @pytest.fixture(scope="session")

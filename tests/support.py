@@ -1,7 +1,6 @@
 """Building small inputs, and comparing results row by row."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from math import isclose
 from pathlib import Path
@@ -36,18 +35,6 @@ def write_archive(folder: Path, sources: Mapping[str, Sequence[dict]]) -> str:
     return str(folder)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def run_sql(archive: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB on an archive's tables."""
     with duckdb.connect() as connection:

@@ -8,7 +8,8 @@ from filmloom.functions.dates import is_recent, readable_date, utc_date, week_st
 from filmloom.functions.genres import canonical_genres, distinct_genres, genre_pieces
 from filmloom.functions.numbers import whole_number
 from filmloom.functions.text import match_key
-from tests.support import frame, records, settings, utc
+from filmloom.session import settings
+from tests.support import frame, records, utc
 
 
 def assert_maps(spark, function, cases: dict, kind: str = "string") -> None:

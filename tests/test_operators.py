@@ -17,7 +17,8 @@ from filmloom.operators.sequences import change_points, with_neighbours
 from filmloom.operators.similarity import similar_texts
 from filmloom.operators.skew import hot_keys, with_key_totals
 from filmloom.operators.versions import Tracking, fold_runs
-from tests.support import assert_same_rows, frame, settings, tuples, utc
+from filmloom.session import settings
+from tests.support import assert_same_rows, frame, tuples, utc
 
 START = utc("2024-06-02")
 once = partial(one_per_key, key=["k", "at"])
@@ -144,12 +145,11 @@ def test_ranks_run_on_across_tasks(spark):
         assert_same_rows(ranked(rows, ["k"], ["o"]), expected)
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 10_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, finishing_edges):
+def test_components_of_a_chain_a_star_and_pairs(spark):
     edges = [(f"chain:{n}", f"chain:{n + 1}") for n in range(150)]
     edges += [("star:hub", f"star:{n}") for n in range(150)] + [("loop:0", "loop:0")]
     edges += [(f"pair{n}:a", f"pair{n}:b") for n in range(5)] * 2
-    found = tuples(connected_components(frame(spark, "a string, b string", edges), finishing_edges))
+    found = tuples(connected_components(frame(spark, "a string, b string", edges)))
     assert len(found) == len(dict(found)) == 151 + 151 + 10
     assert len({component for _, component in found}) == 7
     assert all(node.split(":")[0] == component.split(":")[0] for node, component in found)

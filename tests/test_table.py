@@ -55,6 +55,20 @@ def test_pending_upserts_are_bounded(table, items, monkeypatch):
     assert tuples(table.read()) == [(-1, "v5"), *[(number, "own") for number in range(6)]]
 
 
+def test_small_changes_and_deletions_are_merged_without_a_rewrite(spark, table, items, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_CHANGES", 3)
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    for kept in ([(0, "a"), (1, "a")], [(0, "b")], [(0, "b"), (2, "c")]):
+        draft = table.draft()
+        draft.revise(draft.read().where("k < 3"), items(*kept))
+        draft.publish()
+        assert tuples(table.read().where("k < 3")) == kept
+    assert table.head().parts == table.version(1).parts and len(table.head().changes) == 3
+    assert tuples(table.written_since(table.version(3))) == [(2, "c")]
+    lives = table.read_versions(table.versions()).where("k = 2").select(F.explode("versions"))
+    assert tuples(lives) == [(1,), (4,)]
+
+
 def test_an_empty_batch_publishes_nothing(table, items):
     table.upsert(items((1, "a")))
     table.upsert(items())
