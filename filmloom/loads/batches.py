@@ -151,8 +151,8 @@ def merge_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _as_stored(batch: DataFrame) -> DataFrame:
-    no_run = ["bigint(NULL) AS run_id", "CAST(NULL AS timestamp_ltz) AS run_at"]
-    return batch.selectExpr("*", "load_date AS last_load_date", *no_run)
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in schemas.MOVIE_LINEAGE}
+    return batch.withColumns(blank | {"last_load_date": F.col("load_date")})
 
 
 def _set_aside_keyless(warehouse: Warehouse, batches: DataFrame) -> int:

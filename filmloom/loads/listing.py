@@ -4,43 +4,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
+from filmloom.frames import measured
 from filmloom.functions.changes import flag_list
 from filmloom.functions.dates import readable_date, utc_date
+from filmloom.loads import precedence
 from filmloom.loads.report import LoadReport, report
 from filmloom.operators.copies import without_copies
-from filmloom.operators.merge import with_stored
 from filmloom.session import run_together
 from filmloom.sources.polls import HOME_REGION, latest_polls
+from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Table
 from filmloom.storage.warehouse import Warehouse
 
-LISTED_VALUES = (
-    "title",
-    "release_date",
-    "original_language",
-    "popularity",
-    "vote_average",
-    "vote_count",
-)
+
+def listed_movies(polls: DataFrame, region: str = HOME_REGION) -> DataFrame:
+    """Each movie's newest poll among the region's polls of that year's releases, of ``records``."""
+    dated = polls.withColumn("release_date", readable_date("release_date"))
+    this_year = F.year("release_date") == F.year(utc_date("polled_at"))
+    kept = dated.where((F.col("region_code") == region) & this_year)
+    return latest_polls(kept, *precedence.LISTED_VALUES, records=F.count("*"))
 
 
 def load_now_playing(
     warehouse: Warehouse, polls: DataFrame, region: str = HOME_REGION
 ) -> LoadReport:
-    """Upsert each movie's newest poll, among the region's polls of that year's releases.
+    """Upsert the ``listed_movies``, unless the table holds a newer observation of them.
 
     Values are stored as delivered. This load has no genres, so stored ones are kept.
     """
-    table = warehouse.movies
-    dated = polls.withColumn("release_date", readable_date("release_date"))
-    this_year = F.year("release_date") == F.year(utc_date("polled_at"))
-    kept = dated.where((F.col("region_code") == region) & this_year)
-    latest = latest_polls(kept, *LISTED_VALUES, records=F.count("*"))
-    unlisted = ["genre_ids", *schemas.MOVIE_LINEAGE.names]
-    batch = with_stored(latest, table.read(), table.key, unlisted).select("*", "stored.*")
-    (_, found), extracted = run_together(
-        warehouse.spark, lambda: table.upsert(batch, kept=F.sum("records")), polls.count
+    warehouse.movies.create()
+    (listed, found), extracted = run_together(
+        warehouse.spark,
+        lambda: measured(materialize, listed_movies(polls, region), kept=F.sum("records")),
+        polls.count,
     )
+    if found["rows"]:
+        draft = warehouse.movies.draft()
+        with_stored = precedence.as_observations(listed, precedence.stored_states(draft, listed))
+        precedence.write_states(draft, precedence.newest_states(with_stored))
+        draft.publish()
     return report("listing", extracted=extracted, transformed=found["kept"], loaded=found["rows"])
 
 

@@ -1,14 +1,21 @@
 """The loads, run on the archive of source tables in ``data_dir``."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.functions.dates import is_recent
+from filmloom.frames import distinct_dates, union_all
+from filmloom.functions.dates import is_recent, utc_date
 from filmloom.loads import batches, cleaning, listing, marks, movie_api, title_dump
 from filmloom.loads.dump_diff import dump_changes
+from filmloom.loads.precedence import IS_FROM_LISTING
+from filmloom.loads.weekly import load_week
+from filmloom.operators.merge import with_action
+from filmloom.session import run_together
+from filmloom.sources.api_pages import land_responses
 from filmloom.sources.archive import (
     read_source,
     read_sources,
@@ -16,7 +23,9 @@ from filmloom.sources.archive import (
     restore_pages,
     trial_warehouse,
 )
-from filmloom.sources.polls import ReleaseZone, distinct_polls
+from filmloom.sources.polls import ReleaseZone, distinct_polls, land_polls
+from filmloom.sources.title_dumps import land_dump_lines
+from filmloom.storage.files import Folder
 from filmloom.storage.scratch import scratch_folder
 from filmloom.storage.warehouse import Warehouse
 
@@ -25,6 +34,9 @@ EXTRACT_TIME = datetime(2024, 12, 15, 12, tzinfo=UTC)
 # Releases this long before an extract still get a landing folder per day.
 DAILY_FOLDERS = timedelta(days=31)
 
+# The weekly load starts this long after the midnight, in UTC, that begins a Sunday.
+LOAD_DELAY = timedelta(minutes=30)
+
 
 def api_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per movie record on the landed pages of complete API runs."""
@@ -61,6 +73,37 @@ def now_playing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.movies.read().select(*schemas.MOVIE.names)
 
 
+def weekly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each Sunday's load of new pages and polls: the movies that it observed, as then stored.
+
+    ``source`` and ``source_id`` name the API run or the poll that a movie's values come from.
+    """
+    warehouse = trial_warehouse(spark, data_dir, "raw_movies")
+    genre_names = read_source(spark, data_dir, "genre_names")
+    due = F.next_day(utc_date(F.col("landed_at") - F.lit(LOAD_DELAY)), "Sunday").alias("load_date")
+    feeds = read_sources(spark, data_dir, "api_responses", "listing_polls")
+    landings = [Folder(spark, scratch_folder(spark, "landing")) for _ in feeds]
+    days = distinct_dates(union_all(rows.select(due) for rows in feeds), "load_date")
+    held_ready = [
+        partial(land, rows.where(due == day), f"{landing.location}/_{day}")
+        for land, rows, landing in zip((land_responses, land_polls), feeds, landings, strict=True)
+        for day in days
+    ]
+    run_together(spark, *held_ready)
+    loads = [warehouse.movies.read().limit(0).withColumn("load_date", F.lit(None).cast("date"))]
+    for day in days:
+        for landing in landings:
+            landing.reveal(str(day))
+        load = load_week(warehouse, *[landing.location for landing in landings], genre_names)
+        loads.append(load.movies.withColumn("load_date", F.lit(day)))
+    return union_all(loads).selectExpr(
+        "load_date",
+        *schemas.MOVIE.names,
+        f"if({IS_FROM_LISTING}, 'listing', 'api') AS source",
+        f"if({IS_FROM_LISTING}, poll_id, run_id) AS source_id",
+    )
+
+
 def release_window_extract(
     spark: SparkSession, data_dir: str, run_at: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -70,9 +113,9 @@ def release_window_extract(
     ``passes_recency`` marks the boundary day that is extracted but then dropped.
     """
     today = run_at.astimezone(UTC).date()
-    zone = ReleaseZone(scratch_folder(spark, "releases"), daily_from=today - DAILY_FOLDERS)
-    zone.land(read_source(spark, data_dir, "listing_polls"))
-    landed = zone.read_window(spark, today)
+    zone = ReleaseZone(spark, scratch_folder(spark, "releases"))
+    zone.land(read_source(spark, data_dir, "listing_polls"), daily_from=today - DAILY_FOLDERS)
+    landed = zone.read_window(today)
     window = distinct_polls(landed, "id", "title", "release_day", "popularity")
     marked = window.withColumn("passes_recency", is_recent("release_day", F.lit(run_at)))
     return marked.withColumnsRenamed({"id": "movie_id", "release_day": "release_date"})
@@ -108,6 +151,23 @@ def title_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.titles.read()
 
 
+def title_dump_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load changes when every dump's first file lands late, that of the newest first."""
+    warehouse = trial_warehouse(spark, data_dir, "raw_titles")
+    landing = scratch_folder(spark, "dumps")
+    lines, table = read_source(spark, data_dir, "dump_lines"), warehouse.titles
+    firsts = sorted(lines.groupBy("dump_date").min("file_id").collect(), reverse=True)
+    late = [f"(dump_date = DATE '{day}' AND file_id = {file_id})" for day, file_id in firsts]
+    changes = []
+    for load_no, lands in enumerate([f"NOT ({' OR '.join(late) or False})", *late], start=1):
+        land_dump_lines(lines.where(lands), landing)
+        before = table.head()
+        title_dump.load_title_dumps(warehouse, landing)
+        written = with_action(table.written_since(before), table.read(before), table.key)
+        changes.append(written.where("action != 'unchanged'").withColumn("load_no", F.lit(load_no)))
+    return union_all(changes).select("load_no", "tconst", "action", *schemas.TITLE.names[1:])
+
+
 def title_dump_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dump line accounted for: loaded, or dropped by which cleaning rule."""
     return title_dump.line_outcomes(read_source(spark, data_dir, "dump_lines"))

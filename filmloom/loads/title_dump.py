@@ -1,16 +1,14 @@
 """The dump load: from landed gzip files to the keyed title table."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.functions.numbers import number, whole_number
-from filmloom.loads.marks import stored_date
+from filmloom.loads.intake import Intake
 from filmloom.loads.report import LoadReport, report
-from filmloom.operators.merge import upsert, with_action
-from filmloom.operators.ranking import first_per_key
+from filmloom.operators.merge import upsert, with_action, with_stored
+from filmloom.operators.ranking import first_per_key, latest_per_key
 from filmloom.session import run_together
 from filmloom.sources import title_dumps
 from filmloom.sources.title_dumps import LINE_KEY
@@ -21,6 +19,13 @@ from filmloom.storage.warehouse import Warehouse
 FILM_TYPE = "movie"
 ALL_YEARS = (1, 9999)
 
+_ORIGIN = schemas.combine(
+    schemas.pick(schemas.TITLE, "tconst"), schemas.pick(schemas.DUMP_LINE, "dump_date", *LINE_KEY)
+)
+_WINS = """CASE WHEN stored IS NULL THEN true
+    WHEN dump_date != stored.dump_date THEN dump_date > stored.dump_date
+    ELSE (file_id, line_no) <= (stored.file_id, stored.line_no) END AS wins"""
+
 
 def film_fields(lines: DataFrame) -> DataFrame:
     """The fields, as text, of the well-formed lines that describe a film."""
@@ -70,36 +75,52 @@ def scan_dumps(warehouse: Warehouse, landing: str) -> DataFrame:
 
 
 def load_title_dumps(warehouse: Warehouse, landing: str) -> list[LoadReport]:
-    """Load the films of each dump's own year, from every dump after the last one loaded.
+    """Load the films of each dump's own year from all files not loaded yet, of whatever dump.
 
     The dumps are cleaned in one pass and then published one at a time, oldest first.
+    ``raw.title_origins`` remembers each title's line. A file that lands late displaces lines
+    further down its own dump but none of a later dump, so the order of landing does not matter.
     """
     spark, table = warehouse.spark, warehouse.titles
     table.create()
-    loaded_until = stored_date(table.head(), "dump_date") or date.min
-    pending = [day for day in title_dumps.landed_dump_dates(spark, landing) if day > loaded_until]
-    if not pending:
+    intake = Intake(warehouse, "dump", title_dumps.landed_dump_files(spark, landing))
+    if not intake.files:
         return []
+    origins = warehouse.table("raw.title_origins", _ORIGIN, table.key).draft()
     year = F.year("dump_date")
     is_film_of_year = (F.col("title_type") == FILM_TYPE) & (number("start_year") == year)
     needed = ~F.col("well_formed") | is_film_of_year
-    lines = title_dumps.read_dump_lines(spark, landing, pending[0], needed)
-    this_year = F.col("start_year") == year
+    lines = title_dumps.read_dump_files(spark, landing, intake.files, needed)
+    offered = with_stored(
+        film_titles(lines, F.col("start_year") == year),
+        origins.read(),
+        table.key,
+        _ORIGIN.names[1:],
+    )
     films, extracted, _ = run_together(
         spark,
-        lambda: materialize(film_titles(lines, this_year), filed_by="dump_date"),
+        lambda: materialize(offered.selectExpr("* EXCEPT (stored)", _WINS), filed_by="dump_date"),
         lambda: dict(title_dumps.data_lines(lines).groupBy("dump_date").count().collect()),
         lambda: _set_aside_malformed(warehouse, lines),
     )
-    reports = []
-    for day in pending:
-        if draft := table.draft_step("dump_date", day):
-            _, found = draft.write(films.where(F.col("dump_date") == day), lines=F.sum("lines"))
-            if found["rows"]:
-                draft.publish()
-            counts = {"transformed": found["lines"], "loaded": found["rows"]}
-            reports.append(report(f"title dump {day}", extracted=extracted.get(day), **counts))
-    return reports
+    days, winners = sorted(set(map(title_dumps.dump_date_of, intake.files))), films.where("wins")
+    loaded, transformed, _ = run_together(
+        spark,
+        lambda: [table.upsert(winners.where(F.col("dump_date") == day))[1]["rows"] for day in days],
+        lambda: dict(films.groupBy("dump_date").sum("lines").collect()),
+        lambda: origins.write(latest_per_key(winners.to(_ORIGIN), table.key, ["dump_date"])),
+    )
+    origins.publish()
+    intake.confirm()
+    return [
+        report(
+            f"title dump {day}",
+            extracted=extracted.get(day),
+            transformed=transformed.get(day),
+            loaded=n,
+        )
+        for day, n in zip(days, loaded, strict=True)
+    ]
 
 
 def backfill_catalogue(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

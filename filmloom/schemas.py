@@ -80,8 +80,10 @@ MOVIE = struct(
 
 MOVIE_BATCH = combine(struct(seq=LONG, load_date=DATE), MOVIE)
 
-# Which API run or weekly batch last wrote a movie; null where that loader did not.
-MOVIE_LINEAGE = struct(run_id=LONG, run_at=TIMESTAMP, last_load_date=DATE)
+# The newest API run and poll merged into a movie since the weekly batch that last wrote it.
+MOVIE_LINEAGE = struct(
+    run_id=LONG, run_at=TIMESTAMP, poll_id=LONG, polled_at=TIMESTAMP, last_load_date=DATE
+)
 
 STORED_MOVIE = combine(MOVIE, MOVIE_LINEAGE)
 

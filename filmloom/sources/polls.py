@@ -3,7 +3,6 @@
 Polls can be redelivered, as exact copies with the same ``poll_id``, and can land days late.
 """
 
-from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,9 +59,9 @@ def land_polls(polls: DataFrame, location: str) -> None:
     polls.write.mode("append").parquet(location)
 
 
-def read_polls(spark: SparkSession, location: str) -> DataFrame:
-    """All polls in a landing folder."""
-    return spark.read.schema(schemas.LISTING_POLL).parquet(location, recursiveFileLookup=True)
+def read_polls(spark: SparkSession, *locations: str) -> DataFrame:
+    """All polls in landing folders or files."""
+    return spark.read.schema(schemas.LISTING_POLL).parquet(*locations, recursiveFileLookup=True)
 
 
 def stream_polls(spark: SparkSession, location: str) -> DataFrame:
@@ -70,43 +69,47 @@ def stream_polls(spark: SparkSession, location: str) -> DataFrame:
     return spark.readStream.schema(schemas.LISTING_POLL).parquet(location, recursiveFileLookup=True)
 
 
-@dataclass(frozen=True)
 class ReleaseZone:
     """A landing zone in which polls are filed by their movie's release date.
 
-    Dates from ``daily_from`` on get a folder each. The sparse back catalogue before it gets one per
-    year, which spares thousands of tiny files. Unreadable dates have a folder of their own.
+    Recent dates get a folder each. The sparse back catalogue gets one per year, which spares
+    thousands of tiny files. Unreadable dates have a folder of their own. The first writer stores
+    the boundary in the zone, and all later writers and readers go by it.
     """
 
-    location: str
-    daily_from: date
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.folder = Folder(spark, location)
+        self.location = self.folder.location
 
-    def land(self, polls: DataFrame) -> None:
+    def land(self, polls: DataFrame, daily_from: date) -> None:
         """Add polls. Rebalancing gives a quiet date one file and a crowded date several tasks."""
+        if not self.folder.exists("_layout"):
+            self.folder.create_once("_layout", "daily_from", daily_from.isoformat())
         day = F.col("release_day")
-        period = F.when(day >= self.daily_from, day).otherwise(F.trunc(day, "year"))
+        period = F.when(day >= self._daily_from(), day).otherwise(F.trunc(day, "year"))
         dated = polls.withColumn("release_day", readable_date("release_date"))
         balanced = dated.withColumn("release_period", period).hint("rebalance", "release_period")
         balanced.write.mode("append").partitionBy("release_period").parquet(self.location)
 
     def read_window(
-        self,
-        spark: SparkSession,
-        today: date,
-        days: int = RELEASE_WINDOW_DAYS,
-        region: str = HOME_REGION,
+        self, today: date, days: int = RELEASE_WINDOW_DAYS, region: str = HOME_REGION
     ) -> DataFrame:
         """A region's polls with ``release_day`` from ``days`` before today to today, inclusive.
 
         Only the folders of those dates are listed and read.
         """
-        dates = [today - timedelta(days=back) for back in range(days + 1)]
-        periods = {day if day >= self.daily_from else date(day.year, 1, 1) for day in dates}
-        zone = Folder(spark, self.location)
+        dates, daily_from = [today - timedelta(days=n) for n in range(days + 1)], self._daily_from()
+        periods = {day if day >= daily_from else date(day.year, 1, 1) for day in dates}
         names = [f"release_period={period}" for period in sorted(periods)]
-        folders = [f"{zone.location}/{name}" for name in names if zone.exists(name)]
+        folders = [f"{self.location}/{name}" for name in names if self.folder.exists(name)]
         if not folders:
-            return local_frame(spark, [], _ZONED_POLL)
-        landed = spark.read.schema(_ZONED_POLL).option("basePath", self.location).parquet(*folders)
+            return local_frame(self.spark, [], _ZONED_POLL)
+        reader = self.spark.read.schema(_ZONED_POLL).option("basePath", self.location)
         in_window = F.col("release_day").between(dates[-1], today)
-        return landed.where(in_window & (F.col("region_code") == region))
+        return reader.parquet(*folders).where(in_window & (F.col("region_code") == region))
+
+    def _daily_from(self) -> date:
+        if not self.folder.exists("_layout"):
+            raise FileNotFoundError(f"No polls have been landed at {self.location}")
+        return date.fromisoformat(self.folder.read_text("_layout/daily_from"))

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import local_frame, measured
+from filmloom.frames import local_frame
 from filmloom.functions.numbers import whole_number
 from filmloom.operators.joins import spread_join
-from filmloom.storage.files import Folder
+from filmloom.storage.files import Folder, landed_files
 from filmloom.storage.scratch import materialize
 
 # The dump's header names in file order, and the columns they become.
@@ -38,7 +38,7 @@ _LANDED_LINE = schemas.combine(schemas.struct(value=schemas.STRING), _PART)
 
 
 def land_dump_lines(lines: DataFrame, location: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write archived lines back as gzip files, in parts that keep every line's number."""
+    """Add archived lines to a folder as gzip files, in parts that keep every line's number."""
     blocks = lines.withColumn("block", F.floor((F.col("line_no") - 1) / lines_per_part))
     in_order = Window.partitionBy("dump_date", "file_id", "block").orderBy("line_no")
     follows_on = F.lag("line_no").over(in_order).eqNullSafe(F.col("line_no") - 1)
@@ -47,7 +47,8 @@ def land_dump_lines(lines: DataFrame, location: str, lines_per_part: int = LINES
     )
     ordered = parts.sortWithinPartitions(*_PART.names, "line_no").select(*_PART.names, "line_text")
     options = {"maxRecordsPerFile": 0, "zlib.compress.level": "BEST_SPEED"}
-    ordered.write.partitionBy(*_PART.names).options(**options).text(location, compression="gzip")
+    writer = ordered.write.mode("append").partitionBy(*_PART.names).options(**options)
+    writer.text(location, compression="gzip")
 
 
 def landed_dump_dates(spark: SparkSession, location: str) -> list[date]:
@@ -56,10 +57,29 @@ def landed_dump_dates(spark: SparkSession, location: str) -> list[date]:
     return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
 
-def read_dump_lines(
-    spark: SparkSession, location: str, since: date = date.min, needed: Column | None = None
+def landed_dump_files(spark: SparkSession, location: str) -> list[str]:
+    """The gzip files in a landing folder. Raises if two of them claim the same lines."""
+    files = landed_files(spark, location, "*.gz")
+    if len({file.rpartition("/")[0] for file in files}) < len(files):
+        raise ValueError(f"Files in {location} share a folder, so their lines have no order")
+    return files
+
+
+def dump_date_of(file: str) -> date:
+    """The date of the dump that a landed file belongs to."""
+    return date.fromisoformat(file.rpartition("dump_date=")[2].partition("/")[0])
+
+
+def read_dump_lines(spark: SparkSession, location: str, since: date = date.min) -> DataFrame:
+    """Every landed line, from the dump of ``since`` on; see ``read_dump_files``."""
+    files = [file for file in landed_dump_files(spark, location) if dump_date_of(file) >= since]
+    return read_dump_files(spark, location, files)
+
+
+def read_dump_files(
+    spark: SparkSession, location: str, files: list[str], needed: Column | None = None
 ) -> DataFrame:
-    """Every landed line with its file, line number and dump date, from the dump of ``since`` on.
+    """The lines of some files of a landing folder, with their file, line number and dump date.
 
     Lines are read as plain text: a CSV reader would skip blank lines, and so shift the numbers.
     They are unpacked once into splittable Parquet. A task counts the lines that it reads, so a
@@ -67,22 +87,15 @@ def read_dump_lines(
 
     Given the condition ``needed`` on a line's fields, the text of all other lines is left null.
     """
-    days = [day for day in landed_dump_dates(spark, location) if day >= since]
-    if not days:
+    if not files:
         return local_frame(spark, [], schemas.DUMP_LINE)
-    reader = spark.read.schema(_LANDED_LINE).options(basePath=location, pathGlobFilter="*.gz")
-    landed = reader.text([f"{location}/dump_date={day}" for day in days], lineSep="\n")
-    landed = landed.withColumnRenamed("value", "line_text")
+    reader = spark.read.schema(_LANDED_LINE).option("basePath", location)
+    landed = reader.text(files, lineSep="\n").withColumnRenamed("value", "line_text")
     if needed is not None:
         landed = _split(landed).withColumn("line_text", F.when(needed, F.col("line_text")))
-    place = ["monotonically_increasing_id() AS position", "hash(_metadata.file_name) AS file"]
-    counted = materialize(landed.selectExpr(*_PART.names, "line_text", *place))
-    starts = counted.groupBy(*_PART.names).agg(
-        F.expr("min(position) AS start"), F.expr("min(file) < max(file) AS is_shared")
-    )
-    starts, found = measured(materialize, starts, shared=F.count_if("is_shared"))
-    if found["shared"]:
-        raise ValueError(f"Files in {location} share a folder, so their lines have no order")
+    position = F.monotonically_increasing_id().alias("position")
+    counted = materialize(landed.select(*_PART.names, "line_text", position))
+    starts = materialize(counted.groupBy(*_PART.names).agg(F.min("position").alias("start")))
     return spread_join(counted, starts, _PART.names, left_id=["position"]).selectExpr(
         "file_id", "first_line + (position - start) AS line_no", "dump_date", "line_text"
     )

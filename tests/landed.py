@@ -14,8 +14,10 @@ def record(movie_id: int | None, title: str = "Harbor", **fields) -> dict:
     return {"id": movie_id, "title": title, **usual, **measures, **fields}
 
 
-def page(run_id: int, page_no: int, total_pages: int, *results: dict, status: int = 200) -> str:
-    run_at = f"2024-12-08T{run_id:02}:00:00Z"
+def page(
+    run_id: int, page_no: int, total_pages: int, *results: dict, status: int = 200, hour: int = 0
+) -> str:
+    run_at = f"2024-12-08T{hour or run_id:02}:00:00Z"
     envelope = f'"run_id":{run_id},"page_no":{page_no},"run_at":"{run_at}","http_status":{status}'
     answer = json.dumps({"results": results, "total_pages": total_pages})
     return f'{{{envelope},"body":[{answer}],"is_whole":true}}'

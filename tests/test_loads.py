@@ -5,19 +5,27 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from filmloom import schemas
 from filmloom.loads import cleaning, marks
 from filmloom.loads.batches import load_batches, load_week_by_week
 from filmloom.loads.listing import load_now_playing, quarantine_polls
 from filmloom.loads.movie_api import load_movie_pages, scan_pages
+from filmloom.loads.queries import weekly_incremental_load
 from filmloom.loads.report import LoadReport
 from filmloom.loads.title_dump import load_title_dumps
+from filmloom.loads.weekly import load_week
 from filmloom.sources.archive import read_source, read_sources
 from filmloom.sources.genre_names import read_genre_names
-from filmloom.sources.polls import ReleaseZone
+from filmloom.sources.polls import ReleaseZone, land_polls
 from filmloom.sources.title_dumps import land_dump_lines, read_dump_lines
 from filmloom.storage.table import SchemaMismatch
 from tests.landed import film_line, land_dump, land_pages, page, record
-from tests.support import assert_same_rows, run_spec, tuples
+from tests.support import assert_same_rows, frame, run_spec, tuples, utc
+
+
+def a_poll(spark, poll_id: int, time: str, movie: dict):
+    poll = {"poll_id": poll_id, "polled_at": utc(time), "landed_at": utc(time), "region_code": "US"}
+    return frame(spark, schemas.LISTING_POLL, [poll | movie])
 
 
 @pytest.fixture
@@ -123,14 +131,64 @@ def test_each_dump_is_loaded_once(warehouse, tmp_path):
 
 
 def test_the_release_window_reads_only_its_folders(spark, polls, tmp_path):
-    zone = ReleaseZone(str(tmp_path / "zone"), daily_from=date(2024, 12, 1))
-    zone.land(polls)
+    zone = ReleaseZone(spark, str(tmp_path / "zone"))
+    zone.land(polls, daily_from=date(2024, 12, 1))
     assert spark.read.parquet(zone.location).count() == polls.count()
-    files = zone.read_window(spark, date(2024, 12, 15)).inputFiles()
+    files = zone.read_window(date(2024, 12, 15)).inputFiles()
     folders = {file.split("/")[-2] for file in files}
     assert folders == {f"release_period=2024-12-{day:02}" for day in range(8, 16)}
 
 
+def test_a_release_zone_reads_the_same_whenever_it_was_written(spark, polls, tmp_path):
+    counts = []
+    for daily_from in (date(2024, 12, 10), date(2025, 6, 1)):
+        ReleaseZone(spark, str(tmp_path)).land(polls, daily_from)
+        counts.append(ReleaseZone(spark, str(tmp_path)).read_window(date(2024, 12, 15)).count())
+    assert counts[1] == 2 * counts[0] > 0
+
+
+def test_a_late_dump_file_is_loaded_but_later_dumps_still_win(warehouse, tmp_path):
+    landing = land_dump(tmp_path / "dumps", "2024-12-04", 2, film_line("a"), film_line("b"), "bad")
+    land_dump(tmp_path / "dumps", "2024-12-11", 3, film_line("b", "Later"))
+    load_title_dumps(warehouse, landing)
+    land_dump(tmp_path / "dumps", "2024-12-04", 1, *(film_line(key, "Late") for key in "abc"))
+    counts = {"extracted": 3, "transformed": 3, "loaded": 2}
+    assert load_title_dumps(warehouse, landing) == [LoadReport("title dump 2024-12-04", **counts)]
+    stored = tuples(warehouse.titles.read(), "tconst", "primary_title")
+    assert stored == [("a", "Late"), ("b", "Later"), ("c", "Late")]
+    assert warehouse.read("audit.malformed_lines").count() == 1
+
+
+def test_a_page_load_takes_only_new_runs_and_reverts_no_poll(spark, warehouse, load_pages):
+    load_pages("a", page(1, 1, 1, record(1)))
+    load_now_playing(warehouse, a_poll(spark, 50, "2024-12-08 05:00", record(1, popularity=99.0)))
+    assert load_pages("a", page(2, 1, 1, record(2))).extracted == 1
+    load_pages("a", page(3, 1, 1, record(1, genre_ids=[37])))
+    stored = tuples(warehouse.movies.read(), "movie_id", "popularity", "genre_ids")
+    assert stored == [(1, 99.0, "Western"), (2, 2.5, "Drama,777")]
+
+
+def test_a_weekly_load_holds_back_incomplete_runs_and_merges_each_once(spark, warehouse, tmp_path):
+    def load(*pages: str) -> list[tuple]:
+        landings = land_pages(tmp_path / "pages", *pages), str(tmp_path / "polls")
+        loaded = load_week(warehouse, *landings, read_genre_names(spark))
+        return tuples(loaded.movies, "movie_id", "title", "genre_ids")
+
+    land_polls(a_poll(spark, 50, "2024-12-08 01:00", record(1, "Polled")), str(tmp_path / "polls"))
+    assert load(page(1, 1, 2, record(1, "Tied"))) == [(1, "Polled", None)]
+    completed = [(1, "Polled", "Drama,777"), (2, "Harbor", "Drama,777")]
+    assert load(page(1, 2, 2, record(2))) == completed
+    head = warehouse.movies.head()
+    assert marks.stored_date(head) == date(2024, 12, 5)
+    assert load(page(1, 3, 3, record(3))) == [] and warehouse.movies.head() == head
+
+
+def test_each_weekly_load_stores_the_newest_observations(spark, archive):
+    expected = run_spec(archive, "weekly_winners")
+    found = weekly_incremental_load(spark, archive).select(*expected.schema.names)
+    assert_same_rows(found, expected)
+
+
 def test_every_poll_is_either_accepted_or_quarantined_also_after_a_retry(warehouse, polls):
     for _ in range(2):
         faulty = quarantine_polls(warehouse, polls).read().drop("reasons")
