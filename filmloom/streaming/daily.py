@@ -1,48 +1,19 @@
-"""What the streams with one result per day share."""
+"""What the streams that keep one value per movie and day share."""
 
-from abc import abstractmethod
-from typing import ClassVar
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from filmloom.storage.table import Table
-from filmloom.streaming.job import StreamJob
+from filmloom.frames import Transform
+from filmloom.storage.table import Draft
 
 
-class DailyJob(StreamJob):
-    """Works out anew, in ``live.<name>``, the days for which polls have arrived.
+def add_daily_values(draft: Draft, arrived: DataFrame, newest_day: date, reduce: Transform) -> None:
+    """Add rows to a table that grows by ``poll_date``. ``reduce`` leaves one per movie and day.
 
-    The few columns that this needs are kept by ``poll_date`` in ``live.<name>_polls``. Unlike
-    streaming state, that table needs no row-by-row upkeep, and loses no poll to a watermark.
+    Most rows are of the newest day, and are reduced with the stored ones of that day. The few late
+    ones are only appended, so no earlier day is rewritten, and readers apply ``reduce`` again.
     """
-
-    schema: ClassVar[StructType]
-
-    @property
-    def table(self) -> Table:
-        """The results, a few rows per ``poll_date``."""
-        return self.warehouse.table(f"live.{self.name}", self.schema)
-
-    @abstractmethod
-    def summarize(self, polls: DataFrame) -> DataFrame:
-        """The result rows for all polls of some days, among which there may be copies."""
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table(f"live.{self.name}_polls", grows_by="poll_date")
-        kept = self.draft_for(table, batch_id)
-        if kept is None:
-            return
-        _, found = kept.write(batch, days=F.collect_set("poll_date"))
-        if found["rows"]:
-            touched = F.col("poll_date").isin(found["days"])
-            fresh = self.summarize(kept.read(found["low"], found["high"]).where(touched))
-            results = self.table.draft()
-            results.replace(results.read().where(~touched).unionByName(fresh))
-            results.publish()
-        # Published last: after a stop in between, the same days are simply worked out again.
-        kept.publish()
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+    stored = draft.take_out(newest_day, newest_day)
+    draft.write_apart(reduce(stored.unionByName(arrived)), F.col("poll_date") == newest_day, draft)

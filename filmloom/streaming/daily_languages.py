@@ -4,34 +4,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
+from filmloom.frames import measured, union_all
 from filmloom.functions.dates import utc_date
 from filmloom.functions.numbers import positive
 from filmloom.sources.polls import POLL_ORDER, landed_within, movie_polls
-from filmloom.streaming.daily import DailyJob
-from filmloom.streaming.job import ALLOWED_DELAY_HOURS
+from filmloom.storage.scratch import materialize
+from filmloom.storage.table import Draft, Table
+from filmloom.streaming.job import ALLOWED_DELAY_HOURS, StreamJob
 
+_GROUP = schemas.struct(poll_date=schemas.DATE, original_language=schemas.STRING)
+_TOTALS = schemas.struct(
+    poll_count=schemas.LONG, movie_count=schemas.LONG, measures=schemas.LONG, total=schemas.DOUBLE
+)
+_POLL = schemas.pick(schemas.LISTING_POLL, "poll_id", "landed_at")
+_MOVIE = schemas.combine(_GROUP, schemas.pick(schemas.MOVIE, "movie_id"))
 
-class DailyLanguages(DailyJob):
-    """Counts each day's polls that landed within the allowed delay, and their distinct movies."""
+
+class DailyLanguages(StreamJob):
+    """Counts each day's polls that landed within the allowed delay, and their distinct movies.
+
+    ``live.daily_languages`` holds sums, to which a micro-batch adds the polls and movies that two
+    further tables do not know yet. Only the span of time that the micro-batch covers is read of
+    those, so they cost what expiring state would, and lose no delayed file.
+    """
 
     name = "daily_languages"
     reads = ("id", *POLL_ORDER, "landed_at", "original_language", "popularity")
-    schema = schemas.struct(
-        poll_date=schemas.DATE,
-        original_language=schemas.STRING,
-        poll_count=schemas.LONG,
-        movie_count=schemas.LONG,
-        avg_popularity=schemas.DOUBLE,
-    )
+
+    @property
+    def table(self) -> Table:
+        """The sums per day and language."""
+        return self.warehouse.table("live.daily_languages", schemas.combine(_GROUP, _TOTALS))
 
     def prepare(self, landed: DataFrame) -> DataFrame:
         accepted = movie_polls(landed).where(landed_within(ALLOWED_DELAY_HOURS))
         values = {"poll_date": utc_date("polled_at"), "popularity": positive("popularity")}
-        return accepted.withColumns(values).drop("polled_at", "landed_at")
+        return accepted.withColumns(values).drop("polled_at")
 
-    def summarize(self, polls: DataFrame) -> DataFrame:
-        return polls.distinct().groupBy("poll_date", "original_language").agg(
-            F.count("*").alias("poll_count"),
-            F.count_distinct("movie_id").alias("movie_count"),
-            F.avg("popularity").alias("avg_popularity"),
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        tables = (
+            self.table,
+            self.warehouse.table("live.daily_language_movies", _MOVIE, grows_by="poll_date"),
+            self.warehouse.table(
+                "live.daily_language_polls", _POLL, grows_by="unix_micros(landed_at)"
+            ),
         )
+        sums, movies, polls = drafts = [self.draft_for(table, batch_id) for table in tables]
+        # Each table follows from those after it, so after a stop the unpublished ones catch up.
+        new_polls = polls and _remember(polls, batch)
+        new_movies = movies and _remember(movies, new_polls.select(*_MOVIE.names))
+        if sums:
+            measures = ["int(popularity IS NOT NULL) AS measures", "popularity AS total"]
+            added = [
+                new_polls.selectExpr(*_GROUP.names, "1 AS poll_count", *measures),
+                new_movies.selectExpr(*_GROUP.names, "1 AS movie_count"),
+            ]
+            totals = [F.sum(name).alias(name) for name in _TOTALS.names]
+            sums.replace(union_all([sums.read(), *added]).groupBy(*_GROUP.names).agg(*totals))
+        for draft in filter(None, drafts):
+            draft.publish()
+
+    def result(self) -> DataFrame:
+        mean = "try_divide(total, measures) AS avg_popularity"
+        return self.table.read().selectExpr(*_GROUP.names, "poll_count", "movie_count", mean)
+
+
+def _remember(known: Draft, rows: DataFrame) -> DataFrame:
+    """Add the distinct rows that the table does not know, and return them."""
+    position, names = F.expr(known.table.grows_by), known.schema.names
+    fresh, span = measured(materialize, rows.distinct(), low=F.min(position), high=F.max(position))
+    if span["rows"]:
+        stored = known.read(span["low"], span["high"]).select(F.struct(*names).alias("known"))
+        fresh = fresh.join(stored, F.struct(*names) == F.col("known"), "left_anti")
+        known.write(fresh)
+    return fresh

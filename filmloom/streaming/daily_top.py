@@ -1,32 +1,83 @@
 """A top 10 for every day, kept current from the poll stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filmloom import schemas
+from filmloom.frames import distinct_dates, measured
 from filmloom.functions.dates import utc_date
 from filmloom.models.staging import TOP_PLACES, by_popularity
 from filmloom.operators.ranking import latest_per_key, top_k
 from filmloom.sources.polls import POLL_ORDER, measured_polls
-from filmloom.streaming.daily import DailyJob
+from filmloom.storage.scratch import materialize
+from filmloom.storage.table import Draft, Table
+from filmloom.streaming.daily import add_daily_values
+from filmloom.streaming.job import StreamJob
+
+_DAY = schemas.struct(poll_date=schemas.DATE)
+_POLLED_MOVIE = schemas.combine(
+    schemas.pick(schemas.TRACKED_MOVIE, "movie_id", "movie_title", "popularity"),
+    schemas.pick(schemas.LISTING_POLL, *POLL_ORDER),
+)
+_STANDING = schemas.combine(_DAY, _POLLED_MOVIE)
+_PLACE = schemas.combine(_DAY, schemas.struct(place=schemas.INT), _POLLED_MOVIE)
+
+_last_of_day = partial(latest_per_key, key=["movie_id", "poll_date"], order=POLL_ORDER)
 
 
-class DailyTop(DailyJob):
-    """Ranks each day's movies by their last poll of that day.
+class DailyTop(StreamJob):
+    """Ranks, in ``live.daily_top``, each day's movies by their last poll of that day.
 
-    That value can fall and let any other movie move up, so remembering the leaders is not enough.
+    That value can fall and let any other movie move up, so ``live.daily_standings`` keeps it for
+    all movies. A day is ranked again only if a poll could change its list, which late ones seldom
+    do.
     """
 
     name = "daily_top"
     reads = ("id", *POLL_ORDER, "title", "popularity")
-    schema = schemas.combine(
-        schemas.struct(poll_date=schemas.DATE, place=schemas.INT),
-        schemas.pick(schemas.TRACKED_MOVIE, "movie_id", "movie_title", "popularity"),
-    )
+
+    @property
+    def table(self) -> Table:
+        """The lists."""
+        return self.warehouse.table("live.daily_top", _PLACE)
 
     def prepare(self, landed: DataFrame) -> DataFrame:
         polls = measured_polls(landed).withColumnRenamed("title", "movie_title")
         return polls.withColumn("poll_date", utc_date("polled_at"))
 
-    def summarize(self, polls: DataFrame) -> DataFrame:
-        standings = latest_per_key(polls, ["movie_id", "poll_date"], POLL_ORDER)
-        return top_k(standings, by_popularity(), TOP_PLACES, per=["poll_date"]).to(self.schema)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        table = self.warehouse.table("live.daily_standings", _STANDING, grows_by="poll_date")
+        standings = self.draft_for(table, batch_id)
+        if standings is None:
+            return
+        arrived, found = measured(materialize, _last_of_day(batch), newest=F.max("poll_date"))
+        if found["rows"]:
+            add_daily_values(standings, arrived, found["newest"], _last_of_day)
+            self._rank_again(standings, arrived)
+        # Published last: after a stop in between, the same days are simply ranked again.
+        standings.publish()
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop(*POLL_ORDER)
+
+    def _rank_again(self, standings: Draft, arrived: DataFrame) -> None:
+        lists = self.table.draft()
+        if days := distinct_dates(_challengers(arrived, lists.read()), "poll_date"):
+            is_open = F.col("poll_date").isin(days)
+            contenders = _last_of_day(standings.read(days[0], days[-1]).where(is_open))
+            fresh = top_k(contenders, by_popularity(), TOP_PLACES, per=["poll_date"])
+            lists.replace(lists.read().where(~is_open).unionByName(fresh))
+            lists.publish()
+
+
+def _challengers(arrived: DataFrame, lists: DataFrame) -> DataFrame:
+    """Newer polls of listed movies, and polls of others that reach their day's last place."""
+    listed = lists.selectExpr("poll_date", "movie_id", "(polled_at, poll_id) AS listed_poll")
+    bars = lists.where(F.col("place") == TOP_PLACES).selectExpr("poll_date", "popularity AS bar")
+    # The calendar bounds the lists.
+    compared = arrived.join(F.broadcast(listed), ["poll_date", "movie_id"], "left")
+    return compared.join(F.broadcast(bars), "poll_date", "left").where(
+        "coalesce((polled_at, poll_id) > listed_poll, popularity >= bar, true)"
+    )

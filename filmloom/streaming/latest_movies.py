@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.functions.dates import readable_date
-from filmloom.loads.listing import LISTED_VALUES
-from filmloom.operators.merge import with_stored
+from filmloom.loads.precedence import LISTED_VALUES
 from filmloom.sources.polls import POLL_ORDER, latest_polls
 from filmloom.storage.table import Table
 from filmloom.streaming.job import StreamJob
@@ -20,31 +19,27 @@ LATEST_MOVIE = schemas.combine(
 
 
 class LatestMovies(StreamJob):
-    """Upserts ``live.latest_movies`` by event time, so a late poll never replaces a newer one."""
+    """Upserts ``live.latest_movies`` by event time, so a late poll never replaces a newer one.
+
+    The newest poll of each movie is streaming state, so a micro-batch never reads the table.
+    """
 
     name = "latest_movies"
     reads = ("id", *POLL_ORDER, *LISTED_VALUES)
+    output_mode = "update"
 
     @property
     def table(self) -> Table:
         """The keyed table of newest observations."""
         return self.warehouse.table("live.latest_movies", LATEST_MOVIE, ["movie_id"])
 
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        newest = latest_polls(landed, *LISTED_VALUES, first_polled_at=F.min("polled_at"))
+        return newest.withColumn("release_date", readable_date("release_date"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if draft := self.draft_for(self.table, batch_id):
-            newest = latest_polls(batch, *LISTED_VALUES, first_polled_at=F.min("polled_at"))
-            dated = newest.withColumn("release_date", readable_date("release_date"))
-            draft.write(_merged_with(draft.read(), dated) if draft.parts else dated)
-            draft.publish()
+        # Each row holds a movie's whole state, so writing a replayed micro-batch changes nothing.
+        self.table.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-def _merged_with(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each movie that arrived: the newer of its two rows, and the earlier first sighting."""
-    values = [*POLL_ORDER, *LISTED_VALUES, "first_polled_at"]
-    earliest = F.least("first_polled_at", "stored.first_polled_at")
-    merged = F.greatest(F.struct(*values), "stored").withField("first_polled_at", earliest)
-    compared = with_stored(arrived, stored, ["movie_id"], values)
-    return compared.select("movie_id", merged.alias("merged")).select("movie_id", "merged.*")

@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from filmloom import schemas
 from filmloom.frames import union_all
 from filmloom.functions.dates import readable_date, utc_date
-from filmloom.history.faults import unbroken_chain
-from filmloom.loads.listing import LISTED_VALUES
+from filmloom.history.faults import VERSION_KEY, unbroken_chain
+from filmloom.loads.precedence import LISTED_VALUES
 from filmloom.models.staging import tracked_columns
 from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import latest_per_key
 from filmloom.operators.versions import END_MICROS
 from filmloom.sources.polls import POLL_ORDER, movie_polls
-from filmloom.storage.table import Table
+from filmloom.storage.scratch import materialize
+from filmloom.storage.table import Draft, Table
 from filmloom.streaming.job import StreamJob
 
-_IS_REOPENED = "since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)"
-
 _last_of_instant = partial(latest_per_key, key=["movie_id", "valid_from"], order=["poll_id"])
 
 
@@ -27,8 +26,8 @@ class MovieHistory(StreamJob):
     """Derives again, in ``live.movie_history``, a movie's versions from its earliest new poll on.
 
     A late poll can split a version, and the part after it starts at a poll that had changed
-    nothing. So all observations are kept, in ``live.movie_observations``. Of both tables, only the
-    parts that reach the micro-batch's earliest poll are read back.
+    nothing. So all observations are kept, in ``live.movie_observations``. Of both tables, only what
+    reaches the micro-batch's earliest poll is read back, and only changed versions are written.
     """
 
     name = "movie_history"
@@ -37,7 +36,9 @@ class MovieHistory(StreamJob):
     @property
     def table(self) -> Table:
         """The versions."""
-        return self.warehouse.table(f"live.{self.name}", schemas.MOVIE_VERSION, grows_by=END_MICROS)
+        return self.warehouse.table(
+            f"live.{self.name}", schemas.MOVIE_VERSION, VERSION_KEY, END_MICROS
+        )
 
     def prepare(self, landed: DataFrame) -> DataFrame:
         polls = movie_polls(landed).withColumn("release_date", readable_date("release_date"))
@@ -53,11 +54,7 @@ class MovieHistory(StreamJob):
         if found["rows"]:
             history = self.table.draft()
             if history.parts:
-                stored = history.take_out(found["earliest"])
-                recent = observations.read(low=found["low"])
-                # Versions that this micro-batch could not reach are set apart, to be left in peace.
-                is_settled = F.expr(END_MICROS) < found["earliest"]
-                history.write_apart(_continued(stored, recent, arrived), is_settled, history)
+                _continue(history, observations.read(low=found["low"]), arrived, found["earliest"])
             else:
                 history.write(unbroken_chain(arrived, _last_of_instant))
             history.publish()
@@ -68,13 +65,15 @@ class MovieHistory(StreamJob):
         return self.table.read()
 
 
-def _continued(stored: DataFrame, observations: DataFrame, arrived: DataFrame) -> DataFrame:
-    starts = arrived.groupBy("movie_id").agg(F.min("valid_from").alias("since"))
-    marked = spread_join(stored, starts, ["movie_id"], "left", left_id=["valid_from"])
+def _continue(history: Draft, observations: DataFrame, arrived: DataFrame, earliest: int) -> None:
+    starts = materialize(arrived.groupBy("movie_id").agg(F.min("valid_from").alias("since")))
+    # In this form, the filter lets Parquet skip the long-closed versions inside a file.
+    recent = history.read().where(f"valid_to IS NULL OR valid_to >= timestamp_micros({earliest})")
+    touched = spread_join(recent, starts, ["movie_id"], left_id=["valid_from"])
+    reopened = materialize(touched.where("valid_to IS NULL OR valid_to >= since"))
     # The version in force just before a movie's start stands for all its earlier observations.
-    seeds = marked.where(_IS_REOPENED).where("valid_from < since")
+    seeds = reopened.where("valid_from < since")
     later = spread_join(observations, starts, ["movie_id"], left_id=["poll_id"])
     states = union_all([seeds, later.where("valid_from >= since")])
     narrow = states.select(*schemas.TRACKED_MOVIE.names, "valid_from", "poll_id")
-    versions = unbroken_chain(narrow, _last_of_instant, census=observations)
-    return marked.where(f"NOT ({_IS_REOPENED})").drop("since").unionByName(versions)
+    history.revise(reopened, unbroken_chain(narrow, _last_of_instant, census=observations))

@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.functions.dates import micros_between
+from filmloom.functions.dates import MICROS_PER_HOUR, micros_between, period_number
 from filmloom.loads.listing import record_faults
 from filmloom.sources.polls import landed_within
 from filmloom.storage.table import Table
 from filmloom.streaming.job import StreamJob
 from filmloom.streaming.poll_lanes import ON_TIME_HOURS
 
-# An hour stays open this long, for files that show up after later ones.
-FILE_DISORDER = "7 days"
-
 HOURLY_HEALTH = schemas.struct(
     landed_hour=schemas.TIMESTAMP,
     row_count=schemas.LONG,
@@ -26,12 +23,11 @@ HOURLY_HEALTH = schemas.struct(
 class PollHealth(StreamJob):
     """Counts, in ``live.poll_health``, the rows that land in each hour, redeliveries included.
 
-    The counts are streaming state, one small row per hour, which a watermark expires.
+    A micro-batch's counts are added to the stored ones, so a file counts however late it shows up.
     """
 
     name = "poll_health"
     reads = ("id", "title", "release_date", "original_language", "polled_at", "landed_at")
-    output_mode = "update"
 
     @property
     def table(self) -> Table:
@@ -39,22 +35,18 @@ class PollHealth(StreamJob):
         return self.warehouse.table("live.poll_health", HOURLY_HEALTH, ["landed_hour"])
 
     def prepare(self, landed: DataFrame) -> DataFrame:
-        hours = landed.withWatermark("landed_at", FILE_DISORDER).groupBy(
-            F.window("landed_at", "1 hour")
-        )
-        counts = hours.agg(
-            F.count("*").alias("row_count"),
-            F.count_if(~landed_within(ON_TIME_HOURS)).alias("late_rows"),
-            F.count_if(record_faults() != "").alias("faulty_rows"),
-            F.max(micros_between("polled_at", "landed_at")).alias("delay"),
-        )
-        return counts.selectExpr(
-            "*", "window.start AS landed_hour", "delay DIV 1000000 AS max_delay_seconds"
-        )
+        hour = F.timestamp_micros(period_number("landed_at", MICROS_PER_HOUR) * MICROS_PER_HOUR)
+        counts = (F.lit(True), ~landed_within(ON_TIME_HOURS), record_faults() != "")
+        delay = F.call_function("div", micros_between("polled_at", "landed_at"), F.lit(1_000_000))
+        rows = landed.select(hour, *[counted.cast("long") for counted in counts], delay)
+        return rows.toDF(*HOURLY_HEALTH.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Each row holds an hour's whole counts, so writing a replayed micro-batch changes nothing.
-        self.table.upsert(batch)
+        if draft := self.draft_for(self.table, batch_id):
+            hour, *counts, delay = HOURLY_HEALTH.names
+            totals = [*(F.sum(name).alias(name) for name in counts), F.max(delay).alias(delay)]
+            draft.replace(draft.read().unionByName(batch).groupBy(hour).agg(*totals))
+            draft.publish()
 
     def result(self) -> DataFrame:
         return self.table.read()

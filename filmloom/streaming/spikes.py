@@ -2,26 +2,30 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom import schemas
+from filmloom.frames import measured
 from filmloom.functions.dates import utc_date
 from filmloom.loads.marks import stored_date
 from filmloom.sources.polls import landed_within, measured_polls
-from filmloom.storage.table import Table
+from filmloom.storage.scratch import materialize
+from filmloom.storage.table import Draft, Table
+from filmloom.streaming.daily import add_daily_values
 from filmloom.streaming.job import ALLOWED_DELAY_HOURS, DAY_FINAL_HOURS, StreamJob
 
 BASELINE_DAYS = 7
 MIN_BASELINE_DAYS = 3
 SPIKE_FACTOR = 3
 
+_KEY = ["movie_id", "poll_date"]
 _MOVIE_DAY = schemas.struct(movie_id=schemas.LONG, poll_date=schemas.DATE, peak=schemas.DOUBLE)
-DAILY_PEAK = schemas.combine(_MOVIE_DAY, schemas.struct(landed_at=schemas.TIMESTAMP))
 ALERT = schemas.combine(
     _MOVIE_DAY, schemas.struct(baseline=schemas.DOUBLE, baseline_days=schemas.INT)
 )
 
+_BASELINE = timedelta(days=BASELINE_DAYS)
 _JUDGED_UNTIL = "judged_until"
 
 
@@ -43,11 +47,12 @@ def spikes(peaks: DataFrame) -> DataFrame:
 
 
 class PopularitySpikes(StreamJob):
-    """Appends a day's alerts to ``live.popularity_alerts`` once that day is final.
+    """Writes a day's alerts to ``live.popularity_alerts`` once that day is final.
 
-    An alert is therefore written once and never taken back. Time is told by the latest arrival,
-    so files must not show up more than a day out of order. ``live.daily_peaks`` holds only the open
-    days and the baseline days before them.
+    Time is told by the latest arrival. While files show up at most a day out of order, an alert is
+    therefore written once. If a poll does reach a day that is already judged, its movie is judged
+    again from ``live.daily_peaks``, and only the alerts that this adds, changes or ends are
+    written.
     """
 
     name = "popularity_spikes"
@@ -56,44 +61,60 @@ class PopularitySpikes(StreamJob):
     @property
     def alerts(self) -> Table:
         """The alerts of all final days."""
-        return self.warehouse.table("live.popularity_alerts", ALERT)
+        return self.warehouse.table("live.popularity_alerts", ALERT, _KEY, grows_by="poll_date")
 
     @property
     def peaks(self) -> Table:
-        """Each movie's highest popularity on recent days."""
-        return self.warehouse.table("live.daily_peaks", DAILY_PEAK)
+        """Each movie's highest popularity per day, with a further row for each late arrival."""
+        return self.warehouse.table("live.daily_peaks", _MOVIE_DAY, grows_by="poll_date")
 
     def prepare(self, landed: DataFrame) -> DataFrame:
         polls = measured_polls(landed).where(landed_within(ALLOWED_DELAY_HOURS))
-        dated = polls.withColumns({"poll_date": utc_date("polled_at"), "peak": F.col("popularity")})
-        return dated.select(*DAILY_PEAK.names)
+        return polls.withColumns({"poll_date": utc_date("polled_at"), "peak": F.col("popularity")})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        draft = self.draft_for(self.peaks, batch_id)
-        if draft is None:
+        peaks = self.draft_for(self.peaks, batch_id)
+        if peaks is None:
             return
-        rows = draft.read().unionByName(batch)
-        if judged_until := stored_date(self.alerts.head(), _JUDGED_UNTIL):
-            rows = rows.where(F.col("poll_date") > judged_until - timedelta(days=BASELINE_DAYS))
-        merged = rows.groupBy("movie_id", "poll_date").agg(
-            F.max("peak").alias("peak"), F.max("landed_at").alias("landed_at")
+        arrived, found = measured(
+            materialize,
+            _highest(batch, F.max("landed_at").alias("landed_at")),
+            first=F.min("poll_date"),
+            last=F.max("poll_date"),
+            final=utc_date(F.max("landed_at") - F.lit(timedelta(hours=DAY_FINAL_HOURS))),
         )
-        final_day = utc_date(F.max("landed_at") - F.lit(timedelta(hours=DAY_FINAL_HOURS)))
-        peaks, found = draft.replace(merged, final_day=final_day, last_day=F.max("poll_date"))
-        self._judge_days(peaks, found["final_day"])
-        draft.publish(last_day=found["last_day"])
+        if found["rows"]:
+            add_daily_values(peaks, arrived.drop("landed_at"), found["last"], _highest)
+            self._judge_again(peaks, arrived, found["first"])
+            self._judge_days(peaks, found["final"])
+        peaks.publish()
 
     def finish(self) -> None:
-        """Judge the open days as well, when no more polls will come."""
-        self._judge_days(self.peaks.read(), stored_date(self.peaks.head(), "last_day"))
+        """Judge the open days as well, when no more polls are expected."""
+        peaks = self.peaks.draft()
+        if peaks.parts:
+            self._judge_days(peaks, date.fromisoformat(max(part.high for part in peaks.parts)))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _judge_days(self, peaks: DataFrame, until: date | None) -> None:
-        if until and (draft := self.alerts.draft_step(_JUDGED_UNTIL, until)):
-            due = spikes(peaks.where(F.col("poll_date") <= until))
-            if judged_until := stored_date(draft.base, _JUDGED_UNTIL):
-                due = due.where(F.col("poll_date") > judged_until)
-            draft.write(due)
-            draft.publish()
+    def _judge_days(self, peaks: Draft, until: date) -> None:
+        if alerts := self.alerts.draft_step(_JUDGED_UNTIL, until):
+            judged = stored_date(alerts.base, _JUDGED_UNTIL)
+            due = spikes(_highest(peaks.read(judged and judged - _BASELINE, until)))
+            alerts.write(due.where(F.col("poll_date") > judged) if judged else due)
+            alerts.publish()
+
+    def _judge_again(self, peaks: Draft, arrived: DataFrame, since: date) -> None:
+        alerts = self.alerts.draft()
+        judged = stored_date(alerts.base, _JUDGED_UNTIL)
+        if judged and since <= judged:
+            movies = arrived.where(F.col("poll_date") <= judged).select("movie_id")
+            known = peaks.read(since - _BASELINE, judged).join(movies, "movie_id", "left_semi")
+            stored = alerts.read(since, judged).join(movies, "movie_id", "left_semi")
+            alerts.revise(stored, spikes(_highest(known)).where(F.col("poll_date") >= since))
+            alerts.publish()
+
+
+def _highest(rows: DataFrame, *more: Column) -> DataFrame:
+    return rows.groupBy(*_KEY).agg(F.max("peak").alias("peak"), *more)

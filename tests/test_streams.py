@@ -1,15 +1,20 @@
 """Streams give the same tables whatever the batch boundaries, and wherever they are stopped."""
 
+from datetime import date
+from pathlib import Path
 from threading import Lock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from filmloom import schemas
-from filmloom.loads.marks import stored_date
+from filmloom.loads.batches import load_batches
+from filmloom.loads.marks import HIGHEST, stored_date
 from filmloom.sources.archive import read_source, trial_warehouse
 from filmloom.sources.genre_names import read_genre_names
 from filmloom.sources.polls import land_polls
+from filmloom.storage import table as table_module
+from filmloom.storage.scratch import shared_folder
 from filmloom.storage.table import Draft
 from filmloom.streaming.job import StreamJob
 from filmloom.streaming.page_ingest import PageIngest
@@ -110,6 +115,64 @@ def test_a_run_waits_for_its_pages_and_is_taken_back_if_spoiled(spark, warehouse
     assert after(page(2, 3, 3, status=500)) == first_run
 
 
+def test_of_two_runs_that_start_together_the_greater_wins(spark, warehouse, tmp_path):
+    job = PageIngest(warehouse, read_genre_names(spark))
+    for run_id, movies in ((8, [2]), (10, [1, 2]), (9, [1])):
+        job.drain(land_pages(tmp_path / "pages", page(run_id, 1, 1, *map(record, movies), hour=5)))
+    assert tuples(job.result(), "movie_id", "run_id") == [(1, 10), (2, 10)]
+
+
+def test_a_spoiled_run_gives_back_the_rows_and_marks_of_other_loaders(spark, warehouse, tmp_path):
+    job, landing = PageIngest(warehouse, read_genre_names(spark)), tmp_path / "pages"
+    job.drain(land_pages(landing, page(1, 1, 1, record(1, "First"), record(5, "First"))))
+    day = date(2024, 12, 6)
+    load_batches(warehouse, frame(spark, schemas.MOVIE_BATCH, [(1, day, 5, "Batch", day)]))
+    spoiled = (record(movie, "Spoiled", release_date="2024-12-30") for movie in (1, 5, 6))
+    job.drain(land_pages(landing, page(2, 1, 1, *spoiled)))
+    before = warehouse.movies.head()
+    job.drain(land_pages(landing, page(2, 2, 2, status=500)))
+    head = warehouse.movies.head()
+    assert tuples(job.result(), "movie_id", "title") == [(1, "First"), (5, "Batch")]
+    assert (stored_date(head), stored_date(head, HIGHEST)) == (date(2024, 12, 5), day)
+    assert head.parts == before.parts
+
+
+def test_a_file_that_is_weeks_late_is_counted(warehouse, feed):
+    job = POLL_STREAMS["poll_health"](warehouse)
+    feed(job, (1, 7, 1, 1.0), (2, 7, 20, 1.0))
+    assert tuples(feed(job, (3, 7, 1, 1.0)), "row_count") == [(1,), (2,)]
+
+
+def test_the_history_writes_only_the_versions_that_a_batch_changes(warehouse, feed):
+    job = POLL_STREAMS["movie_history"](warehouse)
+    feed(
+        job, *((10 * movie + day, movie, day, float(day)) for movie in range(200) for day in (2, 6))
+    )
+    before = job.table.head()
+    assert feed(job, (9000, 7, 8, 1.0), (9001, 8, 4, 6.0), (9002, 9, 7, 6.0)).count() == 401
+    head = job.table.head()
+    assert head.parts == before.parts
+    assert [(part.rows, part.is_deletion) for part in head.changes] == [(4, False), (1, True)]
+
+
+def test_a_poll_for_a_judged_day_adds_and_ends_alerts(warehouse, feed):
+    job = POLL_STREAMS["popularity_spikes"](warehouse)
+    quiet = [(10 * movie + day, movie, day, 1.0) for movie in (7, 8) for day in (1, 2, 3)]
+    assert tuples(feed(job, *quiet, (1, 8, 4, 4.0), (2, 9, 30, 1.0)), "movie_id") == [(8,)]
+    assert tuples(feed(job, (3, 7, 4, 9.0), (4, 8, 3, 2.5)), "movie_id", "peak") == [(7, 9.0)]
+
+
+def test_rows_parts_and_scratch_folders_do_not_pile_up(spark, warehouse, feed, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
+    job, scratch = POLL_STREAMS["daily_top"](warehouse), Path(shared_folder(spark), "filmloom")
+    folders = set(scratch.glob("*"))
+    for n in range(6):
+        feed(job, *((100 * n + movie, movie, 20, n + 1.0) for movie in range(30)), (-n - 1, n, 1, 1.0))
+    parts = warehouse.table("live.daily_standings").head().parts
+    assert len(parts) <= 3 and sum(part.rows for part in parts) == 30 + 6
+    assert set(scratch.glob("*")) == folders
+
+
 def test_lanes_catch_copies_in_later_batches(spark, warehouse, awkward_archive, tmp_path):
     polls = read_source(spark, awkward_archive, "listing_polls")
     job = POLL_STREAMS["poll_lanes"](warehouse)
