@@ -1,27 +1,51 @@
 """Movies that the API lists more than once, under different ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.functions.genres import distinct_genres
 from filmloom.functions.text import match_key
-from filmloom.operators.skew import with_key_totals
+from filmloom.operators.joins import spread_join
 from filmloom.storage.scratch import materialize
 
+# Entries of one film may name the release dates of different markets.
+MAX_DAYS_APART = 14
+
+# A name with more different releases than this, such as a placeholder, identifies no film.
+MAX_RELEASES_PER_NAME = 10
+
+_RELEASE = ["name", "traits", "release_date"]
+
 
 def likely_duplicates(movies: DataFrame) -> DataFrame:
-    """The movies that share a name, but for spelling, a release year and a language with others.
+    """The movies that agree with others in a telling name, language and genres, and nearly in date.
 
     Each counts in the models as a film of its own. ``kept_id`` proposes the one to keep: that with
-    the most votes, then the smallest id.
+    the most votes, then the smallest id. Unknown values are no evidence, so they never agree.
     """
-    traits = F.concat_ws("/", F.year("release_date"), "name", F.lower("original_language"))
-    known = movies.dropna(subset=["release_date", "original_language"])
-    keyed = known.withColumn("name", match_key("title")).where("name IS NOT NULL")
-    grouped = with_key_totals(
-        materialize(keyed.select("movie_id", "title", "vote_count", traits.alias("traits"))),
-        "traits",
-        best=F.expr("min(struct(vote_count IS NULL, -bigint(vote_count), movie_id))"),
-        group_size=F.count("*"),
+    traits = F.array_append(distinct_genres("genre_ids"), F.lower("original_language"))
+    known = movies.dropna(subset=["release_date", "original_language"]).where("genre_ids != ''")
+    keyed = known.withColumns({"name": match_key("title"), "traits": F.array_join(traits, ",")})
+    keyed = materialize(keyed.select("movie_id", "title", "vote_count", *_RELEASE))
+    releases = keyed.where("name IS NOT NULL").groupBy(*_RELEASE).agg(
+        F.expr("min(struct(vote_count IS NULL, -bigint(vote_count), movie_id)) AS best"),
+        F.expr("count(*) AS movies"),
+    )
+    # The window only meets telling names, which have few releases.
+    names = releases.groupBy("name").agg(
+        F.count("*").alias("releases"), F.sum("movies").alias("all")
+    )
+    telling = names.where(f"all > 1 AND releases <= {MAX_RELEASES_PER_NAME}").select("name")
+    suspects = spread_join(releases, materialize(telling), ["name"], left_id=_RELEASE, census=keyed)
+    by_date = Window.partitionBy("name", "traits").orderBy("release_date")
+    is_apart = F.datediff("release_date", F.lag("release_date").over(by_date)) > MAX_DAYS_APART
+    numbered = suspects.withColumn("film", F.count_if(is_apart).over(by_date))
+    film = Window.partitionBy("name", "traits", "film")
+    groups = numbered.select(
+        *_RELEASE,
+        F.min("best").over(film)["movie_id"].alias("kept_id"),
+        F.sum("movies").over(film).alias("group_size"),
     )
-    repeated = grouped.where("group_size > 1")
-    return repeated.selectExpr("movie_id", "title", "best.movie_id AS kept_id", "group_size")
+    repeated = materialize(groups.where("group_size > 1"))
+    found = spread_join(keyed, repeated, _RELEASE, left_id=["movie_id"])
+    return found.select("movie_id", "title", "kept_id", "group_size")

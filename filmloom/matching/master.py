@@ -9,22 +9,26 @@ A film is a movie, a title, or a linked pair of the two. Links come from three r
 ``matched``
     Their names are equal but for spelling, and their years are at most one apart.
 
-A review against a pair undoes its link. Every source record owns one id for good, and a film goes
-by the id of the member that was known first. The other member's id is its ``merged_id``. An id
-therefore never dangles: after any merge or split it leads to the film that holds its owner.
+A review against a pair undoes its link, and frees both records for their next candidates. Every
+source record owns one id for good, and a film goes by the id of the member that was known first, or
+else by its movie's. The other member's id is its ``merged_id``. An id therefore never dangles:
+after any merge or split it leads to the film that holds its owner.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import local_frame
+from filmloom.frames import local_frame, measured, union_all
 from filmloom.functions.genres import canonical_genres
 from filmloom.functions.text import match_key
 from filmloom.matching.one_to_one import match_one_to_one
 from filmloom.matching.reviews import PAIR, verdicts
 from filmloom.models.staging import Staging
-from filmloom.operators.ranking import latest_per_key
+from filmloom.operators.joins import spread_join
+from filmloom.operators.ranking import first_per_key, latest_per_key
 from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Table
 from filmloom.storage.warehouse import Warehouse
@@ -45,6 +49,8 @@ FILM = schemas.struct(
     popularity=schemas.DOUBLE,
     vote_average=schemas.DOUBLE,
     vote_count=schemas.INT,
+    movie_known_since=schemas.INT,
+    title_known_since=schemas.INT,
 )
 
 
@@ -60,7 +66,7 @@ def refresh_films(
     if reviews is None:
         reviews = local_frame(warehouse.spark, [], schemas.MATCH_LABEL)
     links = _links(sources, draft.read(), verdicts(reviews))
-    draft.replace(_films(sources, materialize(links), draft.read()))
+    draft.replace(_films(sources, materialize(links), draft.read(), draft.base.number + 1))
     draft.publish()
     return table
 
@@ -82,14 +88,53 @@ def _links(sources: Staging, before: DataFrame, judged: DataFrame) -> DataFrame:
     kept = _unclaimed(kept.join(rejected, PAIR, "left_anti"), reviewed, *PAIR)
     settled = materialize(reviewed.unionByName(kept))
 
-    movies = _unclaimed(sources.movies, settled, "movie_id")
+    movies = _unclaimed(sources.movies, settled, "movie_id").withColumn("title", match_key("title"))
     titles = _unclaimed(sources.titles, settled, "tconst")
-    matched = match_one_to_one(
-        movies.withColumn("title", match_key("title")),
-        titles.withColumn("primary_title", match_key("primary_title")),
+    titles = titles.withColumn("primary_title", match_key("primary_title"))
+    close = match_one_to_one(movies, titles).where(F.col("year_gap") <= MAX_YEAR_GAP)
+    close = close.join(rejected, PAIR, "left")
+    close, found = measured(materialize, close, undone=F.count("review_id"))
+    matched = [close.where("review_id IS NULL")]
+    if found["undone"]:
+        free = _unclaimed(movies, matched[0], "movie_id"), _unclaimed(titles, matched[0], "tconst")
+        candidates = _next_candidates(*free, freed=close.where("review_id IS NOT NULL"))
+        matched += _greedy_pairs(candidates.join(rejected, PAIR, "left_anti"))
+    links = [pairs.selectExpr(*PAIR, "'matched' AS link") for pairs in matched]
+    return union_all([settled, *links])
+
+
+def _next_candidates(movies: DataFrame, titles: DataFrame, freed: DataFrame) -> DataFrame:
+    """The close pairs of free records. Each holds a freed one, or it would have been matched."""
+    gaps = F.explode(F.lit(list(range(-MAX_YEAR_GAP, MAX_YEAR_GAP + 1)))).alias("gap")
+    movies = movies.select("*", gaps).selectExpr(
+        "movie_id", "gap", "title", "year(release_date) + gap year"
+    )
+    titles = titles.selectExpr("tconst", "primary_title AS title", "start_year AS year")
+    movies, titles = materialize(movies.dropna()), materialize(titles.dropna())
+    sides = [
+        (movies.join(freed, "movie_id", "left_semi"), titles),
+        (movies, titles.join(freed, "tconst", "left_semi")),
+    ]
+    ids = {"left_id": ["movie_id"], "right_id": ["tconst"]}
+    return union_all(spread_join(*side, ["title", "year"], **ids) for side in sides)
+
+
+def _greedy_pairs(candidates: DataFrame) -> Iterator[DataFrame]:
+    """Accept, pass by pass, the pairs that are the best of both their records.
+
+    Ties in the gap go by a hash, with which the number of passes is logarithmic.
+    """
+    candidates = candidates.selectExpr(
+        *PAIR, "abs(gap) AS gap", "xxhash64(movie_id, tconst) AS lot"
     )
-    close = matched.where(F.col("year_gap") <= MAX_YEAR_GAP).join(rejected, PAIR, "left_anti")
-    return settled.unionByName(close.selectExpr(*PAIR, "'matched' AS link"))
+    while True:
+        candidates, found = measured(materialize, candidates)
+        if not found["rows"]:
+            return
+        bests = [first_per_key(candidates, [side], ["gap", "lot", *PAIR]) for side in PAIR]
+        accepted = materialize(bests[0].join(bests[1], PAIR, "left_semi"))
+        yield accepted
+        candidates = _unclaimed(candidates, accepted, *PAIR)
 
 
 def _of_stored_records(pairs: DataFrame, sources: Staging) -> DataFrame:
@@ -103,13 +148,13 @@ def _unclaimed(rows: DataFrame, links: DataFrame, *sides: str) -> DataFrame:
     return rows
 
 
-def _films(sources: Staging, links: DataFrame, before: DataFrame) -> DataFrame:
-    known_movies = before.where("movie_id IS NOT NULL").selectExpr(
-        "movie_id", "film_id AS movie_was_in"
-    )
-    known_titles = before.where("tconst IS NOT NULL").selectExpr("tconst", "true AS title_is_known")
-    movies = sources.movies.join(known_movies, "movie_id", "left").join(links, "movie_id", "left")
-    titles = sources.titles.join(known_titles, "tconst", "left")
+def _films(sources: Staging, links: DataFrame, before: DataFrame, refresh_no: int) -> DataFrame:
+    def dated(records: DataFrame, key: str, since: str) -> DataFrame:
+        known = before.dropna(subset=key).select(key, since)
+        return records.join(known, key, "left").fillna(refresh_no, subset=since)
+
+    movies = dated(sources.movies, "movie_id", "movie_known_since").join(links, "movie_id", "left")
+    titles = dated(sources.titles, "tconst", "title_known_since")
     # Unlinked movies bypass the join, where they would all meet under the null key.
     members = titles.join(movies.where("tconst IS NOT NULL"), "tconst", "left").unionByName(
         movies.where("tconst IS NULL"), allowMissingColumns=True
@@ -119,9 +164,7 @@ def _films(sources: Staging, links: DataFrame, before: DataFrame) -> DataFrame:
         "*",
         "'film-m' || movie_id AS movies_id",
         "'film-t' || tconst AS titles_id",
-        """CASE WHEN movie_id IS NULL THEN true
-                WHEN movie_was_in IS NULL THEN title_is_known
-                ELSE movie_was_in = titles_id END AS title_leads""",
+        "movie_id IS NULL OR title_known_since < movie_known_since AS title_leads",
     )
     merged = named.withColumns(
         {

@@ -81,7 +81,9 @@ def _match_gathered(names: DataFrame) -> DataFrame:
 
 
 def _match_crowded(records: DataFrame, front_size: int) -> DataFrame:
-    records = materialize(ranked(records, _QUEUE, ["movie_id", "tconst"]))
+    records = ranked(records, _QUEUE, ["movie_id", "tconst"])
+    # Filed by rank, so that a pass reads the stretches that hold the fronts and nothing else.
+    records = materialize(records.selectExpr("*", f"rank DIV {front_size} AS stretch"), "stretch")
     queues = records.groupBy(*_QUEUE).agg(F.count("*").alias("size"), F.expr("0L AS taken"))
     planned = []
     while True:
@@ -108,7 +110,10 @@ def _plan_runs(records: DataFrame, queues: DataFrame, front_size: int) -> DataFr
             for run in accepted_runs(sides[True], sides[False])
         ]
 
-    placed = spread_join(records, queues, _QUEUE, left_id=["rank"])
+    unfinished = queues.where("taken < size")
+    reached = unfinished.selectExpr(f"collect_set(taken DIV {front_size})").first()
+    nearby = records.where(F.col("stretch").isin([n + step for n in reached[0] for step in (0, 1)]))
+    placed = spread_join(nearby, queues, _QUEUE, left_id=["rank"])
     fronts = (
         placed.where(f"rank >= taken AND rank < taken + {front_size}")
         .groupBy(*queues.columns)

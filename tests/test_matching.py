@@ -2,7 +2,7 @@
 
 import unicodedata
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import pytest
@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from filmloom import schemas
 from filmloom.matching import queries
+from filmloom.matching.duplicates import likely_duplicates
 from filmloom.matching.master import id_redirects, refresh_films
 from filmloom.matching.one_to_one import match_one_to_one
 from filmloom.matching.queues import UNKNOWN_YEAR, pairs_of_name
@@ -127,23 +128,26 @@ def test_method_scores(spark, archive, both_sides):
     ]
 
 
-def test_duplicate_movies(spark, archive):
-    groups = defaultdict(list)
-    for movie in source_rows(archive, "raw_movies"):
-        day, language = movie["release_date"], movie["original_language"]
-        name = key_of(movie["title"])
-        if name and day and language is not None:
-            groups[name, day.year, language.lower()].append(movie)
+def test_planted_duplicates_are_found_and_namesakes_stay_apart(spark):
+    def entry(movie_id: int, name: str, day: int, genres: str = "Drama,War", votes: int = 5):
+        return movie_id, name, date(2024, 1, 1) + timedelta(days=day), "en", 1.0, 5.0, votes, genres
 
-    def merit(movie: dict) -> tuple:
-        return movie["vote_count"] is not None, movie["vote_count"], -movie["movie_id"]
+    planted = [entry(1, "Harbor", 0), entry(2, "HARBOR!", 3, "War,Drama", 9), entry(3, "Harbor", 3)]
+    namesakes = [entry(4, "Harbor", 200), entry(5, "Harbor", 0, "Comedy")]
+    without_genres = [entry(6, "Quay", 0, ""), entry(7, "Quay", 0, "")]
+    placeholders = [entry(100 + n, "Untitled", n // 2) for n in range(40)]
+    movies = frame(spark, schemas.MOVIE, planted + namesakes + without_genres + placeholders)
+    found = tuples(likely_duplicates(movies), "movie_id", "kept_id", "group_size")
+    assert found == [(1, 2, 3), (2, 2, 3), (3, 2, 3)]
 
-    assert tuples(queries.duplicate_movies(spark, archive)) == sorted(
-        (movie["movie_id"], movie["title"], max(group, key=merit)["movie_id"], len(group))
-        for group in groups.values()
-        for movie in group
-        if len(group) > 1
-    )
+
+def test_a_rejected_pair_frees_both_records_for_their_next_candidates(spark, warehouse):
+    movies = [a_movie(1, "Harbor", 2024), a_movie(2, "Quay", 2024), a_movie(3, "Quay", 2023)]
+    titles = [a_title(key, "Harbor", 2024) for key in "AB"] + [a_title("C", "Quay", 2024)]
+    sources = Staging(frame(spark, schemas.MOVIE, movies), frame(spark, schemas.TITLE, titles))
+    reviews = frame(spark, schemas.MATCH_LABEL, [(1, 1, "A", False), (2, 2, "C", False)])
+    films = refresh_films(warehouse, sources, reviews).read()
+    assert tuples(films, "movie_id", "tconst") == [(None, "A"), (1, "B"), (2, None), (3, "C")]
 
 
 def test_every_source_record_is_in_exactly_one_film(spark, archive):
@@ -171,5 +175,5 @@ def test_film_ids_survive_merges_renames_and_corrections(spark, warehouse):
     assert refreshed([a_movie(1, "Renamed", 2023)]) == [("film-tA", 1, "A", "kept"), alone]
     assert ("film-m1", "film-tA") in tuples(id_redirects(warehouse.read("master.films")))
     corrected = refreshed(reviews=[(1, 1, "A", False), (2, 1, "B", True)])
-    assert corrected == [("film-m1", 1, "B", "reviewed"), ("film-tA", None, "A", None)]
-    assert ("film-tB", "film-m1") in tuples(id_redirects(warehouse.read("master.films")))
+    assert corrected == [("film-tA", None, "A", None), ("film-tB", 1, "B", "reviewed")]
+    assert ("film-m1", "film-tB") in tuples(id_redirects(warehouse.read("master.films")))
