@@ -1,4 +1,4 @@
-"""Small learned models that fill the gaps of the catalogue, trained with MLlib."""
+"""Small learned models that fill the gaps of the catalogue."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,25 +1,25 @@
 """Additive models: a base value plus one effect for each term that a row carries."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom import schemas
-from filmloom.frames import local_frame
+from filmloom.frames import fits_broadcast
 from filmloom.functions import ColumnLike, column
 from filmloom.functions.genres import distinct_genres
-from filmloom.storage.scratch import checkpoint
+from filmloom.operators.joins import spread_join
+from filmloom.storage.scratch import materialize
 
 BASE = "base"
 
-# Bounds the model, which every task holds.
-MAX_TERMS = 1_000_000
-
-_TERM = schemas.struct(term=schemas.STRING)
-_EFFECT = schemas.struct(term=schemas.STRING, rows=schemas.LONG, value=schemas.DOUBLE)
+# The solver stops when the squared residual has shrunk by this factor.
+_TOLERANCE = 1e-28
+_MAX_STEPS = 10_000
 
 
 def term(kind: str, name: ColumnLike) -> Column:
@@ -29,48 +29,41 @@ def term(kind: str, name: ColumnLike) -> Column:
 
 @dataclass(frozen=True)
 class Effects:
-    """A fitted model, with the number of training rows for each term."""
-
-    rows_per_term: dict[str, int]
-    vectorizer: CountVectorizerModel
-    regression: LinearRegressionModel
+    """A fitted model: each ``term``, and the base, with its training ``rows`` and ``value``."""
 
-    def values(self) -> list[tuple[str, int, float]]:
-        """Each term, the base included, with its training rows and its effect."""
-        effects = self.regression.coefficients.toArray().tolist()
-        paired = zip(self.rows_per_term.items(), effects, strict=True)
-        return [(name, rows, value) for (name, rows), value in paired]
+    table: DataFrame
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` for each row's ``terms``. Unknown terms have no effect."""
-        return self.regression.transform(self.vectorizer.transform(_with_base(rows)))
+    def predict(self, movies: DataFrame) -> DataFrame:
+        """Add the ``prediction`` for each movie's ``terms``. Unknown terms have no effect."""
+        terms = movies.select("terms").distinct().withColumn("term", _each_term())
+        valued = spread_join(terms, self.table, ["term"], left_id=["terms"])
+        sums = materialize(valued.groupBy("terms").agg(F.sum("value").alias("prediction")))
+        return spread_join(movies, sums, ["terms"], left_id=["movie_id"])
 
 
 def fit_effects(rows: DataFrame, penalty: float) -> Effects | None:
     """Ridge regression of ``target`` on the distinct texts in ``terms``; None without rows.
 
     It minimises the squared errors plus ``penalty`` times the squared effects, but not the base.
-    Rows with equal terms are merged first. The penalty is expressed as one more row per term, which
-    asks for the effect 0, because MLlib's own depends on how it scales the target.
+    The rows are reduced to a table of how often two terms meet, and conjugate gradients solve the
+    normal equations on it. Raises if they do not converge.
     """
-    merged = rows.groupBy("terms").agg(F.expr("avg(target) target"), F.expr("count(*) weight"))
-    examples = checkpoint(_with_base(merged))
-    listed = examples.selectExpr("explode(terms) AS term", "weight")
-    rows_per_term = dict(sorted(listed.groupBy("term").sum("weight").take(MAX_TERMS + 1)))
-    if len(rows_per_term) > MAX_TERMS:
-        raise ValueError(f"An additive model can have at most {MAX_TERMS:,} terms")
-    if not rows_per_term:
+    merged = rows.groupBy("terms").agg(F.expr("sum(target) target"), F.expr("count(*) rows"))
+    meetings = merged.withColumn("term", _each_term()).withColumn("other", _each_term())
+    sums = [F.sum(name).alias(name) for name in ("rows", "target")]
+    pairs = materialize(meetings.groupBy("term", "other").agg(*sums))
+    terms = pairs.where("term = other").drop("other").toArrow().sort_by("term")
+    if not len(terms):
         return None
-    penalised = [[name] for name in rows_per_term if name != BASE]
-    pulls = local_frame(rows.sparkSession, penalised, _TERM).selectExpr(
-        "array(term) AS terms", "0D AS target", f"{float(penalty)}D AS weight"
-    )
-    vectorizer = CountVectorizerModel.from_vocabulary(list(rows_per_term), "terms", "features")
-    solver = LinearRegression(
-        labelCol="target", weightCol="weight", fitIntercept=False, tol=1e-14, maxIter=2_000
+    penalties = penalty * (terms["term"].to_numpy() != BASE)
+    times_pairs = _product(pairs, terms["term"])
+    values = _conjugate_gradients(
+        lambda vector: times_pairs(vector) + penalties * vector,
+        terms["target"].to_numpy(),
+        diagonal=terms["rows"].to_numpy() + penalties,
     )
-    regression = solver.fit(vectorizer.transform(examples.unionByName(pulls.coalesce(1))))
-    return Effects(rows_per_term, vectorizer, regression)
+    fitted = terms.drop_columns("target").append_column("value", pa.array(values))
+    return Effects(rows.sparkSession.createDataFrame(fitted))
 
 
 def popularity_factors(movies: DataFrame) -> DataFrame:
@@ -83,11 +76,44 @@ def popularity_factors(movies: DataFrame) -> DataFrame:
     target = F.ln("popularity").alias("target")
     rows = movies.where("popularity > 0").select(terms.alias("terms"), target)
     model = fit_effects(rows, penalty=1)
-    effects = local_frame(movies.sparkSession, model.values() if model else [], _EFFECT)
+    effects = model.table if model else rows.selectExpr("'' AS term", "0L AS rows", "0D AS value")
     return effects.withColumn("parts", F.split("term", "=", 2)).selectExpr(
         "parts[0] AS kind", "get(parts, 1) AS name", "rows AS movie_count", "exp(value) AS factor"
     )
 
 
-def _with_base(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("terms", F.array_append("terms", BASE))
+def _each_term() -> Column:
+    return F.explode(F.array_append("terms", BASE))
+
+
+def _product(pairs: DataFrame, terms: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:
+    """Multiplication by the pair counts: here if they are few, and otherwise by a join."""
+
+    def places(names: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(names, terms).to_numpy()
+
+    def by_join(vector: np.ndarray) -> np.ndarray:
+        factors = pairs.sparkSession.createDataFrame(pa.table({"other": terms, "factor": vector}))
+        weighted = pairs.join(factors, "other").groupBy("term")
+        sums = weighted.agg(F.expr("sum(rows * factor) AS total")).toArrow()
+        return np.bincount(places(sums["term"]), sums["total"])
+
+    if not fits_broadcast(pairs):
+        return by_join
+    cells = pairs.toArrow()
+    down, across, counts = places(cells["term"]), places(cells["other"]), cells["rows"].to_numpy()
+    return lambda vector: np.bincount(down, counts * vector[across])
+
+
+def _conjugate_gradients(times: Callable, wanted: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    solution, residual, direction = np.zeros(len(wanted)), wanted, wanted / diagonal
+    size = first_size = residual @ direction
+    for _ in range(_MAX_STEPS):
+        if size <= _TOLERANCE * first_size:
+            return solution
+        image = times(direction)
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        size, last_size = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / last_size * direction
+    raise ArithmeticError(f"The effects did not converge in {_MAX_STEPS:,} steps")

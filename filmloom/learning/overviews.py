@@ -1,28 +1,26 @@
 """A genre for every listed movie, predicted from its overview."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.learning import held_out
+from filmloom.operators.joins import spread_join
 from filmloom.sources.polls import latest_polls
-from filmloom.storage.scratch import checkpoint
+from filmloom.storage.scratch import materialize
 
-# The model has one weight per genre and word of its vocabulary, so both are bounded.
-MAX_GENRES = 256
-VOCABULARY_SIZE = 2**18
+# Weights are whole multiples of one over this, so that their sums do not depend on order.
+_WEIGHT_SCALE = 10**9
 
 
 def predict_genres(polls: DataFrame, genre_names: DataFrame) -> DataFrame:
     """The ``predicted_genre`` of each movie with an overview, and whether it is ``labelled``.
 
     The model is complement naive Bayes on word counts (Rennie et al., 2003), which does not let
-    the frequent genres crowd out the rare ones. A movie is an example for each of its genres.
+    the frequent genres crowd out the rare ones. A movie is an example for each of its genres. The
+    model is a table with a row for every word of the examples, and is applied by a join. Without
+    a known word, a movie gets the learned genre with the smallest code.
     """
-    names = dict(genre_names.select("genre_code", "genre_name").take(MAX_GENRES + 1))
-    if len(names) > MAX_GENRES:
-        raise ValueError(f"At most {MAX_GENRES} genres can be predicted")
+    names = dict(genre_names.select("genre_code", "genre_name").collect())
     known = F.lit(list(names)).cast("array<bigint>")
     described = latest_polls(polls, "overview", "genre_ids").where("overview != ''")
     movies = described.select(
@@ -31,24 +29,38 @@ def predict_genres(polls: DataFrame, genre_names: DataFrame) -> DataFrame:
         F.array_intersect(F.col("genre_ids").cast("array<bigint>"), known).alias("codes"),
         F.regexp_extract_all(F.lower("overview"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
     )
-    movies = checkpoint(movies)
-    training = movies.where("NOT held_out AND size(codes) > 0 AND size(words) > 0")
-    examples = training.selectExpr("explode(codes) AS code", "words")
-    codes = sorted(row.code for row in examples.select("code").distinct().collect())
-    if len(codes) > 1:
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-        vectorizer = counter.fit(training)
-        label = F.array_position(F.lit(codes).cast("array<bigint>"), F.col("code")) - 1
-        model = NaiveBayes(modelType="complement").fit(
-            vectorizer.transform(examples.withColumn("label", label))
-        )
-        scored = model.transform(vectorizer.transform(movies))
-    else:
-        scored = movies.withColumn("prediction", F.lit(0))
-    classes = F.lit([names[code] for code in codes or sorted(names)]).cast("array<string>")
-    return scored.select(
+    movies = materialize(movies)
+    words = movies.withColumn("word", F.explode("words"))
+    examples = words.where("NOT held_out").select("word", F.explode("codes").alias("code"))
+    counts = materialize(examples.groupBy("word", "code").count())
+    sizes = dict(sorted(counts.groupBy("code").sum("count").collect()))
+
+    uses = words.select("movie_id", "word")
+    model = materialize(_weights(counts, sizes))
+    weighted = spread_join(uses, model, ["word"], left_id=["movie_id"])
+    per_genre = weighted.select("movie_id", F.posexplode("weights")).groupBy("movie_id", "pos")
+    scores = per_genre.agg(F.sum("col").alias("score"))
+    best = scores.groupBy("movie_id").agg(F.expr("max_by(pos, (score, -pos)) AS best"))
+    classes = F.lit([names[code] for code in sizes or sorted(names)]).cast("array<string>")
+    return movies.join(best, "movie_id", "left").select(
         "movie_id",
         "held_out",
         F.expr("coalesce(array_size(codes), 0) > 0 AS labelled"),
-        F.get(classes, F.col("prediction").cast("int")).alias("predicted_genre"),
+        F.get(classes, F.coalesce("best", F.lit(0))).alias("predicted_genre"),
+    )
+
+
+def _weights(counts: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """For each word and genre: how surprising the word is in the examples of all other genres."""
+    smoothed_total = sum(sizes.values()) + counts.select("word").distinct().count()
+    per_word = counts.groupBy("word").agg(
+        F.expr("sum(count) AS uses"), F.expr("map_from_entries(collect_list((code, count))) AS own")
+    )
+    weights = F.zip_with(
+        F.lit(list(sizes)).cast("array<bigint>"),
+        F.lit([smoothed_total - size for size in sizes.values()]).cast("array<double>"),
+        lambda code, others: F.floor(
+            _WEIGHT_SCALE * F.ln(others / (F.col("uses") - F.zeroifnull(F.col("own")[code]) + 1))
+        ),
     )
+    return per_word.select("word", weights.alias("weights"))

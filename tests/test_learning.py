@@ -7,15 +7,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from filmloom import schemas
 from filmloom.functions.dates import week_start
 from filmloom.learning import queries
+from filmloom.learning.effects import fit_effects
 from filmloom.learning.forecast import forecast_last_week
 from filmloom.learning.matcher import match_probabilities
 from filmloom.learning.overviews import predict_genres
 from filmloom.learning.ratings import predict_ratings
 from filmloom.models.queries import archived_staging
+from filmloom.session import settings
 from filmloom.sources.archive import read_source
-from tests.support import assert_same_rows, records, run_spec, run_sql, source_rows, tuples
+from filmloom.sources.genre_names import read_genre_names
+from tests.support import assert_same_rows, frame, records, run_spec, run_sql, source_rows, tuples
 
 
 def test_effects_are_the_exact_ridge_solution(spark, archive):
@@ -38,6 +42,21 @@ def test_effects_are_the_exact_ridge_solution(spark, archive):
     assert {row[:2]: row[2:] for row in found} == expected
 
 
+@pytest.mark.parametrize(("terms", "broadcast_limit"), [(5000, "10mb"), (6, "-1")])
+def test_effects_leave_no_gradient_at_any_size(spark, terms, broadcast_limit):
+    rng = np.random.default_rng(0)
+    carried = (rng.integers(terms, size=(4 * terms, 1)) + [0, 1, 3]) % terms
+    targets = rng.normal(size=len(carried))
+    examples = zip(carried.astype(str).tolist(), targets.tolist(), strict=True)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        model = fit_effects(frame(spark, "terms array<string>, target double", examples), penalty=2)
+    values = dict(tuples(model.table, "term", "value"))
+    effects = np.array([values.get(str(number), 0) for number in range(terms)])
+    errors = values["base"] + effects[carried].sum(axis=1) - targets
+    gradient = np.bincount(carried.ravel(), np.repeat(errors, 3), terms) + 2 * effects
+    assert max(abs(errors.sum()), *np.abs(gradient)) < 1e-8
+
+
 def test_every_listed_movie_gets_a_rating(spark, archive):
     found = queries.learned_vote_fill(spark, archive).toArrow()
     expected = [
@@ -89,6 +108,20 @@ def test_genres_are_mostly_right_without_seeing_held_out_labels(spark, large_arc
     assert_same_rows(again.drop("labelled"), found.drop_columns("labelled"))
 
 
+def test_the_rarest_word_of_a_large_vocabulary_still_counts(spark):
+    frequent = " ".join(f"w{number}" for number in range(270_000))
+    overviews = [
+        (1, f"{frequent} {frequent}", [18, 37]), (2, "lasso", [37]), (3, "tear tear", [18])
+    ]
+    rows = [
+        {"poll_id": movie, "id": movie, "overview": overview, "genre_ids": codes}
+        for movie, overview, codes in [*overviews, (5, "lasso", None), (10, "tear", None)]
+    ]
+    found = predict_genres(frame(spark, schemas.LISTING_POLL, rows), read_genre_names(spark))
+    predicted = tuples(found.where("held_out"), "movie_id", "predicted_genre")
+    assert predicted == [(5, "Western"), (10, "Drama")]
+
+
 def test_every_pair_gets_its_label_and_a_probability(spark, archive):
     expected = """
         SELECT movie_id, tconst, movie_id % 5 = 0 AS held_out,
