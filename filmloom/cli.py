@@ -5,7 +5,7 @@ Every command can be repeated safely, so a scheduler may simply retry one that f
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -17,10 +17,19 @@ from filmloom.loads.batches import load_week_by_week
 from filmloom.loads.listing import load_now_playing, quarantine_polls
 from filmloom.loads.movie_api import load_movie_pages
 from filmloom.loads.title_dump import backfill_catalogue, load_title_dumps
+from filmloom.loads.weekly import load_week
 from filmloom.matching.master import refresh_films
+from filmloom.models.declaration import read_declaration
 from filmloom.models.staging import Staging
 from filmloom.plans.refresh import run_refresh
-from filmloom.plans.transform import TransformResult, run_transform
+from filmloom.plans.transform import (
+    Refused,
+    TransformResult,
+    run_build,
+    run_check,
+    run_snapshot,
+    run_transform,
+)
 from filmloom.registry import all_queries
 from filmloom.session import get_session
 from filmloom.sources.genre_names import read_genre_names
@@ -33,19 +42,45 @@ from filmloom.streaming.queries import POLL_STREAMS
 
 # The exit status of a run whose models were built, but failed a check and got no snapshots.
 CHECKS_FAILED = 3
+# The exit status of a check without a finished build, or a snapshot without a passed check.
+REFUSED = 4
 
 
 def refresh(args: Namespace) -> int:
     """Load landed API pages and dumps, then build, check and snapshot the models."""
     warehouse = _warehouse(args)
     genre_names = read_genre_names(warehouse.spark, args.genre_names)
-    result = run_refresh(warehouse, args.pages, args.dumps, genre_names, args.run_at)
+    result = run_refresh(
+        warehouse, args.pages, args.dumps, genre_names, args.run_at, args.declaration
+    )
     return _summarize(result.transform)
 
 
 def transform(args: Namespace) -> int:
     """Build the models, check them, and snapshot them if every check passes."""
-    return _summarize(run_transform(_warehouse(args), args.run_at))
+    return _summarize(run_transform(_warehouse(args), args.run_at, args.declaration))
+
+
+def build(args: Namespace) -> None:
+    """Replace the six model tables."""
+    _print_counts(run_build(_warehouse(args), args.declaration), "rows")
+
+
+def check(args: Namespace) -> int:
+    """Check the latest build. With a declaration, also publish the catalogue."""
+    return 0 if run_check(_warehouse(args), args.declaration).passed else CHECKS_FAILED
+
+
+def snapshot(args: Namespace) -> None:
+    """Snapshot the latest build, which must have passed its check."""
+    _print_counts(run_snapshot(_warehouse(args), args.run_at, args.close_vanished), "new versions")
+
+
+def load_movies(args: Namespace) -> None:
+    """Upsert the newly landed API pages and polls in one step, the newest observation winning."""
+    warehouse = _warehouse(args)
+    genre_names = read_genre_names(warehouse.spark, args.genre_names)
+    load_week(warehouse, args.pages, args.polls, genre_names)
 
 
 def load_pages(args: Namespace) -> None:
@@ -55,7 +90,7 @@ def load_pages(args: Namespace) -> None:
 
 
 def load_dumps(args: Namespace) -> None:
-    """Upsert the current year's films of each new dump in a folder of gzip files."""
+    """Upsert the current year's films from the new gzip files in a folder of dumps."""
     load_title_dumps(_warehouse(args), args.landing)
 
 
@@ -95,6 +130,8 @@ def stream(args: Namespace) -> None:
         job.writer(args.landing).trigger(processingTime=args.every).start().awaitTermination()
     else:
         job.drain(args.landing)
+    if args.finish:
+        job.finish()
 
 
 def link_films(args: Namespace) -> None:
@@ -152,8 +189,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("filmloom").setLevel(logging.INFO)
-    with tidy_scratch():
-        return args.run(args) or 0
+    try:
+        with tidy_scratch():
+            return args.run(args) or 0
+    except Refused as refusal:
+        logging.getLogger("filmloom").error("%s", refusal)
+        return REFUSED
 
 
 def _parser() -> ArgumentParser:
@@ -166,11 +207,15 @@ def _parser() -> ArgumentParser:
         "landing": {"help": "the folder in which the source's files land"},
         "pages": {"help": "the landing folder of API responses"},
         "dumps": {"help": "the landing folder of title dumps"},
+        "polls": {"help": "the landing folder of polls"},
         "statement": {"help": "a Spark SQL query"},
         "--run-at": {"type": _utc_time, "default": datetime.now(UTC), "help": "snapshot time"},
         "--genre-names": {"help": "a Parquet table to use in place of the built-in dictionary"},
         "--reviews": {"help": "a Parquet table of hand reviews"},
         "--every": {"help": "the trigger interval, such as '5 minutes'"},
+        "--finish": {"action": "store_true", "help": "also release what waits for late rows"},
+        "--declaration": {"type": read_declaration, "help": "descriptions and checks, in TOML"},
+        "--close-vanished": {"action": "store_true", "help": "end the versions of absent keys"},
         "--keep": {"type": int, "default": 10, "help": "how many versions stay readable"},
         "--output": {"help": "write all rows to this new folder as Parquet, and show none"},
         "--show": {"type": int, "default": 20, "help": "how many rows to show"},
@@ -184,13 +229,17 @@ def _parser() -> ArgumentParser:
         for name in names:
             sub.add_argument(name, **arguments[name])
 
-    command(refresh, "warehouse", "pages", "dumps", "--run-at", "--genre-names")
-    command(transform, "warehouse", "--run-at")
+    command(refresh, "warehouse", "pages", "dumps", "--run-at", "--genre-names", "--declaration")
+    command(transform, "warehouse", "--run-at", "--declaration")
+    command(build, "warehouse", "--declaration")
+    command(check, "warehouse", "--declaration")
+    command(snapshot, "warehouse", "--run-at", "--close-vanished")
+    command(load_movies, "warehouse", "pages", "polls", "--genre-names")
     command(load_pages, "warehouse", "landing", "--genre-names")
     for load in (load_dumps, backfill_titles, load_listing, load_batches, quarantine):
         command(load, "warehouse", "landing")
     streams = [PageIngest.name, *POLL_STREAMS]
-    command(stream, "warehouse", "landing", "--every", "--genre-names", choices=streams)
+    command(stream, "warehouse", "landing", "--every", "--finish", "--genre-names", choices=streams)
     command(link_films, "warehouse", "--reviews")
     command(repair, "warehouse")
     command(sql, "warehouse", "statement", "--output", "--show")
@@ -217,6 +266,11 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.show, truncate=False)
 
 
+def _print_counts(counts: Mapping[str, int], unit: str) -> None:
+    for model, count in counts.items():
+        print(f"{model:30}{count:>12,} {unit}")
+
+
 def _summarize(result: TransformResult) -> int:
     for model, rows in result.row_counts.items():
         failures, added = result.checks.failures(model), result.versions_added.get(model, 0)

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmloom.frames import union_all
 from filmloom.functions.dates import readable_date
 from filmloom.history import as_of, faults, snapshots
 from filmloom.history.snapshots import snapshot_time
@@ -73,6 +74,32 @@ def snapshot_top_10(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_history(spark, data_dir, "top_10")
 
 
+def snapshot_with_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven histories over the weekly loads, showing when a key left its model."""
+    warehouse = trial_warehouse(spark, data_dir, "movie_versions")
+    staging = archived_loads(spark, data_dir)
+    snapshots.snapshot_each_load(warehouse, staging)
+
+    def summary(name: str, versions: DataFrame) -> DataFrame:
+        def first_of(*columns: str) -> str:
+            return next((column for column in columns if column in versions.columns), "NULL")
+
+        return versions.selectExpr(
+            f"'{name}' AS history",
+            f"string({snapshots.SNAPSHOTS[name].tracking.key}) AS key_text",
+            "valid_from",
+            "valid_to",
+            f"coalesce({first_of('removed')}, false) AS removed",
+            f"bigint({first_of('movie_count', 'total_movies')}) AS row_count",
+            f"double({first_of('popularity', 'avg_popularity', 'avg_vote_count')}) AS measure",
+        )
+
+    if not staging.load_dates:
+        return summary("movies", warehouse.read("history.movies").distinct())
+    histories = {name: warehouse.read(f"history.{name}") for name in snapshots.SNAPSHOTS}
+    return union_all(summary(name, versions) for name, versions in histories.items())
+
+
 def movie_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie history that weekly snapshots would have left, rebuilt from the batches."""
     sources = read_sources(spark, data_dir, "raw_movies", "movie_batches")

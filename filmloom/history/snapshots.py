@@ -6,7 +6,7 @@ kept in files of their own, which no later run reads or writes.
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
@@ -29,6 +29,7 @@ from filmloom.operators.versions import (
     without_version,
 )
 from filmloom.session import run_together
+from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Draft, PublishConflict, Table
 from filmloom.storage.warehouse import Warehouse
 
@@ -86,23 +87,31 @@ def take_snapshot(
     current: DataFrame,
     run_at: datetime,
     before_publish: Callable[[Draft], None] | None = None,
+    close_vanished: bool = False,
 ) -> int:
     """Close and open versions so that the history agrees with ``current``, one row per key.
 
     A key gets a new version unless an open one still agrees with it, so faults are not made worse.
     Returns the number of versions opened, which is 0 if another writer finished this run first.
     ``before_publish`` is called once the data is written, and may raise to hold it back.
+
+    With ``close_vanished``, the open versions of absent keys are closed too. The history then gains
+    the column ``removed``, which is true for just those versions.
     """
     table, run_at = history_table(warehouse, name), run_at.astimezone(UTC)
     draft = table.draft_step(_LAST_RUN, run_at)
     if draft is None:
         return 0
+    if draft.schema is None:
+        draft.schema = open_versions(current, run_at).schema
+    if close_vanished and "removed" not in draft.schema.names:
+        draft.schema = schemas.combine(draft.schema, schemas.struct(removed=schemas.BOOLEAN))
     if draft.parts:
         tracking = SNAPSHOTS[name].tracking
-        judged = close_outdated(_take_out_open(draft), current, tracking, run_at)
+        judged = close_outdated(_take_out_open(draft), current, tracking, run_at, close_vanished)
         draft.write_apart(judged, F.col("valid_to").isNull(), draft)
         current = without_version(current, draft.read(low=NEVER), tracking)
-    _, found = draft.write(open_versions(current, run_at))
+    _, found = draft.write(open_versions(current, run_at).withColumn("removed", F.lit(False)))
     if before_publish:
         before_publish(draft)
     try:
@@ -120,6 +129,7 @@ def take_snapshots(
     run_at: datetime,
     names: Iterable[str] = SNAPSHOTS,
     before_publish: Callable[[Draft], None] | None = None,
+    close_vanished: bool = False,
 ) -> dict[str, int]:
     """Snapshot the movies of ``staging`` and the stored models. Returns the versions opened."""
 
@@ -131,7 +141,7 @@ def take_snapshots(
         else:
             # A movie can hold several places of the top list, with equal rows.
             current = stored_model(warehouse, model).distinct()
-        return name, take_snapshot(warehouse, name, current, run_at, before_publish)
+        return name, take_snapshot(warehouse, name, current, run_at, before_publish, close_vanished)
 
     return dict(run_together(warehouse.spark, *[partial(take, name) for name in names]))
 
@@ -157,6 +167,26 @@ def catch_up(warehouse: Warehouse, name: str, staging: StagingByLoad) -> Table:
     return table
 
 
+def snapshot_each_load(warehouse: Warehouse, staging: StagingByLoad) -> None:
+    """Take all snapshots that are due after the loads, closing the versions of vanished keys.
+
+    Each model is worked out for all loads in one pass. The histories then advance side by side.
+    """
+    staging = replace(staging, movies=materialize(staging.movies))
+
+    def advance(name: str, model: str) -> None:
+        rows = materialize(MODELS[model].rows(staging).distinct()) if model in MODELS else None
+        for day in staging.load_dates:
+            if rows is None:
+                current = tracked_columns(staging.movies_after(day))
+            else:
+                current = rows.where(F.col("load_date") == day).drop("load_date")
+            take_snapshot(warehouse, name, current, snapshot_time(day), close_vanished=True)
+
+    jobs = [partial(advance, name, snapshot.model) for name, snapshot in SNAPSHOTS.items()]
+    run_together(warehouse.spark, *jobs)
+
+
 def rebuild_movie_history(warehouse: Warehouse, stored: DataFrame, batches: DataFrame) -> Table:
     """Replace the movie history by the one that a snapshot after every load would have left.
 

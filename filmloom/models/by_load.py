@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.frames import distinct_dates, union_all
@@ -60,10 +60,14 @@ class StagingByLoad(Staging):
         contenders = self._each_load(top_k(listed, by_popularity(), places, SPAN))
         return top_k(contenders, by_popularity(), places, self.per)
 
+    def movies_after(self, load_date: date) -> DataFrame:
+        """The movie table as one load left it."""
+        return self.movies.where(_in_span(F.lit(load_date)))
+
     def _each_load(self, rows: DataFrame) -> DataFrame:
-        in_span = F.filter(
-            date_array(self.load_dates),
-            lambda day: (day >= F.col("from_load"))
-            & F.coalesce(day < F.col("until_load"), F.lit(True)),
-        )
-        return rows.withColumn("load_date", F.explode(in_span)).drop(*SPAN)
+        loads = F.filter(date_array(self.load_dates), _in_span)
+        return rows.withColumn("load_date", F.explode(loads)).drop(*SPAN)
+
+
+def _in_span(day: Column) -> Column:
+    return (day >= F.col("from_load")) & F.coalesce(day < F.col("until_load"), F.lit(True))

@@ -14,6 +14,8 @@ from filmloom.functions.genres import genre_pieces
 from filmloom.loads.batches import change_feed
 from filmloom.loads.marks import stored_date
 from filmloom.operators.joins import narrowed
+from filmloom.operators.merge import upsert
+from filmloom.operators.ranking import latest_per_key
 from filmloom.session import run_together
 from filmloom.storage.scratch import materialize
 from filmloom.storage.table import Table
@@ -26,6 +28,8 @@ GENRE_SUMS = schemas.struct(
     popularity_sum=schemas.DOUBLE,
 )
 
+_COUNTED_MOVIE = schemas.pick(schemas.MOVIE, "movie_id", "title", "popularity")
+
 # Values in one band differ by a factor of at most 1024. Null popularity has the null band.
 _BAND = "rint(log2(abs(popularity) + 1e-300) / 10)"
 
@@ -83,27 +87,39 @@ def roll_up_loads(
     """Bring ``models.genre_sums`` up to date, with one version for each load that it lacks.
 
     ``stored`` is the movie table before all batches. It is summed only for the first build.
+    ``models.counted_movies`` keeps what the loads since have made of a movie, so batches that are
+    already applied are not read again.
     """
     table = warehouse.table("models.genre_sums", GENRE_SUMS)
-    head = table.head()
-    changes = change_feed(stored, batches, "title", "popularity")
-    if applied_until := stored_date(head, "load_date"):
-        changes = changes.where(F.col("load_date") > applied_until)
+    counted = warehouse.table("models.counted_movies", _COUNTED_MOVIE, ["movie_id"]).draft()
+    before = stored.to(_COUNTED_MOVIE)
+    if counted_until := stored_date(counted.base, "load_date"):
+        batches = batches.where(F.col("load_date") > counted_until)
+        before = upsert(before, [counted.read()], ["movie_id"])
 
     def build_once() -> None:
-        if head.number == 0:
+        if table.head().number == 0:
             table.replace(genre_sums(stored, titles))
 
-    deltas, load_dates, _ = run_together(
+    changes, load_dates, _ = run_together(
         warehouse.spark,
-        lambda: materialize(change_deltas(materialize(changes), titles, "load_date")),
+        lambda: materialize(change_feed(before, batches, "title", "popularity")),
         lambda: distinct_dates(batches, "load_date"),
         build_once,
     )
+    carried = changes.select("movie_id", "load_date", "new.*")
+    deltas, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(change_deltas(changes, titles, "load_date")),
+        lambda: counted.write(latest_per_key(carried, ["movie_id"], ["load_date"])),
+    )
     for load_date in load_dates:
         if draft := table.draft_step("load_date", load_date):
             draft.replace(with_deltas(draft.read(), deltas.where(F.col("load_date") == load_date)))
             draft.publish()
+    # Published last: after a stop in between, the sums skip the loads that they already have.
+    if load_dates:
+        counted.publish(load_date=load_dates[-1])
     return table
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filmloom.frames import unshuffled_if_tiny
 from filmloom.functions.genres import genre_pieces
+from filmloom.models.declaration import Declaration, DeclaredModel
 from filmloom.models.staging import Staging
 from filmloom.models.totals import avg_popularity, avg_vote_count, row_count
 from filmloom.session import run_together
@@ -75,11 +76,15 @@ MODELS = {
 
 
 def build_models(
-    warehouse: Warehouse, staging: Staging, names: Iterable[str] = MODELS
+    warehouse: Warehouse,
+    staging: Staging,
+    names: Iterable[str] = MODELS,
+    declaration: Declaration | None = None,
 ) -> dict[str, int]:
     """Replace the named tables under ``models``, each whole, and return their row counts.
 
-    All models that are made of totals share one pass over the sources, and one join.
+    All models that are made of totals share one pass over the sources, and one join. Declared
+    descriptions are stored with the tables.
     """
     models = {name: MODELS[name] for name in names}
     summed = [name for name, model in models.items() if model.by]
@@ -88,7 +93,9 @@ def build_models(
 
     def build(name: str, totals: DataFrame | None = None) -> None:
         rows = models[name].rows(staging) if totals is None else models[name].derive(totals)
-        counts[name] = warehouse.table(f"models.{name}").replace(rows)
+        declared = (declaration or {}).get(name, DeclaredModel())
+        table = warehouse.table(f"models.{name}")
+        counts[name] = table.replace(declared.described(rows), description=declared.description)
 
     def build_on_shared_totals() -> None:
         totals = materialize(staging.totals(*sorted({models[name].by for name in sharing})))

@@ -1,7 +1,7 @@
 """Type-2 history: turning successive states of a table into versions with validity intervals.
 
 A version holds from ``valid_from``, inclusive, to ``valid_to``, exclusive; a null ``valid_to``
-marks an open version. Keys that vanish from the table stay open, and null is a key like any other.
+marks an open version. Null is a key like any other, and by default a vanished key stays open.
 """
 
 from dataclasses import dataclass
@@ -49,15 +49,25 @@ def open_versions(current: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def close_outdated(
-    history: DataFrame, current: DataFrame, tracking: Tracking, run_at: datetime
+    history: DataFrame,
+    current: DataFrame,
+    tracking: Tracking,
+    run_at: datetime,
+    close_vanished: bool = False,
 ) -> DataFrame:
-    """The history with every open version closed that differs from its key's ``current`` row."""
+    """The history with every open version closed that differs from its key's ``current`` row.
+
+    With ``close_vanished``, so are those without such a row, and their ``removed`` is set.
+    """
     own, other = F.struct(tracking.key, *tracking.exact, *tracking.means), F.col("_current")
     same_key = F.col(tracking.key).eqNullSafe(other[tracking.key])
     still_open, closed = history.where("valid_to IS NULL"), history.where("valid_to IS NOT NULL")
     compared = still_open.join(current.select(own.alias("_current")), same_key, "left")
-    end = F.when(other.isNotNull() & ~tracking.unchanged(own, other), F.lit(run_at))
-    return compared.withColumn("valid_to", end).drop("_current").unionByName(closed)
+    is_outdated = F.when(other.isNull(), close_vanished).otherwise(~tracking.unchanged(own, other))
+    judged = compared.withColumn("valid_to", F.when(is_outdated, F.lit(run_at)))
+    if close_vanished:
+        judged = judged.withColumn("removed", other.isNull())
+    return judged.drop("_current").unionByName(closed)
 
 
 def without_version(current: DataFrame, versions: DataFrame, tracking: Tracking) -> DataFrame:

@@ -1,19 +1,21 @@
 """The end-to-end jobs and drills, run on the archive of source tables in ``data_dir``."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.frames import local_frame, union_all
+from filmloom.frames import distinct_dates, local_frame, union_all
 from filmloom.history.snapshots import SNAPSHOTS, snapshot_time, take_snapshots
 from filmloom.loads.batches import load_batches, published_loads
+from filmloom.models.declaration import read_declaration
 from filmloom.models.staging import Staging
 from filmloom.models.tables import build_models, read_model
 from filmloom.plans import drills
 from filmloom.plans.refresh import run_refresh
-from filmloom.plans.transform import run_transform
+from filmloom.plans.transform import Refused, run_build, run_check, run_snapshot, run_transform
 from filmloom.session import run_together
 from filmloom.sources.archive import read_source, restore_dumps, restore_pages, trial_warehouse
 
@@ -22,6 +24,16 @@ BEFORE_BATCHES = snapshot_time(date(2024, 12, 1))
 AFTER_BATCHES = snapshot_time(date(2025, 1, 26))
 NEXT_REFRESH = snapshot_time(date(2025, 2, 2))
 
+STRICT_DECLARATION = Path(__file__).with_name("strict_models.toml")
+
+_WEEKLY_COMMANDS = ("build", "snapshot", "check", "snapshot", "snapshot")
+_STEP = schemas.struct(
+    load_date=schemas.DATE,
+    step_no=schemas.INT,
+    command=schemas.STRING,
+    status=schemas.STRING,
+    result_count=schemas.LONG,
+)
 _RUN_SUMMARY = schemas.struct(
     run_no=schemas.INT,
     model=schemas.STRING,
@@ -65,6 +77,44 @@ def build_check_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, summary, _RUN_SUMMARY)
 
 
+def transform_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How build, check and snapshot fare as separate commands after each weekly batch.
+
+    A snapshot is also tried before the check, and again after it has been taken.
+    """
+    warehouse = trial_warehouse(spark, data_dir, "raw_movies", "raw_titles")
+    batches = read_source(spark, data_dir, "movie_batches")
+
+    def outcome(command: str, run_at: datetime) -> tuple[str, int]:
+        if command == "build":
+            return "ok", sum(run_build(warehouse).values())
+        if command == "check":
+            checks = run_check(warehouse)
+            return "ok" if checks.passed else "failed", checks.failures()
+        try:
+            return "ok", sum(run_snapshot(warehouse, run_at).values())
+        except Refused:
+            return "refused", 0
+
+    steps = []
+    for day in distinct_dates(batches, "load_date"):
+        load_batches(warehouse, batches.where(F.col("load_date") == day))
+        for step_no, command in enumerate(_WEEKLY_COMMANDS, start=1):
+            steps.append((day, step_no, command, *outcome(command, snapshot_time(day))))
+    return local_frame(spark, steps, _STEP)
+
+
+def declared_model_catalogue(
+    spark: SparkSession, data_dir: str, declaration_file: str | Path = STRICT_DECLARATION
+) -> DataFrame:
+    """Every built or declared column of the models, with its description and failed checks."""
+    warehouse = trial_warehouse(spark, data_dir, "raw_movies", "raw_titles")
+    declaration = read_declaration(declaration_file)
+    run_build(warehouse, declaration)
+    run_check(warehouse, declaration)
+    return warehouse.read("audit.catalogue").drop("model_description")
+
+
 def movie_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie table as each weekly load published it, although the third was interrupted."""
     warehouse = trial_warehouse(spark, data_dir, "raw_movies")

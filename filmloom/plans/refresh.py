@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from filmloom.loads.movie_api import load_movie_pages
 from filmloom.loads.report import LoadReport
 from filmloom.loads.title_dump import load_title_dumps
+from filmloom.models.declaration import Declaration
 from filmloom.plans.transform import TransformResult, run_transform
 from filmloom.session import run_together
 from filmloom.storage.warehouse import Warehouse
@@ -23,9 +24,14 @@ class RefreshResult:
 
 
 def run_refresh(
-    warehouse: Warehouse, pages: str, dumps: str, genre_names: DataFrame, run_at: datetime
+    warehouse: Warehouse,
+    pages: str,
+    dumps: str,
+    genre_names: DataFrame,
+    run_at: datetime,
+    declaration: Declaration | None = None,
 ) -> RefreshResult:
-    """Load the landing folders ``pages`` and ``dumps``, then build, check and snapshot.
+    """Load the new files in the folders ``pages`` and ``dumps``, then build, check and snapshot.
 
     The loads are independent and run side by side. If one raises, no model is built. Every step
     can be repeated, so a failed refresh is simply started again with the same ``run_at``.
@@ -35,4 +41,4 @@ def run_refresh(
         lambda: load_movie_pages(warehouse, pages, genre_names),
         lambda: load_title_dumps(warehouse, dumps),
     )
-    return RefreshResult([*title_loads, movie_load], run_transform(warehouse, run_at))
+    return RefreshResult([*title_loads, movie_load], run_transform(warehouse, run_at, declaration))

@@ -1,4 +1,9 @@
-"""The transform job: build the models, check them, and snapshot them if every check passes."""
+"""The transform job: build the models, check them, and snapshot them if every check passes.
+
+The three steps share only stored state, so a scheduler can start or retry each alone. A build ends
+by noting in ``audit.builds`` which table versions it read and wrote, and a check notes which build
+it judged.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -6,14 +11,22 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from filmloom import schemas
 from filmloom.history.snapshots import SNAPSHOTS, take_snapshots
+from filmloom.models.declaration import Declaration
 from filmloom.models.staging import STAGING_VIEW, Staging
-from filmloom.models.tables import build_models, stored_model
-from filmloom.quality.checks import CheckReport, check_models
+from filmloom.models.tables import MODELS, build_models, stored_model
+from filmloom.quality.catalogue import declared_checks, publish_catalogue
+from filmloom.quality.checks import MODEL_CHECKS, CheckReport, check_tables
 from filmloom.session import run_together
+from filmloom.storage.table import Table, Version
 from filmloom.storage.warehouse import Warehouse
 
 
+class Refused(RuntimeError):
+    """A step was started before the one that it depends on had succeeded."""
+
+
 @dataclass(frozen=True)
 class TransformResult:
     """Rows and new history versions per model, and the checks that gated the snapshots."""
@@ -23,24 +36,87 @@ class TransformResult:
     versions_added: Mapping[str, int]
 
 
-def run_transform(warehouse: Warehouse, run_at: datetime) -> TransformResult:
-    """Expose staging as a view, replace the six model tables, run the checks, take the snapshots.
+def run_transform(
+    warehouse: Warehouse, run_at: datetime, declaration: Declaration | None = None
+) -> TransformResult:
+    """Build, check and snapshot in one go.
 
     A failed check leaves the new models in place for inspection, but keeps them out of history.
     """
-    warehouse.compact_sources()
-    staging = Staging.of(warehouse)
-    row_counts, _ = run_together(
-        warehouse.spark, lambda: build_models(warehouse, staging), staging.register_view
-    )
+    row_counts = run_build(warehouse, declaration)
     checks, row_counts[STAGING_VIEW] = run_together(
-        warehouse.spark, lambda: check_models(warehouse), lambda: _staging_rows(warehouse)
+        warehouse.spark, lambda: run_check(warehouse, declaration), lambda: _staging_rows(warehouse)
     )
-    opened = take_snapshots(warehouse, staging, run_at) if checks.passed else {}
-    versions_added = {SNAPSHOTS[name].model: count for name, count in opened.items()}
+    versions_added = run_snapshot(warehouse, run_at) if checks.passed else {}
     return TransformResult(row_counts, checks, versions_added)
 
 
+def run_build(warehouse: Warehouse, declaration: Declaration | None = None) -> dict[str, int]:
+    """Expose staging as a view and replace the six model tables. Returns their row counts."""
+    warehouse.compact_sources()
+    sources = {"movies": warehouse.movies.head().number, "titles": warehouse.titles.head().number}
+    staging = _staging_at(warehouse, sources)
+    row_counts, _ = run_together(
+        warehouse.spark,
+        lambda: build_models(warehouse, staging, declaration=declaration),
+        staging.register_view,
+    )
+    _builds(warehouse).draft().publish(**sources, models=_model_versions(warehouse))
+    return row_counts
+
+
+def run_check(warehouse: Warehouse, declaration: Declaration | None = None) -> CheckReport:
+    """Judge the latest build by the declared checks, or else by the four usual ones.
+
+    With a declaration, the catalogue is published too. Raises ``Refused`` without a whole build.
+    """
+    build = _latest_build(warehouse)
+    models = {name: warehouse.read(f"models.{name}") for name in MODELS}
+    if declaration is None:
+        return check_tables(warehouse, models, MODEL_CHECKS, build=build.number)
+    models[STAGING_VIEW] = _staging_at(warehouse, build.marks).rows()
+    checks = check_tables(warehouse, models, declared_checks(declaration), build=build.number)
+    columns = {name: rows.columns for name, rows in models.items()}
+    publish_catalogue(warehouse, declaration, columns, checks)
+    return checks
+
+
+def run_snapshot(
+    warehouse: Warehouse, run_at: datetime, close_vanished: bool = False
+) -> dict[str, int]:
+    """Snapshot the latest build. Returns the versions added for each model.
+
+    Raises ``Refused`` unless that very build has passed its check.
+    """
+    build, verdict = _latest_build(warehouse), warehouse.table("audit.checks").head().marks
+    if verdict.get("build") != build.number or not verdict["passed"]:
+        raise Refused(f"Build {build.number} has not passed a check")
+    staging = _staging_at(warehouse, build.marks)
+    opened = take_snapshots(warehouse, staging, run_at, close_vanished=close_vanished)
+    return {SNAPSHOTS[name].model: count for name, count in opened.items()}
+
+
+def _builds(warehouse: Warehouse) -> Table:
+    """One version per finished build, which says all that there is to say in its marks."""
+    return warehouse.table("audit.builds", schemas.struct(build=schemas.INT))
+
+
+def _latest_build(warehouse: Warehouse) -> Version:
+    build = _builds(warehouse).head()
+    if build.marks.get("models") != _model_versions(warehouse):
+        raise Refused("The models are not those of one finished build")
+    return build
+
+
+def _model_versions(warehouse: Warehouse) -> dict[str, int]:
+    return {name: warehouse.table(f"models.{name}").head().number for name in MODELS}
+
+
+def _staging_at(warehouse: Warehouse, versions: Mapping[str, int]) -> Staging:
+    tables = {"movies": warehouse.movies, "titles": warehouse.titles}
+    return Staging(*(table.read(table.version(versions[name])) for name, table in tables.items()))
+
+
 def _staging_rows(warehouse: Warehouse) -> int:
     """Every staging row is counted under one year, so the join need not be run for this."""
     years = stored_model(warehouse, "movies_by_release_year")

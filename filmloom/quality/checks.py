@@ -1,7 +1,7 @@
 """Declared not-null and uniqueness checks on named tables."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -46,6 +46,12 @@ SOURCE_CHECKS = tuple(
     for rule in (NOT_NULL, UNIQUE)
 )
 
+_RESULT = schemas.struct(
+    **dict.fromkeys(Check._fields, schemas.STRING),
+    failures=schemas.LONG,
+    failing_rows=schemas.LONG,
+    passed=schemas.BOOLEAN,
+)
 _TARGET = schemas.struct(target=schemas.INT)
 _LOAD = schemas.struct(load_date=schemas.DATE)
 
@@ -61,9 +67,10 @@ class CheckReport:
         """Whether every check passed."""
         return all(result.passed for result in self.results)
 
-    def failures(self, table_name: str) -> int:
-        """The failures of all checks on one table."""
-        return sum(result.failures for result in self.results if result.table_name == table_name)
+    def failures(self, table_name: str | None = None) -> int:
+        """The failures of all checks, or of those on one table."""
+        chosen = (row for row in self.results if table_name in (None, row.table_name))
+        return sum(row.failures or 0 for row in chosen)
 
 
 def run_checks(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -102,14 +109,29 @@ def run_checks(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> Dat
     )
 
 
-def check_models(warehouse: Warehouse, checks: Sequence[Check] = MODEL_CHECKS) -> CheckReport:
-    """Run all checks on the stored models. Results are logged and kept in ``audit.checks``."""
-    table = warehouse.table("audit.checks")
-    table.replace(run_checks(lambda name: warehouse.read(f"models.{name}"), checks))
-    results = table.read().collect()
-    for result in results:
+def check_tables(
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    checks: Sequence[Check],
+    build: int | None = None,
+) -> CheckReport:
+    """Run all checks. Results are logged, and kept in ``audit.checks`` for the ``build`` judged.
+
+    A check on a table or column that does not exist fails, with null for its ``failures``.
+    """
+    columns = {(table, name) for table, rows in tables.items() for name in rows.columns}
+    possible = [check for check in checks if check[:2] in columns]
+    impossible = [(*check, None, None, False) for check in checks if check not in possible]
+    outcomes = [local_frame(warehouse.spark, impossible, _RESULT)]
+    if possible:
+        outcomes.append(run_checks(tables.get, possible))
+    draft = warehouse.table("audit.checks").draft()
+    stored, _ = draft.replace(union_all(outcomes))
+    outcome = CheckReport(stored.collect())
+    draft.publish(build=build, passed=outcome.passed)
+    for result in outcome.results:
         log.log(logging.INFO if result.passed else logging.WARNING, "Check %s", result.asDict())
-    return CheckReport(results)
+    return outcome
 
 
 def checks_by_load(staging: StagingByLoad) -> DataFrame:

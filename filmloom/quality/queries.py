@@ -19,7 +19,8 @@ def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     checked = {check.table_name for check in checks.MODEL_CHECKS}
     build_models(warehouse, archived_staging(spark, data_dir), checked)
-    checks.check_models(warehouse)
+    models = {name: warehouse.read(f"models.{name}") for name in checked}
+    checks.check_tables(warehouse, models, checks.MODEL_CHECKS)
     return warehouse.read("audit.checks").selectExpr(
         "check_name", "table_name AS model", "column_name", "failures", "passed"
     )

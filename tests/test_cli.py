@@ -2,7 +2,7 @@
 
 import pytest
 
-from filmloom.cli import CHECKS_FAILED, main
+from filmloom.cli import CHECKS_FAILED, REFUSED, main
 from filmloom.registry import all_queries
 from filmloom.sources.archive import read_source
 from filmloom.sources.polls import land_polls
@@ -32,6 +32,31 @@ def test_refresh_then_ask(spark, warehouse, tmp_path, capsys):
     assert "/history/movies/data/" in capsys.readouterr().out
 
 
+def test_build_check_and_snapshot_each_start_alone(warehouse, tmp_path):
+    def run(command: str, *options: str) -> int:
+        return main([command, warehouse.location, *options])
+
+    declared = tmp_path / "models.toml"
+    declared.write_text(
+        """
+        staging_movies.columns.genres = { description = "Of the title.", checks = ["not_null"] }
+        movies_by_genre.columns.genre = { description = "One genre." }
+        """
+    )
+    pages = land_pages(tmp_path / "pages", page(1, 1, 1, record(1)))
+    assert run("load-movies", pages, str(tmp_path / "polls")) == 0
+    assert run("check") == REFUSED
+    assert (run("build", "--declaration", str(declared)), run("snapshot")) == (0, REFUSED)
+    genre = warehouse.table("models.movies_by_genre").head().schema["genre"]
+    assert genre.metadata == {"comment": "One genre."}
+    assert (run("check", "--declaration", str(declared)), run("snapshot")) == (
+        CHECKS_FAILED, REFUSED
+    )
+    assert (run("check"), run("snapshot", "--close-vanished")) == (0, 0)
+    assert tuples(warehouse.read("history.movies"), "movie_id", "removed") == [(1, False)]
+    assert (run("build"), run("snapshot")) == (0, REFUSED)
+
+
 def test_single_loads_and_a_stream(spark, warehouse, awkward_archive, tmp_path):
     polls = str(tmp_path / "polls")
     land_polls(read_source(spark, awkward_archive, "listing_polls"), polls)

@@ -1,5 +1,6 @@
 """Models, checks and snapshots working together, over several runs."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -20,12 +21,13 @@ from filmloom.models import incremental
 from filmloom.models.by_load import StagingByLoad
 from filmloom.models.staging import Staging
 from filmloom.models.tables import MODELS, build_models, read_model
+from filmloom.plans.queries import declared_model_catalogue
 from filmloom.plans.refresh import run_refresh
 from filmloom.quality.checks import Check, run_checks
 from filmloom.sources.archive import read_source, read_sources, trial_warehouse
 from filmloom.sources.genre_names import read_genre_names
 from tests.landed import film_line, land_dump, land_pages, page, record
-from tests.support import assert_same_rows, run_spec, tuples
+from tests.support import assert_same_rows, in_order, run_spec, tuples
 
 WEEKS = [snapshot_time(date(2024, 12, day)) for day in (8, 15, 22, 29)]
 LOADED = ("raw_movies", "raw_titles", "movie_batches")
@@ -105,7 +107,8 @@ def test_catching_up_continues_a_stored_history(spark, warehouse, awkward_archiv
 
 def test_the_rollup_continues_and_applies_each_load_once(spark, warehouse, awkward_archive):
     movies, titles, batches = read_sources(spark, awkward_archive, *LOADED)
-    for part in (batches.where("load_date < '2024-12-20'"), batches, batches):
+    is_early = F.col("load_date") < date(2024, 12, 20)
+    for part in (batches.where(is_early), batches.where(~is_early), batches):
         table = incremental.roll_up_loads(warehouse, movies, titles, part)
     expected = run_spec(awkward_archive, "genre_rollup_incremental")
     assert_same_rows(incremental.genre_popularity_by_load(table), expected)
@@ -140,6 +143,25 @@ def test_many_moments_in_one_pass_equal_single_readings(spark, awkward_archive):
         assert tuples(found, "original_language", "movie_count") == tuples(single)
 
 
+def test_the_catalogue_shows_failures_and_drift(spark, archive):
+    expected = [("top_10_most_popular_movies", "title", None, None, "missing")]
+    for model in ["staging_movies", *MODELS]:
+        columns = run_spec(archive, model).to_pydict()
+        key = "movie_id" if "movie_id" in columns else next(iter(columns))
+        for name, values in columns.items():
+            uses = Counter(values)
+            nulls = uses.pop(None, 0)
+            repeats = sum(count > 1 for count in uses.values()) if name == key else None
+            outcome = (nulls, repeats, "failed" if nulls or repeats else "passed")
+            is_unlisted = (model, name) == ("top_10_most_popular_movies", "movie_title")
+            expected.append(
+                (model, name, *((None, None, "undeclared") if is_unlisted else outcome))
+            )
+    found = declared_model_catalogue(spark, archive)
+    assert tuples(found.drop("description")) == in_order(expected)
+    assert tuples(found.where("description IS NULL"), "status") == [("undeclared",)]
+
+
 def test_an_unknown_check_is_refused(spark):
     with pytest.raises(ValueError, match="positive"):
         run_checks(lambda _: spark.range(1), [Check("t", "id", "positive")])
