@@ -15,9 +15,12 @@ def upsert(stored: DataFrame, batches: Sequence[DataFrame], key: Sequence[str])
     if not batches:
         return stored
     changes = union_all(batch.withColumn("_batch", F.lit(n)) for n, batch in enumerate(batches))
-    newest = latest_per_key(changes, key, ["_batch"]) if len(batches) > 1 else changes
+    # Grouping by a copy of the key keeps Spark 4.1 from planning the union below as partitioned by
+    # the key, a promise that it can break at run time.
+    keyed = changes.withColumn("_key", F.struct(*key))
+    newest = latest_per_key(keyed, ["_key"], ["_batch"]) if len(batches) > 1 else keyed
     untouched = stored.join(changes, list(key), "left_anti")
-    return untouched.unionByName(newest.drop("_batch")).select(*stored.columns)
+    return untouched.unionByName(newest.drop("_batch", "_key")).select(*stored.columns)
 
 
 def with_stored(
