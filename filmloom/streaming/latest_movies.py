@@ -38,8 +38,12 @@ class LatestMovies(StreamJob):
         return newest.withColumn("release_date", readable_date("release_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Each row holds a movie's whole state, so writing a replayed micro-batch changes nothing.
-        self.table.upsert(batch)
+        if draft := self.draft_for(self.table, batch_id):
+            draft.write(batch)
+            draft.publish()
+        else:
+            # Spark only saves the state of a micro-batch that has been computed.
+            batch.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -167,7 +167,8 @@ def test_rows_parts_and_scratch_folders_do_not_pile_up(spark, warehouse, feed, m
     job, scratch = POLL_STREAMS["daily_top"](warehouse), Path(shared_folder(spark), "filmloom")
     folders = set(scratch.glob("*"))
     for n in range(6):
-        feed(job, *((100 * n + movie, movie, 20, n + 1.0) for movie in range(30)), (-n - 1, n, 1, 1.0))
+        on_time = [(100 * n + movie, movie, 20, n + 1.0) for movie in range(30)]
+        feed(job, *on_time, (-n - 1, n, 1, 1.0))
     parts = warehouse.table("live.daily_standings").head().parts
     assert len(parts) <= 3 and sum(part.rows for part in parts) == 30 + 6
     assert set(scratch.glob("*")) == folders
