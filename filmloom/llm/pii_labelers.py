@@ -154,10 +154,10 @@ PATTERNS = (
     ),
     Pattern(
         "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!{NAME_LEADS})"
-        rf"(?: {_CAPITALIZED}){{1,2}}+",
+        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!{NAME_LEADS})(?: {_CAPITALIZED})++",
         requires="true",
         cues=rf"(?:{NAME_LEADS})(?=(?: is|[.:,])? $)",
+        is_well_formed="if(size(split(value, ' ')) > 4, false, null)",
         is_listed=_any_word(GIVEN_NAMES),
         is_impersonal=_any_word(IMPERSONAL_WORDS),
     ),

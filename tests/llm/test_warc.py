@@ -73,7 +73,7 @@ def test_offsets_point_at_the_members():
         (gzip.compress(RECORD)[:-5], "ends inside"),
         (gzip.compress(RECORD)[:-8] + bytes(8), "incorrect data check"),
         (gzip.compress(RECORD.replace(b"hello", b"jello")), "block-digest"),
-        (gzip.compress(RECORD.replace(b"Payload-Digest: sha1:V", b"Payload-Digest: sha1:W")), "payload"),
+        (gzip.compress(RECORD.replace(b"sha1:V", b"sha1:W", 1)), "payload"),
         (gzip.compress(RECORD.replace(b"Length: 5", b"Length: 6")), "content length"),
         (gzip.compress(RECORD * 2), "content length"),
         (gzip.compress(b"no record"), "header"),
