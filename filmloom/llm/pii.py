@@ -17,6 +17,8 @@ from filmloom.storage.scratch import materialize
 
 CONTEXT_CHARACTERS = 40
 
+_HAS_DIGIT = "text RLIKE '[0-9]'"
+
 # What the classifier sees of a candidate besides its pattern and its votes.
 _SHAPE_FEATURES = (
     r"int(before RLIKE r'[:=]\s*$')",
@@ -59,20 +61,27 @@ def spans_by_document(spans: DataFrame) -> DataFrame:
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents, with each span of ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    Spans that overlap leave nothing between their marks. Other columns and null texts stay.
+    Spans that overlap leave nothing between their marks. Other columns and null texts stay. Only
+    texts in which a pattern matches are shuffled to meet their spans.
     """
     earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("stop"), "kind")
     masked_to = F.max("byte_stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = find_personal_data(documents).withColumn("kept_from", F.coalesce(masked_to, F.lit(0)))
     lists = materialize(spans_by_document(spans.where("byte_stop > kept_from")))
     # Bytes can be cut at any position in constant time, which characters cannot.
-    as_bytes = documents.withColumn("text", F.col("text").cast("binary"))
+    as_bytes = documents.where(_has_candidate()).withColumn("text", F.col("text").cast("binary"))
     rows = as_bytes.select(F.struct("*").alias("row"), "doc_id").join(lists, "doc_id", "left")
     kept = "string(substring(row.text, span.kept_from + 1, span.byte_start - span.kept_from))"
     marked = f"array_join(transform(spans, span -> {kept} || '[' || upper(span.kind) || ']'), '')"
     rest = "string(substring(row.text, array_max(spans.byte_stop) + 1))"
     masked = F.expr(f"if(spans IS NULL, string(row.text), {marked} || {rest})")
-    return rows.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    changed = rows.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    return documents.where(~_has_candidate()).union(changed)
+
+
+def _has_candidate() -> Column:
+    tests = (f"({p.requires}) AND text RLIKE r'{p.regex}'" for p in PATTERNS)
+    return F.expr(f"exists(array({_HAS_DIGIT}), has_digit -> {' OR '.join(tests)}) <=> true")
 
 
 def _candidates(documents: DataFrame) -> DataFrame:
@@ -82,7 +91,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
     the lengths of gaps and matches. Only matches and their contexts are shuffled.
     """
     texts = documents.where("doc_id IS NOT NULL").selectExpr(
-        "doc_id", "make_valid_utf8(text) AS text", "text RLIKE '[0-9]' AS has_digit"
+        "doc_id", "make_valid_utf8(text) AS text", f"{_HAS_DIGIT} AS has_digit"
     )
     searches = [
         f"if({p.requires}, regexp_extract_all(text, r'{p.regex}', 0), null)" for p in PATTERNS
