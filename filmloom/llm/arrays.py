@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A task works on this many bytes of text at once, or on one text if that is longer.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -44,8 +44,10 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of non-null texts within ``SLICE_BYTES``."""
-    return slices(pc.binary_length(texts).to_numpy() + 1, SLICE_BYTES)
+    """Runs of non-null texts within ``SLICE_BYTES``. Freed memory is handed back after each."""
+    for rows in slices(pc.binary_length(texts).to_numpy() + 1, SLICE_BYTES):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from filmloom.llm.vocabulary import Vocabulary
 ID_BYTES = 4
 
 # A task remembers the ids of this many short words and chunks of text.
-_CACHE_ENTRIES = 2**19
+_CACHE_ENTRIES = 2**18
 _CACHED_LENGTH = 32
 _DECODED_AT_ONCE = 2**16
 
