@@ -1,13 +1,14 @@
 """Byte-level BPE vocabularies, read from the JSON files of the ``tokenizers`` library."""
 
 import json
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import regex
 
+from filmloom.llm import characters
+
 # How the byte-level pre-tokenizer splits a text when a file gives no pattern of its own.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes that are spelled as the Latin-1 character of the same number.
@@ -80,16 +81,8 @@ class Vocabulary:
                 yield self.special_ids[part]
                 continue
             for step in self.normalizers:
-                part = _normalized(step, part)
-            for word in self.word_pattern.finditer(part):
-                yield word[0].encode()
-
-
-def _normalized(step: str, text: str) -> str:
-    if step == "Lowercase":
-        # Letters are lowered one by one, so a sigma never takes its final form.
-        return text.replace("Σ", "σ").lower()
-    return unicodedata.normalize(step, text)
+                part = characters.normalized(step, part)
+            yield from characters.split_words(self.word_pattern, part)
 
 
 def _byte_letters() -> list[str]:

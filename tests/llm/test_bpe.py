@@ -54,6 +54,18 @@ def test_awkward_texts_encode_and_decode_as_in_the_library(pair, texts):
         assert_as_the_library(library, *case)
 
 
+def test_characters_of_any_unicode_version_are_normalized_and_split_as_in_the_library():
+    path = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    codec, library = BytePairCodec(path), Tokenizer.from_file(path)
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x34000)])
+    # Each stands between a letter and a sign, and between two marks that are out of order.
+    texts = [*(f"a{it}! \u0345{it}\u0334" for it in characters), "\U00011935\U00011930"]
+    found = codec.encode_texts(pa.array(texts)).to_pylist()
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    cases = zip(texts, found, expected, strict=True)
+    assert not [text for text, ids, it in cases if np.frombuffer(ids, "<u4").tolist() != it.ids]
+
+
 def test_columns_handle_odd_rows_and_words_far_longer_than_the_buffer(spark, pair):
     codec, library = pair
     one_word = prose(1, 9000).replace(" ", "").replace(".", "")
