@@ -30,6 +30,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def document_key() -> Column:
+    """The key ``document``, which tells texts apart even if their ids are null or equal."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+
+
 def labelled_sample(
     documents: DataFrame,
     labels: DataFrame,

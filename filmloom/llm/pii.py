@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.llm.corpus import document_key
 from filmloom.llm.label_model import estimate_reliabilities
 from filmloom.llm.linear import fit_logistic
 from filmloom.llm.pii_labelers import KINDS, LABELERS, PATTERNS, by_pattern
@@ -36,41 +37,44 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Positions count code points from 0, and ``stop`` is exclusive; ``byte_start`` and ``byte_stop``
     count UTF-8 bytes. Well-formed e-mail and IP addresses, card and international phone numbers
     are strict: always reported, even where they overlap. The classifier adds further spans, unless
-    they lie inside another. Null texts and rows without an id have none. Rows that share an id
-    must be copies, and give their spans once.
+    they lie inside another. Null texts have none, and repeated rows give theirs once. Where ids
+    are null or shared, the column ``document`` says which text a span belongs to.
     """
     candidates = materialize(_with_votes(_candidates(documents)))
     scored = candidates.withColumn("probability", _fit_classifier(candidates))
-    in_order = Window.partitionBy("doc_id").orderBy(
+    in_order = Window.partitionBy("document").orderBy(
         "start", F.desc("stop"), F.desc("is_strict"), "pattern"
     )
     covered_to = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     accepted = scored.where("is_strict OR probability > 0.5").withColumn("covered_to", covered_to)
     return accepted.where("is_strict OR stop > coalesce(covered_to, 0)").select(
-        "doc_id", "kind", "start", "stop", "byte_start", "byte_stop", "is_strict", "probability"
+        *("document", "document.doc_id", "kind", "start", "stop", "byte_start", "byte_stop"),
+        *("is_strict", "probability"),
     )
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with its list of ``spans``, by start and then in the order of ``KINDS``."""
+    """Each ``document`` with its ``spans``, by start and then in the order of ``KINDS``."""
     kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("kind_no")
-    span = F.struct("start", kind_no, *spans.drop("doc_id", "start").columns)
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    span = F.struct("start", kind_no, *spans.drop("document", "doc_id", "start").columns)
+    return spans.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents, with each span of ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    Spans that overlap leave nothing between their marks. Other columns and null texts stay. Only
-    texts in which a pattern matches are shuffled to meet their spans.
+    Spans that overlap leave nothing between their marks. Other columns and null texts stay. Rows
+    whose id is null or shared are masked like any other. Only texts in which a pattern matches are
+    shuffled to meet their spans; in those, bytes that are not UTF-8 become U+FFFD.
     """
-    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("stop"), "kind")
+    earlier = Window.partitionBy("document").orderBy("start", F.desc("stop"), "kind")
     masked_to = F.max("byte_stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = find_personal_data(documents).withColumn("kept_from", F.coalesce(masked_to, F.lit(0)))
     lists = materialize(spans_by_document(spans.where("byte_stop > kept_from")))
     # Bytes can be cut at any position in constant time, which characters cannot.
-    as_bytes = documents.where(_has_candidate()).withColumn("text", F.col("text").cast("binary"))
-    rows = as_bytes.select(F.struct("*").alias("row"), "doc_id").join(lists, "doc_id", "left")
+    row = F.struct("*").withField("text", F.make_valid_utf8("text").cast("binary")).alias("row")
+    keyed = documents.where(_has_candidate()).select(row, document_key())
+    rows = keyed.join(lists, "document", "left")
     kept = "string(substring(row.text, span.kept_from + 1, span.byte_start - span.kept_from))"
     marked = f"array_join(transform(spans, span -> {kept} || '[' || upper(span.kind) || ']'), '')"
     rest = "string(substring(row.text, array_max(spans.byte_stop) + 1))"
@@ -90,8 +94,8 @@ def _candidates(documents: DataFrame) -> DataFrame:
     Splitting at a pattern gives the gaps between its matches, and positions are running sums of
     the lengths of gaps and matches. Only matches and their contexts are shuffled.
     """
-    texts = documents.where("doc_id IS NOT NULL").selectExpr(
-        "doc_id", "make_valid_utf8(text) AS text", f"{_HAS_DIGIT} AS has_digit"
+    texts = documents.select(document_key(), "text").selectExpr(
+        "document", "make_valid_utf8(text) AS text", f"{_HAS_DIGIT} AS has_digit"
     )
     searches = [
         f"if({p.requires}, regexp_extract_all(text, r'{p.regex}', 0), null)" for p in PATTERNS
@@ -99,10 +103,10 @@ def _candidates(documents: DataFrame) -> DataFrame:
     found = texts.selectExpr("*", f"posexplode(array({', '.join(searches)})) AS (pattern, matches)")
     gaps = by_pattern([f"split(text, r'{pattern.regex}')" for pattern in PATTERNS])
     split = found.where("size(matches) > 0").selectExpr(
-        "doc_id", "pattern", "matches", f"{gaps} gaps"
+        "document", "pattern", "matches", f"{gaps} gaps"
     )
     each = split.selectExpr("*", "posexplode(matches) AS (n, value)").selectExpr(
-        "doc_id",
+        "document",
         "pattern",
         "n",
         "value",
@@ -111,8 +115,8 @@ def _candidates(documents: DataFrame) -> DataFrame:
         "length(gaps[n]) + length(value) AS characters",
         "octet_length(gaps[n]) + octet_length(value) AS bytes",
     )
-    so_far = "OVER (PARTITION BY doc_id, pattern ORDER BY n)"
-    return each.repartition("doc_id").distinct().selectExpr(
+    so_far = "OVER (PARTITION BY document, pattern ORDER BY n)"
+    return each.repartition("document").distinct().selectExpr(
         "*",
         f"int(sum(characters) {so_far}) - length(value) AS start",
         f"int(sum(characters) {so_far}) AS stop",
@@ -129,7 +133,7 @@ def _with_votes(candidates: DataFrame) -> DataFrame:
         "*", f"{by_pattern([pattern.is_well_formed for pattern in PATTERNS])} AS is_well_formed"
     )
     return checked.selectExpr(
-        *("doc_id", "pattern", "start", "stop", "byte_start", "byte_stop"),
+        *("document", "pattern", "start", "stop", "byte_start", "byte_stop"),
         f"{by_pattern([repr(pattern.kind) for pattern in PATTERNS])} AS kind",
         f"{by_pattern([str(p.is_strict) for p in PATTERNS])} AND is_well_formed AS is_strict",
         f"array({', '.join(labeler.vote for labeler in LABELERS.values())}) AS votes",

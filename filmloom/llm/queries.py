@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.llm import stages
-from filmloom.llm.corpus import in_fold, read_documents, read_table
+from filmloom.llm.corpus import document_key, in_fold, read_documents, read_table
 from filmloom.llm.decontamination import find_contamination
 from filmloom.llm.language_id import fit_language_identifier
 from filmloom.llm.neighbours import nearest_neighbours
@@ -52,7 +52,8 @@ def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     documents = read_documents(spark, corpus_dir)
     found = spans_by_document(find_personal_data(documents))
     strict = "coalesce(filter(spans, s -> s.is_strict), array()) AS strict"
-    per_document = documents.select("doc_id").join(found, "doc_id", "left").selectExpr("*", strict)
+    keyed = documents.select("doc_id", document_key())
+    per_document = keyed.join(found, "document", "left").selectExpr("*", strict)
     kinds = [pattern.kind for pattern in PATTERNS if pattern.is_strict]
     return per_document.selectExpr(
         "doc_id",

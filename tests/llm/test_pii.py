@@ -9,7 +9,7 @@ import pytest
 from filmloom.llm.label_model import estimate_reliabilities
 from filmloom.llm.pii import find_personal_data, mask_personal_data
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import records, tuples
+from tests.support import frame, records, tuples
 
 CARD = "4111 1111 1111 1111"
 FRAGMENTS = [
@@ -94,6 +94,21 @@ def test_masking_replaces_spans_and_nothing_else_however_long_the_text(spark):
     assert tuples(result, "doc_id", "text") == list(enumerate(masked.values()))
 
 
+def test_rows_with_null_or_shared_ids_or_broken_bytes_are_masked_by_their_own_text(spark):
+    # The bytes of the last text are corrupted on purpose.
+    cases = [
+        (None, b"to x@y.z", "to [EMAIL]"),
+        (None, b"10.0.0.1 is up", "[IP] is up"),
+        *[(1, b"a@b.c and d@e.f", "[EMAIL] and [EMAIL]")] * 2,
+        (1, b"write to kim@mail.example now", "write to [EMAIL] now"),
+        (1, b"nothing here", "nothing here"),
+        (2, b"\xff\xff kim@mail.example, thanks", "\ufffd\ufffd [EMAIL], thanks"),
+    ]
+    rows = frame(spark, "doc_id long, text binary, expected string", cases)
+    masked = mask_personal_data(rows.withColumn("text", rows["text"].cast("string")))
+    assert tuples(masked, "doc_id", "text") == tuples(rows, "doc_id", "expected")
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert mask_personal_data(documents(spark, [])).count() == 0
 
