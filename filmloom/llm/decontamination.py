@@ -26,10 +26,14 @@ _WINDOW = "id long, words int, start int, template long, values array<long>, slo
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """The documents, with all their columns, in which ``find_contamination`` finds nothing."""
-    found = find_contamination(documents, benchmark, **settings)
+    """The documents, with all their columns, in which ``find_contamination`` finds nothing.
+
+    A row without an id is judged by its own text.
+    """
+    key = F.coalesce(documents["doc_id"], F.xxhash64(documents["text"]))
+    found = find_contamination(documents.withColumn("doc_id", key), benchmark, **settings)
     spoiled = materialize(found.select("doc_id").distinct())
-    return documents.join(spoiled, documents["doc_id"] == spoiled["doc_id"], "left_anti")
+    return documents.join(spoiled, key == spoiled["doc_id"], "left_anti")
 
 
 def find_contamination(

@@ -60,6 +60,12 @@ def test_an_item_is_found_at_the_end_of_a_long_text_but_not_across_texts(spark):
     assert tuples(kept, "doc_id") == [(1,), (1,), (2,), (2,), (3,), (3,)]
 
 
+def test_rows_without_an_id_go_or_stay_by_their_own_text(spark):
+    nameless = [(None, ORIGINAL), (None, "fine"), (None, None)]
+    rows = frame(spark, "doc_id long, text string", nameless)
+    assert tuples(decontaminate(rows, benchmark(spark))) == [(None, None), (None, "fine")]
+
+
 def test_empty_tables_hold_no_contamination(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).count() == 0
     assert find_contamination(documents(spark, [ORIGINAL]), benchmark(spark, [])).count() == 0
