@@ -44,7 +44,8 @@ def sum_over_keys(
     """Each ``doc_id`` with its number of ``keys`` and the sums of their ``values`` in the table.
 
     The stored table has every key of the texts, and says how often it was ``seen``. At most
-    ``max_sent`` of its rows pass through the submitting machine.
+    ``max_sent`` of its rows pass through the submitting machine. Rows that share an id are
+    averaged, so a repeated row counts once.
     """
     frequent = _most_frequent(table, max_sent).select("key", *values).toArrow()
 
@@ -73,8 +74,9 @@ def sum_over_keys(
     found = materialize(texts.mapInArrow(look_up, ", ".join(layout)))
     joined = found.select("doc_id", "key").join(table.select("key", *values), "key")
     parts = found.where("key IS NULL").unionByName(joined, allowMissingColumns=True)
-    totals = [F.sum(name).alias(name) for name in values]
-    return parts.groupBy("doc_id").agg(F.sum("keys").cast("long").alias("keys"), *totals)
+    # Only the one summary of each input row has a number of keys.
+    totals = [(F.sum(name) / F.count("keys")).alias(name) for name in values]
+    return parts.groupBy("doc_id").agg(F.avg("keys").cast("long").alias("keys"), *totals)
 
 
 def _most_frequent(table: DataFrame, limit: int) -> DataFrame:

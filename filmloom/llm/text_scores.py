@@ -39,8 +39,9 @@ def score_texts(
     text's ``n_tokens``, ``n_known`` occur among the ``train_tokens``.
 
     A null or empty text is just the end token. Without training documents every bit is a coin
-    toss. Rows that share a ``doc_id`` give one row with their sums. ``max_sent_keys`` bounds the
-    part of each model that is sent to all tasks, and does not change the result.
+    toss. Rows that share a ``doc_id`` are all learned from, and give one row with their means.
+    ``max_sent_keys`` bounds the part of each model that is sent to all tasks, and does not change
+    the result.
     """
     texts = documents.select(
         F.col("doc_id").cast("long"),

@@ -81,5 +81,13 @@ def test_without_training_every_bit_is_a_coin_toss(spark):
     assert (found[0]["n_tokens"], found[0]["n_known"], found[0]["base_score"]) == (900_001, 0, 0)
 
 
+def test_a_repeated_row_scores_like_a_single_one(spark):
+    rows = documents(spark, ["ab cd ab", "ab cd ab"])
+    repeated = rows.union(rows.where("doc_id = 1"))
+    found = by_id(score_texts(repeated, F.lit(True), depth=1, max_sent_keys=1))
+    assert (found[1]["n_tokens"], found[1]["train_tokens"]) == (4, 12)
+    assert found[1] == pytest.approx(found[0] | {"doc_id": 1})
+
+
 def test_an_empty_table_has_no_scores(spark):
     assert score_texts(documents(spark, []), F.lit(True), depth=1).count() == 0
