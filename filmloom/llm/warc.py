@@ -20,6 +20,7 @@ from filmloom.storage.scratch import materialize
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_PAGE_KEY = ["page_id", "variant"]
 
 _RECORD = pa.schema(
     {
@@ -45,8 +46,8 @@ def write_warc(
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the smallest id gets a
     response, and the others get revisits that refer to it. A null ``html`` is an empty payload and
-    a null ``url`` is ``about:blank``. Rows without an id are responses. Rows that share an id must
-    be copies, and get equal records.
+    a null ``url`` is ``about:blank``. Rows without an id are responses. Rows that share an id are
+    each judged by their own payload, and copies of a row get equal records.
     """
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -57,7 +58,9 @@ def write_warc(
                 yield pa.record_batch({"line": [_open_ended(record) for record in records]})
 
     pages = pages.selectExpr("page_id", "url", "cast(coalesce(html, '') AS binary) AS payload")
-    linked = pages.join(_revisits(pages, min_revisit_bytes), "page_id", "left")
+    # Tells apart the payloads of rows that share an id.
+    pages = pages.withColumn("variant", F.xxhash64("payload"))
+    linked = pages.join(_revisits(pages, min_revisit_bytes), _PAGE_KEY, "left").drop("variant")
     lines = linked.mapInArrow(compress, "line binary").select(F.col("line").cast("string"))
     # Spark's text writer copies bytes as they are, and commits only finished attempts.
     lines.write.option("maxRecordsPerFile", records_per_file).text(location, "none", lineSep="\0")
@@ -104,16 +107,16 @@ def read_warc(spark: SparkSession, location: str, max_loaded_bytes: int = 2**25)
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Each ``page_id`` that ``refers_to`` an earlier one. Only digests are shuffled."""
+    """Each page that ``refers_to`` an earlier one. Only digests are shuffled."""
     eligible = pages.where(f"page_id IS NOT NULL AND length(payload) >= {min_bytes}")
     # Different payloads can be made to share their SHA-1, so equality is judged by SHA-256.
-    digests = materialize(eligible.selectExpr("page_id", "sha2(payload, 256) AS digest"))
+    digests = materialize(eligible.selectExpr(*_PAGE_KEY, "sha2(payload, 256) AS digest"))
     firsts = digests.groupBy("digest").agg(
         F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")
     )
     shared = materialize(firsts.where("refers_to < last"))
     linked = spread_join(digests, shared, ["digest"], left_id=["page_id"])
-    revisits = linked.where("page_id != refers_to").select("page_id", "refers_to")
+    revisits = linked.where("page_id != refers_to").select(*_PAGE_KEY, "refers_to")
     return materialize(revisits.distinct())
 
 

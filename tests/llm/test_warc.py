@@ -54,6 +54,13 @@ def test_small_payloads_repeated_rows_and_rows_without_ids_are_responses(spark,
     assert found == [(None, None), (1, None), (2, None), (3, None), (3, None), (4, 3)]
 
 
+def test_a_row_keeps_its_payload_when_another_with_its_id_is_a_revisit(spark, tmp_path):
+    rows = [(1, "u", "copied"), (2, "u", "copied"), (2, "u", "unique")]
+    write_warc(frame(spark, PAGE, rows), str(tmp_path / "a"), CAPTURED)
+    found = tuples(read_warc(spark, str(tmp_path / "a")), "page_id", "refers_to", "payload")
+    assert found == [(1, None, b"copied"), (2, None, b"unique"), (2, 1, b"")]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(frame(spark, PAGE, []), str(tmp_path / "a"), CAPTURED)
     assert read_warc(spark, str(tmp_path / "a")).count() == 0
