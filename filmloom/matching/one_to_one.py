@@ -4,7 +4,9 @@ A name's records of one side and year form a queue, ordered by id. If either sid
 records, then only the fronts of the other side's queues can be matched. These are gathered and
 matched in one step. A name that is crowded on both sides is never gathered. Its records are ranked
 in parallel, one task plans runs of matches from the sizes and fronts of its queues, and the runs
-are carried out as joins on rank.
+are carried out as joins on rank. Queues that all compete for the same one are merged by a parallel
+sort, so the passes depend on the years and not on the records. Only a chain of four or more
+competing queues, in which each choice depends on the last, advances by one front in a pass.
 """
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from filmloom.frames import measured, shuffle_tasks, union_all
 from filmloom.matching import queues as queue_module
-from filmloom.matching.queues import UNKNOWN_YEAR, Queue, accepted_runs, pairs_of_name
+from filmloom.matching.queues import UNKNOWN_YEAR, Queue, accepted_runs, hub_claims, pairs_of_name
 from filmloom.operators.joins import spread_join
 from filmloom.operators.ranking import ranked, top_k
 from filmloom.storage.scratch import materialize
@@ -30,7 +32,8 @@ PLANNED_FRONT = 20_000
 
 _QUEUE = ["name", "is_movie", "year"]
 _PAIRS = "array<struct<movie_id: bigint, movie_year: bigint, tconst: string, title_year: bigint>>"
-_RUN_FIELDS = ("movie_year", "movie_rank", "title_year", "title_rank", "length")
+_RUNS = """array<struct<movie_year: bigint, movie_rank: bigint, title_year: bigint,
+    title_rank: bigint, length: bigint, hub_is_movie: boolean>>"""
 
 
 def match_one_to_one(
@@ -88,7 +91,11 @@ def _match_crowded(records: DataFrame, front_size: int) -> DataFrame:
     planned = []
     while True:
         queues = materialize(queues)
-        runs, found = measured(materialize, _plan_runs(records, queues, front_size))
+        plan = _plan_runs(records, queues, front_size)
+        plan, found = measured(materialize, plan, claims=F.count("hub_is_movie"))
+        runs, claims = plan.where("hub_is_movie IS NULL"), plan.where("hub_is_movie IS NOT NULL")
+        if found["claims"]:
+            runs = union_all([runs, materialize(_serve_claims(claims, records))])
         planned.append(runs)
         if not found["rows"]:
             return _carry_out(union_all(planned), records)
@@ -98,16 +105,20 @@ def _match_crowded(records: DataFrame, front_size: int) -> DataFrame:
 
 
 def _plan_runs(records: DataFrame, queues: DataFrame, front_size: int) -> DataFrame:
-    @F.udf(f"array<struct<{', '.join(f'{name}: bigint' for name in _RUN_FIELDS)}>>", useArrow=True)
+    """The runs that the fronts decide, then the claims on hubs, which have ``hub_is_movie``."""
+
+    @F.udf(_RUNS, useArrow=True)
     def plan(fronts: list) -> list[tuple]:
         sides = {True: [], False: []}
         for front in fronts:
             ids = sorted(front["movie_ids"] if front["is_movie"] else front["tconsts"])
             queue = Queue(front["year"], front["size"], front["taken"], ids)
             sides[front["is_movie"]].append(queue)
+        runs = [(run, None) for run in accepted_runs(sides[True], sides[False])]
+        runs += [(run, hub is run.movies) for run, hub in hub_claims(sides[True], sides[False])]
         return [
-            (run.movies.year, run.movie_rank, run.titles.year, run.title_rank, run.length)
-            for run in accepted_runs(sides[True], sides[False])
+            (run.movies.year, run.movie_rank, run.titles.year, run.title_rank, run.length, hub_side)
+            for run, hub_side in runs
         ]
 
     unfinished = queues.where("taken < size")
@@ -123,6 +134,26 @@ def _plan_runs(records: DataFrame, queues: DataFrame, front_size: int) -> DataFr
     return names.select("name", F.inline(plan("fronts")))
 
 
+def _serve_claims(claims: DataFrame, records: DataFrame) -> DataFrame:
+    """Runs of one pair: the n-th free record of a hub, with the n-th of all that claim it."""
+    rivals = claims.selectExpr(
+        "*",
+        "NOT hub_is_movie AS is_movie",
+        "if(hub_is_movie, title_year, movie_year) AS year",
+        "if(hub_is_movie, title_rank, movie_rank) AS taken",
+        "if(hub_is_movie, movie_year, title_year) AS hub_year",
+    )
+    members = spread_join(records, rivals, _QUEUE, left_id=["rank"])
+    waiting = members.where("rank >= taken AND rank < taken + length")
+    waiting = waiting.withColumnRenamed("rank", "own_rank")
+    merged = ranked(waiting, ["name", "is_movie", "hub_year"], ["movie_id", "tconst"])
+    return merged.where("rank < length").selectExpr(
+        *("name", "movie_year", "title_year", "1L AS length"),
+        "if(is_movie, own_rank, movie_rank + rank) AS movie_rank",
+        "if(is_movie, title_rank + rank, own_rank) AS title_rank",
+    )
+
+
 def _carry_out(runs: DataFrame, records: DataFrame) -> DataFrame:
     """List the pairs of the runs. A long run is cut into pieces for many tasks."""
     starts = f"explode(sequence(0, length - 1, {PLANNED_FRONT})) AS start"

@@ -35,6 +35,9 @@ class Queue:
         return self.ids[index] if index < len(self.ids) else None
 
 
+_Link = tuple[Queue, Queue]
+
+
 class Run(NamedTuple):
     """``length`` consecutive movies matched with as many consecutive titles, from these ranks."""
 
@@ -51,13 +54,8 @@ def accepted_runs(movies: Sequence[Queue], titles: Sequence[Queue]) -> Iterator[
     Two queues without a rival at their gap are matched front to front in one run, which needs no
     ids. Only where rivals compete are pairs chosen one by one.
     """
-    links = defaultdict(list)
-    for movie in movies:
-        for title in titles:
-            is_dated = UNKNOWN_YEAR not in (movie.year, title.year)
-            links[abs(movie.year - title.year) if is_dated else inf].append((movie, title))
-    for gap in sorted(links):
-        while live := [link for link in links[gap] if _free_pairs(*link)]:
+    for links in _links_by_gap(movies, titles):
+        while live := _open(links):
             claims = Counter(queue for link in live for queue in link)
             unrivalled = [link for link in live if all(claims[queue] == 1 for queue in link)]
             if unrivalled:
@@ -68,6 +66,21 @@ def accepted_runs(movies: Sequence[Queue], titles: Sequence[Queue]) -> Iterator[
                 yield _take(*min(live, key=lambda link: (link[0].front(), link[1].front())), 1)
 
 
+def hub_claims(movies: Sequence[Queue], titles: Sequence[Queue]) -> Iterator[tuple[Run, Queue]]:
+    """The claims on each hub at the smallest open gap, as runs of the hub's whole free length.
+
+    A hub is a queue with several partners that have no other. Its records go to theirs in the order
+    of their ids, so one sort settles what would otherwise be chosen pair by pair.
+    """
+    live = next(filter(None, map(_open, _links_by_gap(movies, titles))), [])
+    claims = Counter(queue for link in live for queue in link)
+    for hub in claims:
+        spokes = [link for link in live if hub in link]
+        if len(spokes) > 1 and all(1 in (claims[movie], claims[title]) for movie, title in spokes):
+            for movie, title in spokes:
+                yield Run(movie, movie.taken, title, title.taken, hub.size - hub.taken), hub
+
+
 def pairs_of_name(movies: list[dict], titles: list[dict]) -> list[dict]:
     """The accepted pairs among one name's records, each of which has an ``id`` and a ``year``."""
 
@@ -89,6 +102,19 @@ def pairs_of_name(movies: list[dict], titles: list[dict]) -> list[dict]:
     ]
 
 
+def _links_by_gap(movies: Sequence[Queue], titles: Sequence[Queue]) -> list[list[_Link]]:
+    links = defaultdict(list)
+    for movie in movies:
+        for title in titles:
+            is_dated = UNKNOWN_YEAR not in (movie.year, title.year)
+            links[abs(movie.year - title.year) if is_dated else inf].append((movie, title))
+    return [links[gap] for gap in sorted(links)]
+
+
+def _open(links: list[_Link]) -> list[_Link]:
+    return [link for link in links if _free_pairs(*link)]
+
+
 def _free_pairs(movies: Queue, titles: Queue) -> int:
     return min(movies.size - movies.taken, titles.size - titles.taken)
 

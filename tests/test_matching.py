@@ -4,13 +4,14 @@ import unicodedata
 from collections import defaultdict
 from datetime import date, timedelta
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from filmloom import schemas
-from filmloom.matching import queries
+from filmloom.matching import one_to_one, queries
 from filmloom.matching.duplicates import likely_duplicates
 from filmloom.matching.master import id_redirects, refresh_films
 from filmloom.matching.one_to_one import match_one_to_one
@@ -110,6 +111,25 @@ def test_one_to_one_with_crowded_and_lopsided_names(spark):
     assert tuples(found) == greedy_by_brute_force(movies, titles)
 
 
+@pytest.mark.parametrize("size", [60, 240])
+def test_one_to_one_settles_a_contested_year_in_one_pass(spark, monkeypatch, size):
+    years = {
+        "movies in between": ([2020], [2019, 2021]),
+        "titles in between": ([2018, 2022, 2020], [2020]),
+        "undated titles": ([2001, 2002, 2003, None], [None]),
+    }
+    random, names = Random(size), list(years) * size
+    movies = [a_movie(n, name, random.choice(years[name][0])) for n, name in enumerate(names[7:])]
+    titles = [a_title(f"t{n}", name, random.choice(years[name][1])) for n, name in enumerate(names)]
+    movies += [a_movie(-n, "titles in between", 2018) for n in range(1, 10)]
+    monkeypatch.setattr(one_to_one, "_plan_runs", passes := Mock(wraps=one_to_one._plan_runs))
+    sides = frame(spark, schemas.MOVIE, movies), frame(spark, schemas.TITLE, titles)
+    found = match_one_to_one(*sides, small_side=3, front=6)
+    assert tuples(found) == greedy_by_brute_force(movies, titles)
+    # The second pass only finds that nothing is left.
+    assert passes.call_count == 2
+
+
 def test_method_scores(spark, archive, both_sides):
     reviews = sorted(source_rows(archive, "match_labels"), key=lambda row: row["review_id"])
     decided = [review for review in reviews if review["same_film"] is not None]
