@@ -5,10 +5,11 @@ nothing, and a killed run leaves each history either finished or untouched. Clos
 kept in files of their own, which no later run reads or writes.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from filmloom.frames import distinct_dates, union_all
 from filmloom.functions.dates import midnight
 from filmloom.models.by_load import StagingByLoad, movie_states
 from filmloom.models.staging import STAGING_VIEW, Staging, tracked_columns
-from filmloom.models.tables import MODELS, stored_model
+from filmloom.models.tables import MODELS, Model, stored_model
 from filmloom.operators.versions import (
     END_MICROS,
     NEVER,
@@ -30,7 +31,7 @@ from filmloom.operators.versions import (
 )
 from filmloom.session import run_together
 from filmloom.storage.scratch import materialize
-from filmloom.storage.table import Draft, PublishConflict, Table
+from filmloom.storage.table import Draft, Part, PublishConflict, Table
 from filmloom.storage.warehouse import Warehouse
 
 # Snapshots are taken this long after the midnight, in UTC, of a load's date.
@@ -88,6 +89,7 @@ def take_snapshot(
     run_at: datetime,
     before_publish: Callable[[Draft], None] | None = None,
     close_vanished: bool = False,
+    resting: Collection[Part] = (),
 ) -> int:
     """Close and open versions so that the history agrees with ``current``, one row per key.
 
@@ -97,6 +99,9 @@ def take_snapshot(
 
     With ``close_vanished``, the open versions of absent keys are closed too. The history then gains
     the column ``removed``, which is true for just those versions.
+
+    The parts ``resting`` are neither read nor rewritten. They must hold no key of ``current``, and
+    no version that is to be closed.
     """
     table, run_at = history_table(warehouse, name), run_at.astimezone(UTC)
     draft = table.draft_step(_LAST_RUN, run_at)
@@ -108,9 +113,12 @@ def take_snapshot(
         draft.schema = schemas.combine(draft.schema, schemas.struct(removed=schemas.BOOLEAN))
     if draft.parts:
         tracking = SNAPSHOTS[name].tracking
+        spared = [part for part in draft.parts if part in resting]
+        draft.parts = [part for part in draft.parts if part not in spared]
         judged = close_outdated(_take_out_open(draft), current, tracking, run_at, close_vanished)
         draft.write_apart(judged, F.col("valid_to").isNull(), draft)
         current = without_version(current, draft.read(low=NEVER), tracking)
+        draft.parts = [*spared, *draft.parts]
     _, found = draft.write(open_versions(current, run_at).withColumn("removed", F.lit(False)))
     if before_publish:
         before_publish(draft)
@@ -170,21 +178,22 @@ def catch_up(warehouse: Warehouse, name: str, staging: StagingByLoad) -> Table:
 def snapshot_each_load(warehouse: Warehouse, staging: StagingByLoad) -> None:
     """Take all snapshots that are due after the loads, closing the versions of vanished keys.
 
-    Each model is worked out for all loads in one pass. The histories then advance side by side.
+    Each model is worked out for all loads in one pass, and those by genre share their totals.
+    The histories then advance side by side, each by one published run per load.
     """
     staging = replace(staging, movies=materialize(staging.movies))
+    by_genre = materialize(staging.totals("genres"))
 
-    def advance(name: str, model: str) -> None:
-        rows = materialize(MODELS[model].rows(staging).distinct()) if model in MODELS else None
+    def advance(name: str, model: Model) -> None:
+        rows = model.derive(by_genre, *staging.per) if model.by == "genres" else model.rows(staging)
+        rows = materialize(rows.distinct())
         for day in staging.load_dates:
-            if rows is None:
-                current = tracked_columns(staging.movies_after(day))
-            else:
-                current = rows.where(F.col("load_date") == day).drop("load_date")
+            current = rows.where(F.col("load_date") == day).drop("load_date")
             take_snapshot(warehouse, name, current, snapshot_time(day), close_vanished=True)
 
-    jobs = [partial(advance, name, snapshot.model) for name, snapshot in SNAPSHOTS.items()]
-    run_together(warehouse.spark, *jobs)
+    models = {name: MODELS[it.model] for name, it in SNAPSHOTS.items() if it.model in MODELS}
+    jobs = [partial(advance, name, model) for name, model in models.items()]
+    run_together(warehouse.spark, partial(_advance_movies, warehouse, staging), *jobs)
 
 
 def rebuild_movie_history(warehouse: Warehouse, stored: DataFrame, batches: DataFrame) -> Table:
@@ -208,6 +217,40 @@ def rebuild_movie_history(warehouse: Warehouse, stored: DataFrame, batches: Data
     return table
 
 
+def _advance_movies(warehouse: Warehouse, staging: StagingByLoad) -> None:
+    """Take the movie snapshots that are due. Only the first has to compare the whole catalogue.
+
+    It leaves exactly the stored movies open, and loads never delete one. So each later run compares
+    just what its load wrote, and movies that none of them wrote rest in a part of their own.
+    """
+    table = history_table(warehouse, "movies")
+    due = [day for day in staging.load_dates if table.draft_step(_LAST_RUN, snapshot_time(day))]
+    if not due:
+        return
+    first, *later = due
+    resting = []
+
+    def take(movies: DataFrame, day: date, **options: Any) -> None:
+        take_snapshot(warehouse, "movies", tracked_columns(movies), snapshot_time(day), **options)
+
+    def set_aside(draft: Draft) -> None:
+        if later:
+            resting.extend(_set_aside(draft, staging.movies_written(*later), "movie_id"))
+
+    take(staging.movies_after(first), first, before_publish=set_aside, close_vanished=True)
+    for day in later:
+        take(staging.movies_written(day), day, resting=resting)
+
+
+def _set_aside(draft: Draft, changing: DataFrame, key: str) -> list[Part]:
+    """File the open versions of keys that are not ``changing`` apart, and return their parts."""
+    keys = changing.selectExpr(f"{key} AS _key", "true AS _changes").distinct()
+    marked = draft.take_out(NEVER).join(keys, F.col(key).eqNullSafe(F.col("_key")), "left")
+    known = len(draft.parts)
+    draft.write_apart(marked.drop("_key"), F.col("_changes").isNull(), draft)
+    return [part for part in draft.parts[known:] if part.location.endswith("apart=true")]
+
+
 def _take_out_open(draft: Draft) -> DataFrame:
     """The parts with open versions. A history taken over from elsewhere is first rid of copies."""
     stored = draft.take_out(NEVER)

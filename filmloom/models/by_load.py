@@ -64,6 +64,10 @@ class StagingByLoad(Staging):
         """The movie table as one load left it."""
         return self.movies.where(_in_span(F.lit(load_date)))
 
+    def movies_written(self, *load_dates: date) -> DataFrame:
+        """The states that began with one of these loads. Stored rows count for the first load."""
+        return self.movies.where(F.col("from_load").isin(*load_dates))
+
     def _each_load(self, rows: DataFrame) -> DataFrame:
         loads = F.filter(date_array(self.load_dates), _in_span)
         return rows.withColumn("load_date", F.explode(loads)).drop(*SPAN)
