@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from filmloom.llm import arrays
+from filmloom.llm.units import Unit
 
 # Windows are scanned in blocks that fit the processor's cache, however long a text is.
 BLOCK_WINDOWS = 2**15
@@ -18,8 +19,8 @@ BLOCK_WINDOWS = 2**15
 _BASE = 0x9E3779B97F4A7C15
 
 
-def anchored_segments(stretches: DataFrame, length: int, with_bytes: bool) -> DataFrame:
-    """The runs of consecutive windows of ``length`` bytes that share their anchor.
+def anchored_segments(stretches: DataFrame, unit: Unit, length: int, with_bytes: bool) -> DataFrame:
+    """The runs of consecutive windows of ``length`` symbols that share their anchor.
 
     A stretch is the ``bytes`` of the document ``doc_id`` from ``start`` on. Each of its windows
     lies in exactly one run, from ``start`` to before ``stop``. The anchor is a quarter as long as a
@@ -30,11 +31,13 @@ def anchored_segments(stretches: DataFrame, length: int, with_bytes: bool) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _AnchorFinder(length)
         for batch in batches:
-            data, offsets = arrays.flat_bytes(batch["bytes"])
+            texts = unit(batch["bytes"])
+            offsets, size = texts.offsets, int(texts.offsets[-1])
             shifts = batch["start"].to_numpy() - offsets[:-1]
-            for first in range(0, len(data) - length + 1, BLOCK_WINDOWS):
-                owners, starts, stops, anchors, hashes = finder.runs(data, offsets, first)
-                covered = (data[a : b + length - 1].tobytes() for a, b in zip(starts, stops))
+            for first in range(0, size - length + 1, BLOCK_WINDOWS):
+                block = texts.hashes(first, min(first + BLOCK_WINDOWS + length - 1, size))
+                owners, starts, stops, anchors, hashes = finder.runs(block, offsets, first)
+                covered = (run.tobytes() for run in map(texts.between, starts, stops + length - 1))
                 columns = {
                     "bucket": hashes.view(np.int64),
                     "doc_id": batch["doc_id"].take(owners),
@@ -59,9 +62,9 @@ class _AnchorFinder:
         self.powers = np.cumprod(np.full(size, _BASE, np.uint64))
         self.inverse_powers = np.cumprod(np.full(size, pow(_BASE, -1, 2**64), np.uint64))
 
-    def runs(self, data: np.ndarray, offsets: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+    def runs(self, block: np.ndarray, offsets: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
         """Text, start, stop, anchor and hash of each run in the block that starts at ``first``."""
-        hashes = self._rolling_hashes(data[first : first + BLOCK_WINDOWS + self.length - 1])
+        hashes = self._rolling_hashes(block)
         anchors = self._leftmost_minima(hashes)
         # Runs also end where windows begin, and cease, to reach across the end of a text.
         near = slice(*np.searchsorted(offsets, [first, first + len(anchors) + self.length]))

@@ -16,7 +16,7 @@ from filmloom.llm.language_id import fit_language_identifier
 from filmloom.llm.neighbours import nearest_neighbours
 from filmloom.llm.pii import find_personal_data, spans_by_document
 from filmloom.llm.pii_labelers import PATTERNS
-from filmloom.llm.repeats import remove_repeats
+from filmloom.llm.repeats import find_repeated_passages, remove_repeats
 from filmloom.llm.simhash import simhash_groups
 from filmloom.llm.text_scores import score_texts
 from filmloom.llm.toxicity import fit_toxicity_model
@@ -94,14 +94,23 @@ def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Per document: how much goes with the repeated 400-byte strings, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, corpus_dir), length=400).selectExpr(
+    """Per document: how much goes with the repeated 400-byte strings, and a digest of the rest.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words. These are reported
+    whatever their size in bytes, but go only as far as a repeated 400-byte string covers them.
+    """
+    documents = read_documents(spark, corpus_dir)
+    passages = find_repeated_passages(documents, words=51).selectExpr(
+        "doc_id", "aggregate(passages, 0L, (n, it) -> n + it.stop - it.start) AS n_repeated_words"
+    )
+    digests = remove_repeats(documents, length=400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    return digests.join(passages, "doc_id", "left").fillna(0, "n_repeated_words")
 
 
 def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ left is repeated. A unique window has one owner, so nothing is ever joined back
    it, read backwards. Two windows are equal if they share their parts in both.
 
 Hashes only decide which segments meet. Whether windows are equal is always settled on their bytes.
+
+The same search finds repeated passages of words; lengths and positions then count words.
 """
 
 from collections.abc import Iterator
@@ -26,11 +28,12 @@ from filmloom.frames import measured, union_all
 from filmloom.llm import arrays
 from filmloom.llm.anchors import anchored_segments
 from filmloom.llm.suffix_sort import sort_suffixes
+from filmloom.llm.units import Bytes, Unit, Words
 from filmloom.operators.joins import spread_join
 from filmloom.storage.scratch import materialize
 
-# A task sorts suffixes with about this many bytes at once.
-_SORTED_BYTES = 2**21
+# A task sorts suffixes with about this many symbols at once.
+_SORTED_SYMBOLS = 2**21
 _SPLIT_WAYS = 8
 
 
@@ -44,26 +47,47 @@ def remove_repeats(documents: DataFrame, length: int = 400, max_bucket: int = 50
     other; rows without an id are left out. ``max_bucket`` bounds the segments that are sorted
     together and does not change the result.
     """
-    texts = documents.where("doc_id IS NOT NULL").selectExpr(
-        "cast(doc_id AS long) AS doc_id", "cast(coalesce(text, '') AS binary) AS bytes"
+    pieces = "transform(kept, it -> string(substring(bytes, it.start + 1, it.stop - it.start)))"
+    return _judged_texts(documents, Bytes, length, max_bucket).selectExpr(
+        "doc_id",
+        "cast(size AS long) AS n_bytes",
+        "repeated AS removed",
+        f"binary(array_join({pieces}, '')) AS kept",
+    )
+
+
+def find_repeated_passages(documents: DataFrame, words: int, max_bucket: int = 500) -> DataFrame:
+    """Find each word that a sequence of ``words`` words covers which also starts elsewhere.
+
+    A limit in bytes misses passages of short words, and those whose lines were broken anew. Here,
+    words lie between ASCII white space, whose kind and amount do not matter. Returns one row per
+    document that has such words: its ``doc_id`` and the maximal ``passages`` (``start`` and
+    exclusive ``stop``, in words). Occurrences, odd rows and ``max_bucket`` are treated as in
+    ``remove_repeats``.
+    """
+    judged = _judged_texts(documents, Words, words, max_bucket)
+    passages = judged.groupBy("doc_id").agg(F.first("repeated").alias("passages"))
+    return materialize(passages.where("size(passages) > 0"), free_shuffles=True)
+
+
+def _judged_texts(documents: DataFrame, unit: Unit, length: int, max_bucket: int) -> DataFrame:
+    """Each text's ``bytes`` and ``size``, and its ``repeated`` and ``kept`` ranges of symbols."""
+    texts = documents.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), unit.encoded().alias("bytes")
     )
-    doubtful = materialize(_windows_with_shared_anchors(texts, length), free_shuffles=True)
-    segments = _segments_of(_with_doubts(texts, doubtful, length), length)
-    unique = _unique_windows(_in_small_buckets(segments, length, max_bucket), length)
-    judged = _with_doubts(texts, doubtful, length).join(_per_document(unique), "doc_id", "left")
-    repeated = judged.selectExpr(
-        "doc_id", "bytes", f"{_without('doubtful', 'coalesce(ranges, array())')} AS windows"
+    doubtful = materialize(_windows_with_shared_anchors(texts, unit, length), free_shuffles=True)
+    segments = _segments_of(_with_doubts(texts, doubtful, unit, length), unit, length)
+    unique = _unique_windows(_in_small_buckets(segments, unit, length, max_bucket), unit, length)
+    judged = _with_doubts(texts, doubtful, unit, length)
+    repeated = judged.join(_per_document(unique), "doc_id", "left").selectExpr(
+        "doc_id", "bytes", "size", f"{_without('doubtful', 'coalesce(ranges, array())')} AS windows"
     )
     kept = _ranges(
         f"concat(array(0), transform(windows, run -> run.stop + {length - 1}))",
-        "concat(windows.start, array(length(bytes)))",
+        "concat(windows.start, array(size))",
     )
-    pieces = "transform(kept, it -> string(substring(bytes, it.start + 1, it.stop - it.start)))"
-    return repeated.selectExpr("doc_id", "bytes", f"{kept} AS kept").selectExpr(
-        "doc_id",
-        "cast(length(bytes) AS long) AS n_bytes",
-        f"{_without(_ranges('array(0)', 'array(length(bytes))'), 'kept')} AS removed",
-        f"binary(array_join({pieces}, '')) AS kept",
+    return repeated.selectExpr("doc_id", "bytes", "size", f"{kept} AS kept").selectExpr(
+        "*", f"{_without(_ranges('array(0)', 'array(size)'), 'kept')} AS repeated"
     )
 
 
@@ -86,9 +110,10 @@ def _per_document(runs: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
 
-def _windows_with_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
+def _windows_with_shared_anchors(texts: DataFrame, unit: Unit, length: int) -> DataFrame:
     """The ``doubtful`` windows of the documents that have any others. The last range is open."""
-    segments = anchored_segments(texts.withColumn("start", F.lit(0)), length, with_bytes=False)
+    stretches = texts.withColumn("start", F.lit(0))
+    segments = anchored_segments(stretches, unit, length, with_bytes=False)
     owners = [F.min(name).alias(name) for name in ("doc_id", "start", "stop")]
     alone = segments.groupBy("bucket").agg(F.count("*").alias("uses"), *owners).where("uses = 1")
     everything = _ranges("array(0)", f"array({2**31 - 1})")
@@ -96,26 +121,27 @@ def _windows_with_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     return _per_document(alone).selectExpr("doc_id", f"{doubtful} AS doubtful")
 
 
-def _with_doubts(texts: DataFrame, doubtful: DataFrame, length: int) -> DataFrame:
-    windows = f"length(bytes) - {length - 1}"
+def _with_doubts(texts: DataFrame, doubtful: DataFrame, unit: Unit, length: int) -> DataFrame:
+    windows = f"size - {length - 1}"
     clipped = _ranges(
         "coalesce(doubtful.start, array(0))",
-        "transform(coalesce(doubtful.stop, array(windows)), stop -> least(stop, windows))",
+        f"transform(coalesce(doubtful.stop, array({windows})), stop -> least(stop, {windows}))",
     )
-    sized = texts.selectExpr("*", f"{windows} AS windows").join(doubtful, "doc_id", "left")
-    return sized.selectExpr("doc_id", "bytes", f"{clipped} AS doubtful")
+    sized = texts.selectExpr("*", f"{unit.SIZE} AS size").join(doubtful, "doc_id", "left")
+    return sized.selectExpr("doc_id", "bytes", "size", f"{clipped} AS doubtful")
 
 
-def _segments_of(texts: DataFrame, length: int) -> DataFrame:
-    stretch = f"substring(bytes, run.start + 1, run.stop - run.start + {length - 1})"
-    stretches = texts.selectExpr("doc_id", "bytes", "explode_outer(doubtful) AS run")
-    stretches = stretches.where("run IS NOT NULL").selectExpr(
-        "doc_id", "run.start", f"{stretch} AS bytes"
+def _segments_of(texts: DataFrame, unit: Unit, length: int) -> DataFrame:
+    covered = unit.part("symbols", "run.start", f"run.stop - run.start + {length - 1}")
+    stretch = f"named_struct('start', run.start, 'bytes', {covered})"
+    stretches = texts.selectExpr("doc_id", "doubtful", f"{unit.SYMBOLS} AS symbols").selectExpr(
+        "doc_id", f"inline(transform(doubtful, run -> {stretch}))"
     )
-    return anchored_segments(stretches, length, with_bytes=True).withColumn("copies", F.lit(1))
+    segments = anchored_segments(stretches, unit, length, with_bytes=True)
+    return segments.withColumn("copies", F.lit(1))
 
 
-def _in_small_buckets(segments: DataFrame, length: int, max_bucket: int) -> DataFrame:
+def _in_small_buckets(segments: DataFrame, unit: Unit, length: int, max_bucket: int) -> DataFrame:
     """Distinct segments with their ``copies``. Only a single copy's place is meaningful."""
     totals = [F.sum("copies").alias("copies"), *(F.min(c).alias(c) for c in ("doc_id", "start"))]
     settled, step = [], length
@@ -129,26 +155,27 @@ def _in_small_buckets(segments: DataFrame, length: int, max_bucket: int) -> Data
         marked = spread_join(distinct, crowded, ["bucket"], "left", left_id=["doc_id", "start"])
         settled.append(marked.where("count IS NULL").drop("count"))
         step = -(-step // _SPLIT_WAYS)
-        segments = _split(marked.where("count IS NOT NULL"), length, step)
+        segments = _split(marked.where("count IS NOT NULL"), unit, length, step)
 
 
-def _split(segments: DataFrame, length: int, step: int) -> DataFrame:
-    """Cut segments into bands of windows that start within ``step`` bytes, counted from the anchor.
+def _split(segments: DataFrame, unit: Unit, length: int, step: int) -> DataFrame:
+    """Cut segments into bands of ``step`` consecutive windows, counted from the anchor.
 
-    All windows of a band hold the same ``length - step + 1`` bytes, which name its new bucket. With
-    a step of 1 that is the whole window, so a bucket holds nothing but copies.
+    All windows of a band hold the same ``length - step + 1`` symbols, which name its new bucket.
+    With a step of 1 that is the whole window, so a bucket holds nothing but copies.
     """
-    nearest = f"(anchor - length(bytes) + {length})"
+    nearest = f"(anchor - ({unit.SIZE}) + {length})"
     bands = f"explode(sequence(int({nearest} DIV {step}), int(anchor DIV {step}))) AS band"
     bounded = segments.selectExpr("*", bands).selectExpr(
         "*",
         f"greatest(band * {step}, {nearest}) AS near",
         f"least(band * {step} + {step - 1}, anchor) AS far",
     )
-    core = f"substring(bytes, anchor - band * {step} + 1, {length - step + 1})"
+    core = unit.part(unit.SYMBOLS, f"anchor - band * {step}", length - step + 1)
+    covered = unit.part(unit.SYMBOLS, "anchor - far", f"{length} + far - near")
     return bounded.selectExpr(
         f"xxhash64(bucket, band, {core}) AS bucket",
-        f"substring(bytes, anchor - far + 1, {length} + far - near) AS bytes",
+        f"{covered} AS bytes",
         "start + anchor - far AS start",
         "far AS anchor",
         "doc_id",
@@ -156,16 +183,16 @@ def _split(segments: DataFrame, length: int, step: int) -> DataFrame:
     )
 
 
-def _unique_windows(segments: DataFrame, length: int) -> DataFrame:
+def _unique_windows(segments: DataFrame, unit: Unit, length: int) -> DataFrame:
     """The runs of windows that occur once: ``doc_id``, ``start`` and ``stop``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_buckets(batches):
             bounds = np.append(arrays.run_starts(batch["bucket"].to_numpy()), len(batch))
             sizes = np.diff(bounds)
-            for part in arrays.slices(sizes, _SORTED_BYTES // length):
+            for part in arrays.slices(sizes, _SORTED_SYMBOLS // length):
                 rows = batch[bounds[part.start] : bounds[part.stop]]
-                yield _unique_runs(rows, sizes[part], length)
+                yield _unique_runs(rows, sizes[part], unit, length)
 
     in_order = segments.repartition("bucket").sortWithinPartitions("bucket")
     return in_order.mapInArrow(search, "doc_id long, start int, stop int")
@@ -181,8 +208,11 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from held
 
 
-def _unique_runs(segments: pa.RecordBatch, bucket_sizes: np.ndarray, length: int) -> pa.RecordBatch:
-    data, offsets = arrays.flat_bytes(segments["bytes"])
+def _unique_runs(
+    segments: pa.RecordBatch, bucket_sizes: np.ndarray, unit: Unit, length: int
+) -> pa.RecordBatch:
+    texts = unit(segments["bytes"])
+    data, offsets = texts.codes(), texts.offsets
     before, count = segments["anchor"].to_numpy(), len(segments)
     after, anchors = np.diff(offsets) - before, offsets[:-1] + before
     forward = sort_suffixes(_suffixes(data, anchors, after, direction=1), bucket_sizes)
@@ -207,7 +237,7 @@ def _suffixes(
     data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, direction: int
 ) -> np.ndarray:
     steps = np.arange(sizes.max() + 1)
-    symbols = data.take(starts[:, None] + direction * steps, mode="clip").astype(np.int16) + 1
+    symbols = data.take(starts[:, None] + direction * steps, mode="clip")
     return symbols * (steps < sizes[:, None])
 
 

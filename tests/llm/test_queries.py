@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from filmloom.llm import queries
 from filmloom.llm.stages import TOKENIZER_FILE
 from tests.llm import test_neighbours, test_pii, test_repeats, test_simhash, test_text_scores
-from tests.llm.support import by_id
+from tests.llm.support import by_id, documents
 from tests.support import source_rows, tuples
 
 
@@ -86,9 +86,21 @@ def test_repeated_bytes(spark, corpus, texts):
         (n, it["n_bytes"], it["n_bytes"] - len(it["kept"]), len(it["removed"]), digest(it["kept"]))
         for n, it in zip(texts, cut, strict=True)
     ]
+    repeated = test_repeats.repeated_words(list(texts.values()), 51)
+    expected = [(*row, len(words)) for row, words in zip(expected, repeated, strict=True)]
     assert tuples(queries.repeated_bytes(spark, corpus)) == expected
 
 
+def test_passages_of_over_fifty_short_words_are_reported_but_not_removed(spark, tmp_path):
+    over, under = [f"a{n}" for n in range(51)], [f"b{n}" for n in range(50)]
+    texts = [f"{n} {' '.join(words)} {n}" for n, words in enumerate([over, over, under, under])]
+    documents(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_bytes(spark, str(tmp_path))
+    assert tuples(found, "doc_id", "n_removed", "n_repeated_words") == [
+        (0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)
+    ]
+
+
 def test_archived_pages(spark, corpus):
     firsts, expected = {}, []
     for page in sorted(source_rows(corpus, "pages"), key=lambda page: page["page_id"]):

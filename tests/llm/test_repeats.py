@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from filmloom.llm import anchors
-from filmloom.llm.repeats import remove_repeats
+from filmloom.llm.repeats import find_repeated_passages, remove_repeats
 from filmloom.llm.suffix_sort import MODULUS, sort_suffixes
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import tuples
@@ -34,6 +34,16 @@ def brute_force(texts: list[str | None], length: int) -> dict[int, dict]:
     return results
 
 
+def repeated_words(texts: list[str | None], length: int) -> list[set[int]]:
+    split = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[words[n : n + length] for n in range(len(words) - length + 1)] for words in split]
+    uses = Counter(window for own in windows for window in own)
+    return [
+        {n + step for n, window in enumerate(own) if uses[window] > 1 for step in range(length)}
+        for own in windows
+    ]
+
+
 @pytest.mark.parametrize(("length", "max_bucket"), [(1, 500), (13, 500), (13, 2)])
 def test_dense_repeats_are_found_across_blocks_and_split_buckets(
     spark, monkeypatch, length, max_bucket
@@ -62,6 +72,33 @@ def test_repeated_rows_repeat_each_other_and_no_rows_give_none(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize(("length", "max_bucket"), [(1, 500), (9, 500), (9, 2)])
+def test_passages_are_found_by_their_words_whatever_the_spacing(
+    spark, monkeypatch, length, max_bucket
+):
+    monkeypatch.setattr(anchors, "BLOCK_WINDOWS", 97)
+    # Made-up words. The anagrams hash alike, so only their bytes tell them apart.
+    rng, words, gaps = random.Random(length), ["ab", "ab", "ba", "é\xa0é"], [" ", "\r\n", " \t\v"]
+    texts = [
+        "".join(rng.choice(gaps) + rng.choice(words) for _ in range(rng.randrange(70)))
+        for _ in range(60)
+    ]
+    texts += [*ODD_TEXTS, "c " * 9, "d " * 10, "\0 " * 12, "e " * 5, "e " * 5]
+    expected = {}
+    for doc_id, places in enumerate(repeated_words(texts, length)):
+        edges = sorted(places ^ {place + 1 for place in places})
+        if passages := [{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2])]:
+            expected[doc_id] = {"doc_id": doc_id, "passages": passages}
+    assert by_id(find_repeated_passages(documents(spark, texts), length, max_bucket)) == expected
+
+
+def test_repeated_rows_give_their_passages_once_and_no_rows_give_none(spark):
+    rows = documents(spark, ["a b c d e"])
+    found = by_id(find_repeated_passages(rows.union(rows), words=4))
+    assert found == {0: {"doc_id": 0, "passages": [{"start": 0, "stop": 5}]}}
+    assert find_repeated_passages(documents(spark, []), words=4).count() == 0
+
+
 @pytest.mark.parametrize("modulus", [MODULUS, 257])
 def test_suffixes_are_sorted_rightly_even_if_hashes_often_collide(modulus):
     rng, sizes = random.Random(0), [1, 23, 2, 9]
